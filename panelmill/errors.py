@@ -25,12 +25,13 @@ class StepFailed(RuntimeError):
 
 @contextmanager
 def reported(step: str) -> Iterator[None]:
-    """Log the outcome of a step, and name the innermost step in any error."""
+    """Log the outcome of a step, and name the innermost step in any error. Java stack traces stay in the cause."""
     try:
         yield
     except StepFailed:
         raise
     except Exception as error:
-        log.error("%s failed: %s", step, error)
-        raise StepFailed(step, str(error)) from error
+        failure = StepFailed(step, reason=str(error).partition("\n\tat ")[0])
+        log.error("%s", failure)
+        raise failure from error
     log.info("%s succeeded", step)

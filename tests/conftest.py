@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from panelmill.operators import joins
 from panelmill.sources.warehouse import scratch_warehouse
 from tests import odd_tables
-from tests.helpers import start_session
+from tests.helpers import settings, start_session
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +46,13 @@ def data_dir(request) -> str:
 def warehouse(spark):
     with scratch_warehouse(spark) as database:
         yield database
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: many tasks, hot keys, and next to nothing broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unmerged):
+        yield
