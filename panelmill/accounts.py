@@ -100,6 +100,15 @@ def registered(rows: DataFrame, municipalities: DataFrame, *attributes: str) ->
     return rows.join(municipalities.select("municipio_id", *attributes), "municipio_id")
 
 
+def pool_unregistered(sums: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Of rows that are unique per id and year, add up those with a null or unregistered id under a null id."""
+    register = municipalities.select("municipio_id", F.lit(True).alias("is_registered"))
+    marked = sums.join(register, "municipio_id", "left")
+    place = F.when(F.col("is_registered"), F.col("municipio_id")).alias("municipio_id")
+    measures = sums.drop("municipio_id", "ano").columns
+    return marked.groupBy(place, "ano").agg(*[F.sum(name).alias(name) for name in measures])
+
+
 def observations(silver: DataFrame) -> DataFrame:
     """The silver rows that can be placed in a series: those with a name, a year and a finite value."""
     return silver.select(*KEY, "pib").where(

@@ -63,7 +63,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace silver, gold and the warehouse tables; with the id of a stopped run, resume it."""
-    layers = Layers(args.bronze, args.silver, args.gold, args.runs, {"multiLine": args.multi_line}, args.format)
+    csv_options = {"multiLine": args.multi_line}
+    layers = Layers(args.bronze, args.silver, args.gold, args.runs, csv_options, args.format, gold_statistics=True)
     run_pipeline(spark, FARM_OUTPUT, layers, read_warehouse(args.warehouse), args.top, args.run_id)
 
 

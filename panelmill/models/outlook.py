@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from panelmill.accounts import KEY, observations, series
 from panelmill.functions.numbers import years_between
+from panelmill.operators.joins import join_summary
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import materialize
 
-LAGS = range(1, 7)
-FEATURES = [*[f"past_{lag}" for lag in LAGS], "near_median", "far_median"]
+PAST = [f"past_{lag}" for lag in range(1, 7)]
+FEATURES = [*PAST, "near_median", "far_median"]
 FEWEST_EXAMPLES = 30
 RIDGE = 1e-4
 
@@ -29,47 +30,49 @@ LOG_RANGE = 700.0
 
 
 def _clip(value: Column, bound: float) -> Column:
-    return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)
+    return F.greatest(F.least(value, F.lit(bound)), F.lit(-bound))
 
 
-def _median(values: list[Column]) -> Column:
-    ordered = F.sort_array(F.array_compact(F.array(*values)))
-    middle = (F.size(ordered) - 1) / 2
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
+def _median(values: list[str]) -> Column:
+    """The median of those of the expressions that aren't null; a descending sort puts the others last."""
+    ordered = f"sort_array(array({', '.join(values)}), false)"
+    count = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+    return F.expr(f"({ordered}[int(({count} - 1) / 2)] + {ordered}[int(({count}) / 2)]) / 2")
 
 
 def _describe_years(silver: DataFrame, base_year: int) -> DataFrame:
     """Each positive observation up to the base year with its `FEATURES` and, where it is known, the ``next_pib``.
 
-    The features say where earlier years stand against this one, in logarithms and net of the general drift. Their
-    medians give the level without the swings, and stand in for years that a short series lacks.
+    The features say where earlier observations stand against this one, in logarithms and net of the mean of their
+    years. Their medians give the ``level`` without the swings, and stand in for what a short series lacks.
     """
-    year, pib = F.col("ano"), F.col("pib")
-    known = observations(silver).where(year <= base_year)
-    adjacent = years_between(year, F.lead("ano").over(series())) == 1
-    lagged = known.select(
-        *KEY,
-        pib,
-        F.when(adjacent, F.lead("pib").over(series())).alias("next_pib"),
-        *[(F.log(F.lag("pib", lag).over(series())) - F.log(pib)).alias(f"past_{lag}") for lag in LAGS],
-        *[years_between(F.lag("ano", lag).over(series()), year).alias(f"age_{lag}") for lag in LAGS],
-    )
-    lagged = materialize(lagged.where(pib > 0)).withColumn("change", F.log("next_pib") - F.log(pib))
-    drift = lagged.agg(F.avg(_clip(F.col("change"), USUAL_CHANGE))).first()[0] or 0.0
-
-    past = {f"past_{lag}": F.col(f"past_{lag}") + drift * F.col(f"age_{lag}") for lag in LAGS}
-    recent = [F.lit(0.0), *map(F.col, past)]
-    levelled = lagged.withColumns(past).withColumns({"level": _median(recent[:3]), "far_level": _median(recent)})
-    level = F.col("level")
-    offsets = {name: _clip(F.coalesce(name, "far_level") - level, USUAL_CHANGE) for name in past}
-    return levelled.withColumns(
-        {**offsets, "near_median": _clip(level, USUAL_CHANGE), "far_median": _clip(F.col("far_level") - level, USUAL_CHANGE)}
+    known = observations(silver).where(F.col("ano") <= base_year).withColumn("log_pib", F.log("pib"))
+    means = known.groupBy("ano").agg(F.avg("log_pib").alias("year_mean"))
+    net = join_summary(known, means, "ano", spread="municipio").selectExpr(*KEY, "pib", "log_pib - year_mean AS net")
+
+    window = series()
+    adjacent = years_between(F.col("ano"), F.lead("ano").over(window)) == 1
+    past = {name: F.lag("net", lag).over(window) - F.col("net") for lag, name in enumerate(PAST, start=1)}
+    lagged = net.withColumns({**past, "next_pib": F.when(adjacent, F.lead("pib").over(window))}).where(F.col("pib") > 0)
+
+    level, recent = F.col("level"), ["0d", *PAST]
+    levelled = lagged.withColumns({"level": _median(recent[:3]), "far_level": _median(recent)})
+    return materialize(
+        levelled.select(
+            *KEY,
+            "pib",
+            "next_pib",
+            level,
+            _clip(level, USUAL_CHANGE).alias("near_median"),
+            _clip(F.col("far_level") - level, USUAL_CHANGE).alias("far_median"),
+            *[_clip(F.coalesce(name, "far_level") - level, USUAL_CHANGE).alias(name) for name in PAST],
+        )
     )
 
 
-def _examples(described: DataFrame, label: Column) -> DataFrame:
-    labelled = described.withColumn("label", label.cast("double")).where(F.col("label").isNotNull())
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled).select("features", "label")
+def _labelled(examples: DataFrame, label: Column) -> DataFrame:
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    return vectors.select("features", label.cast("double").alias("label"))
 
 
 def _linear_score(coefficients: np.ndarray, intercept: float) -> Column:
@@ -89,15 +92,17 @@ def forecast_next_year(silver: DataFrame, base_year: int, coverage: float = 0.8)
     the name's recent level.
     """
     described = _describe_years(silver, base_year)
-    examples = _examples(described, _clip(F.col("change") - F.col("level"), USUAL_CHANGE))
-    expected = F.col("level")
+    examples = described.where(F.col("next_pib") > 0)
+    change, expected = F.log("next_pib") - F.log("pib"), F.col("level")
     if examples.count() >= FEWEST_EXAMPLES:
-        model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
+        regression = LinearRegression(solver="normal", regParam=RIDGE)
+        model = regression.fit(_labelled(examples, _clip(change - expected, USUAL_CHANGE)))
         expected += _linear_score(model.coefficients, model.intercept)
 
     # Errors are counted on a fixed grid, which keeps their exact percentiles small to compute and repeatable.
-    error = F.rint(_clip(F.col("change") - expected, 5.0) * 1000) / 1000
-    below, above = described.agg(F.percentile(error, [(1 - coverage) / 2, (1 + coverage) / 2])).first()[0] or (0.0, 0.0)
+    error = F.rint(_clip(change - expected, 5.0) * 1000) / 1000
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    below, above = examples.agg(F.percentile(error, tails)).first()[0] or (0.0, 0.0)
 
     def forecast(shift: float) -> Column:
         return F.exp(_clip(F.log("pib") + expected + shift, LOG_RANGE))
@@ -123,14 +128,14 @@ def estimate_decline_risk(silver: DataFrame, base_year: int) -> DataFrame:
     With too few examples of either outcome, every name gets the overall rate of decline.
     """
     described = _describe_years(silver, base_year)
-    examples = _examples(described, F.col("next_pib") < F.col("pib"))
-    count, declines = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    examples, fell = described.dropna(subset="next_pib"), F.col("next_pib") < F.col("pib")
+    count, declines = examples.agg(F.count("*"), F.count_if(fell)).first()
     risk = F.lit((declines + 1) / (count + 2))
     if min(declines, count - declines) >= FEWEST_EXAMPLES:
-        model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(examples)
+        model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(_labelled(examples, fell))
         risk = 1 / (1 + F.exp(-_linear_score(model.coefficients, model.intercept)))
-    declined = F.col("actual") < F.col("pib")
-    return _with_outcome(described, silver, base_year).select("municipio", risk.alias("risk"), declined.alias("declined"))
+    declined = (F.col("actual") < F.col("pib")).alias("declined")
+    return _with_outcome(described, silver, base_year).select("municipio", risk.alias("risk"), declined)
 
 
 def decline_risk(spark: SparkSession, data_dir: str, base_year: int = 2020) -> DataFrame:

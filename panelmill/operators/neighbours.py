@@ -76,8 +76,8 @@ def _sites_in_reach(sites: DataFrame, radii: DataFrame) -> DataFrame:
 
     # There is at most one grid per bit.
     widths = [row.width for row in radii.select("width").distinct().take(BITS + 2)]
-    filed = sites.select(F.col("site").alias("other"), "ids", F.explode(F.lit(widths).cast("array<double>")).alias("width"))
-    filed = filed.withColumns({axis: F.floor(F.col(f"other.{axis}") / width) for axis in AXES})
+    copies = sites.toDF("other", "ids").withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
+    filed = copies.withColumns({axis: F.floor(F.col(f"other.{axis}") / width) for axis in AXES})
     met = join_skewed(filed, searches, ["width", *AXES], spread="other")
     return met.withColumn("gap", _gap(F.col("site"), F.col("other"))).where(F.col("gap") <= radius)
 

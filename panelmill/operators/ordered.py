@@ -16,38 +16,37 @@ from panelmill.spec import Names, as_list
 
 Order = Sequence[Column | str]
 
+BLOCK_BITS = 16
+
 
 def number_rows(rows: DataFrame, by: Names, order: Order, accumulate: str | None = None) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1 in the given order, and ``group_size``.
 
-    With ``accumulate``, also add that column's ``running_total`` up to the row and its ``group_total``.
+    With ``accumulate``, also add that column's ``running_total`` up to the row and its ``group_total``. That takes a
+    second shuffle, for which the slices are cut into blocks small enough to spread evenly.
     """
     group = as_list(by)
-    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(rows.orderBy(*group, *order).withColumns(marks))
+    block = F.shiftright("_place", BLOCK_BITS) if accumulate else F.spark_partition_id()
+    placed = rows.orderBy(*group, *order).withColumn("_place", F.monotonically_increasing_id())
+    sliced = materialize(placed.withColumn("_slice", block))
 
     whole = Window.partitionBy(*group)
     so_far = whole.orderBy("_slice")
-    slices = sliced.groupBy(*group, "_slice").agg(
-        F.count("*").alias("_rows"),
-        F.max("_place").alias("_last_place"),
-        F.sum(accumulate or F.lit(0)).alias("_sum"),
+    slices = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"), F.sum(accumulate or F.lit(0)).alias("_sum"))
+        .withColumns({"_rows_through": F.sum("_rows").over(so_far), "group_size": F.sum("_rows").over(whole)})
     )
-    slices = slices.withColumns({"_rows_through": F.sum("_rows").over(so_far), "group_size": F.sum("_rows").over(whole)})
-    added = {"position": F.col("_rows_through") - (F.col("_last_place") - F.col("_place"))}
+    added = [(F.col("_rows_through") - (F.col("_last") - F.col("_place"))).alias("position"), "group_size"]
 
     if accumulate:
-        slices = slices.withColumn("_sum_through", F.sum("_sum").over(so_far)).withColumns(
-            {
-                "_sum_before": F.lag("_sum_through", 1, 0).over(so_far),
-                "group_total": F.max_by("_sum_through", "_slice").over(whole),
-            }
-        )
-        in_slice = Window.partitionBy(*group, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-        added["running_total"] = F.col("_sum_before") + F.sum(accumulate).over(in_slice)
-
-    numbered = join_summary(sliced, slices, [*group, "_slice"], spread="_place").withColumns(added)
-    return numbered.drop(*marks, "_rows", "_rows_through", "_last_place", "_sum", "_sum_through", "_sum_before")
+        before = F.sum("_sum").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+        total = F.sum("_sum").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        slices = slices.withColumns({"_sum_before": F.coalesce(before, F.lit(0)), "group_total": total})
+        in_slice = F.sum(accumulate).over(Window.partitionBy("_slice", *group).orderBy("_place"))
+        added += [(F.col("_sum_before") + in_slice).alias("running_total"), "group_total"]
+
+    return join_summary(sliced, slices, [*group, "_slice"], spread="_place").select(*rows.columns, *added)
 
 
 def with_successor(rows: DataFrame, by: Names, order: str, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    fields = first.select("file_id", "header_no", F.transform(split_fields(F.col("header")), unquote).alias("raw_names"))
+    fields = first.withColumn("raw_names", F.transform(split_fields(F.col("header")), unquote)).drop("header")
     return fields.withColumn("names", F.transform("raw_names", header_name_of))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.accounts import SECTORS, usable_cells
+from panelmill.accounts import SECTORS, pool_unregistered, usable_cells
 from panelmill.errors import CheckFailed
 from panelmill.operators.joins import join_summary
 from panelmill.plans.gold import Tables
@@ -15,34 +15,30 @@ from panelmill.sources.lake import load, table_overwrite
 from panelmill.sources.scratch import scratch_folder
 
 FACTS, MUNICIPALITY_DIMENSION, YEAR_DIMENSION = "fact_sector_output", "dim_municipality", "dim_year"
+SECTOR_FACT = "struct<sector: string, amount: double, source_rows: bigint>"
 
 
-def _municipality_key(registered_id: Column) -> Column:
+def _municipality_key() -> Column:
     """The key is text because any number that stood for the unknown member could also be a registered id."""
-    return F.coalesce(registered_id.cast("string"), F.lit("unknown")).alias("municipality_key")
+    return F.coalesce(F.col("municipio_id").cast("string"), F.lit("unknown")).alias("municipality_key")
 
 
 def _sector_facts(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
-    measures = [
-        F.struct(F.lit(sector).alias("sector"), F.sum(sector).alias("amount"), F.count(sector).alias("source_rows"))
-        for sector in SECTORS
-    ]
-    by_id = usable_cells(bronze, SECTORS).groupBy("municipio_id", "ano").agg(F.array(*measures).alias("sectors"))
-    register = municipalities.select("municipio_id", F.col("municipio_id").alias("registered_id"))
-    return (
-        by_id.join(register, "municipio_id", "left")
-        .select(_municipality_key(F.col("registered_id")), "ano", F.inline("sectors"))
-        .where(F.col("source_rows") > 0)
-        .groupBy("municipality_key", "ano", "sector")
-        .agg(F.sum("amount").alias("amount"), F.sum("source_rows").alias("source_rows"))
+    """The sectors stay side by side through all shuffles, and become rows only at the end."""
+    sums = usable_cells(bronze, SECTORS).groupBy("municipio_id", "ano").agg(
+        *[F.sum(sector).alias(sector) for sector in SECTORS],
+        *[F.count(sector).alias(f"{sector}_rows") for sector in SECTORS],
     )
+    facts = F.array(*[F.struct(F.lit(sector), sector, f"{sector}_rows").cast(SECTOR_FACT) for sector in SECTORS])
+    pooled = pool_unregistered(sums, municipalities)
+    return pooled.select(_municipality_key(), "ano", F.inline(facts)).where(F.col("source_rows") > 0)
 
 
 def _municipality_dimension(municipalities: DataFrame, states: DataFrame) -> DataFrame:
     known = join_summary(municipalities, states.select("uf", "regiao"), "uf", spread="municipio_id", how="left")
     unknown = municipalities.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("municipio_id"))
     members = known.unionByName(unknown, allowMissingColumns=True)
-    return members.select(_municipality_key(F.col("municipio_id")), "municipio_id", "nome", "uf", "regiao")
+    return members.select(_municipality_key(), "municipio_id", "nome", "uf", "regiao")
 
 
 def check_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> None:

@@ -101,7 +101,8 @@ def estimate_coverage(bronze: DataFrame) -> DataFrame:
     grain = F.get(F.lit(["state_year", "state", "year"]), F.grouping_id().cast("int"))
     grouped = finest.groupingSets([["uf", "ano"], ["uf"], ["ano"]], "uf", "ano").agg(grain.alias("grain"), *figures)
     overall = finest.agg(F.lit("all").alias("grain"), *figures)
-    return grouped.unionByName(overall, allowMissingColumns=True).select("grain", "uf", "ano", "row_count", "name_estimate")
+    grains = grouped.unionByName(overall, allowMissingColumns=True)
+    return grains.select("grain", "uf", "ano", "row_count", "name_estimate")
 
 
 def approx_distinct_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from panelmill.operators.joins import join_skewed
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import materialize
 
+SPELLING = ["uf", "nome_do_municipio"]
+
 
 def find_homonyms(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
     """One row per name and registered id, for the names that carry several ids, with the id's share of the sum."""
@@ -57,7 +59,7 @@ def resolve_names(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
     ``best_matches`` tells how many there were.
     """
     key = ["state", "folded"]
-    written = bronze.select("uf", "nome_do_municipio").dropna().distinct()
+    written = bronze.select(SPELLING).dropna().distinct()
     folded = {"state": normalize_entity(F.col("uf")), "folded": fold_name(F.col("nome_do_municipio"))}
     spellings = materialize(written.withColumns(folded))
     official = materialize(
@@ -69,12 +71,8 @@ def resolve_names(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
     matches = official.withColumn("edits", F.lit(0)).unionByName(
         _one_edit_matches(unofficial, official).withColumn("edits", F.lit(1))
     )
-    return join_skewed(spellings, matches, key, spread=["uf", "nome_do_municipio"], how="left").select(
-        "uf",
-        "nome_do_municipio",
-        F.col("id").alias("matched_id"),
-        "edits",
-        F.coalesce("ids", F.lit(0)).alias("best_matches"),
+    return join_skewed(spellings, matches, key, spread=SPELLING, how="left").select(
+        *SPELLING, F.col("id").alias("matched_id"), "edits", F.coalesce("ids", F.lit(0)).alias("best_matches")
     )
 
 

@@ -49,8 +49,8 @@ def drop_resent(bronze: DataFrame) -> DataFrame:
 
     This is an aggregation rather than a window, so the copies of a much repeated row merge before the shuffle.
     """
-    cells = [name for name in bronze.columns if name not in ("row_id", "loaded_at")]
-    first = bronze.groupBy(cells).agg(F.min("row_id").alias("row_id"), F.min_by("loaded_at", "row_id").alias("loaded_at"))
+    copies = bronze.groupBy(bronze.drop("row_id", "loaded_at").columns)
+    first = copies.agg(F.min("row_id").alias("row_id"), F.min_by("loaded_at", "row_id").alias("loaded_at"))
     return first.select(bronze.columns)
 
 
@@ -108,11 +108,13 @@ def find_unbalanced_rows(bronze: DataFrame, tolerance: float = 0.005) -> DataFra
     parts = [*SECTORS.values(), "impostos"]
     amounts = [*parts, "pib_total"]
     typed = bronze.select("row_id", *[cast_measure(F.col(name)).alias(name) for name in amounts])
-    computed = F.round(reduce(add, map(F.col, parts)), 3)
-    checkable = is_finite(F.greatest(*map(F.abs, amounts)))
-    balanced = typed.select("row_id", F.col("pib_total").alias("reported"), F.when(checkable, computed).alias("computed"))
-    gaps = balanced.withColumn("gap", F.round(F.col("reported") - F.col("computed"), 3))
-    return gaps.where(F.abs("gap") > tolerance)
+    reported, total = F.col("pib_total"), reduce(add, map(F.col, parts))
+    # Rounding is slow and moves a gap by 0.001 at most, so rows that are well within the tolerance are spared it.
+    suspect = is_finite(F.greatest(*map(F.abs, amounts))) & (F.abs(reported - total) > tolerance - 0.002)
+    compared = typed.select("row_id", reported.alias("reported"), F.when(suspect, F.round(total, 3)).alias("computed"))
+    gaps = compared.withColumn("gap", F.round(F.col("reported") - F.col("computed"), 3))
+    # A filter would be pushed below the projections, and there parse every cell several times more.
+    return gaps.select(F.inline(F.when(F.abs("gap") > tolerance, F.array(F.struct(*gaps.columns)))))
 
 
 def accounts_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """What the quality checks return, in DuckDB SQL; see `panelmill.sql`."""
 
-from panelmill.sql import FARM_PANEL, SECTOR_NAMES, TYPED_ROWS, amount_of, growth_of, name_of, usable, year_of
+from panelmill.sql import (
+    FARM_PANEL,
+    SECTOR_NAMES,
+    TYPED_ROWS,
+    USABLE_CELLS,
+    amount_of,
+    growth_of,
+    name_of,
+    usable,
+    year_of,
+)
 
 _PARTS = [*[f"vab_{sector}" for sector in SECTOR_NAMES], "impostos"]
 TEXT_COLUMNS = ["ano", "uf", "nome_do_municipio", *_PARTS, "pib_total", "nota"]
@@ -30,11 +40,13 @@ SELECT ano, count(*) AS row_count, count(*) FILTER (resent) AS resent_rows,
        coalesce(sum(pib) FILTER (pib >= 0 AND NOT resent), 0) AS pib_without_resent
 FROM ({TYPED_ROWS}) JOIN marked USING (row_id) GROUP BY ano"""
 
-PANEL_WITH_DECIMAL_COMMAS = rf"""
+_HAS_DECIMAL_COMMA = r"regexp_full_match(vab_agropecuaria, '\s*[+-]?(\d+|\d{1,3}(\.\d{3})+),\d+\s*')"
+_DOT_DECIMAL_CELL = f"if({_HAS_DECIMAL_COMMA}, replace(replace(vab_agropecuaria, '.', ''), ',', '.'), vab_agropecuaria)"
+
+PANEL_WITH_DECIMAL_COMMAS = f"""
 WITH typed AS (
     SELECT {name_of("nome_do_municipio")} AS municipio, {year_of("ano")} AS ano,
-           regexp_full_match(vab_agropecuaria, '\s*[+-]?(\d+|\d\d?\d?(\.\d\d\d)+),\d+\s*') AS recovered,
-           if(recovered, replace(replace(vab_agropecuaria, '.', ''), ',', '.'), vab_agropecuaria) AS cell
+           {_HAS_DECIMAL_COMMA} AS recovered, {_DOT_DECIMAL_CELL} AS cell
     FROM bronze_accounts)
 SELECT municipio, ano, sum({amount_of("cell")}) AS pib, count(*) FILTER (recovered) AS recovered_rows
 FROM typed WHERE {amount_of("cell")} >= 0 GROUP BY ALL"""
@@ -92,3 +104,21 @@ FROM silver_panel o
 FULL JOIN ({FARM_PANEL}) n ON n.municipio IS NOT DISTINCT FROM o.municipio AND n.ano IS NOT DISTINCT FROM o.ano
 WHERE CASE WHEN isfinite(o.pib) AND isfinite(n.pib) THEN abs(n.pib - o.pib) > 0.01 * o.pib
            ELSE n.pib IS DISTINCT FROM o.pib END"""
+
+REPAIRED_PANEL = f"""
+WITH typed AS (
+    SELECT municipio_id, uf, nome_do_municipio, {year_of("ano")} AS ano, {_DOT_DECIMAL_CELL} AS cell
+    FROM (SELECT DISTINCT * EXCLUDE (row_id, loaded_at) FROM bronze_accounts))
+SELECT coalesce(m.municipio_id, matched_id) AS municipio_id, ano, sum({usable("cell")}) AS pib,
+       count(*) AS source_rows, count(matched_id) FILTER (m.municipio_id IS NULL) AS matched_rows
+FROM typed t
+LEFT JOIN (FROM ({RESOLVED_NAMES}) WHERE best_matches = 1) USING (uf, nome_do_municipio)
+LEFT JOIN municipalities m ON m.municipio_id = t.municipio_id
+WHERE ano IS NOT NULL AND {usable("cell")} IS NOT NULL GROUP BY ALL"""
+
+MISSING_REPORTS = f"""
+SELECT municipio_id, ano::INTEGER AS ano, uf, nome, count(c.ano) AS unusable_rows
+FROM (SELECT *, unnest(range(2010, 2022)) AS ano FROM municipalities) due
+LEFT JOIN ({USABLE_CELLS}) c USING (municipio_id, ano)
+WHERE ano >= coalesce((SELECT min(split_year) FROM territory_splits WHERE child_id = due.municipio_id), ano)
+GROUP BY ALL HAVING count(agropecuaria) = 0"""

@@ -17,10 +17,6 @@ from panelmill.sources.scratch import materialize
 NORMAL_MAD = 0.6745
 
 
-def _smallest_first(silver: DataFrame) -> DataFrame:
-    return number_rows(observations(silver), "ano", ["pib", "municipio"])
-
-
 def measure_concentration(silver: DataFrame) -> DataFrame:
     """Per year the exact median, the Gini and Herfindahl indices and the share of the ten greatest producers."""
     # The order of equal values doesn't affect any of these, so the names need not be sorted along.
@@ -44,7 +40,8 @@ def concentration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_transitions(silver: DataFrame) -> DataFrame:
     """Per year, how many names came from each fifth of the year before into each fifth; 5 is the top one."""
-    placed = _smallest_first(silver).select(*KEY, F.expr("int(1 + 5 * (position - 1) div group_size)").alias("to_quintile"))
+    numbered = number_rows(observations(silver), "ano", ["pib", "municipio"])
+    placed = numbered.select(*KEY, F.expr("int(1 + 5 * (position - 1) div group_size)").alias("to_quintile"))
     moves = placed.withColumn("from_quintile", in_year_before("to_quintile")).dropna(subset="from_quintile")
     counts = moves.groupBy("ano", "from_quintile", "to_quintile").agg(F.count("*").alias("municipality_count"))
     leaving = F.sum("municipality_count").over(Window.partitionBy("ano", "from_quintile"))

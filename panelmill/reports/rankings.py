@@ -61,10 +61,9 @@ def summarize_tenure(silver: DataFrame, n: int = 10) -> DataFrame:
     """One row per name that was ever among a year's first ``n``: for how long, how high and in how many spells."""
     leaders = top_n_per_period(observations(silver), "municipio", "ano", "pib", n)
     # Along a run of consecutive years, the year and the row number rise together.
-    runs = (
-        leaders.withColumn("run", years_between(F.row_number().over(series()), F.col("ano")))
-        .groupBy("municipio", "run")
-        .agg(F.count("*").alias("years"), F.min("ano").alias("start"), F.max("ano").alias("end"), F.min(RANK).alias(RANK))
+    marked = leaders.withColumn("run", years_between(F.row_number().over(series()), F.col("ano")))
+    runs = marked.groupBy("municipio", "run").agg(
+        F.count("*").alias("years"), F.min("ano").alias("start"), F.max("ano").alias("end"), F.min(RANK).alias(RANK)
     )
     return runs.groupBy("municipio").agg(
         F.sum("years").cast("int").alias("years_in_top"),

@@ -22,16 +22,20 @@ def roll_up(bronze: DataFrame, municipalities: DataFrame, states: DataFrame) ->
     output = usable_sums(bronze, {"pib": "vab_agropecuaria"}).join(places, "municipio_id", "left")
 
     areas = ["regiao", "uf", "microregion_id"]
-    level = F.get(F.lit(AREA_LEVELS), F.bit_count(F.grouping_id()))
+    levels = output.withColumn("is_registered", F.col("uf").isNotNull()).groupingSets(
+        [["ano", *areas[:depth]] for depth in range(len(AREA_LEVELS))], "ano", *areas
+    )
     rolled = materialize(
-        output.withColumn("is_registered", F.col("uf").isNotNull())
-        .groupingSets([["ano", *areas[:depth]] for depth in range(len(AREA_LEVELS))], "ano", *areas)
-        .agg(level.alias("area_level"), F.sum("pib").alias("pib"), F.count_if("is_registered").alias("municipality_count"))
+        levels.agg(
+            F.get(F.lit(AREA_LEVELS), F.bit_count(F.grouping_id())).alias("area_level"),
+            F.sum("pib").alias("pib"),
+            F.count_if("is_registered").alias("municipality_count"),
+        )
     )
     country = rolled.where(F.col("area_level") == "country").select("ano", F.col("pib").alias("country_pib"))
-    return join_summary(rolled, country, "ano", spread=areas).select(
-        "area_level", "ano", *areas, "pib", "municipality_count", F.try_divide("pib", "country_pib").alias("share_of_country")
-    )
+    share = F.try_divide("pib", "country_pib").alias("share_of_country")
+    compared = join_summary(rolled, country, "ano", spread=areas)
+    return compared.select("area_level", "ano", *areas, "pib", "municipality_count", share)
 
 
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ changes AS (
     SELECT ano, municipio, coalesce(now, 0) - coalesce(before, 0) AS pib_change,
            sum(now) OVER (PARTITION BY ano) AS total, sum(before) OVER (PARTITION BY ano) AS base
     FROM sides)
-SELECT ano::INTEGER AS ano, row_number() OVER (PARTITION BY ano ORDER BY abs(pib_change) DESC, municipio)::INTEGER AS rank,
+SELECT ano::INTEGER AS ano,
+       row_number() OVER (PARTITION BY ano ORDER BY abs(pib_change) DESC, municipio)::INTEGER AS rank,
        municipio, pib_change, pib_change / nullif(base, 0) * 100 AS contribution_points,
        (total - base) / nullif(base, 0) * 100 AS national_growth_percent
 FROM changes WHERE total IS NOT NULL AND base IS NOT NULL QUALIFY rank <= 10"""
@@ -149,7 +150,8 @@ WITH output AS (
     WHERE municipio_id IS NOT NULL AND gdp IS NOT NULL GROUP BY ALL)
 SELECT o.*, p.ano AS population_year, residents, gdp * 1000 / residents AS gdp_per_capita
 FROM output o LEFT JOIN population_counts p ON p.municipio_id = o.municipio_id AND p.ano <= o.ano AND residents > 0
-QUALIFY row_number() OVER (PARTITION BY o.municipio_id, o.ano ORDER BY p.ano DESC, published_on DESC, residents DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY o.municipio_id, o.ano ORDER BY p.ano DESC, published_on DESC, residents DESC) = 1"""
 
 THEIL_DECOMPOSITION = f"""
 WITH output AS (
@@ -172,7 +174,8 @@ shares AS (
            sum(amount) OVER (PARTITION BY ano, sector) / sum(amount) OVER (PARTITION BY ano) AS national_share
     FROM sums QUALIFY value_added > 0)
 SELECT municipio_id, ano, value_added, sector AS leading_sector, share AS leading_share,
-       share / national_share AS location_quotient, sum(share * share) OVER (PARTITION BY municipio_id, ano) AS herfindahl
+       share / national_share AS location_quotient,
+       sum(share * share) OVER (PARTITION BY municipio_id, ano) AS herfindahl
 FROM shares
 QUALIFY row_number() OVER (
     PARTITION BY municipio_id, ano ORDER BY amount DESC, list_position({list(SECTOR_NAMES)}, sector)) = 1"""

@@ -41,3 +41,10 @@ known AS (
         PARTITION BY vintage, municipio, ano ORDER BY published_at DESC NULLS LAST, revision_id DESC) = 1)
 SELECT vintage, ano, count(*) AS row_count, sum(pib) AS pib_total_brasil
 FROM known WHERE change_kind = 'upsert' GROUP BY ALL"""
+
+REVISION_SIZES = f"""
+SELECT ano, count(*) AS revised_figures, count(*) FILTER (n.pib > o.pib) AS raised_figures,
+       count(*) FILTER (n.pib < o.pib) AS lowered_figures, avg(n.pib / o.pib - 1) * 100 AS mean_percent,
+       avg(abs(n.pib / o.pib - 1)) * 100 AS mean_absolute_percent, (sum(n.pib) / sum(o.pib) - 1) * 100 AS net_percent
+FROM silver_panel o JOIN ({REVISED_PANEL}) n USING (municipio, ano)
+WHERE revision_id IS NOT NULL AND o.pib > 0 AND isfinite(o.pib) GROUP BY ano"""

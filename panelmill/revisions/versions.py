@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.accounts import KEY
+from panelmill.accounts import KEY, positive_observations
+from panelmill.functions.numbers import percent_change
 from panelmill.operators.ordered import with_successor
 from panelmill.operators.totals import list_periods
 from panelmill.revisions.feed import precedence, valid_revisions, winning_revisions, withdraws
@@ -69,3 +70,27 @@ def total_vintages(silver: DataFrame, feed: DataFrame) -> DataFrame:
 def totals_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national totals as they stood month by month, with a late revision counting only once it was received."""
     return total_vintages(load(spark, data_dir, "silver_panel"), load(spark, data_dir, "panel_revisions"))
+
+
+def measure_revisions(silver: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per year, how the positive silver figures that were set anew compare with their latest revision.
+
+    ``net_percent`` weighs the changes by size, as the total does. A mean far from 0 shows a bias of first figures.
+    """
+    latest = winning_revisions(feed).where(~withdraws()).select(*KEY, F.col("pib").alias("revised"))
+    first, revised = F.col("pib"), F.col("revised")
+    change = percent_change(revised, first)
+    compared = positive_observations(silver).join(latest, KEY)
+    return compared.groupBy("ano").agg(
+        F.count("*").alias("revised_figures"),
+        F.count_if(revised > first).alias("raised_figures"),
+        F.count_if(revised < first).alias("lowered_figures"),
+        F.avg(change).alias("mean_percent"),
+        F.avg(F.abs(change)).alias("mean_absolute_percent"),
+        percent_change(F.sum(revised), F.sum(first)).alias("net_percent"),
+    )
+
+
+def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far, and in which direction, each year's first figures were off."""
+    return measure_revisions(load(spark, data_dir, "silver_panel"), load(spark, data_dir, "panel_revisions"))

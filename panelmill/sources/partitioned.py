@@ -60,10 +60,12 @@ class PartitionedTable:
         """
         self._finish_merge()
         periods = list_periods(changes, self.period)
-        if periods:
+        if any(files.exists(self.spark, self._folder(period)) for period in periods):
             self._write(apply_changes(self.read(periods), changes, self.key, removed), self._staged, "static")
             files.write_text(self.spark, self._pending, json.dumps(periods))
             self._finish_merge()
+        elif periods:
+            self._write(changes if removed is None else changes.where(~removed), self.path, "dynamic")
         return periods
 
     @property

@@ -15,6 +15,7 @@ from panelmill.sources.scratch import runs_in_one_process
 
 SCRATCH_WAREHOUSE_SETTING = "spark.panelmill.scratchWarehouse.url"
 LOAD_ATTEMPTS = 3
+ROWS_PER_REQUEST = 10_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def jdbc_scan(spark: SparkSession, warehouse: Warehouse, table: str, split_on: s
     cuts = sorted({int(quantile) for quantile in quantiles or [0]})
     ranges = [f"{column} IS NULL OR {column} <= {cuts[0]} OR {column} > {cuts[-1]}"]
     ranges += [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-    return spark.read.jdbc(warehouse.url, table, predicates=ranges, properties=dict(warehouse.options))
+    properties = {"fetchsize": str(ROWS_PER_REQUEST), **warehouse.options}
+    return spark.read.jdbc(warehouse.url, table, predicates=ranges, properties=properties)
 
 
 def jdbc_overwrite(rows: DataFrame, warehouse: Warehouse, table: str, **options: str) -> None:
@@ -75,9 +77,9 @@ def jdbc_overwrite(rows: DataFrame, warehouse: Warehouse, table: str, **options:
     count and redone if that is off.
     """
     expected = rows.count()
-    properties = {"numPartitions": str(warehouse.connections), "batchsize": "10000", **warehouse.options, **options}
+    defaults = {"numPartitions": str(warehouse.connections), "batchsize": str(ROWS_PER_REQUEST)}
     for _ in range(LOAD_ATTEMPTS):
-        rows.write.jdbc(warehouse.url, table, mode="overwrite", properties=properties)
+        rows.write.jdbc(warehouse.url, table, mode="overwrite", properties={**defaults, **warehouse.options, **options})
         loaded = _query(rows.sparkSession, warehouse, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
         if loaded == expected:
             return

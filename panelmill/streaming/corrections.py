@@ -28,8 +28,9 @@ REVISIONS_SCHEMA = (
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
 
-def _replay_revisions(spark: SparkSession, data_dir: str, follow: Callable[..., StreamingQuery], *inputs: DataFrame) -> str:
-    return replay(load(spark, data_dir, "panel_revisions"), "received_at", follow, *inputs)
+def _replay_feed(spark: SparkSession, data_dir: str, follow: Callable[..., StreamingQuery], *inputs: str) -> str:
+    tables = [load(spark, data_dir, name) for name in inputs]
+    return replay(load(spark, data_dir, "panel_revisions"), "received_at", follow, *tables)
 
 
 def _follow_summary(
@@ -67,7 +68,7 @@ def follow_totals(spark: SparkSession, inbox: Inbox, folder: str, silver: DataFr
 
 def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the revision feed through `follow_totals`, and return the stored totals."""
-    folder = _replay_revisions(spark, data_dir, follow_totals, load(spark, data_dir, "silver_panel"))
+    folder = _replay_feed(spark, data_dir, follow_totals, "silver_panel")
     return live_totals(spark, folder).read()
 
 
@@ -90,7 +91,7 @@ def follow_leaders(spark: SparkSession, inbox: Inbox, folder: str, silver: DataF
 
 def stream_top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the revision feed through `follow_leaders`, and return the stored top ten of every year."""
-    folder = _replay_revisions(spark, data_dir, follow_leaders, load(spark, data_dir, "silver_panel"))
+    folder = _replay_feed(spark, data_dir, follow_leaders, "silver_panel")
     return live_leaders(spark, folder).read()
 
 
@@ -113,14 +114,15 @@ def follow_activity(spark: SparkSession, inbox: Inbox, folder: str) -> Streaming
 
 def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the revision feed through `follow_activity`, and return the stored counts."""
-    return parquet_scan(spark, join_path(_replay_revisions(spark, data_dir, follow_activity), "activity"))
+    return parquet_scan(spark, join_path(_replay_feed(spark, data_dir, follow_activity), "activity"))
 
 
 def find_alerts(revisions: DataFrame, silver: DataFrame, share: float) -> DataFrame:
     """Once each, the upserts that differ from silver's figure by more than a share of it."""
     upserts = revisions.where(sets_figure()).select("revision_id", *KEY, F.col("pib").alias("revised_pib")).distinct()
     stored, revised = F.col("stored_pib"), F.col("revised_pib")
-    compared = join_skewed(upserts, observations(silver).withColumnRenamed("pib", "stored_pib"), KEY, spread="revision_id")
+    figures = observations(silver).withColumnRenamed("pib", "stored_pib")
+    compared = join_skewed(upserts, figures, KEY, spread="revision_id")
     return compared.where(F.abs(revised - stored) > share * stored).select(
         "revision_id", *KEY, stored, revised, percent_change(revised, stored).alias("change_percent")
     )
@@ -155,5 +157,5 @@ def follow_alerts(
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the revision feed through `follow_alerts`, and return all alerts."""
-    folder = _replay_revisions(spark, data_dir, follow_alerts, load(spark, data_dir, "silver_panel"))
+    folder = _replay_feed(spark, data_dir, follow_alerts, "silver_panel")
     return raised_alerts(spark, folder).read().drop("batch_id")

@@ -1,6 +1,7 @@
 """A folder of arriving Parquet files as a stream, and the replay of a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,6 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.sources.files import join_path
 from panelmill.sources.scratch import scratch_folder
 
+# The state grows with the panel, so it belongs on the executors' disks rather than in their heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those of the `STATE_DEFAULTS` that it leaves unset. A stream copies them as it starts."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_DEFAULTS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -34,7 +56,8 @@ class Inbox:
         """Start the stream, and hand each batch and its number to ``store``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(store).trigger(**trigger).start()
+        with _state_defaults(rows.sparkSession):
+            return writer.foreachBatch(store).trigger(**trigger).start()
 
     def start_updates(self, aggregate: DataFrame, store: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start an aggregation, and hand the rows that each batch changed to ``store``.
@@ -55,14 +78,14 @@ def replay(
 ) -> str:
     """Feed a stored table to ``follow(spark, inbox, folder, *inputs)`` and return the scratch folder it worked in.
 
-    The rows land in order of their ``arrival`` time, in batches that span equally long times. The stream ends after
-    every batch, so each one but the first also resumes it from its checkpoint.
+    The rows land in order of their ``arrival`` time, in batches of similar size. The stream ends after every batch,
+    so each one but the first also resumes it from its checkpoint.
     """
     folder = scratch_folder(rows.sparkSession, "stream")
     inbox = Inbox(join_path(folder, "inbox"), join_path(folder, "checkpoint"))
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    cuts = [first + (last - first) * part / batches for part in range(1, batches)] if first != last else []
-    arrived = [F.col(arrival) <= F.lit(cut.isoformat()).cast(rows.schema[arrival].dataType) for cut in cuts]
+    shares = [part / batches for part in range(1, batches)]
+    cuts = rows.agg(F.array_distinct(F.percentile_approx(arrival, shares, 100)).cast("array<string>")).first()[0]
+    arrived = [F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or ()]
     for earlier, by_now in pairwise([F.lit(False), *arrived, F.lit(True)]):
         rows.where(by_now & ~earlier).write.parquet(inbox.path, mode="append")
         follow(rows.sparkSession, inbox, folder, *inputs).awaitTermination()

@@ -28,7 +28,8 @@ ACCOUNTS_SCHEMA = (
 
 def live_silver(spark: SparkSession, folder: str) -> PartitionedTable:
     """The silver table that the streams of this module keep in a folder."""
-    return yearly_table(spark, join_path(folder, "silver"), "pib double, source_rows bigint, last_loaded_at timestamp_ntz")
+    measures = "pib double, source_rows bigint, last_loaded_at timestamp_ntz"
+    return yearly_table(spark, join_path(folder, "silver"), measures)
 
 
 def live_growth(spark: SparkSession, folder: str) -> PartitionedTable:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.accounts import FARM_OUTPUT, usable_sums
+from panelmill.accounts import FARM_OUTPUT, pool_unregistered, usable_sums
 from panelmill.operators.graph import connected_components
 from panelmill.operators.growth import with_growth
 from panelmill.operators.joins import HotKeys, join_skewed
@@ -42,7 +42,9 @@ def _first_count_since_split(counts: str) -> Column:
     return F.array_min(F.filter(counts, lambda count: count["ano"] >= F.col("split_year")))["residents"]
 
 
-def _weigh_splits(splits: DataFrame, municipalities: DataFrame, population: DataFrame, reported: DataFrame) -> DataFrame:
+def _weigh_splits(
+    splits: DataFrame, municipalities: DataFrame, population: DataFrame, reported: DataFrame
+) -> DataFrame:
     """One row per registered parent and child with the ``weight`` of the ceded land against what the parent kept."""
     counts = settled_counts(population).groupBy("municipio_id").agg(F.collect_list(F.struct("ano", "residents")))
     first_years = reported.groupBy("municipio_id").agg(F.min("ano"))
@@ -53,8 +55,9 @@ def _weigh_splits(splits: DataFrame, municipalities: DataFrame, population: Data
     listed = splits.where(F.col("child_id") != F.col("parent_id")).groupBy("child_id", "parent_id")
     links = listed.agg(F.min("split_year").alias("split_year"))
     children = children.join(links.groupBy("child_id").agg(F.count("*").alias("parents")), "child_id")
-    hot_parents = HotKeys.of(links, "parent_id")
-    described = hot_parents.join(join_skewed(links, children, "child_id", "parent_id"), parents, "parent_id", "child_id")
+    hot = HotKeys.of(links.select(F.explode(F.array("child_id", "parent_id")).alias("id")), "id")
+    with_child = hot.join(links, children, "child_id", spread="parent_id")
+    described = hot.join(with_child, parents, "parent_id", spread="child_id")
     dated = described.withColumn("split_year", F.coalesce("split_year", "first_year")).dropna(subset="split_year")
 
     ceded = _first_count_since_split("child_counts") / F.col("parents")
@@ -73,8 +76,9 @@ def _handovers(weighed: DataFrame) -> DataFrame:
     heirs = weighed.withColumnRenamed("child_id", "heir").unionByName(
         divisions.select(*division, F.col("parent_id").alias("heir"), F.lit(1.0).alias("weight"))
     )
-    shares = join_skewed(heirs, divisions, division, spread="heir")
-    return materialize(shares.select(*division, "previous_split", "heir", (F.col("weight") / F.col("whole")).alias("share")))
+    share = (F.col("weight") / F.col("whole")).alias("share")
+    divided = join_skewed(heirs, divisions, division, spread="heir")
+    return materialize(divided.select(*division, "previous_split", "heir", share))
 
 
 def _hand_down(reported: DataFrame, handovers: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def _hand_down(reported: DataFrame, handovers: DataFrame) -> DataFrame:
 
     An amount is on the borders of the year ``as_of``, which rises with each pass; even circular splits thus end.
     """
-    last_splits = handovers.groupBy(F.col("parent_id").alias("municipio_id")).agg(F.max("split_year").alias("last_split"))
+    last_splits = handovers.groupBy("parent_id").agg(F.max("split_year")).toDF("municipio_id", "last_split")
     as_of = F.col("as_of")
     divided_later = F.coalesce(as_of < F.col("last_split"), F.lit(False))
     is_next = (as_of < F.col("split_year")) & F.coalesce(as_of >= F.col("previous_split"), F.lit(True))
@@ -113,13 +117,7 @@ def restate_on_current_borders(
     geometric mean of all other splits stands in, and an undated split is put in the child's first reporting year.
     Null and unregistered ids stay together under a null id, so both columns add up to the same yearly totals.
     """
-    output = usable_sums(bronze, {"pib": "vab_agropecuaria"})
-    register = municipalities.select("municipio_id", F.col("municipio_id").alias("registered_id"))
-    reported = materialize(
-        output.join(register, "municipio_id", "left")
-        .groupBy(F.col("registered_id").alias("municipio_id"), "ano")
-        .agg(F.sum("pib").alias("pib"))
-    )
+    reported = materialize(pool_unregistered(usable_sums(bronze, {"pib": "vab_agropecuaria"}), municipalities))
     restated = _hand_down(reported, _handovers(_weigh_splits(splits, municipalities, population, reported)))
     return (
         restated.unionByName(reported.withColumnRenamed("pib", "reported_pib"), allowMissingColumns=True)

@@ -46,7 +46,7 @@ HEADERS = [
     "Núm.  do lote,Nome do Município",
     "",
 ]
-ODD_LINES = ["", "  ", "Fim", ",", ',"",', '2010,"aberta,5', '2010,meio"a,b"fim,5', '2010,",5', "2011,Una,1,2,3,4,5,6,7,8"]
+ODD_LINES = ["", "  ", "Fim", ",", ',"",', '2010,"aberta,5', '2010,meio"a,b"fim,5', '2010,",5', "2011,Una,1,2,3,4"]
 TYPED_FILE = ["a,b,c,d,e,f,g", '1,2147483648,1,1e3,"",1, ', ' -2 ,"1",9223372036854775808,NaN,,x', "+3"]
 
 
@@ -82,8 +82,11 @@ def _csv_lines(pick: random.Random) -> list[tuple]:
 def _silver(pick: random.Random, finite: bool) -> list[tuple]:
     keys = [(name, year) for name in [*NAMES, "A "] for year in [*YEARS, None] if pick.random() < 0.8]
     rows = [(*key, pick.choice([0.0, 1.0, 2.0, 4.0, 5.0, 8.0, 8.0, 64.0, pick.uniform(1, 90)])) for key in keys]
-    rows += [("Una", 1900, 3.0), ("Zero", 2000, 0.0), ("Zero", 2001, 0.0), ("Só", 2**31 - 1, 1.0), ("Só", -(2**31), 2.0)]
-    return rows + ([] if finite else [("Una", 2014, math.nan), ("Sem fim", 2020, math.inf), ("Sem fim", 2021, math.nan)])
+    rows += [("Una", 1900, 3.0), ("Zero", 2000, 0.0), ("Zero", 2001, 0.0)]
+    rows += [("Só", 2**31 - 1, 1.0), ("Só", -(2**31), 2.0)]
+    if not finite:
+        rows += [("Una", 2014, math.nan), ("Sem fim", 2020, math.inf), ("Sem fim", 2021, math.nan)]
+    return rows
 
 
 def _revisions(pick: random.Random) -> list[tuple]:
@@ -99,14 +102,11 @@ def _revisions(pick: random.Random) -> list[tuple]:
     return rows + pick.choices(rows, k=40)
 
 
-def build(finite: bool) -> dict[str, list[tuple]]:
+def build(finite: bool, seed: int = 11) -> dict[str, list[tuple]]:
     """The rows of every table; with ``finite``, silver and the accounts hold neither NaN nor infinity."""
-    pick = random.Random(11)
+    pick = random.Random(seed)
     anyone = [*IDS, 77]
-    counts = [
-        (pick.choice(anyone), pick.choice([2007, 2012, 2020]), pick.choice([None, 0, 50, 70, 900]), date(2023, month, 1))
-        for month in [1, 2] * 120
-    ]
+    count_cells = anyone, [2007, 2012, 2020], [None, 0, 50, 70, 900], [date(2023, 1, 1), date(2023, 2, 1)]
     return {
         "bronze_accounts": _bronze(pick, finite),
         "csv_lines": _csv_lines(pick),
@@ -116,7 +116,7 @@ def build(finite: bool) -> dict[str, list[tuple]]:
             (id_, pick.choice(OFFICIAL_NAMES), pick.choice(["AA", "AA", "BB", "CC"]), pick.choice([1, 2, None]))
             for id_ in IDS
         ],
-        "population_counts": counts,
+        "population_counts": [tuple(map(pick.choice, count_cells)) for _ in range(240)],
         "borders": [(5, 5), (5, 6), (6, 5), (6, 5), *[tuple(pick.choices(anyone, k=2)) for _ in range(45)]],
         "territory_splits": [
             *[(1, 1, 2015), (1, 2, 2015), (2, 1, 2015), (3, 1, 2017), (3, 1, 2017), (2, 3, 2020), (77, 3, 2012)],

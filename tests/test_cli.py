@@ -45,7 +45,8 @@ def test_deliveries_from_real_files(spark, run, tmp_path):
 def test_a_stream(spark, run, odd_dir, tmp_path):
     load(spark, odd_dir, "panel_revisions").write.parquet(str(tmp_path / "inbox"))
     run(f"follow alerts --base {input_path(odd_dir, 'silver_panel')}", "inbox", "checkpoint", "output")
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "output" / "alerts")).drop("batch_id"), REVISION_ALERTS, odd_dir)
+    alerts = spark.read.parquet(str(tmp_path / "output" / "alerts"))
+    assert_matches_sql(alerts.drop("batch_id"), REVISION_ALERTS, odd_dir)
 
 
 def test_a_report(spark, run, odd_dir, tmp_path):
@@ -56,5 +57,6 @@ def test_a_report(spark, run, odd_dir, tmp_path):
 def test_a_password_can_come_from_the_environment(tmp_path, monkeypatch):
     # The credentials are made up for the test.
     monkeypatch.setenv("EXAMPLE_PASSWORD", "100% invented")
-    (tmp_path / "db.ini").write_text("[warehouse]\nurl = jdbc:example://db\nconnections = 3\npassword = $EXAMPLE_PASSWORD\n")
-    assert read_warehouse(str(tmp_path / "db.ini")) == Warehouse("jdbc:example://db", {"password": "100% invented"}, 3)
+    path = tmp_path / "warehouse.ini"
+    path.write_text("[warehouse]\nurl = jdbc:example://db\nconnections = 3\npassword = $EXAMPLE_PASSWORD\n")
+    assert read_warehouse(str(path)) == Warehouse("jdbc:example://db", {"password": "100% invented"}, 3)

@@ -67,7 +67,11 @@ def test_inferred_types_give_the_same_silver(spark, raw_file):
 
 @pytest.mark.parametrize(
     ("written", "instead", "complaint"),
-    [("Município", "Municipio", "missing .*nome_do_município"), (",UF", ",UF,uf", "collide.*'uf'"), (",UF", ",ANO", "collide")],
+    [
+        ("Município", "Municipio", "missing .*nome_do_município"),
+        (",UF", ",UF,uf", "collide.*'uf'"),
+        (",UF", ",ANO", "collide.*'ano'"),
+    ],
 )
 def test_a_bad_header_fails_before_silver_is_touched(spark, raw_file, tmp_path, written, instead, complaint):
     stored = run_silver(spark, str(raw_file), str(tmp_path / "silver"))
@@ -94,7 +98,11 @@ def test_gold_tables(silver):
     )
     assert_rows(
         tables["crescimento_pib"],
-        [("SÃO LUÍS", 2011, 300.0, 150.0, 100.0), ("SÃO LUÍS", 2013, 150.0, 300.0, -50.0), ("ÓLEO", 2011, 300.0, 0.0, None)],
+        [
+            ("SÃO LUÍS", 2011, 300.0, 150.0, 100.0),
+            ("SÃO LUÍS", 2013, 150.0, 300.0, -50.0),
+            ("ÓLEO", 2011, 300.0, 0.0, None),
+        ],
     )
 
 
@@ -120,9 +128,10 @@ def test_a_failed_gold_write_is_named_and_stops_the_job(silver, tmp_path):
 
 
 def test_any_panel_can_be_described(spark):
-    spec = PanelSpec({"no._of_shop": "shop", "chain": "chain", "week": "period", "sales": "value"}, entity=("chain", "shop"))
-    raw = table(spark, "a string, b string, c int, d double, e string", [("1", "x", 1, 2.0, "?"), ("1", "X", 2, 3.0, "?")])
-    silver = build_silver(raw.toDF("No. of shop", "Chain", "Week", "Sales", "Value"), spec)
+    sources = {"no._of_shop": "shop", "chain": "chain", "week": "period", "sales": "value"}
+    spec = PanelSpec(sources, entity=("chain", "shop"))
+    schema = "`No. of shop` string, Chain string, Week int, Sales double, Value string"
+    silver = build_silver(table(spark, schema, [("1", "x", 1, 2.0, "?"), ("1", "X", 2, 3.0, "?")]), spec)
     assert_rows(gold.build_gold(silver, spec)["entity_growth"], [("X", "1", 2, 3.0, 2.0, 50.0)])
 
 
@@ -133,7 +142,8 @@ def test_a_spec_must_feed_every_column():
 
 def test_decimal_sums_are_exact_and_keep_what_a_decimal_cannot_hold(spark):
     rows = [("A", 1, 0.1)] * 3 + [("B", 1, 1.0), ("B", 1, math.inf), ("C", 1, 1e300), ("D", 1, None)]
-    sums = consolidate_panel(table(spark, "name string, year int, value double", rows), "name", "year", "value", decimals=3)
+    panel = table(spark, "name string, year int, value double", rows)
+    sums = consolidate_panel(panel, "name", "year", "value", decimals=3)
     assert sorted(sums.collect()) == [("A", 1, 0.3), ("B", 1, math.inf), ("C", 1, 1e300), ("D", 1, None)]
 
 
@@ -172,5 +182,6 @@ def test_silver_reads_three_columns_and_shuffles_once(spark, sample_dir):
 
 
 def test_leaders_are_cut_before_the_shuffle(spark, sample_dir):
-    _, before_shuffle = physical_plan(gold.top_municipalities_by_year(spark, sample_dir)).split("Exchange hashpartitioning")
+    plan = physical_plan(gold.top_municipalities_by_year(spark, sample_dir))
+    _, before_shuffle = plan.split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in before_shuffle

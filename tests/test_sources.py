@@ -37,7 +37,8 @@ def test_raw_cells_survive_the_csv_files(spark, data_dir):
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', 'a,"b"', "\\", '\\"', "\ta ", "a\nb", "a\r\nb", "a\r", "#a", "null", "name", "ç𝐀"]
+    texts = [None, "", " ", '"', '""', 'a,"b"', "\\", '\\"', "\ta ", "a\nb", "a\r\nb", "a\r"]
+    texts += ["#a", "null", "name", "ç𝐀"]
     rows = table(spark, "name string, value double", [(text, value) for text in texts for value in (0.1 + 0.2, None)])
     csv_export(rows, str(tmp_path))
     assert set(read_export(spark, str(tmp_path), rows.schema).collect()) == set(rows.collect())
@@ -85,7 +86,8 @@ def files_of(panel, *folders):
 
 def test_a_reload_can_empty_a_year_and_leaves_other_files_alone(spark, stored):
     others = files_of(stored, "ano=2019", "ano=__HIVE_DEFAULT_PARTITION__")
-    raw = table(spark, "ano string, nome_do_municipio string, vab_agropecuaria string", [("2020.0", "c", "9"), ("2019", "c", "9")])
+    cells = [("2020.0", "c", "9"), ("2019", "c", "9")]
+    raw = table(spark, "ano string, nome_do_municipio string, vab_agropecuaria string", cells)
     for _ in range(2):
         reload_periods(stored, raw, [2020, 2021], BRONZE_FARM_OUTPUT)
         assert_rows(stored.read(), [("A", 2019, 1.0), ("C", 2020, 9.0), (None, None, 5.0)])
@@ -94,7 +96,8 @@ def test_a_reload_can_empty_a_year_and_leaves_other_files_alone(spark, stored):
 
 def test_a_merge_sets_adds_and_deletes_keys(spark, stored):
     others = files_of(stored, "ano=2019")
-    changes = table(spark, PANEL, [("A", 2020, 7.0), ("N", 2022, 8.0), ("A", 2021, None), (None, None, None), ("X", 1, None)])
+    deletions = [("A", 2021, None), (None, None, None), ("Absent", 1, None)]
+    changes = table(spark, PANEL, [("A", 2020, 7.0), ("N", 2022, 8.0), *deletions])
     for _ in range(2):
         stored.merge(changes, removed=F.col("pib").isNull())
         as_any_reader_sees_it = spark.read.parquet(stored.path).select("municipio", "ano", "pib")

@@ -19,23 +19,26 @@ class DyingInbox(Inbox):
         return super().start(rows, output_mode, store_and_die)
 
 
+ACCOUNTS, REVISIONS = ["bronze_accounts"], ["panel_revisions", "silver_panel"]
+
+
 @pytest.mark.parametrize(
-    ("feed", "inputs", "follow", "stored", "statement"),
+    ("inputs", "follow", "stored", "statement"),
     [
-        ("bronze_accounts", [], loads.follow_silver, loads.live_silver, sql.LIVE_SILVER),
-        ("bronze_accounts", [], loads.follow_growth, loads.live_growth, sql.LIVE_GROWTH),
-        ("panel_revisions", ["silver_panel"], corrections.follow_totals, corrections.live_totals, sql.LIVE_TOTALS),
-        ("panel_revisions", ["silver_panel"], corrections.follow_leaders, corrections.live_leaders, sql.LIVE_LEADERS),
-        ("panel_revisions", ["silver_panel"], corrections.follow_alerts, corrections.raised_alerts, sql.REVISION_ALERTS),
-        ("panel_revisions", [], corrections.follow_activity, None, sql.REVISION_ACTIVITY),
+        (ACCOUNTS, loads.follow_silver, loads.live_silver, sql.LIVE_SILVER),
+        (ACCOUNTS, loads.follow_growth, loads.live_growth, sql.LIVE_GROWTH),
+        (REVISIONS, corrections.follow_totals, corrections.live_totals, sql.LIVE_TOTALS),
+        (REVISIONS, corrections.follow_leaders, corrections.live_leaders, sql.LIVE_LEADERS),
+        (REVISIONS, corrections.follow_alerts, corrections.raised_alerts, sql.REVISION_ALERTS),
+        (REVISIONS[:1], corrections.follow_activity, None, sql.REVISION_ACTIVITY),
     ],
     ids=["silver", "growth", "totals", "leaders", "alerts", "activity"],
 )
-def test_a_replayed_batch_changes_nothing(spark, odd_dir, tmp_path, feed, inputs, follow, stored, statement):
+def test_a_replayed_batch_changes_nothing(spark, odd_dir, tmp_path, inputs, follow, stored, statement):
+    feed, *tables = [load(spark, odd_dir, name) for name in inputs]
     inbox, checkpoint, folder = (str(tmp_path / name) for name in ("inbox", "checkpoint", "tables"))
     # Shuffled into files, so that batches follow neither arrival nor publication and repeats are far apart.
-    load(spark, odd_dir, feed).repartition(2).write.parquet(inbox)
-    tables = [load(spark, odd_dir, name) for name in inputs]
+    feed.repartition(2).write.parquet(inbox)
 
     with pytest.raises(StreamingQueryException, match="lost before the commit"):
         follow(spark, DyingInbox(inbox, checkpoint, files_per_batch=1), folder, *tables).awaitTermination()

@@ -72,12 +72,18 @@ def restate(spark, output, splits, counts):
 
 
 def test_output_is_handed_down_a_chain_by_residents(spark):
-    output = [(1, "2010", "120"), (1, "2012", "30"), (2, "2012", "8"), (3, "2015", "1"), (77, "2010", "2"), (None, "2010", "3")]
-    splits = [(2, 1, 2012), (2, 1, 2012), (3, 2, 2015), (4, 1, 2018), (77, 1, 2011)]
-    counts = [(1, 2010, 999), (1, 2013, 300), (2, 2012, 100), (2, 2016, 50), (3, 2016, 50), (1, 2020, 200), (4, 2020, 100)]
+    output = [(1, "2010", "120"), (1, "2012", "30"), (2, "2012", "8"), (3, "2015", "1")]
+    splits = [(2, 1, 2012), (2, 1, 2012), (3, 2, 2015), (4, 1, 2018)]
+    counts = [(1, 2010, 99), (1, 2013, 30), (2, 2012, 10), (2, 2016, 5), (3, 2016, 5), (1, 2020, 20), (4, 2020, 10)]
     in_2010 = [(1, 2010, 120.0, 60.0), (2, 2010, None, 15.0), (3, 2010, None, 15.0), (4, 2010, None, 30.0)]
     in_2012 = [(1, 2012, 30.0, 20.0), (2, 2012, 8.0, 4.0), (3, 2012, None, 4.0), (4, 2012, None, 10.0)]
-    assert_rows(restate(spark, output, splits, counts), [*in_2010, *in_2012, (3, 2015, 1.0, 1.0), (None, 2010, 5.0, 5.0)])
+    assert_rows(restate(spark, output, splits, counts), [*in_2010, *in_2012, (3, 2015, 1.0, 1.0)])
+
+
+def test_unregistered_ids_neither_give_nor_take(spark):
+    output = [(1, "2010", "1"), (77, "2010", "2"), (None, "2010", "3")]
+    restated = restate(spark, output, splits=[(77, 1, 2011), (1, 77, 2012)], counts=[])
+    assert_rows(restated, [(1, 2010, 1.0, 1.0), (None, 2010, 5.0, 5.0)])
 
 
 def test_a_child_of_two_parents_takes_from_both(spark):
