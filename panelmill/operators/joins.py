@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.spec import Names, as_list
@@ -41,25 +41,27 @@ class HotKeys:
         found = lanes.orderBy(F.desc("_lanes"), "_key").limit(MOST_HOT_KEYS).toArrow()
         return cls(rows.sparkSession.createDataFrame(found) if found.num_rows else None)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, on: Names, spread: Names, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, on: Names, spread: Names, how: str = "inner", hint: str | None = None
+    ) -> DataFrame:
         """An inner or left join in which each hot key's rows are spread over its lanes by the ``spread`` columns.
 
-        The matching ``lookup`` rows are copied to every lane, so there should be few of them per key.
+        The matching ``lookup`` rows are copied to every lane, so there should be few of them per key. Spark picks
+        the join strategy by the size of the sides, unless a ``hint`` names one.
         """
-        if self.lanes is None:
-            return join_null_safe(rows, lookup, on, how)
         keys = as_list(on)
-        lanes = F.coalesce("_lanes", F.lit(1))
-
-        def with_lane(side, lane):
-            known = side.join(F.broadcast(self.lanes), F.xxhash64(*keys) == F.col("_key"), "left")
-            return known.withColumn("_lane", lane).drop("_key", "_lanes")
-
-        # Equal keys hash alike only if their types are the same.
-        lookup = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
-        spread_out = with_lane(rows, F.pmod(F.xxhash64(*as_list(spread)), lanes))
-        copies = with_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return join_null_safe(spread_out, copies, [*keys, "_lane"], how).drop("_lane")
+        if self.lanes is not None:
+            lanes = F.coalesce("_lanes", F.lit(1))
+            # Equal keys hash alike only if their types are the same.
+            key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+            rows = self._with_lane(rows, key, F.pmod(F.xxhash64(*as_list(spread)), lanes))
+            lookup = self._with_lane(lookup, key, F.explode(F.sequence(F.lit(0), lanes - 1)))
+            keys.append("_lane")
+        return join_null_safe(rows, lookup.hint(hint) if hint else lookup, keys, how).drop("_lane")
+
+    def _with_lane(self, side: DataFrame, key: Column, lane: Column) -> DataFrame:
+        counted = side.join(F.broadcast(self.lanes), key == F.col("_key"), "left")
+        return counted.withColumn("_lane", lane).drop("_key", "_lanes")
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: Names, spread: Names, how: str = "inner") -> DataFrame:

@@ -7,20 +7,17 @@
    different grids, and a site meets only a bounded number of searches on each.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.operators.joins import join_skewed
+from panelmill.operators.joins import HotKeys, join_skewed
 from panelmill.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
 
 # Coordinates become integers of this many bits; points closer than about 1e-12 may share a site.
 BITS = 40
-COMPANIONS = 12
+COMPANIONS = 10
 
 # Shifts and masks that move each of the low 21 bits of a number to every third place.
 _SPREAD_STEPS = [
@@ -32,15 +29,22 @@ _SPREAD_STEPS = [
 ]
 
 
-def _first(rows: DataFrame, by: str, order: list[str], n: int) -> DataFrame:
-    """Each group's first rows, numbered in ``place``. Spark drops the others before the shuffle."""
-    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(by).orderBy(*order)))
-    return numbered.where(F.col("place") <= n)
+def _first(rows: DataFrame, order: list[str], n: int) -> DataFrame:
+    """Per site the ``first`` rows as a sorted array. Spark drops the others before the shuffle.
 
+    The hash leads the sort because numbers sort much faster than structs.
+    """
+    group = [F.xxhash64("site").alias("site_hash"), "site"]
+    numbered = rows.select(*group, *order).withColumn(
+        "place", F.row_number().over(Window.partitionBy("site_hash", "site").orderBy(*order))
+    )
+    kept = numbered.where(F.col("place") <= n).groupBy("site_hash", "site")
+    return kept.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("first")).drop("site_hash")
 
-def _gap(site: Column, other: Column) -> Column:
-    offsets = [(site[axis] - other[axis]).cast("double") for axis in AXES]
-    return F.sqrt(reduce(add, [offset * offset for offset in offsets]))
+
+def _gap_to(other: str) -> Column:
+    squares = [f"double(site.{axis} - {other}.{axis}) * (site.{axis} - {other}.{axis})" for axis in AXES]
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def _on_curve(sites: DataFrame) -> DataFrame:
@@ -57,11 +61,11 @@ def _on_curve(sites: DataFrame) -> DataFrame:
 def _search_radii(sites: DataFrame, k: int) -> DataFrame:
     """Each site with a ``radius`` that holds k others, or the whole cube, and the ``width`` of the grid to search."""
     sliced = _on_curve(sites).repartitionByRange("coarse", "fine").withColumn("slice", F.spark_partition_id())
-    reach = max(COMPANIONS, k)
-    nearby = Window.partitionBy("slice").orderBy("coarse", "fine").rowsBetween(-reach, reach)
-    companions = sliced.select("site", F.collect_list("site").over(nearby).alias("companions"))
-    gaps = F.sort_array(F.transform("companions", lambda other: _gap(F.col("site"), other)))
-    radii = companions.select("site", F.coalesce(F.get(gaps, k), F.lit(2.0 ** (BITS + 1))).alias("radius"))
+    reach, curve = max(COMPANIONS, k), Window.partitionBy("slice").orderBy("coarse", "fine")
+    steps = [step for step in range(-reach, reach + 1) if step]
+    companions = {f"companion_{step + reach}": F.lead("site", step).over(curve) for step in steps}
+    gaps = F.array(*[F.coalesce(_gap_to(name), F.lit(2.0 ** (BITS + 1))) for name in companions])
+    radii = sliced.withColumns(companions).select("site", F.sort_array(gaps)[k - 1].alias("radius"))
     return materialize(radii.withColumn("width", F.pow(2.0, F.ceil(F.log2("radius")))))
 
 
@@ -78,8 +82,11 @@ def _sites_in_reach(sites: DataFrame, radii: DataFrame) -> DataFrame:
     widths = [row.width for row in radii.select("width").distinct().take(BITS + 2)]
     copies = sites.toDF("other", "ids").withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
     filed = copies.withColumns({axis: F.floor(F.col(f"other.{axis}") / width) for axis in AXES})
-    met = join_skewed(filed, searches, ["width", *AXES], spread="other")
-    return met.withColumn("gap", _gap(F.col("site"), F.col("other"))).where(F.col("gap") <= radius)
+    filed, searches = (side.withColumn("cell_hash", F.xxhash64(width, *AXES)) for side in (filed, searches))
+    cell = ["cell_hash", "width", *AXES]
+    # Spark would size both sides as they were before the copying, and broadcast far more than it means to.
+    met = HotKeys.of(filed, cell).join(filed, searches, cell, spread="other", hint="merge")
+    return met.withColumn("gap", _gap_to("other")).where(F.col("gap") <= radius)
 
 
 def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
@@ -90,13 +97,11 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     site = F.struct(*[F.rint(F.col(axis) * 2.0**BITS).cast("bigint").alias(axis) for axis in AXES])
     placed = points.select("id", site.alias("site"))
     # Only a site's k + 1 least ids can be among anyone's first k.
-    sites = materialize(_first(placed, "site", ["id"], k + 1).groupBy("site").agg(F.collect_list("id").alias("ids")))
+    sites = materialize(_first(placed, ["id"], k + 1).select("site", F.col("first.id").alias("ids")))
 
-    found = _sites_in_reach(sites, _search_radii(sites, k)).select("site", "gap", F.explode("ids").alias("neighbour"))
-    nearest = _first(found, "site", ["gap", "neighbour"], k + 1).groupBy("site").agg(
-        F.sort_array(F.collect_list(F.struct("gap", "neighbour"))).alias("nearest")
-    )
-    others = F.slice(F.filter("nearest", lambda entry: entry["neighbour"] != F.col("id")), 1, k)
+    found = _sites_in_reach(sites, _search_radii(sites, k)).withColumn("neighbour", F.explode("ids"))
+    nearest = _first(found, ["gap", "neighbour"], k + 1)
+    others = F.slice(F.filter("first", lambda entry: entry["neighbour"] != F.col("id")), 1, k)
     listed = join_skewed(placed, nearest, "site", spread="id").select("id", F.posexplode(others))
     return listed.select(
         "id", (F.col("pos") + 1).alias("place"), "col.neighbour", (F.col("col.gap") / 2.0**BITS).alias("distance")

@@ -43,8 +43,8 @@ def _municipality_dimension(municipalities: DataFrame, states: DataFrame) -> Dat
 
 def check_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> None:
     """Fail unless every fact finds exactly one row in the dimension."""
-    members = dimension.groupBy(key).count().where(F.col("count") == 1)
-    if faulty := facts.select(key).distinct().join(members, key, "left_anti").take(5):
+    matches = facts.select(key).distinct().join(dimension.groupBy(key).count(), key, "left")
+    if faulty := matches.where(~F.col("count").eqNullSafe(1)).orderBy(key).take(5):
         raise CheckFailed(f"no single dimension row for {key} values such as {[row[0] for row in faulty]}")
 
 

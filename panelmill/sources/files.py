@@ -38,6 +38,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def entries(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths directly inside a folder, in no particular order; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -1,8 +1,9 @@
 """Parquet tables with one folder per period, which are changed period by period."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class PartitionedTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: str
     key: Sequence[str]
     period: str
 
@@ -49,38 +50,44 @@ class PartitionedTable:
 
         The rows must not come from this table, so that a stopped call can simply be repeated.
         """
-        self._finish_merge()
+        self._finish_rewrite()
         self._overwrite_periods(rows, periods)
 
-    def merge(self, changes: DataFrame, removed: Column | None = None) -> Periods:
-        """Set the changed keys, delete those for which ``removed`` holds, and return the periods touched.
+    def rewrite(self, periods: Periods, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of some periods by ``change(rows)``, which must be harmless to apply twice.
 
         Swapping a period's folder is not atomic, so its new contents are first stored beside the table and
-        noted as pending. Whenever a merge is stopped, the next change of the table completes it.
+        noted as pending. Wherever a rewrite is stopped, the next change of the table completes it.
         """
-        self._finish_merge()
-        periods = list_periods(changes, self.period)
+        self._finish_rewrite()
         if any(files.exists(self.spark, self._folder(period)) for period in periods):
-            self._write(apply_changes(self.read(periods), changes, self.key, removed), self._staged, "static")
-            files.write_text(self.spark, self._pending, json.dumps(periods))
-            self._finish_merge()
+            self._write(change(self.read(periods)), self._staged, "static")
+            files.write_text(self.spark, self._pending, json.dumps(list(periods)))
+            self._finish_rewrite()
         elif periods:
-            self._write(changes if removed is None else changes.where(~removed), self.path, "dynamic")
+            self._write(change(self.read(periods)), self.path, "dynamic")
+
+    def merge(self, changes: DataFrame, removed: Column | None = None) -> Periods:
+        """Set the changed keys, delete those for which ``removed`` holds, and return the periods touched."""
+        periods = list_periods(changes, self.period)
+        # Every task writes a file per period, so few changes are gathered in few tasks.
+        gathered = changes.hint("rebalance", *self.key)
+        self.rewrite(periods, lambda stored: apply_changes(stored, gathered, self.key, removed))
         return periods
 
     @property
     def _staged(self) -> str:
-        return files.join_path(self.path, "_merge", "rows")
+        return files.join_path(self.path, "_rewrite", "rows")
 
     @property
     def _pending(self) -> str:
-        return files.join_path(self.path, "_merge", "pending_periods.json")
+        return files.join_path(self.path, "_rewrite", "pending_periods.json")
 
-    @property
+    @cached_property
     def _columns(self) -> list[str]:
-        return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).names
+        return StructType.fromDDL(self.schema).names
 
-    def _finish_merge(self) -> None:
+    def _finish_rewrite(self) -> None:
         pending = files.read_text(self.spark, self._pending)
         if pending:
             self._overwrite_periods(self._scan(self._staged), json.loads(pending))

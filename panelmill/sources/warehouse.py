@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -97,21 +97,34 @@ def swap_in(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
 
 
 @contextmanager
-def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+def _in_memory_derby(spark: SparkSession) -> Iterator[Warehouse]:
+    address = f"jdbc:derby:memory:panelmill_{uuid.uuid4().hex}"
+    warehouse = Warehouse(f"{address};create=true")
+
+    def order(action: str) -> None:
+        # Derby reports even the success of these by raising.
+        with suppress(Py4JJavaError):
+            _connect(spark, f"{address};{action}=true", {})
+
+    # Tasks that take turns at a table load it twice as fast as ones that contend for its last page.
+    # The setting takes effect when the database starts again.
+    locking = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "3600"}
+    execute(spark, warehouse, *[f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY{item}" for item in locking.items()])
+    order("shutdown")
+    try:
+        yield warehouse
+    finally:
+        order("drop")
+
+
+def scratch_warehouse(spark: SparkSession) -> AbstractContextManager[Warehouse]:
     """A database for trial runs, whose tables may be replaced freely.
 
     It is the one that the session names in `SCRATCH_WAREHOUSE_SETTING`. A local session without that setting
     gets a new Derby database in its own memory, which is gone when the block ends.
     """
     if configured := spark.conf.get(SCRATCH_WAREHOUSE_SETTING, None):
-        yield Warehouse(configured)
-        return
+        return nullcontext(Warehouse(configured))
     if not runs_in_one_process(spark):
         raise ValueError(f"executors cannot reach an in-process database; set {SCRATCH_WAREHOUSE_SETTING}")
-    address = f"jdbc:derby:memory:panelmill_{uuid.uuid4().hex}"
-    try:
-        yield Warehouse(f"{address};create=true")
-    finally:
-        # Derby reports a successful drop by raising.
-        with suppress(Py4JJavaError):
-            _connect(spark, f"{address};drop=true", {})
+    return _in_memory_derby(spark)

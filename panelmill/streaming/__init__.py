@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-They share one way of surviving a stop. Spark's checkpoint decides which rows belong to a batch and what each key is
-worth after it; the job then sets those keys in the stored table. Setting is repeatable where adding would not be,
-so a batch that is replayed changes nothing.
+After a stop, Spark's checkpoint hands a job the unfinished batch again, with the same rows and number. Every job here
+stores a batch in such a way that doing it twice changes nothing. A stream's tables and its checkpoint belong together:
+to start over, give it new folders for both.
 """

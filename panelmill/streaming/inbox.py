@@ -3,16 +3,18 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.sources.files import join_path
+from panelmill.sources import files
 from panelmill.sources.scratch import scratch_folder
 
-# The state grows with the panel, so it belongs on the executors' disks rather than in their heap.
+# Small enough for all tasks to share in a replayed batch that was written by a few.
+DELIVERY_ROW_GROUP_BYTES = 16 * 2**20
+
+# The state grows with the feed, so it belongs on the executors' disks rather than in their heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,9 +50,9 @@ class Inbox:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The arriving rows."""
+        """The rows of the files that arrive anywhere under the folder."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(schema).options(**limit).parquet(self.path)
+        return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(self.path)
 
     def start(self, rows: DataFrame, output_mode: str, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Start the stream, and hand each batch and its number to ``store``."""
@@ -64,7 +66,7 @@ class Inbox:
 
         They are written down first, so that ``store`` can read them several times without running the state again.
         """
-        path = join_path(self.checkpoint, "changed_rows")
+        path = files.join_path(self.checkpoint, "changed_rows")
 
         def store_written(changed: DataFrame, _: int) -> None:
             changed.write.parquet(path, mode="overwrite")
@@ -81,12 +83,21 @@ def replay(
     The rows land in order of their ``arrival`` time, in batches of similar size. The stream ends after every batch,
     so each one but the first also resumes it from its checkpoint.
     """
-    folder = scratch_folder(rows.sparkSession, "stream")
-    inbox = Inbox(join_path(folder, "inbox"), join_path(folder, "checkpoint"))
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stream")
+    inbox = Inbox(files.join_path(folder, "inbox"), files.join_path(folder, "checkpoint"))
     shares = [part / batches for part in range(1, batches)]
     cuts = rows.agg(F.array_distinct(F.percentile_approx(arrival, shares, 100)).cast("array<string>")).first()[0]
-    arrived = [F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or ()]
-    for earlier, by_now in pairwise([F.lit(False), *arrived, F.lit(True)]):
-        rows.where(by_now & ~earlier).write.parquet(inbox.path, mode="append")
-        follow(rows.sparkSession, inbox, folder, *inputs).awaitTermination()
+    later = [F.col(arrival) > F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or ()]
+    waiting = files.join_path(folder, "waiting")
+    numbered = rows.withColumn("delivery", sum((after.cast("int") for after in later), F.lit(0)))
+    numbered.write.option("parquet.block.size", DELIVERY_ROW_GROUP_BYTES).parquet(waiting, partitionBy="delivery")
+
+    # A file without rows makes the stream store its tables even if nothing else arrives.
+    rows.limit(0).write.parquet(inbox.path)
+    for number in range(len(later) + 1):
+        delivery = files.join_path(waiting, f"delivery={number}")
+        if files.exists(spark, delivery):
+            files.move(spark, delivery, files.join_path(inbox.path, str(number)))
+        follow(spark, inbox, folder, *inputs).awaitTermination()
     return folder

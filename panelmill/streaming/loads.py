@@ -1,18 +1,20 @@
 """Silver and growth, kept current as daily loads of raw rows land.
 
-There is no watermark, because no row is too late. The state therefore holds one sum per name and year, like silver
-itself, and not the raw rows.
+No row is too late, so a streaming aggregation would have to hold the whole panel as state forever. Instead the stored
+table is the only state: each of its rows notes the last batch that it includes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.accounts import BRONZE_FARM_OUTPUT, FARM_OUTPUT, KEY, yearly_table
+from panelmill.accounts import BRONZE_FARM_OUTPUT, FARM_OUTPUT, GROWTH_MEASURES, KEY, yearly_table
 from panelmill.operators.cleanse import filter_non_negative, typed_columns
 from panelmill.operators.joins import join_null_safe
-from panelmill.plans.gold import entity_table, growth_table
-from panelmill.revisions.merge import GROWTH_MEASURES
+from panelmill.operators.totals import list_periods
+from panelmill.plans.gold import growth_table
 from panelmill.sources.files import join_path
 from panelmill.sources.lake import load
 from panelmill.sources.partitioned import PartitionedTable
@@ -28,7 +30,7 @@ ACCOUNTS_SCHEMA = (
 
 def live_silver(spark: SparkSession, folder: str) -> PartitionedTable:
     """The silver table that the streams of this module keep in a folder."""
-    measures = "pib double, source_rows bigint, last_loaded_at timestamp_ntz"
+    measures = "pib double, source_rows bigint, last_loaded_at timestamp_ntz, batch_id bigint"
     return yearly_table(spark, join_path(folder, "silver"), measures)
 
 
@@ -37,41 +39,57 @@ def live_growth(spark: SparkSession, folder: str) -> PartitionedTable:
     return yearly_table(spark, join_path(folder, FARM_OUTPUT.growth_table), GROWTH_MEASURES)
 
 
-def _running_sums(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    typed = inbox.read(spark, ACCOUNTS_SCHEMA).select("loaded_at", *typed_columns(BRONZE_FARM_OUTPUT))
-    return filter_non_negative(typed, "pib").groupBy(KEY).agg(
-        F.sum("pib").alias("pib"), F.count("*").alias("source_rows"), F.max("loaded_at").alias("last_loaded_at")
-    )
+def _add_batch(silver: PartitionedTable, raw: DataFrame, batch_id: int) -> None:
+    typed = raw.select(*typed_columns(BRONZE_FARM_OUTPUT), F.col("loaded_at").alias("last_loaded_at"))
+    arrived = filter_non_negative(typed, "pib").withColumn("source_rows", F.lit(1))
+
+    def total(name: str) -> Column:
+        as_stored = F.sum(F.when(F.col("batch_id").isNotNull(), F.col(name)))
+        return F.when(F.max("batch_id") == batch_id, as_stored).otherwise(F.sum(name)).alias(name)
+
+    def add_to(stored: DataFrame) -> DataFrame:
+        rows = stored.unionByName(arrived, allowMissingColumns=True)
+        return rows.groupBy(KEY).agg(
+            total("pib"),
+            total("source_rows"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
+        )
+
+    silver.rewrite(list_periods(typed, "ano"), add_to)
 
 
 def follow_silver(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     """Keep `live_silver` equal to the panel of all raw rows that have landed; a batch rewrites only its own years."""
-    return inbox.start_updates(_running_sums(spark, inbox), live_silver(spark, folder).merge)
+    silver = live_silver(spark, folder)
+    return inbox.start(inbox.read(spark, ACCOUNTS_SCHEMA), "append", partial(_add_batch, silver))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily loads of the accounts through `follow_silver`, and return the stored panel."""
     folder = replay(load(spark, data_dir, "bronze_accounts"), "loaded_at", follow_silver)
-    return live_silver(spark, folder).read()
+    return live_silver(spark, folder).read().drop("batch_id")
+
+
+def _repair_growth(growth: PartitionedTable, silver: DataFrame, batch_id: int) -> None:
+    """Sums never disappear, so a row with a predecessor keeps having one and nothing has to be deleted."""
+    changed = F.col("batch_id") == batch_id
+    series = join_null_safe(silver, silver.where(changed).select("municipio").distinct(), "municipio", "left_semi")
+    outdated = changed | F.lag(changed, 1, False).over(Window.partitionBy("municipio").orderBy("ano"))
+    totals = series.select(*KEY, F.col("pib").alias(FARM_OUTPUT.entity_total), outdated.alias("outdated"))
+    with cached(growth_table(totals, FARM_OUTPUT).where("outdated")) as repairs:
+        growth.merge(repairs)
 
 
 def follow_growth(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     """Keep `live_silver` and `live_growth` current. A late row repairs its own year and the name's next one."""
     silver, growth = live_silver(spark, folder), live_growth(spark, folder)
 
-    def store(sums: DataFrame) -> None:
-        if not silver.merge(sums):
-            return
-        # In structs, so that the null year is listed too.
-        touched = sums.groupBy("municipio").agg(F.collect_list(F.struct("ano")).alias("touched_years"))
-        changed = F.array_contains("touched_years", F.struct("ano"))
-        outdated = changed | F.lag(changed, 1, False).over(Window.partitionBy("municipio").orderBy("ano"))
-        series = join_null_safe(entity_table(silver.read(), FARM_OUTPUT, unique=True), touched, "municipio")
-        # Sums never disappear, so a row with a predecessor keeps having one and nothing has to be deleted.
-        with cached(growth_table(series.withColumn("outdated", outdated), FARM_OUTPUT).where("outdated")) as repairs:
-            growth.merge(repairs)
-
-    return inbox.start_updates(_running_sums(spark, inbox), store)
+    def store(raw: DataFrame, batch_id: int) -> None:
+        _add_batch(silver, raw, batch_id)
+        _repair_growth(growth, silver.read(), batch_id)
+
+    return inbox.start(inbox.read(spark, ACCOUNTS_SCHEMA), "append", store)
 
 
 def stream_growth(spark: SparkSession, data_dir: str) -> DataFrame:
