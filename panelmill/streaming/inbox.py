@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.sources import files
-from panelmill.sources.scratch import scratch_folder
+from panelmill.sources.scratch import runs_in_one_process, scratch_folder
 
 # Small enough for all tasks to share in a replayed batch that was written by a few.
 DELIVERY_ROW_GROUP_BYTES = 16 * 2**20
@@ -26,10 +26,14 @@ STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session those of the `STATE_DEFAULTS` that it leaves unset. A stream copies them as it starts."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if runs_in_one_process(spark):
+        # Spark never merges state partitions, and its usual 200 would each open a database on this one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         yield
     finally:
         for name in unset:

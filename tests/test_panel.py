@@ -61,6 +61,13 @@ def test_a_rerun_replaces_silver(spark, raw_file, tmp_path):
         assert_rows(run_silver(spark, str(raw_file), str(tmp_path / "silver")), SILVER)
 
 
+def test_an_unnamed_column_and_a_byte_order_mark_do_no_harm(spark, raw_file, tmp_path):
+    header, *lines = DIRTY_CSV.splitlines()
+    raw_file.write_text("\r\n".join([f"{header},", *[f"{line},1" for line in lines]]), encoding="utf-8-sig")
+    for multi_line in (False, True):
+        assert_rows(run_silver(spark, str(raw_file), str(tmp_path / "silver"), multiLine=multi_line), SILVER)
+
+
 def test_inferred_types_give_the_same_silver(spark, raw_file):
     assert_rows(build_silver(csv_scan(spark, str(raw_file)), FARM_OUTPUT), SILVER)
 
