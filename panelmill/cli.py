@@ -9,12 +9,13 @@ from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from panelmill.accounts import FARM_OUTPUT
+from panelmill.accounts import FARM_OUTPUT, yearly_table
 from panelmill.plans.deliveries import ingest_deliveries
 from panelmill.plans.gold import run_gold, store_statistics
 from panelmill.plans.publish import publish_warehouse
 from panelmill.plans.refresh import Layers, run_pipeline
-from panelmill.plans.silver import run_silver
+from panelmill.plans.silver import read_raw, reload_periods, run_silver
+from panelmill.revisions.merge import merge_revisions, revisable_copy
 from panelmill.sources.csv import csv_lines
 from panelmill.sources.lake import parquet_overwrite, parquet_scan
 from panelmill.sources.warehouse import Warehouse
@@ -42,7 +43,19 @@ def read_warehouse(path: str) -> Warehouse:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the silver table from raw CSV files that share one header."""
-    run_silver(spark, args.bronze, args.silver, multiLine=args.multi_line)
+    run_silver(spark, args.bronze, args.silver, by_period=args.by_year, multiLine=args.multi_line)
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild some years of a silver table that is stored by year."""
+    raw = read_raw(spark, args.bronze, FARM_OUTPUT, multiLine=args.multi_line)
+    reload_periods(yearly_table(spark, args.silver, "pib double"), raw, args.years, FARM_OUTPUT)
+
+
+def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge all revisions so far into a stored copy of the silver table, setting invalid ones aside."""
+    stored = revisable_copy(parquet_scan(spark, args.silver), args.output)
+    merge_revisions(stored, parquet_scan(spark, args.revisions), args.quarantine)
 
 
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +103,10 @@ ARGUMENTS = {
     "--silver": {"required": True, "help": "location of the silver table"},
     "--gold": {"required": True, "help": "folder of the gold tables"},
     "--runs": {"required": True, "help": "folder of the run histories"},
-    "--quarantine": {"required": True, "help": "location for the lines of rejected files"},
+    "--quarantine": {"required": True, "help": "location for the rows that are set aside"},
+    "--revisions": {"required": True, "help": "Parquet table of revisions"},
+    "--by-year": {"action": "store_true", "help": "store a folder per year, so that years can be reloaded"},
+    "--years": {"required": True, "type": int, "nargs": "+", "help": "the years to rebuild"},
     "--warehouse": {"required": True, "help": "INI file with the connection details"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted cells; files are then not split"},
     "--format": {"default": "parquet", "help": "format of the gold tables (default: parquet)"},
@@ -107,7 +123,9 @@ ARGUMENTS = {
 }
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
-    "silver": (_silver, "--bronze --silver --multi-line"),
+    "silver": (_silver, "--bronze --silver --multi-line --by-year"),
+    "reload": (_reload, "--bronze --silver --multi-line --years"),
+    "revise": (_revise, "--silver --revisions --output --quarantine"),
     "deliveries": (_deliveries, "--bronze --silver --quarantine"),
     "gold": (_gold, "--silver --gold --format --top"),
     "publish": (_publish, "--gold --warehouse --format"),

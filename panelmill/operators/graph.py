@@ -70,6 +70,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
 
 
+def _advance(reached: DataFrame, links: DataFrame, hot: HotKeys, depth: int) -> DataFrame:
+    """Add the nodes next to those at ``depth``. Nodes that were reached before hand their labels to themselves."""
+    stays = F.col("node") == F.col("neighbour")
+    offers = hot.join(links, reached, "node", spread="neighbour").where(stays | (F.col("hops") == depth))
+    hops = F.min(F.when(stays, F.col("hops")).otherwise(depth + 1))
+    source = F.coalesce(F.min(F.when(stays, F.col("source"))), F.min("source"))
+    return offers.groupBy("neighbour").agg(hops, source).toDF("node", "hops", "source")
+
+
 def nearest_source(nodes: DataFrame, links: DataFrame, sources: DataFrame) -> DataFrame:
     """Add to each ``node`` the fewest ``hops`` through the nodes to a source node, and the least such ``source``.
 
@@ -78,17 +87,13 @@ def nearest_source(nodes: DataFrame, links: DataFrame, sources: DataFrame) -> Da
     """
     links = _neighbourhoods(links_among(links, nodes.select("node")))
     hot = HotKeys.of(links, "node")
-    step = (F.col("node") != F.col("neighbour")).cast("int")
-    best = F.min(F.struct((F.col("hops") + step).alias("hops"), "source")).alias("best")
-
     bands = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
-    for depth in count(0, HOPS_PER_PASS):
-        reached = bands[-1].where(F.col("hops") == depth)
+    for start in count(0, HOPS_PER_PASS):
+        reached = bands[-1].where(F.col("hops") == start)
         if reached.isEmpty():
             break
-        for _ in range(HOPS_PER_PASS):
-            offers = hot.join(links, reached, "node", spread="neighbour")
-            reached = offers.groupBy(F.col("neighbour").alias("node")).agg(best).select("node", "best.*")
+        for depth in range(start, start + HOPS_PER_PASS):
+            reached = _advance(reached, links, hot, depth)
         # The wave also runs back into settled nodes, but no farther than the last two bands.
         settled = reduce(DataFrame.unionByName, bands[-2:])
         bands.append(materialize(reached.join(settled, "node", "left_anti")))

@@ -10,6 +10,7 @@ from panelmill.spec import Names, as_list
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_LANE = 10_000
+MOST_LANES = 10_000
 MOST_HOT_KEYS = 10_000
 
 
@@ -37,8 +38,8 @@ class HotKeys:
     def of(cls, rows: DataFrame, on: Names) -> "HotKeys":
         """Count the rows of each key, which takes one aggregation over the key columns."""
         heavy = rows.groupBy(F.xxhash64(*as_list(on)).alias("_key")).count().where(F.col("count") > ROWS_PER_LANE)
-        lanes = heavy.select("_key", F.ceil(F.col("count") / ROWS_PER_LANE).alias("_lanes"))
-        found = lanes.orderBy(F.desc("_lanes"), "_key").limit(MOST_HOT_KEYS).toArrow()
+        lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(MOST_LANES)).alias("_lanes")
+        found = heavy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).select("_key", lanes).toArrow()
         return cls(rows.sparkSession.createDataFrame(found) if found.num_rows else None)
 
     def join(

@@ -19,15 +19,6 @@ AXES = ("x", "y", "z")
 BITS = 40
 COMPANIONS = 10
 
-# Shifts and masks that move each of the low 21 bits of a number to every third place.
-_SPREAD_STEPS = [
-    (32, 0x001F00000000FFFF),
-    (16, 0x001F0000FF0000FF),
-    (8, 0x100F00F00F00F00F),
-    (4, 0x10C30C30C30C30C3),
-    (2, 0x1249249249249249),
-]
-
 
 def _first(rows: DataFrame, order: list[str], n: int) -> DataFrame:
     """Per site the ``first`` rows as a sorted array. Spark drops the others before the shuffle.
@@ -48,14 +39,17 @@ def _gap_to(other: str) -> Column:
 
 
 def _on_curve(sites: DataFrame) -> DataFrame:
-    """Each site with its place on the Z-order curve, in two words: ``coarse`` and ``fine``."""
-    halves = {f"coarse_{axis}": F.shiftright(f"site.{axis}", BITS // 2) for axis in AXES}
-    halves |= {f"fine_{axis}": F.col(f"site.{axis}").bitwiseAND(2 ** (BITS // 2) - 1) for axis in AXES}
-    spread = sites.withColumns(halves)
-    for shift, mask in _SPREAD_STEPS:
-        spread = spread.withColumns({name: F.expr(f"({name} | ({name} << {shift})) & {mask}") for name in halves})
-    words = [F.expr(f"{half}_x << 2 | {half}_y << 1 | {half}_z").alias(half) for half in ("coarse", "fine")]
-    return spread.select("site", *words)
+    """Each site with its place on the Z-order curve, in two words: ``coarse`` and ``fine``.
+
+    Reading binary digits as octal ones moves each to every third bit, which leaves room for the other two axes.
+    """
+
+    def interleave(half: str) -> Column:
+        spread = [f"bigint(conv(bin(site.{axis} {half}), 8, 10)) * {2**place}" for place, axis in enumerate(AXES)]
+        return F.expr(" + ".join(spread))
+
+    word = 2 ** (BITS // 2)
+    return sites.select("site", interleave(f"div {word}").alias("coarse"), interleave(f"& {word - 1}").alias("fine"))
 
 
 def _search_radii(sites: DataFrame, k: int) -> DataFrame:

@@ -87,9 +87,9 @@ def run_gold(
     return store_gold(parquet_scan(spark, silver_path), gold_dir, spec, table_format, n)
 
 
-def stack(tables: Tables) -> DataFrame:
-    """All rows of several tables, with their table's name in ``gold_table``; columns that a table lacks are null."""
-    labelled = [rows.select(F.lit(name).alias("gold_table"), "*") for name, rows in tables.items()]
+def stack(tables: Tables, label: str = "gold_table") -> DataFrame:
+    """All rows of several tables, with their table's name in the column ``label``; absent columns are null."""
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 

@@ -26,16 +26,15 @@ def _departs(new: Column, old: Column, share: float) -> Column:
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: Tables, n: int = 10) -> DataFrame:
     """Count rows and amounts per year in every layer, and fail unless the amounts and the leaders' count agree."""
     rows = F.count("*")
-    measured = stack(
-        {
-            "bronze": yearly_intake(bronze),
-            "silver": silver.groupBy("ano").agg(rows.alias("silver_rows"), F.sum("pib").alias("silver_amount")),
-            "totals": gold[FARM_OUTPUT.period_table].withColumnRenamed(FARM_OUTPUT.period_total, "gold_amount"),
-            "top": gold[FARM_OUTPUT.top_table].groupBy("ano").agg(rows.alias("top_rows")),
-            "growth": gold[FARM_OUTPUT.growth_table].groupBy("ano").agg(rows.alias("growth_rows")),
-        }
-    )
-    figures = [sum_or_zero(name).alias(name) for name in measured.drop("gold_table", "ano").columns]
+    layers = {
+        "bronze": yearly_intake(bronze),
+        "silver": silver.groupBy("ano").agg(rows.alias("silver_rows"), F.sum("pib").alias("silver_amount")),
+        "totals": gold[FARM_OUTPUT.period_table].withColumnRenamed(FARM_OUTPUT.period_total, "gold_amount"),
+        "top": gold[FARM_OUTPUT.top_table].groupBy("ano").agg(rows.alias("top_rows")),
+        "growth": gold[FARM_OUTPUT.growth_table].groupBy("ano").agg(rows.alias("growth_rows")),
+    }
+    measured = stack(layers, label="layer")
+    figures = [sum_or_zero(name).alias(name) for name in measured.drop("layer", "ano").columns]
     report = materialize(measured.groupBy("ano").agg(*figures))
 
     disagrees = (

@@ -22,17 +22,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_scan(spark, input_path(data_dir, name))
 
 
-def _overwrite(rows: DataFrame, path: str, table_format: str) -> DataFrame:
-    rows.write.save(path, format=table_format, mode="overwrite")
+def _overwrite(rows: DataFrame, path: str, table_format: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.save(path, table_format, mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static")
     reader = rows.sparkSession.read
     if table_format == "parquet":
         reader = reader.schema(rows.schema)
-    return reader.load(path, format=table_format)
+    stored = reader.load(path, format=table_format)
+    return stored.select(rows.columns) if partition_by else stored
 
 
-def parquet_overwrite(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet table and return what is then stored."""
-    return _overwrite(rows, path, "parquet")
+def parquet_overwrite(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a Parquet table, with a folder per value of ``partition_by`` if given, and return what is stored."""
+    return _overwrite(rows, path, "parquet", partition_by)
 
 
 def table_overwrite(rows: DataFrame, folder: str, name: str, table_format: str = "parquet") -> DataFrame:

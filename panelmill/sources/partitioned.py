@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelmill.errors import CheckFailed
 from panelmill.operators.changes import apply_changes
 from panelmill.operators.totals import list_periods
 from panelmill.sources import files
@@ -50,7 +51,7 @@ class PartitionedTable:
 
         The rows must not come from this table, so that a stopped call can simply be repeated.
         """
-        self._finish_rewrite()
+        self._prepare()
         self._overwrite_periods(rows, periods)
 
     def rewrite(self, periods: Periods, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -59,7 +60,7 @@ class PartitionedTable:
         Swapping a period's folder is not atomic, so its new contents are first stored beside the table and
         noted as pending. Wherever a rewrite is stopped, the next change of the table completes it.
         """
-        self._finish_rewrite()
+        self._prepare()
         if any(files.exists(self.spark, self._folder(period)) for period in periods):
             self._write(change(self.read(periods)), self._staged, "static")
             files.write_text(self.spark, self._pending, json.dumps(list(periods)))
@@ -87,6 +88,11 @@ class PartitionedTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _prepare(self) -> None:
+        if any(path.endswith(".parquet") for path in files.entries(self.spark, self.path)):
+            raise CheckFailed(f"{self.path} is not stored by {self.period}; changing a period would hide its rows")
+        self._finish_rewrite()
+
     def _finish_rewrite(self) -> None:
         pending = files.read_text(self.spark, self._pending)
         if pending:

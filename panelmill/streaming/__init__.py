@@ -2,5 +2,5 @@
 
 After a stop, Spark's checkpoint hands a job the unfinished batch again, with the same rows and number. Every job here
 stores a batch in such a way that doing it twice changes nothing. A stream's tables and its checkpoint belong together:
-to start over, give it new folders for both.
+no other stream may share their folders, and to start over it needs new ones for both.
 """

@@ -37,7 +37,7 @@ def _follow_summary(
     inbox: Inbox, folder: str, silver: DataFrame, summary: PartitionedTable, summarize: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
     """Merge each batch into a stored copy of silver, and summarise the years that it touched anew from that copy."""
-    panel = revisable_copy(silver, join_path(folder, "silver"))
+    panel = revisable_copy(silver, join_path(folder, "revised_silver"))
     summary.initialize(summarize(panel.read()))
 
     def store(winners: DataFrame) -> None:

@@ -1,12 +1,14 @@
 import pytest
 
+from panelmill import CheckFailed
 from panelmill.cli import main, read_warehouse
 from panelmill.reports.sql import MOVING_AVERAGE
+from panelmill.revisions.sql import MERGED_SILVER
 from panelmill.sources.lake import input_path, load
 from panelmill.sources.warehouse import Warehouse, jdbc_scan
 from panelmill.streaming.sql import REVISION_ALERTS
+from tests.dirty_file import DIRTY_CSV, SILVER
 from tests.helpers import assert_matches_sql, assert_rows
-from tests.test_panel import DIRTY_CSV, SILVER
 
 
 @pytest.fixture
@@ -42,6 +44,25 @@ def test_deliveries_from_real_files(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2
 
 
+def test_only_a_table_stored_by_year_can_have_a_year_reloaded(spark, run, tmp_path):
+    run("silver", "bronze", "silver")
+    with pytest.raises(CheckFailed, match="not stored by ano"):
+        run("reload --years 2011", "bronze", "silver")
+
+    run("silver --by-year", "bronze", "silver")
+    (tmp_path / "bronze" / "accounts.csv").write_text(DIRTY_CSV + "2011,Nova,4,MA\n2013,Nova,5,MA\n", encoding="utf-8")
+    run("reload --years 2011", "bronze", "silver")
+    stored = spark.read.parquet(str(tmp_path / "silver")).select("municipio", "ano", "pib")
+    assert_rows(stored, [*SILVER, ("NOVA", 2011, 4.0)])
+
+
+def test_revisions(spark, run, odd_dir, tmp_path):
+    silver, revisions = input_path(odd_dir, "silver_panel"), input_path(odd_dir, "panel_revisions")
+    run(f"revise --silver {silver} --revisions {revisions}", "output", "quarantine")
+    stored = spark.read.parquet(str(tmp_path / "output")).select("municipio", "ano", "pib", "revision_id")
+    assert_matches_sql(stored, MERGED_SILVER, odd_dir)
+
+
 def test_a_stream(spark, run, odd_dir, tmp_path):
     load(spark, odd_dir, "panel_revisions").write.parquet(str(tmp_path / "inbox"))
     run(f"follow alerts --base {input_path(odd_dir, 'silver_panel')}", "inbox", "checkpoint", "output")

@@ -10,8 +10,8 @@ from panelmill.plans.refresh import Layers, run_pipeline
 from panelmill.sources import warehouse_sync
 from panelmill.sources.lake import table_overwrite
 from panelmill.sources.warehouse import Warehouse, execute, jdbc_overwrite, jdbc_scan
+from tests.dirty_file import DIRTY_CSV, SILVER
 from tests.helpers import assert_rows, table
-from tests.test_panel import DIRTY_CSV, SILVER
 
 PANEL = "municipio string, ano int, pib double"
 ROWS = [(name, year, 1.0) for name in [None, "", "A", "A ", "A.", "a", "Ç\t", "𝐀" * 400] for year in [None, 0, 2020]]
