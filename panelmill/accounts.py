@@ -131,3 +131,9 @@ def in_year_before(column: str) -> Column:
     """The name's value of a column in the calendar year just before; null if it has no row then."""
     adjacent = years_between(F.lag("ano").over(series()), F.col("ano")) == 1
     return F.when(adjacent, F.lag(column).over(series()))
+
+
+def in_year_after(column: str) -> Column:
+    """The name's value of a column in the calendar year just after; null if it has no row then."""
+    adjacent = years_between(F.col("ano"), F.lead("ano").over(series())) == 1
+    return F.when(adjacent, F.lead(column).over(series()))

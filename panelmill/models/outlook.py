@@ -11,8 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.accounts import KEY, observations, series
-from panelmill.functions.numbers import years_between
+from panelmill.accounts import KEY, in_year_after, observations, series
 from panelmill.operators.joins import join_summary
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import materialize
@@ -50,10 +49,8 @@ def _describe_years(silver: DataFrame, base_year: int) -> DataFrame:
     means = known.groupBy("ano").agg(F.avg("log_pib").alias("year_mean"))
     net = join_summary(known, means, "ano", spread="municipio").selectExpr(*KEY, "pib", "log_pib - year_mean AS net")
 
-    window = series()
-    adjacent = years_between(F.col("ano"), F.lead("ano").over(window)) == 1
-    past = {name: F.lag("net", lag).over(window) - F.col("net") for lag, name in enumerate(PAST, start=1)}
-    lagged = net.withColumns({**past, "next_pib": F.when(adjacent, F.lead("pib").over(window))}).where(F.col("pib") > 0)
+    past = {name: F.lag("net", lag).over(series()) - F.col("net") for lag, name in enumerate(PAST, start=1)}
+    lagged = net.withColumns({**past, "next_pib": in_year_after("pib")}).where(F.col("pib") > 0)
 
     level, recent = F.col("level"), ["0d", *PAST]
     levelled = lagged.withColumns({"level": _median(recent[:3]), "far_level": _median(recent)})

@@ -47,8 +47,10 @@ def _one_edit_matches(spellings: DataFrame, official: DataFrame) -> DataFrame:
     Joining on these variants finds every match, and few names share a variant: one per place and letter at most.
     """
     offered = _deletion_variants(official).select("state", "variant", F.col("folded").alias("official"), "id", "ids")
+    # A runaway cell that is longer than any official name can match none, and would have very many variants.
+    matchable = spellings.where(F.length("folded") <= official.agg(F.max(F.length("folded")) + 1).scalar())
     # Spark would size the variants like the names that they come from, and broadcast far more than it means to.
-    candidates = _deletion_variants(spellings).join(offered.hint("merge"), ["variant", "state"])
+    candidates = _deletion_variants(matchable).join(offered.hint("merge"), ["variant", "state"])
     near = candidates.where(F.levenshtein("folded", "official", 1) == 1).select("state", "folded", "id", "ids")
     return near.distinct().groupBy("state", "folded").agg(F.min("id").alias("id"), F.sum("ids").alias("ids"))
 

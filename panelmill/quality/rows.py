@@ -120,3 +120,21 @@ def find_unbalanced_rows(bronze: DataFrame, tolerance: float = 0.005) -> DataFra
 def accounts_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows in which GDP isn't the sum of the four sectors and net taxes."""
     return find_unbalanced_rows(load(spark, data_dir, "bronze_accounts"))
+
+
+def summarize_loads(bronze: DataFrame) -> DataFrame:
+    """Per day of loading, the rows by verdict, those that lack part of their key, and the farm output they brought."""
+    judged = bronze.select("loaded_at", *typed_columns(BRONZE_FARM_OUTPUT), _verdict().alias("verdict"))
+    verdict = F.col("verdict")
+    return judged.groupBy(F.col("loaded_at").cast("date").alias("loaded_on")).agg(
+        F.count("*").alias("row_count"),
+        *[F.count_if(verdict == name).alias(f"{name}_rows") for name in ("kept", "missing", "unreadable", "negative")],
+        F.count_if(F.col("ano").isNull()).alias("undated_rows"),
+        F.count_if(F.coalesce("municipio", F.lit("")) == "").alias("unnamed_rows"),
+        sum_or_zero(F.when(verdict == "kept", F.col("pib"))).alias("kept_amount"),
+    )
+
+
+def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and quality of each daily load, which dates the delivery that brought a fault."""
+    return summarize_loads(load(spark, data_dir, "bronze_accounts"))

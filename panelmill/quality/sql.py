@@ -31,6 +31,14 @@ SELECT t.*, CASE WHEN coalesce(vab_agropecuaria, '') = '' THEN 'missing' WHEN pi
                  WHEN pib < 0 THEN 'negative' ELSE 'kept' END AS verdict
 FROM ({TYPED_ROWS}) t JOIN bronze_accounts USING (row_id)"""
 
+DAILY_LOADS = f"""
+SELECT loaded_at::DATE AS loaded_on, count(*) AS row_count, count(*) FILTER (verdict = 'kept') AS kept_rows,
+       count(*) FILTER (verdict = 'missing') AS missing_rows,
+       count(*) FILTER (verdict = 'unreadable') AS unreadable_rows,
+       count(*) FILTER (verdict = 'negative') AS negative_rows, count(*) - count(v.ano) AS undated_rows,
+       count(*) - count(nullif(municipio, '')) AS unnamed_rows, coalesce(sum(pib) FILTER (pib >= 0), 0) AS kept_amount
+FROM ({ROW_VERDICTS}) v JOIN bronze_accounts USING (row_id) GROUP BY loaded_on"""
+
 RESENT_ROWS_BY_YEAR = f"""
 WITH marked AS (
     SELECT row_id, row_id > min(row_id) OVER (PARTITION BY municipio_id, {", ".join(TEXT_COLUMNS)}) AS resent

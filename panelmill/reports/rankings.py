@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.accounts import FARM_OUTPUT, KEY, in_year_before, observations, series
+from panelmill.accounts import FARM_OUTPUT, KEY, in_year_after, in_year_before, observations, series
 from panelmill.functions.numbers import percent_change, years_between
 from panelmill.operators.ordered import number_rows
 from panelmill.operators.ranking import RANK, rank_in_period, top_n_per_period
@@ -89,10 +89,9 @@ def find_growth_contributors(silver: DataFrame, n: int = 10) -> DataFrame:
     observed = observations(silver)
     year, pib = F.col("ano"), F.col("pib")
     next_year = F.try_add(year, F.lit(1))
-    paired = observed.withColumns({"before": in_year_before("pib"), "seen_next": F.lead("ano").over(series())})
+    paired = observed.withColumns({"before": in_year_before("pib"), "after": in_year_after("pib")})
     own_change = F.struct(year, (pib - F.coalesce("before", F.lit(0.0))).alias("pib_change"))
-    exit_year = F.when(~next_year.eqNullSafe(F.col("seen_next")), next_year)
-    exit_change = F.struct(exit_year.alias("ano"), (0.0 - pib).alias("pib_change"))
+    exit_change = F.struct(F.when(F.col("after").isNull(), next_year).alias("ano"), (0.0 - pib).alias("pib_change"))
     changes = paired.select("municipio", F.inline(F.array(own_change, exit_change))).where(year.isNotNull())
     greatest = top_n_per_period(changes.withColumn("size", F.abs("pib_change")), "municipio", "ano", "size", n)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.accounts import KEY, in_year_before, observations, series
+from panelmill.accounts import KEY, in_year_after, in_year_before, observations, positive_observations, series
 from panelmill.functions.numbers import annual_percent_change, is_finite, years_between
 from panelmill.operators.joins import join_summary
 from panelmill.operators.totals import list_periods
@@ -130,3 +130,22 @@ def find_decline_spells(silver: DataFrame, shortest: int = 2) -> DataFrame:
 def decline_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a municipality's output fell for several years running."""
     return find_decline_spells(load(spark, data_dir, "silver_panel"))
+
+
+def find_spikes(silver: DataFrame, factor: float = 4.0) -> DataFrame:
+    """Positive figures that are over ``factor`` times above both adjacent years, or as far below both.
+
+    ``expected_pib`` is the geometric mean of those two years. A lasting change of level, as after a split, departs
+    from only one of them and is not listed.
+    """
+    pib, before, after = F.col("pib"), F.col("pib_before"), F.col("pib_after")
+    flanked = positive_observations(silver).select(
+        *KEY, pib, in_year_before("pib").alias("pib_before"), in_year_after("pib").alias("pib_after")
+    )
+    above, below = pib > factor * F.greatest(before, after), pib * factor < F.least(before, after)
+    return flanked.dropna().where(above | below).withColumn("expected_pib", F.sqrt(before) * F.sqrt(after))
+
+
+def isolated_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-year jumps that are undone at once, as a misplaced decimal point causes, with a figure to propose instead."""
+    return find_spikes(load(spark, data_dir, "silver_panel"))

@@ -49,6 +49,12 @@ SELECT s.*, (peak_pib - trough_pib) / peak_pib * 100 AS loss_percent, min(o.ano)
 FROM spells s LEFT JOIN ({OBSERVATIONS}) o ON o.municipio = s.municipio AND o.ano > last_year AND o.pib >= peak_pib
 GROUP BY ALL"""
 
+ISOLATED_SPIKES = f"""
+SELECT o.municipio, o.ano, o.pib, base AS pib_before, a.pib AS pib_after, sqrt(base * a.pib) AS expected_pib
+FROM ({_WITH_YEAR_BEFORE}) o JOIN ({OBSERVATIONS}) a ON a.municipio = o.municipio AND a.ano = o.ano::BIGINT + 1
+WHERE least(base, o.pib, a.pib) > 0
+  AND ((o.pib > 4 * base AND o.pib > 4 * a.pib) OR (base > 4 * o.pib AND a.pib > 4 * o.pib))"""
+
 COMPLETE_RANKING = ranking_of(STORED_SILVER)
 
 CUMULATIVE_SHARES = f"""

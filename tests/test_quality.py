@@ -75,6 +75,7 @@ def test_percentiles_are_within_their_bounds(spark, data_dir):
 def test_an_edit_is_one_code_point_in_any_script(spark):
     register = [(1, "Søby", "AA"), (2, "Saby", "AA"), (3, "Søby", "BB"), (4, "𝐀bba", "AA"), (5, "Saby", "AA")]
     expected = {"søby": (1, 0, 1), "Suby": (1, 1, 3), "bba": (4, 1, 1), "𝐀bbba": (4, 1, 1), "Sbøy": (None, None, 0)}
+    expected["Saby " * 50_000] = (None, None, 0)
     resolved = resolve_names(
         table(spark, "uf string, nome_do_municipio string", [("aa ", name) for name in expected]),
         table(spark, "municipio_id bigint, nome string, uf string", register),
