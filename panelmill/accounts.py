@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelmill.functions.cells import cast_measure, cast_period
+from panelmill.functions.cells import cast_measure, cast_period, is_period_among
 from panelmill.functions.numbers import is_finite, is_usable, years_between
 from panelmill.sources.partitioned import PartitionedTable
 from panelmill.spec import PanelSpec
@@ -80,10 +80,11 @@ def usable_cells(bronze: DataFrame, amounts: Mapping[str, str], years: Collectio
 
     ``amounts`` maps result columns to bronze columns. A cell that is unreadable, negative or not finite is null.
     """
+    year = cast_period(F.col("ano"))
+    dated = bronze.where(year.isNotNull() if years is None else is_period_among(F.col("ano"), years))
     read = [cast_measure(F.col(cell)).alias(name) for name, cell in amounts.items()]
-    typed = bronze.select("municipio_id", cast_period(F.col("ano")).alias("ano"), *read)
-    dated = typed.where(F.col("ano").isNotNull() if years is None else F.col("ano").isin(list(years)))
-    return dated.withColumns({name: F.when(is_usable(F.col(name)), F.col(name)) for name in amounts})
+    typed = dated.select("municipio_id", year.alias("ano"), *read)
+    return typed.withColumns({name: F.when(is_usable(F.col(name)), F.col(name)) for name in amounts})
 
 
 def usable_sums(bronze: DataFrame, amounts: Mapping[str, str], years: Collection[int] | None = None) -> DataFrame:
@@ -124,7 +125,12 @@ def positive_observations(silver: DataFrame) -> DataFrame:
 
 def series() -> WindowSpec:
     """A name's observations in order. Silver is unique on its key, so the window holds one row per year at most."""
-    return Window.partitionBy("municipio").orderBy(F.col("ano").cast("bigint"))
+    return Window.partitionBy("municipio").orderBy("ano")
+
+
+def calendar_span(first: int, last: int) -> WindowSpec:
+    """Those of a name's observations that lie from ``first`` to ``last`` calendar years after the current one."""
+    return Window.partitionBy("municipio").orderBy(F.col("ano").cast("bigint")).rangeBetween(first, last)
 
 
 def in_year_before(column: str) -> Column:

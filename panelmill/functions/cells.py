@@ -1,5 +1,9 @@
 """Reading raw cells: anything unreadable becomes null instead of failing the job."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +35,15 @@ def cast_period(cell: Column) -> Column:
     return F.when(_written_as(text, YEAR), F.substring_index(text, ".", 1).try_cast("int"))
 
 
+def is_period_among(cell: Column, periods: Collection[int]) -> Column:
+    """Whether a raw cell reads as one of some periods.
+
+    The test for their digits decides nothing more, but reaches the Parquet reader, which can skip row groups by it.
+    """
+    has_digits = reduce(or_, [cell.cast("string").contains(str(abs(period))) for period in periods], F.lit(False))
+    return has_digits & cast_period(cell).isin(list(periods))
+
+
 def cast_measure(cell: Column) -> Column:
     """Read a dot-decimal amount.
 

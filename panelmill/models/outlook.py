@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.accounts import KEY, in_year_after, observations, series
-from panelmill.operators.joins import join_summary
+from panelmill.functions.numbers import years_between
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import materialize
 
 PAST = [f"past_{lag}" for lag in range(1, 7)]
 FEATURES = [*PAST, "near_median", "far_median"]
+MEMORY_YEARS = 10
 FEWEST_EXAMPLES = 30
 RIDGE = 1e-4
 
@@ -39,17 +40,27 @@ def _median(values: list[str]) -> Column:
     return F.expr(f"({ordered}[int(({count} - 1) / 2)] + {ordered}[int(({count}) / 2)]) / 2")
 
 
+def _yearly_drift(known: DataFrame) -> float:
+    """The typical slope of a name's log output. Unlike that of the totals, names that come or go don't move it."""
+    slopes = known.groupBy("municipio").agg(F.regr_slope(F.log("pib"), "ano").alias("slope")).dropna()
+    return slopes.agg(F.avg(_clip(F.col("slope"), USUAL_CHANGE))).first()[0] or 0.0
+
+
 def _describe_years(silver: DataFrame, base_year: int) -> DataFrame:
     """Each positive observation up to the base year with its `FEATURES` and, where it is known, the ``next_pib``.
 
-    The features say where earlier observations stand against this one, in logarithms and net of the mean of their
-    years. Their medians give the ``level`` without the swings, and stand in for what a short series lacks.
+    The features say where earlier observations stand against this one, in logarithms and net of the general drift.
+    Their medians give the ``level`` without the swings, and stand in for what a short series lacks.
     """
-    known = observations(silver).where(F.col("ano") <= base_year).withColumn("log_pib", F.log("pib"))
-    means = known.groupBy("ano").agg(F.avg("log_pib").alias("year_mean"))
-    net = join_summary(known, means, "ano", spread="municipio").selectExpr(*KEY, "pib", "log_pib - year_mean AS net")
+    year = F.col("ano")
+    known = observations(silver).where(year <= base_year)
+    net = known.withColumn("net", F.log("pib") - _yearly_drift(known) * years_between(F.lit(base_year), year))
+
+    def offset_of(lag: int) -> Column:
+        remembered = years_between(F.lag(year, lag).over(series()), year) <= MEMORY_YEARS
+        return F.when(remembered, F.lag("net", lag).over(series()) - F.col("net"))
 
-    past = {name: F.lag("net", lag).over(series()) - F.col("net") for lag, name in enumerate(PAST, start=1)}
+    past = {name: offset_of(lag) for lag, name in enumerate(PAST, start=1)}
     lagged = net.withColumns({**past, "next_pib": in_year_after("pib")}).where(F.col("pib") > 0)
 
     level, recent = F.col("level"), ["0d", *PAST]

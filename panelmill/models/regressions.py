@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.accounts import KEY, positive_observations, series
+from panelmill.accounts import KEY, calendar_span, positive_observations
 from panelmill.operators.totals import list_periods
 from panelmill.sources.lake import load
 
@@ -36,7 +36,7 @@ def municipality_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_convergence(silver: DataFrame, horizon: int = 5) -> DataFrame:
     """Per base year, regress yearly log growth over the next ``horizon`` years on the log of the starting level."""
     start, growth = F.col("log_pib"), F.col("growth")
-    later = F.max("pib").over(series().rangeBetween(horizon, horizon))
+    later = F.max("pib").over(calendar_span(horizon, horizon))
     pairs = positive_observations(silver).withColumn("growth", F.log(later / F.col("pib")) / horizon)
     fits = pairs.where(growth.isNotNull()).groupBy(F.col("ano").alias("base_year")).agg(
         F.count("*").alias("observations"),

@@ -35,7 +35,7 @@ def rename_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def typed_columns(spec: PanelSpec) -> list[Column]:
     """The entity, period and value of a row, read from its raw cells under their normalised headers."""
-    cell = {name: column_named(source) for source, name in spec.sources.items()}
+    cell = {name: column_named(spec.source_of(name)) for name in [*spec.key, spec.value]}
     return [
         *[normalize_entity(empty_to_null(cell[name])).alias(name) for name in spec.entity],
         cast_period(cell[spec.period]).alias(spec.period),

@@ -79,7 +79,8 @@ def _narrowest_type(cell: Column) -> Column:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """One row per header field, with the number of filled cells below it and the narrowest type that holds them."""
-    fields = _data_fields(lines).select("file_id", F.posexplode("fields"))
+    # For a plain explode, Spark would add a filter that splits every line twice more.
+    fields = _data_fields(lines).select("file_id", F.posexplode_outer("fields"))
     cells = fields.where(~F.col("col").isin("", '""')).select("file_id", "pos", unquote(F.col("col")).alias("cell"))
     columns = cells.groupBy("file_id", "pos").agg(
         F.max(_narrowest_type(F.col("cell"))).alias("widest"), F.count("*").alias("filled_count")

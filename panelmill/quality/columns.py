@@ -90,7 +90,7 @@ def estimate_coverage(bronze: DataFrame) -> DataFrame:
 
     The rows are sketched once, at the finest grain; the coarser grains are unions of those sketches.
     """
-    named = bronze.select(typed_columns(BRONZE_GDP)).where(F.col("municipio").isNotNull())
+    named = bronze.where(F.col("nome_do_municipio") != "").select(typed_columns(BRONZE_GDP))
     # Hashed, because the sketch would pass over the empty name.
     sketch = F.hll_sketch_agg(F.xxhash64("municipio"), NAME_SKETCH_BITS)
     finest = named.groupBy("uf", "ano").agg(F.count("*").alias("row_count"), sketch.alias("names"))

@@ -62,7 +62,7 @@ def find_missing_reports(
         .withColumn("ano", F.explode(F.lit(list(years))))
         .where(F.col("founded").isNull() | (F.col("founded") <= F.col("ano")))
     )
-    cells = usable_cells(bronze.dropna(subset="municipio_id"), {"pib": "vab_agropecuaria"}, years)
+    cells = usable_cells(bronze, {"pib": "vab_agropecuaria"}, years)
     sent = cells.groupBy("municipio_id", "ano").agg(F.count("*").alias("rows"), F.count("pib").alias("usable_rows"))
     answered = due.join(sent, ["municipio_id", "ano"], "left").fillna(0, ["rows", "usable_rows"])
     return answered.where(F.col("usable_rows") == 0).select(

@@ -17,9 +17,9 @@ SPELLING = ["uf", "nome_do_municipio"]
 
 def find_homonyms(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
     """One row per name and registered id, for the names that carry several ids, with the id's share of the sum."""
-    typed = bronze.select("municipio_id", *typed_columns(BRONZE_FARM_OUTPUT))
-    usable = typed.where(F.col("municipio").isNotNull() & is_usable(F.col("pib")))
-    by_id = usable.groupBy("municipio", "municipio_id").agg(F.sum("pib").alias("pib"))
+    typed = bronze.where(F.col("nome_do_municipio") != "").select("municipio_id", *typed_columns(BRONZE_FARM_OUTPUT))
+    usable = F.when(is_usable(F.col("pib")), F.col("pib"))
+    by_id = typed.groupBy("municipio", "municipio_id").agg(F.sum(usable).alias("pib")).dropna(subset="pib")
     parts = materialize(registered(by_id, municipalities, "uf"))
     names = parts.groupBy("municipio").agg(F.count("*").alias("namesakes"), F.sum("pib").alias("name_total"))
     return join_skewed(parts, names.where(F.col("namesakes") > 1), "municipio", spread="municipio_id").select(

@@ -80,6 +80,15 @@ def top_ten_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_tenure(load(spark, data_dir, "silver_panel"))
 
 
+def _totals_with_base(observed: DataFrame) -> DataFrame:
+    """The ``total`` of each year whose preceding year has one too, which is its ``base``; from a single scan."""
+    sums = observed.groupBy(F.col("ano").alias("year")).agg(F.sum("pib").alias("pib"))
+    offered = sums.withColumn("ano", F.explode(F.array("year", F.try_add("year", F.lit(1)))))
+    is_own, pib = F.col("ano") == F.col("year"), F.col("pib")
+    sides = F.max(F.when(is_own, pib)).alias("total"), F.max(F.when(~is_own, pib)).alias("base")
+    return offered.groupBy("ano").agg(*sides).dropna()
+
+
 def find_growth_contributors(silver: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` names whose change over the year before is greatest either way, in points of national growth.
 
@@ -94,10 +103,7 @@ def find_growth_contributors(silver: DataFrame, n: int = 10) -> DataFrame:
     exit_change = F.struct(F.when(F.col("after").isNull(), next_year).alias("ano"), (0.0 - pib).alias("pib_change"))
     changes = paired.select("municipio", F.inline(F.array(own_change, exit_change))).where(year.isNotNull())
     greatest = top_n_per_period(changes.withColumn("size", F.abs("pib_change")), "municipio", "ano", "size", n)
-
-    totals = observed.groupBy("ano").agg(F.sum("pib").alias("total"))
-    compared = totals.join(totals.select(next_year.alias("ano"), F.col("total").alias("base")), "ano")
-    return greatest.join(compared, "ano").select(
+    return greatest.join(_totals_with_base(observed), "ano").select(
         "ano",
         RANK,
         "municipio",

@@ -1,6 +1,6 @@
 """Reports on the four sectors of the economy."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import add
 
@@ -18,7 +18,7 @@ def _add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
-def sector_sums(bronze: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+def sector_sums(bronze: DataFrame, years: Collection[int] | None = None) -> DataFrame:
     """Per id and year a column for each sector, 0 without usable cells, where their ``value_added`` is positive."""
     sums = usable_sums(bronze.where(F.col("municipio_id").isNotNull()), SECTORS, years).fillna(0.0, list(SECTORS))
     return sums.withColumn("value_added", _add_up(map(F.col, SECTORS))).where(F.col("value_added") > 0)

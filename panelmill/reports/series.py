@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.accounts import KEY, in_year_after, in_year_before, observations, positive_observations, series
+from panelmill.accounts import (
+    KEY,
+    calendar_span,
+    in_year_after,
+    in_year_before,
+    observations,
+    positive_observations,
+    series,
+)
 from panelmill.functions.numbers import annual_percent_change, is_finite, years_between
 from panelmill.operators.joins import join_summary
 from panelmill.operators.totals import list_periods
@@ -81,12 +89,12 @@ def real_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth(silver: DataFrame, years: int = 3) -> DataFrame:
     """Add the mean over the last ``years`` calendar years, as far as they were observed, and the peak so far."""
-    recent = series().rangeBetween(1 - years, 0)
+    recent = calendar_span(1 - years, 0)
     smoothed = observations(silver).withColumns(
         {
             "years_averaged": F.count("*").over(recent).cast("int"),
             "average_pib": F.avg("pib").over(recent),
-            "peak_pib": F.max("pib").over(series()),
+            "peak_pib": F.max("pib").over(calendar_span(Window.unboundedPreceding, 0)),
         }
     )
     return smoothed.withColumn("share_of_peak", F.try_divide("pib", "peak_pib"))

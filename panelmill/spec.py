@@ -41,6 +41,10 @@ class PanelSpec:
         if sorted(self.sources.values()) != sorted(needed):
             raise ValueError(f"sources must fill each of {needed} once, but fill {list(self.sources.values())}")
 
+    def source_of(self, column: str) -> str:
+        """The normalised raw header that a silver column is read from."""
+        return next(source for source, name in self.sources.items() if name == column)
+
     @property
     def key(self) -> list[str]:
         """The columns on which silver is unique."""

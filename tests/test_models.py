@@ -55,6 +55,13 @@ def test_forecasts_beat_repeating_the_last_value(spark, sample_dir):
     assert 0.75 <= tested.pib_2021.between(tested.forecast_low, tested.forecast_high).mean() <= 0.85
 
 
+def test_a_crowd_of_newcomers_does_not_move_the_other_forecasts(spark, odd_dir):
+    silver = load(spark, odd_dir, "silver_panel")
+    crowded = silver.union(table(spark, PANEL, [(f"New {number}", 2020, 1e-3) for number in range(500)]))
+    forecasts = outlook.forecast_next_year(crowded, 2020).where(~F.col("municipio").startswith("New "))
+    assert_rows(forecasts, outlook.forecast_next_year(silver, 2020).collect())
+
+
 def test_risks_tell_declines_from_rises(spark, sample_dir):
     tested = outlook.decline_risk(spark, sample_dir).dropna().toPandas()
     gaps = np.subtract.outer(tested.risk[tested.declined].to_numpy(), tested.risk[~tested.declined].to_numpy())

@@ -6,14 +6,14 @@ from dataclasses import replace
 import pytest
 
 from panelmill import HeaderError, PanelSpec, StepFailed
-from panelmill.accounts import FARM_OUTPUT
+from panelmill.accounts import FARM_OUTPUT, usable_cells
 from panelmill.operators.cleanse import build_silver, rename_columns
 from panelmill.operators.profile import preview_table, profile_table
 from panelmill.operators.totals import consolidate_panel
 from panelmill.plans import gold, steps
 from panelmill.plans.silver import run_silver
 from panelmill.sources.csv import csv_scan
-from panelmill.sources.lake import table_scan
+from panelmill.sources.lake import load, table_scan
 from tests.dirty_file import DIRTY_CSV, SILVER
 from tests.helpers import assert_rows, physical_plan, table
 
@@ -162,6 +162,11 @@ def test_silver_reads_three_columns_and_shuffles_once(spark, sample_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_a_choice_of_years_reaches_the_parquet_reader(spark, sample_dir):
+    cells = usable_cells(load(spark, sample_dir, "bronze_accounts"), {"pib": "pib_total"}, years=[2021])
+    assert "StringContains(ano,2021)" in physical_plan(cells)
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(gold.top_municipalities_by_year(spark, sample_dir))
     _, before_shuffle = plan.split("Exchange hashpartitioning")
