@@ -1,8 +1,9 @@
 """Window functions for groups that are too large for one task, such as all rows of a year.
 
-Spark's range partitioner cuts the ordered rows into slices of similar size, through groups and through runs of
-equal values alike. Each slice is worked on alone, and a summary with a row per slice and group carries over what
-it needs from the others. The slices are stored first: their bounds could differ if they were computed again.
+Spark's range partitioner cuts the ordered rows into slices of similar size, right through the groups; the order should
+break all ties, as it cannot cut between equal rows. Each slice is worked on alone, and a summary with a row per slice
+and group carries over what it needs from the others. The slices are stored first: their bounds could differ if they
+were computed again.
 """
 
 from collections.abc import Sequence

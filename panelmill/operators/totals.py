@@ -36,9 +36,9 @@ def period_totals(rows: DataFrame, period: str, value: str, name: str, decimals:
     return sort_by_period(entity_period_totals(rows, (), period, value, name, decimals), period)
 
 
-def sort_by_period(rows: DataFrame, period: str) -> DataFrame:
-    """Order rows by period, the null period first."""
-    return rows.orderBy(F.asc_nulls_first(period))
+def sort_by_period(rows: DataFrame, period: str, then_by: Names = ()) -> DataFrame:
+    """Order rows by period, the null period first. Only with ``then_by`` can tasks share a long period."""
+    return rows.orderBy(F.asc_nulls_first(period), *as_list(then_by))
 
 
 def list_periods(rows: DataFrame, period: str) -> list:

@@ -108,7 +108,7 @@ SELECT row_id, nome_do_municipio, upper(trim(nome_do_municipio, ' ')) AS municip
 TYPED_YEARS = f"SELECT row_id, ano AS raw_ano, {year_of('ano')} AS ano FROM bronze_accounts"
 TYPED_AMOUNTS = f"SELECT row_id, vab_agropecuaria, {amount_of('vab_agropecuaria')} AS pib FROM bronze_accounts"
 KEPT_ROWS = f"FROM ({TYPED_ROWS}) WHERE pib >= 0"
-SILVER_IN_YEAR_ORDER = f"{STORED_SILVER} ORDER BY ano NULLS FIRST"
+SILVER_IN_YEAR_ORDER = f"{STORED_SILVER} ORDER BY ano NULLS FIRST, municipio NULLS FIRST"
 SILVER_PREVIEW = f"{STORED_SILVER} ORDER BY municipio NULLS FIRST, ano NULLS FIRST LIMIT 5"
 SILVER_PROFILE = _profile_of(STORED_SILVER, "municipio, ano, pib")
 

@@ -99,8 +99,8 @@ def replaced_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_in_year_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver panel by year, the null year first."""
-    return sort_by_period(stored_silver(spark, data_dir), "ano")
+    """The silver panel by year and name, the null year first."""
+    return sort_by_period(stored_silver(spark, data_dir), "ano", then_by="municipio")
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:

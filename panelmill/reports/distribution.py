@@ -19,8 +19,9 @@ NORMAL_MAD = 0.6745
 
 def measure_concentration(silver: DataFrame) -> DataFrame:
     """Per year the exact median, the Gini and Herfindahl indices and the share of the ten greatest producers."""
-    # The order of equal values doesn't affect any of these, so the names need not be sorted along.
-    numbered = number_rows(observations(silver).drop("municipio"), "ano", ["pib"])
+    # The order of equal values affects none of these. A hash of the name is enough to split a long run of them.
+    values = observations(silver).select("ano", "pib", F.hash("municipio").alias("tie_breaker"))
+    numbered = number_rows(values, "ano", ["pib", "tie_breaker"])
     pib, place, size = F.col("pib"), F.col("position"), F.col("group_size")
     total, count = F.sum(pib), F.count("*")
     from_middle = 2 * place - size - 1

@@ -95,21 +95,45 @@ def stream_top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_leaders(spark, folder).read()
 
 
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """In update mode, each different row in the first batch that holds it.
+
+    Unlike ``dropDuplicates``, an aggregation merges the copies of a much repeated row before the shuffle. In a stream
+    the current time is that of the batch, and stays the same when the batch is replayed.
+    """
+    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns)
+    return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+
+
 def follow_activity(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     """Keep the table ``activity`` in a folder: revisions per publication day and kind, and how late they came.
 
-    Every revision counts once, valid or not, so the state remembers each id that was seen.
+    Every revision counts once, valid or not, so the state remembers each one that was seen. What a batch adds is
+    stored by itself, and the table is the sum of those parts.
     """
+    day = ["published_on", "change_kind"]
+    schema = "published_on date, change_kind string, revisions bigint, late bigint, delay bigint, batch_id bigint"
+    parts = PartitionedTable(spark, join_path(folder, "activity_by_batch"), schema, [*day, "batch_id"], "batch_id")
+
+    def store(revisions: DataFrame, batch_id: int) -> None:
+        added = revisions.groupBy(day).agg(
+            F.count("*").alias("revisions"),
+            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late"),
+            F.max(F.floor("delay").cast("bigint")).alias("delay"),
+        )
+        parts.replace(added.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        activity = parts.read().groupBy(day).agg(
+            F.sum("revisions").alias("revisions"),
+            F.sum("late").alias("late_revisions"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+        parquet_overwrite(activity, join_path(folder, "activity"))
+
     delay = (F.col("received_at") - F.col("published_at")).cast("decimal(20,6)")
-    revisions = inbox.read(spark, REVISIONS_SCHEMA).select(
+    deliveries = inbox.read(spark, REVISIONS_SCHEMA).select(
         "revision_id", F.col("published_at").cast("date").alias("published_on"), "change_kind", delay.alias("delay")
     )
-    counts = revisions.dropDuplicates(["revision_id"]).groupBy("published_on", "change_kind").agg(
-        F.count("*").alias("revisions"),
-        F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_revisions"),
-        F.max(F.floor("delay").cast("bigint")).alias("max_delay_seconds"),
-    )
-    return inbox.start(counts, "complete", lambda table, _: parquet_overwrite(table, join_path(folder, "activity")))
+    return inbox.start(_first_deliveries(deliveries), "update", store)
 
 
 def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
