@@ -69,6 +69,11 @@ BRONZE_GDP = replace(
     entity=("uf", "municipio"),
 )
 
+# The same panel, from the raw files.
+GDP = replace(
+    BRONZE_GDP, sources={"ano": "ano", "sigla_da_uf": "uf", "nome_do_município": "municipio", "pib_total": "pib"}
+)
+
 
 def yearly_table(spark: SparkSession, path: str, measures: str) -> PartitionedTable:
     """A stored table with a row per name and year and a folder per year; ``measures`` declares its other columns."""

@@ -10,9 +10,10 @@ from pkgutil import resolve_name
 from pyspark.sql import SparkSession
 
 from panelmill.accounts import FARM_OUTPUT, yearly_table
+from panelmill.operators.profile import preview_table, profile_table
 from panelmill.plans.deliveries import ingest_deliveries
 from panelmill.plans.gold import run_gold, store_statistics
-from panelmill.plans.publish import publish_warehouse
+from panelmill.plans.publish import publish_warehouse, sync_warehouse
 from panelmill.plans.refresh import Layers, run_pipeline
 from panelmill.plans.silver import read_raw, reload_periods, run_silver
 from panelmill.revisions.merge import merge_revisions, revisable_copy
@@ -74,11 +75,17 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_warehouse(spark, args.gold, FARM_OUTPUT.gold_tables, read_warehouse(args.warehouse), args.format)
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the existing warehouse copies of the gold tables, sending only the rows that differ."""
+    sync_warehouse(spark, args.gold, FARM_OUTPUT, read_warehouse(args.warehouse), args.format)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace silver, gold and the warehouse tables; with the id of a stopped run, resume it."""
     csv_options = {"multiLine": args.multi_line}
     layers = Layers(args.bronze, args.silver, args.gold, args.runs, csv_options, args.format, gold_statistics=True)
-    run_pipeline(spark, FARM_OUTPUT, layers, read_warehouse(args.warehouse), args.top, args.run_id)
+    warehouse = read_warehouse(args.warehouse)
+    run_pipeline(spark, FARM_OUTPUT, layers, warehouse, args.top, args.run_id, tolerance=args.tolerance)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +100,14 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the first rows of a stored table, and the nulls and range of each column."""
+    rows = spark.read.load(args.table, format=args.format)
+    columns, first_rows = preview_table(rows)
+    first_rows.show()
+    profile_table(rows).show(len(columns))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job on a folder of input tables and store its result."""
     parquet_overwrite(resolve_name(f"panelmill.{args.job}")(spark, args.tables), args.output)
@@ -109,9 +124,11 @@ ARGUMENTS = {
     "--years": {"required": True, "type": int, "nargs": "+", "help": "the years to rebuild"},
     "--warehouse": {"required": True, "help": "INI file with the connection details"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted cells; files are then not split"},
-    "--format": {"default": "parquet", "help": "format of the gold tables (default: parquet)"},
+    "--format": {"default": "parquet", "help": "format of the stored tables (default: parquet)"},
     "--top": {"type": int, "default": 10, "help": "length of each year's list of leaders (default: 10)"},
     "--run-id": {"help": "name of the run, such as its date (default: a new one)"},
+    "--tolerance": {"type": float, "help": "stop before gold if a year's total moves by more than this share"},
+    "table": {"help": "location of a table"},
     "stream": {"choices": [*STREAMS, *STREAMS_ON_SILVER]},
     "--inbox": {"required": True, "help": "folder in which files arrive"},
     "--checkpoint": {"required": True, "help": "folder for the progress of this stream"},
@@ -129,8 +146,13 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], st
     "deliveries": (_deliveries, "--bronze --silver --quarantine"),
     "gold": (_gold, "--silver --gold --format --top"),
     "publish": (_publish, "--gold --warehouse --format"),
-    "refresh": (_refresh, "--bronze --silver --gold --runs --warehouse --multi-line --format --top --run-id"),
+    "sync": (_sync, "--gold --warehouse --format"),
+    "refresh": (
+        _refresh,
+        "--bronze --silver --gold --runs --warehouse --multi-line --format --top --run-id --tolerance",
+    ),
     "follow": (_follow, "stream --inbox --checkpoint --output --base --interval"),
+    "inspect": (_inspect, "table --format"),
     "report": (_report, "job --tables --output"),
 }
 

@@ -16,6 +16,11 @@ def is_usable(amount: Column) -> Column:
     return (amount >= 0) & (amount < math.inf)
 
 
+def departs(new: Column, old: Column, share: float) -> Column:
+    """Whether two values differ by more than a share of the old one, or at all if either isn't finite."""
+    return F.when(is_finite(new) & is_finite(old), F.abs(new - old) > share * F.abs(old)).otherwise(new != old)
+
+
 def percent_change(current: Column, previous: Column) -> Column:
     """The unrounded change in percent; null on a zero base."""
     return F.try_divide(current - previous, previous) * 100

@@ -7,7 +7,6 @@ followed by a fall. Both models learn how strongly, from every pair of consecuti
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +82,18 @@ def _labelled(examples: DataFrame, label: Column) -> DataFrame:
     return vectors.select("features", label.cast("double").alias("label"))
 
 
+def _least_squares(examples: DataFrame, label: Column) -> Column:
+    """The ridge regression's estimate of a label, from one pass that averages the products of all terms."""
+    terms = [*FEATURES, "1d", "label"]
+    upper = np.triu_indices(len(terms))
+    products = ", ".join(f"avg({terms[row]} * {terms[column]})" for row, column in zip(*upper))
+    moments = np.zeros((len(terms), len(terms)))
+    moments[upper] = moments.T[upper] = examples.withColumn("label", label).selectExpr(f"array({products})").first()[0]
+    variances = np.diag(moments)[:-1] - moments[-2, :-1] ** 2
+    (*coefficients, intercept), *_ = np.linalg.lstsq(moments[:-1, :-1] + RIDGE * np.diag(variances), moments[-1, :-1])
+    return _linear_score(np.array(coefficients), intercept)
+
+
 def _linear_score(coefficients: np.ndarray, intercept: float) -> Column:
     return sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, coefficients)), F.lit(float(intercept)))
 
@@ -103,14 +114,13 @@ def forecast_next_year(silver: DataFrame, base_year: int, coverage: float = 0.8)
     examples = described.where(F.col("next_pib") > 0)
     change, expected = F.log("next_pib") - F.log("pib"), F.col("level")
     if examples.count() >= FEWEST_EXAMPLES:
-        regression = LinearRegression(solver="normal", regParam=RIDGE)
-        model = regression.fit(_labelled(examples, _clip(change - expected, USUAL_CHANGE)))
-        expected += _linear_score(model.coefficients, model.intercept)
+        expected += _least_squares(examples, _clip(change - expected, USUAL_CHANGE))
 
     # Errors are counted on a fixed grid, which keeps their exact percentiles small to compute and repeatable.
     error = F.rint(_clip(change - expected, 5.0) * 1000) / 1000
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    below, above = examples.agg(F.percentile(error, tails)).first()[0] or (0.0, 0.0)
+    errors = examples.groupBy(error.alias("error")).count()
+    below, above = errors.agg(F.percentile("error", tails, F.col("count"))).first()[0] or (0.0, 0.0)
 
     def forecast(shift: float) -> Column:
         return F.exp(_clip(F.log("pib") + expected + shift, LOG_RANGE))

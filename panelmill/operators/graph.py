@@ -1,24 +1,25 @@
-"""Walks over an undirected graph, given as a table of links between ``node`` and ``neighbour``.
+"""Walks over an undirected graph, given as a table of links between the 64-bit ids ``node`` and ``neighbour``.
 
 Neither walk limits the length of a path. Each pass stores its result, so plans stay short and a lost executor
 costs one pass at most. Nodes with very many links are split over several tasks.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmill.operators import graph_blocks
 from panelmill.operators.joins import HotKeys, join_skewed
 from panelmill.sources.scratch import materialize
 
-HOPS_PER_PASS = 5
-
+cloudpickle.register_pickle_by_value(graph_blocks)
 
-def _join_both_ends(links: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
-    far_end = nodes.toDF(*["neighbour" if name == "node" else f"neighbour_{name}" for name in nodes.columns])
-    return hot.join(hot.join(links, nodes, "node", spread="neighbour"), far_end, "neighbour", spread="node")
+# About as many links as a task ever holds in memory.
+LINKS_PER_BLOCK = 200_000
+HOPS_PER_PASS = 5
 
 
 def links_among(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -27,47 +28,49 @@ def links_among(links: DataFrame, nodes: DataFrame) -> DataFrame:
     The other columns of ``nodes`` come along for both ends, those of the far end prefixed with ``neighbour_``.
     """
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
+    proper = links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
+    far_end = nodes.toDF(*["neighbour" if name == "node" else f"neighbour_{name}" for name in nodes.columns])
     hot = HotKeys.of(links.select(F.explode(F.array("node", "neighbour")).alias("node")), "node")
-    return _join_both_ends(links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct(), nodes, hot)
+    return hot.join(hot.join(proper, nodes, "node", spread="neighbour"), far_end, "neighbour", spread="node")
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Store every link once in each direction, and a link from each linked node to itself."""
-    proper = links.where(F.col("node") != F.col("neighbour")).select(F.array("node", "neighbour").alias("ends"))
-    directed = proper.withColumn("node", F.explode("ends")).select("node", F.explode("ends").alias("neighbour"))
-    return materialize(directed.distinct())
+    """Every link once in each direction, and a link from each linked node to itself."""
+    ends = links.select(F.array("node", "neighbour").alias("ends"))
+    return ends.withColumn("node", F.explode("ends")).select("node", F.explode("ends").alias("neighbour")).distinct()
+
 
+def _contract(links: DataFrame) -> DataFrame:
+    """Each linked node with the ``root`` that it has in each block, and the least of these as its ``leader``.
 
-def _elect_leaders(links: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
-    """For each node the one within two hops that comes first in a pseudo-random order."""
-    first = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
-    nearby = links.withColumnRenamed("neighbour", "leader").groupBy("node").agg(first)
-    offered = hot.join(links, nearby, "node", spread="neighbour")
-    return materialize(offered.groupBy(F.col("neighbour").alias("node")).agg(first))
+    Blocks are runs of the links in order of id, which keeps a neighbourhood together unless it is too large, and
+    whole regions where near places have near ids. A node has one row per block at most, however many links it has.
+    """
+    ordered = _neighbourhoods(links).where(F.col("node") != F.col("neighbour")).orderBy("node", "neighbour")
+    roots = ordered.mapInArrow(partial(graph_blocks.find_roots, block_size=LINKS_PER_BLOCK), "node bigint, root bigint")
+    leader = F.min("root").over(Window.partitionBy("node"))
+    return materialize(roots.withColumn("leader", leader).distinct())
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``: the id of some node that it is connected with through the nodes.
 
-    Every pass merges each node into a leader nearby, which shrinks the graph by a constant factor, so the
-    number of passes grows with the logarithm of a component's size (Łącki, Mirrokni and Włodarczyk, "Connected
-    Components at Scale via Local Contractions", 2018).
+    In every pass, tasks merge what their own block of links connects. Roots that share a node are linked, and form
+    the graph of the next pass. Even blocks of unrelated neighbourhoods leave only a fraction of the nodes, so the
+    number of passes grows with the logarithm of a component's size (Lulli et al., "Cracker: Crumbling Large Graphs
+    into Connected Components", 2015).
     """
-    merges = []
-    links = _neighbourhoods(links_among(links, nodes.select("node")))
-    while not links.isEmpty():
-        hot = HotKeys.of(links, "node")
-        merges.append(_elect_leaders(links, hot, seed=len(merges)))
-        moved = _join_both_ends(links.where(F.col("node") < F.col("neighbour")), merges[-1], hot)
-        links = _neighbourhoods(moved.select("leader", "neighbour_leader").toDF("node", "neighbour"))
-    if not merges:
-        return nodes.withColumn("component", F.col("node"))
+    merges, links = [], links_among(links, nodes.select("node"))
+    while not merges or not links.isEmpty():
+        roots, leads = _contract(links), F.col("root") == F.col("leader")
+        merges.append(roots.where(leads).select("node", "leader"))
+        links = roots.where(~leads).select("root", "leader").toDF("node", "neighbour")
 
     components = merges.pop().toDF("node", "component")
     for leaders in reversed(merges):
         followed = join_skewed(leaders, components.toDF("leader", "component"), "leader", spread="node", how="left")
-        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        components = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _advance(reached: DataFrame, links: DataFrame, hot: HotKeys, depth: int) -> DataFrame:
@@ -79,22 +82,34 @@ def _advance(reached: DataFrame, links: DataFrame, hot: HotKeys, depth: int) ->
     return offers.groupBy("neighbour").agg(hops, source).toDF("node", "hops", "source")
 
 
+def _search_last_block(front: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    block = links.join(front.select("node", "source"), "node", "left").repartition(1)
+    return block.mapInArrow(partial(graph_blocks.search_outwards, depth=depth), "node bigint, hops int, source bigint")
+
+
 def nearest_source(nodes: DataFrame, links: DataFrame, sources: DataFrame) -> DataFrame:
     """Add to each ``node`` the fewest ``hops`` through the nodes to a source node, and the least such ``source``.
 
-    Both are null where no source can be reached. This is a breadth-first search from all sources at once, in
-    which each pass settles a band that is several hops wide.
+    Both are null where no source can be reached. This is a breadth-first search from all sources at once. Each pass
+    settles a band that is several hops wide and drops the links behind it. Once those that are left fit one block,
+    a task finishes them, so a few remote nodes don't cost a pass for every band.
     """
     links = _neighbourhoods(links_among(links, nodes.select("node")))
-    hot = HotKeys.of(links, "node")
     bands = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
     for start in count(0, HOPS_PER_PASS):
-        reached = bands[-1].where(F.col("hops") == start)
+        reached, end = bands[-1].where(F.col("hops") == start), start + HOPS_PER_PASS
         if reached.isEmpty():
             break
-        for depth in range(start, start + HOPS_PER_PASS):
+        links = materialize(links)
+        if links.count() <= LINKS_PER_BLOCK:
+            bands.append(_search_last_block(reached, links, start))
+            break
+        hot = HotKeys.of(links, "node")
+        # The first step also runs back into settled nodes. They have lost their links, so the second one drops them.
+        for depth in range(start, end):
             reached = _advance(reached, links, hot, depth)
-        # The wave also runs back into settled nodes, but no farther than the last two bands.
-        settled = reduce(DataFrame.unionByName, bands[-2:])
-        bands.append(materialize(reached.join(settled, "node", "left_anti")))
+        reached = materialize(reached)
+        bands.append(reached.where(F.col("hops") > start))
+        marked = hot.join(links, reached, "node", spread="neighbour", how="left")
+        links = marked.where(F.col("hops").isNull() | (F.col("hops") == end)).select("node", "neighbour")
     return nodes.join(reduce(DataFrame.unionByName, bands), "node", "left")

@@ -1,5 +1,7 @@
 """Sums per entity and period. Spark adds up each task's rows before the shuffle, so hot keys cost nothing extra."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,9 @@ def list_periods(rows: DataFrame, period: str) -> list:
     if len(found) > MOST_PERIODS:
         raise ValueError(f"{period} has over {MOST_PERIODS} different values, too many for a period")
     return sorted(found, key=lambda value: (value is not None, value))
+
+
+def in_periods(period: str, periods: Collection) -> Column:
+    """Whether a row belongs to one of some periods, among which may be the null period."""
+    listed = F.col(period).isin([value for value in periods if value is not None])
+    return listed | F.col(period).isNull() if None in periods else listed & F.col(period).isNotNull()

@@ -82,9 +82,10 @@ def run_gold(
     spec: PanelSpec = FARM_OUTPUT,
     table_format: str = "parquet",
     n: int = 10,
+    unique: bool = False,
 ) -> Tables:
     """Replace the gold tables from a stored silver table; see `store_gold`."""
-    return store_gold(parquet_scan(spark, silver_path), gold_dir, spec, table_format, n)
+    return store_gold(parquet_scan(spark, silver_path), gold_dir, spec, table_format, n, unique)
 
 
 def stack(tables: Tables, label: str = "gold_table") -> DataFrame:
@@ -109,7 +110,7 @@ def store_statistics(tables: Tables, gold_dir: str, table_format: str = "parquet
 def scratch_gold(spark: SparkSession, data_dir: str) -> tuple[str, Tables]:
     """Store the gold tables of the input silver panel in a new scratch folder; return the folder and the tables."""
     gold_dir = join_path(scratch_folder(spark, "gold"), "gold")
-    return gold_dir, run_gold(spark, input_path(data_dir, "silver_panel"), gold_dir)
+    return gold_dir, run_gold(spark, input_path(data_dir, "silver_panel"), gold_dir, unique=True)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.accounts import SECTORS, pool_unregistered, usable_cells
+from panelmill.accounts import SECTORS, observations, pool_unregistered, usable_cells
 from panelmill.errors import CheckFailed
 from panelmill.operators.joins import join_summary
 from panelmill.plans.gold import Tables
 from panelmill.sources.csv import csv_export, read_export
 from panelmill.sources.files import join_path
-from panelmill.sources.lake import load, table_overwrite
+from panelmill.sources.lake import load, seed_table, table_overwrite
 from panelmill.sources.scratch import scratch_folder
 
 FACTS, MUNICIPALITY_DIMENSION, YEAR_DIMENSION = "fact_sector_output", "dim_municipality", "dim_year"
 SECTOR_FACT = "struct<sector: string, amount: double, source_rows: bigint>"
 
+SIZE_DIMENSION = "dim_size_class"
+
+# Each size class with the least yearly output that belongs to it, in ascending order.
+SIZE_CLASSES = [("very small", 0), ("small", 1_000), ("medium", 10_000), ("large", 100_000), ("very large", 1_000_000)]
+
 
 def _municipality_key() -> Column:
     """The key is text because any number that stood for the unknown member could also be a registered id."""
@@ -73,6 +78,22 @@ def sector_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def total_size_classes(silver: DataFrame, folder: str, classes: Sequence[tuple[str, int]] = SIZE_CLASSES) -> DataFrame:
+    """Store the classes as a dimension in a folder, and return the producers and output of each per year."""
+    seeded = seed_table(silver.sparkSession, classes, ["size_class", "least_pib"])
+    dimension = table_overwrite(seeded, folder, SIZE_DIMENSION)
+    least_pib = F.coalesce(*[F.when(F.col("pib") >= least, least) for _, least in reversed(classes)]).cast("bigint")
+    totals = observations(silver).groupBy("ano", least_pib.alias("least_pib")).agg(
+        F.count("*").alias("municipality_count"), F.sum("pib").alias("pib")
+    )
+    return totals.join(dimension, "least_pib").select("ano", "size_class", "least_pib", "municipality_count", "pib")
+
+
+def output_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many small and large producers there are in each year, and how much they add up to."""
+    return total_size_classes(load(spark, data_dir, "silver_panel"), scratch_folder(spark, "classes"))
+
+
 def widen_by_year(silver: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row per name with a column per chosen year; ``other_rows`` counts what found no column."""
     columns = [F.max(F.when(F.col("ano") == year, F.col("pib"))).alias(f"pib_{year}") for year in years]

@@ -3,6 +3,7 @@
 from panelmill.sql import (
     FARM_PANEL,
     NUMBER_PATTERN,
+    OBSERVATIONS,
     SECTOR_CELLS,
     STORED_SILVER,
     TYPED_ROWS,
@@ -78,6 +79,17 @@ SELECT 1 AS attempt, gold_table, 'old' AS edition, row_count, pib_sum FROM old W
 UNION ALL SELECT 1, gold_table, 'new', row_count, pib_sum FROM new WHERE publish_order <= 2
 UNION ALL SELECT 2, gold_table, 'new', row_count, pib_sum FROM new"""
 
+AUDITED_TOTALS = f"""
+WITH old AS (SELECT ano, sum(pib) AS old_total FROM silver_panel GROUP BY ano),
+new AS (SELECT ano, sum(pib) AS new_total FROM ({FARM_PANEL}) GROUP BY ano)
+SELECT coalesce(old.ano, new.ano) AS ano, old_total, new_total,
+       (new_total - old_total) / nullif(old_total, 0) * 100 AS change_percent,
+       CASE WHEN old_total IS NULL THEN 'new' WHEN new_total IS NULL THEN 'lost'
+            WHEN new_total = old_total THEN 'steady'
+            WHEN isfinite(old_total) AND abs(new_total - old_total) <= 0.05 * old_total THEN 'steady'
+            ELSE 'moved' END AS verdict
+FROM old FULL JOIN new ON old.ano IS NOT DISTINCT FROM new.ano"""
+
 GDP_PANEL = f"""
 SELECT {name_of("uf")} AS uf, {name_of("nome_do_municipio")} AS municipio, {year_of("ano")} AS ano,
        sum({amount_of("pib_total")}) AS pib
@@ -192,3 +204,11 @@ PANEL_BY_YEAR = f"""
 SELECT municipio, {", ".join(f"max(pib) FILTER (ano = {year}) AS pib_{year}" for year in range(2010, 2022))},
        count(*) FILTER (ano IS NULL OR ano NOT BETWEEN 2010 AND 2021) AS other_rows
 FROM silver_panel GROUP BY municipio"""
+
+SIZE_CLASS_TOTALS = f"""
+SELECT ano, size_class, least_pib::BIGINT AS least_pib, count(*) AS municipality_count, sum(pib) AS pib
+FROM ({OBSERVATIONS})
+JOIN (VALUES ('very small', 0, 1e3), ('small', 1e3, 1e4), ('medium', 1e4, 1e5), ('large', 1e5, 1e6),
+             ('very large', 1e6, 'Infinity'::DOUBLE)) classes(size_class, least_pib, beyond)
+ON pib >= least_pib AND pib < beyond
+GROUP BY ALL"""

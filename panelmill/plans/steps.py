@@ -7,7 +7,7 @@ gives a second panel with a key of two columns.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.accounts import BRONZE_FARM_OUTPUT, BRONZE_GDP, FARM_OUTPUT, RAW_HEADERS
+from panelmill.accounts import BRONZE_FARM_OUTPUT, BRONZE_GDP, FARM_OUTPUT, GDP, RAW_HEADERS
 from panelmill.functions.cells import cast_measure, cast_period, normalize_entity
 from panelmill.operators.cleanse import (
     build_silver,
@@ -31,6 +31,7 @@ from panelmill.plans.gold import (
     top_table,
 )
 from panelmill.plans.publish import publish_warehouse, read_published
+from panelmill.plans.refresh import run_pipeline, scratch_layers
 from panelmill.plans.silver import land_accounts, with_raw_headers
 from panelmill.sources.csv import EXPORT_READ_OPTIONS, csv_scan
 from panelmill.sources.files import join_path
@@ -204,3 +205,10 @@ def published_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_warehouse(spark) as warehouse:
         publish_warehouse(spark, gold_dir, BRONZE_GDP.gold_tables, warehouse)
         return materialize(stack_gold(read_published(spark, warehouse, BRONZE_GDP), BRONZE_GDP))
+
+
+def refreshed_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the gold tables of the GDP panel after a refresh from raw CSV files that ends in the lake."""
+    layers = scratch_layers(spark, data_dir)
+    run_pipeline(spark, GDP, layers)
+    return stack_gold({name: table_scan(spark, layers.gold, name) for name in GDP.gold_tables}, GDP)

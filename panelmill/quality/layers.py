@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelmill.accounts import BRONZE_FARM_OUTPUT, FARM_OUTPUT, KEY
 from panelmill.errors import CheckFailed
-from panelmill.functions.numbers import is_finite, sum_or_zero
+from panelmill.functions.numbers import departs, sum_or_zero
 from panelmill.operators.changes import pair_editions
 from panelmill.operators.cleanse import build_silver
 from panelmill.plans.gold import Tables, stack, store_gold
@@ -18,11 +18,6 @@ from panelmill.sources.scratch import materialize, scratch_folder
 SUM_TOLERANCE = 1e-9
 
 
-def _departs(new: Column, old: Column, share: float) -> Column:
-    """Whether two values differ by more than a share of the old one, or at all if either isn't finite."""
-    return F.when(is_finite(new) & is_finite(old), F.abs(new - old) > share * F.abs(old)).otherwise(new != old)
-
-
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: Tables, n: int = 10) -> DataFrame:
     """Count rows and amounts per year in every layer, and fail unless the amounts and the leaders' count agree."""
     rows = F.count("*")
@@ -38,8 +33,8 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: Tables, n: int
     report = materialize(measured.groupBy("ano").agg(*figures))
 
     disagrees = (
-        _departs(F.col("silver_amount"), F.col("kept_amount"), SUM_TOLERANCE)
-        | _departs(F.col("gold_amount"), F.col("silver_amount"), SUM_TOLERANCE)
+        departs(F.col("silver_amount"), F.col("kept_amount"), SUM_TOLERANCE)
+        | departs(F.col("gold_amount"), F.col("silver_amount"), SUM_TOLERANCE)
         | (F.col("top_rows") != F.least("silver_rows", F.lit(n)))
     )
     if faulty := report.where(disagrees).take(5):
@@ -61,7 +56,7 @@ def compare_editions(old: DataFrame, new: DataFrame, share: float = 0.01) -> Dat
     change_type = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
-        .when(_departs(new_pib, old_pib, share), "changed")
+        .when(departs(new_pib, old_pib, share), "changed")
     )
     changes = pair_editions(old, new, KEY).select(
         *KEY, change_type.alias("change_type"), old_pib.alias("old_pib"), new_pib.alias("new_pib")

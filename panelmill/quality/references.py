@@ -1,0 +1,45 @@
+"""Municipality ids that lead nowhere. Reports by official id leave such rows out or pool them, without a word."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelmill.functions.numbers import sum_or_zero
+from panelmill.sources.lake import load
+
+# The columns of each input table that refer to the register.
+ID_COLUMNS = {
+    "bronze_accounts": ["municipio_id"],
+    "population_counts": ["municipio_id"],
+    "borders": ["municipio_id", "neighbour_id"],
+    "territory_splits": ["child_id", "parent_id"],
+}
+
+
+def check_references(id_columns: Mapping[str, DataFrame], municipalities: DataFrame) -> DataFrame:
+    """For every column of the named tables, the rows with a null or unknown id, and how many different ids it uses.
+
+    Rows are counted per id first, so the register is joined once, and to one row per column and id.
+    """
+    cells = [
+        rows.unpivot([], rows.columns, "column_name", "id").withColumn("table_name", F.lit(name))
+        for name, rows in id_columns.items()
+    ]
+    uses = reduce(DataFrame.unionByName, cells).groupBy("table_name", "column_name", "id").count()
+    looked_up = uses.join(municipalities.select("municipio_id"), F.col("id") == F.col("municipio_id"), "left")
+    rows, unknown = F.col("count"), F.col("id").isNotNull() & F.col("municipio_id").isNull()
+    return looked_up.groupBy("table_name", "column_name").agg(
+        F.sum(rows).alias("row_count"),
+        sum_or_zero(F.when(F.col("id").isNull(), rows)).alias("null_rows"),
+        sum_or_zero(F.when(unknown, rows)).alias("unknown_rows"),
+        F.count_if(unknown).alias("unknown_ids"),
+        F.count("municipio_id").alias("registered_ids"),
+    )
+
+
+def id_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the ids in the input tables agree with the official register."""
+    id_columns = {name: load(spark, data_dir, name).select(columns) for name, columns in ID_COLUMNS.items()}
+    return check_references(id_columns, load(spark, data_dir, "municipalities"))

@@ -130,3 +130,16 @@ FROM (SELECT *, unnest(range(2010, 2022)) AS ano FROM municipalities) due
 LEFT JOIN ({USABLE_CELLS}) c USING (municipio_id, ano)
 WHERE ano >= coalesce((SELECT min(split_year) FROM territory_splits WHERE child_id = due.municipio_id), ano)
 GROUP BY ALL HAVING count(agropecuaria) = 0"""
+
+ID_USES = """
+WITH ids(table_name, column_name, id) AS (
+    SELECT 'bronze_accounts', 'municipio_id', municipio_id FROM bronze_accounts
+    UNION ALL SELECT 'population_counts', 'municipio_id', municipio_id FROM population_counts
+    UNION ALL SELECT 'borders', 'municipio_id', municipio_id FROM borders
+    UNION ALL SELECT 'borders', 'neighbour_id', neighbour_id FROM borders
+    UNION ALL SELECT 'territory_splits', 'child_id', child_id FROM territory_splits
+    UNION ALL SELECT 'territory_splits', 'parent_id', parent_id FROM territory_splits)
+SELECT table_name, column_name, count(*) AS row_count, count(*) - count(id) AS null_rows,
+       count(id) FILTER (NOT known) AS unknown_rows, count(DISTINCT id) FILTER (NOT known) AS unknown_ids,
+       count(DISTINCT id) FILTER (known) AS registered_ids
+FROM (SELECT *, id IN (SELECT municipio_id FROM municipalities) AS known FROM ids) GROUP BY ALL"""

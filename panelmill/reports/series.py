@@ -1,6 +1,6 @@
 """Reports on each municipality's own series. Each shuffles the panel once, by name."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.accounts import (
@@ -12,7 +12,7 @@ from panelmill.accounts import (
     positive_observations,
     series,
 )
-from panelmill.functions.numbers import annual_percent_change, is_finite, years_between
+from panelmill.functions.numbers import annual_percent_change, is_finite, percent_change, sum_or_zero, years_between
 from panelmill.operators.joins import join_summary
 from panelmill.operators.totals import list_periods
 from panelmill.sources.lake import load
@@ -69,6 +69,38 @@ def compound_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return compound_rates(load(spark, data_dir, "silver_panel"))
 
 
+def separate_coverage(silver: DataFrame) -> DataFrame:
+    """Split each year's change of the total into that of the names in both years, and what came or went with the rest.
+
+    The three ``_points`` add up to the total's percent growth. Years without a name in both are left out.
+    """
+    year, pib, base = F.col("ano"), F.col("pib"), F.col("base")
+    paired = observations(silver).withColumns({"base": in_year_before("pib"), "after": in_year_after("pib")})
+    year_left = F.when(F.col("after").isNull(), F.try_add(year, F.lit(1)))
+    leaving = F.struct(year_left.alias("ano"), F.lit(None).cast("double").alias("pib"), pib.alias("base"))
+    moves = paired.select(F.inline(F.array(F.struct(year, pib, base), leaving)))
+
+    def points(change: Column) -> Column:
+        return F.try_divide(sum_or_zero(change), F.sum(base)) * 100
+
+    stays = pib.isNotNull() & base.isNotNull()
+    years = moves.groupBy(year).agg(
+        F.count_if(stays).alias("continuing"),
+        F.count_if(base.isNull()).alias("entered"),
+        F.count_if(pib.isNull()).alias("departed"),
+        percent_change(F.sum(F.when(stays, pib)), F.sum(F.when(stays, base))).alias("like_for_like_percent"),
+        points(pib - base).alias("continuing_points"),
+        points(F.when(base.isNull(), pib)).alias("entry_points"),
+        points(F.when(pib.isNull(), -base)).alias("departure_points"),
+    )
+    return years.where(F.col("continuing") > 0)
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National growth without the part that only reflects who reported."""
+    return separate_coverage(load(spark, data_dir, "silver_panel"))
+
+
 def deflate(silver: DataFrame, prices: DataFrame) -> DataFrame:
     """Output at the prices of the index's base year, and its growth per year since the preceding observation.
 

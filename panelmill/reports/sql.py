@@ -198,3 +198,15 @@ rates AS (
 SELECT uf, sector, base_amount, final_amount, base_amount * g AS national_effect,
        base_amount * (s - g) AS sector_effect, final_amount - base_amount * (1 + s) AS local_effect
 FROM rates"""
+
+LIKE_FOR_LIKE_GROWTH = f"""
+WITH later AS MATERIALIZED ({OBSERVATIONS}),
+earlier AS (SELECT municipio, ano::BIGINT + 1 AS ano, pib AS base FROM later),
+pairs AS (FROM later FULL JOIN earlier USING (municipio, ano))
+SELECT TRY_CAST(ano AS INTEGER) AS ano, count(pib - base) AS continuing, count(*) - count(base) AS entered,
+       count(*) - count(pib) AS departed,
+       sum(pib - base) / nullif(sum(base) FILTER (pib IS NOT NULL), 0) * 100 AS like_for_like_percent,
+       sum(pib - base) / nullif(sum(base), 0) * 100 AS continuing_points,
+       sum(if(base IS NULL, pib, 0)) / nullif(sum(base), 0) * 100 AS entry_points,
+       sum(if(pib IS NULL, -base, 0)) / nullif(sum(base), 0) * 100 AS departure_points
+FROM pairs GROUP BY pairs.ano HAVING continuing > 0"""

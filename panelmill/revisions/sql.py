@@ -48,3 +48,9 @@ SELECT ano, count(*) AS revised_figures, count(*) FILTER (n.pib > o.pib) AS rais
        avg(abs(n.pib / o.pib - 1)) * 100 AS mean_absolute_percent, (sum(n.pib) / sum(o.pib) - 1) * 100 AS net_percent
 FROM silver_panel o JOIN ({REVISED_PANEL}) n USING (municipio, ano)
 WHERE revision_id IS NOT NULL AND o.pib > 0 AND isfinite(o.pib) GROUP BY ano"""
+
+PANEL_AT_MIDYEAR = f"""
+SELECT municipio, ano, pib, revision_id FROM (
+    FROM (FROM silver_panel UNION ALL BY NAME FROM ({VALID_REVISIONS}) WHERE received_at <= TIMESTAMP '2024-07-01')
+    QUALIFY row_number() OVER (PARTITION BY municipio, ano ORDER BY published_at DESC NULLS LAST, revision_id DESC) = 1)
+WHERE change_kind IS DISTINCT FROM 'delete'"""

@@ -7,7 +7,7 @@ from panelmill.accounts import KEY, positive_observations
 from panelmill.functions.numbers import percent_change
 from panelmill.operators.ordered import with_successor
 from panelmill.operators.totals import list_periods
-from panelmill.revisions.feed import precedence, valid_revisions, winning_revisions, withdraws
+from panelmill.revisions.feed import precedence, revise, valid_revisions, winning_revisions, withdraws
 from panelmill.sources.files import join_path
 from panelmill.sources.lake import load, parquet_overwrite
 from panelmill.sources.scratch import scratch_folder
@@ -34,6 +34,17 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_overwrite(versions, join_path(scratch_folder(spark, "history"), "versions"))
 
 
+def restore_panel(silver: DataFrame, feed: DataFrame, known_at: str) -> DataFrame:
+    """The panel with the revisions that were received up to a UTC time; ``revision_id`` is null on unrevised rows."""
+    received = feed.where(F.col("received_at") <= F.lit(known_at).cast("timestamp_ntz"))
+    return revise(silver.withColumn("revision_id", F.lit(None).cast("bigint")), winning_revisions(received))
+
+
+def panel_as_of(spark: SparkSession, data_dir: str, known_at: str = "2024-07-01") -> DataFrame:
+    """Every figure as it was known at one instant, to reproduce an old report or to undo a faulty stretch of feed."""
+    return restore_panel(load(spark, data_dir, "silver_panel"), load(spark, data_dir, "panel_revisions"), known_at)
+
+
 def total_vintages(silver: DataFrame, feed: DataFrame) -> DataFrame:
     """Each year's total as it was known at the end of every month in which a valid revision arrived.
 

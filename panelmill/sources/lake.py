@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.sources.files import join_path
@@ -52,4 +53,4 @@ def table_scan(spark: SparkSession, folder: str, name: str, table_format: str =
 
 def seed_table(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str]) -> DataFrame:
     """Make a small table from literal rows, such as a lookup kept in code; types are inferred."""
-    return spark.createDataFrame([tuple(row) for row in rows], list(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows]))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from panelmill.errors import CheckFailed
 from panelmill.operators.changes import apply_changes
-from panelmill.operators.totals import list_periods
+from panelmill.operators.totals import in_periods, list_periods
 from panelmill.sources import files
 
 Periods = Collection[int | None]
@@ -37,7 +37,12 @@ class PartitionedTable:
         """The stored rows, of all periods or of some; a table that was never written is empty."""
         files.make_folder(self.spark, self.path)
         rows = self._scan(self.path)
-        return rows if periods is None else rows.where(self._within(periods))
+        return rows if periods is None else rows.where(in_periods(self.period, periods))
+
+    def periods(self) -> Periods:
+        """The periods that have a folder, found without reading any rows."""
+        folders = [path.rpartition("/")[2].partition("=") for path in files.entries(self.spark, self.path)]
+        return [None if value == _NULL_PARTITION else int(value) for name, _, value in folders if name == self.period]
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table, unless an earlier call already did; one that was stopped halfway doesn't count."""
@@ -102,7 +107,7 @@ class PartitionedTable:
     def _overwrite_periods(self, rows: DataFrame, periods: Periods) -> None:
         folders = [self._folder(period) for period in periods]
         old_file = {folder: next(files.entries(self.spark, folder), None) for folder in folders}
-        self._write(rows.where(self._within(periods)), self.path, "dynamic")
+        self._write(rows.where(in_periods(self.period, periods)), self.path, "dynamic")
         # A dynamic overwrite passes over periods without new rows; those still have their old files.
         for folder, file in old_file.items():
             if file and files.exists(self.spark, file):
@@ -111,10 +116,6 @@ class PartitionedTable:
     def _folder(self, period: int | None) -> str:
         return files.join_path(self.path, f"{self.period}={_NULL_PARTITION if period is None else period}")
 
-    def _within(self, periods: Periods) -> Column:
-        listed = F.col(self.period).isin([period for period in periods if period is not None])
-        return listed | F.col(self.period).isNull() if None in periods else listed
-
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(self._columns)
 

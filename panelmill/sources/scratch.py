@@ -1,8 +1,6 @@
 """Intermediate tables in the folder that the cluster shares, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +38,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = join_path(scratch_folder(rows.sparkSession, "table"), "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block. Their lineage stays, so lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,5 +1,6 @@
 """Tables in a SQL warehouse. Tasks send and fetch the rows over JDBC; only statements run from the session."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
@@ -16,6 +17,7 @@ from panelmill.sources.scratch import runs_in_one_process
 SCRATCH_WAREHOUSE_SETTING = "spark.panelmill.scratchWarehouse.url"
 LOAD_ATTEMPTS = 3
 ROWS_PER_REQUEST = 10_000
+LEAST_ROWS_PER_CONNECTION = 25_000
 
 
 @dataclass(frozen=True)
@@ -53,17 +55,27 @@ def quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
-def _query(spark: SparkSession, warehouse: Warehouse, sql: str) -> DataFrame:
+def jdbc_query(spark: SparkSession, warehouse: Warehouse, sql: str) -> DataFrame:
+    """The answer to a query that the database works out itself. It comes over one connection, so it should be short."""
     return spark.read.jdbc(warehouse.url, f"({sql}) answer", properties=dict(warehouse.options))
 
 
+def _even_cuts(sizes: DataFrame, connections: int) -> list[int]:
+    """From each value's ``row_count``, the upper ends of ranges that hold similar and worthwhile shares of the rows."""
+    value, rows = sizes[0], sizes[1].cast("bigint")
+    shares = [part / connections for part in range(1, connections + 1)]
+    quantiles, total = sizes.agg(F.percentile(value, shares, rows), F.sum(rows)).first()
+    if not quantiles:
+        return [0]
+    step = math.ceil(connections * LEAST_ROWS_PER_CONNECTION / total)
+    return sorted({int(quantile) for quantile in quantiles[::-step]})
+
+
 def jdbc_scan(spark: SparkSession, warehouse: Warehouse, table: str, split_on: str) -> DataFrame:
-    """Read a table over several connections, each taking a similar share of the rows by an integer column."""
+    """Read a table or named subquery over several connections, which share the rows by an integer column."""
     column = quoted(split_on)
-    sizes = _query(spark, warehouse, f"SELECT {column}, COUNT(*) AS row_count FROM {table} GROUP BY {column}")
-    shares = [part / warehouse.connections for part in range(1, warehouse.connections + 1)]
-    quantiles = sizes.agg(F.percentile(sizes[0], shares, sizes[1].cast("bigint"))).first()[0]
-    cuts = sorted({int(quantile) for quantile in quantiles or [0]})
+    sizes = jdbc_query(spark, warehouse, f"SELECT {column}, COUNT(*) AS row_count FROM {table} GROUP BY {column}")
+    cuts = _even_cuts(sizes, warehouse.connections)
     ranges = [f"{column} IS NULL OR {column} <= {cuts[0]} OR {column} > {cuts[-1]}"]
     ranges += [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
     properties = {"fetchsize": str(ROWS_PER_REQUEST), **warehouse.options}
@@ -80,7 +92,7 @@ def jdbc_overwrite(rows: DataFrame, warehouse: Warehouse, table: str, **options:
     defaults = {"numPartitions": str(warehouse.connections), "batchsize": str(ROWS_PER_REQUEST)}
     for _ in range(LOAD_ATTEMPTS):
         rows.write.jdbc(warehouse.url, table, mode="overwrite", properties={**defaults, **warehouse.options, **options})
-        loaded = _query(rows.sparkSession, warehouse, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
+        loaded = jdbc_query(rows.sparkSession, warehouse, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
         if loaded == expected:
             return
         log.warning("%s received %d rows instead of %d", table, loaded, expected)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.accounts import FARM_OUTPUT, KEY, observations, yearly_table
+from panelmill.accounts import FARM_OUTPUT, KEY, observations
 from panelmill.functions.numbers import percent_change
 from panelmill.operators.joins import join_skewed
+from panelmill.operators.shortlist import amend_shortlist, draw_shortlist, exhausted_periods, shortlisted
+from panelmill.operators.totals import in_periods
 from panelmill.plans.gold import entity_table, top_table
-from panelmill.revisions.feed import sets_figure, winning_revisions, withdraws
+from panelmill.revisions.feed import revise, sets_figure, winning_revisions, withdraws
 from panelmill.revisions.merge import revisable_copy
 from panelmill.sources.files import join_path
 from panelmill.sources.lake import load, parquet_overwrite, parquet_scan
@@ -26,25 +28,12 @@ REVISIONS_SCHEMA = (
     "published_at timestamp_ntz, received_at timestamp_ntz, nota string"
 )
 LATE_AFTER_SECONDS = 24 * 60 * 60
+RUNNERS_UP = 200
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, follow: Callable[..., StreamingQuery], *inputs: str) -> str:
     tables = [load(spark, data_dir, name) for name in inputs]
-    return replay(load(spark, data_dir, "panel_revisions"), "received_at", follow, *tables)
-
-
-def _follow_summary(
-    inbox: Inbox, folder: str, silver: DataFrame, summary: PartitionedTable, summarize: Callable[[DataFrame], DataFrame]
-) -> StreamingQuery:
-    """Merge each batch into a stored copy of silver, and summarise the years that it touched anew from that copy."""
-    panel = revisable_copy(silver, join_path(folder, "revised_silver"))
-    summary.initialize(summarize(panel.read()))
-
-    def store(winners: DataFrame) -> None:
-        if years := panel.merge(winners, removed=withdraws()):
-            summary.replace(summarize(panel.read(years)), years)
-
-    return inbox.start_updates(winning_revisions(inbox.read(silver.sparkSession, REVISIONS_SCHEMA)), store)
+    return replay(load(spark, data_dir, "panel_revisions").drop("nota"), "received_at", follow, *tables)
 
 
 def live_totals(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -53,17 +42,24 @@ def live_totals(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, join_path(folder, FARM_OUTPUT.period_table), schema, ["ano"], "ano")
 
 
+def _yearly_totals(panel: DataFrame) -> DataFrame:
+    return panel.groupBy("ano").agg(
+        F.count("*").alias("row_count"),
+        F.count("revision_id").alias("revised_rows"),
+        F.sum("pib").alias(FARM_OUTPUT.period_total),
+    )
+
+
 def follow_totals(spark: SparkSession, inbox: Inbox, folder: str, silver: DataFrame) -> StreamingQuery:
-    """Keep a revised copy of ``silver`` and its `live_totals` in a folder."""
+    """Merge each batch into a stored copy of ``silver``, and add up the years that it touched into `live_totals`."""
+    panel, totals = revisable_copy(silver, join_path(folder, "revised_silver")), live_totals(spark, folder)
+    totals.initialize(_yearly_totals(panel.read()))
 
-    def totals(panel: DataFrame) -> DataFrame:
-        return panel.groupBy("ano").agg(
-            F.count("*").alias("row_count"),
-            F.count("revision_id").alias("revised_rows"),
-            F.sum("pib").alias(FARM_OUTPUT.period_total),
-        )
+    def store(winners: DataFrame) -> None:
+        if years := panel.merge(winners, removed=withdraws()):
+            totals.replace(_yearly_totals(panel.read(years)), years)
 
-    return _follow_summary(inbox, folder, silver, live_totals(spark, folder), totals)
+    return inbox.start_updates(winning_revisions(inbox.read(spark, REVISIONS_SCHEMA)), store)
 
 
 def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,27 +68,51 @@ def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_totals(spark, folder).read()
 
 
-def live_leaders(spark: SparkSession, folder: str) -> PartitionedTable:
+def live_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly leaders that `follow_leaders` keeps in a folder."""
-    return yearly_table(spark, join_path(folder, FARM_OUTPUT.top_table), "pib_municipio double, rank int")
+    return parquet_scan(spark, join_path(folder, FARM_OUTPUT.top_table))
 
 
 def follow_leaders(spark: SparkSession, inbox: Inbox, folder: str, silver: DataFrame, n: int = 10) -> StreamingQuery:
-    """Keep a revised copy of ``silver`` and its `live_leaders` in a folder.
+    """Keep the `live_leaders` of the revised ``silver`` in a folder, at a cost per batch that follows its size.
 
-    The leaders are drawn from the whole of a year, so when one is lowered or withdrawn the next name moves up.
+    When a leader is lowered or withdrawn, the next name moves up from a shortlist. Silver and the earlier batches are
+    read only at the start, and for a year whose shortlist has run out.
     """
+    spec, length = FARM_OUTPUT, n + RUNNERS_UP
+    schema = "municipio string, ano int, pib double, batch_id bigint"
+    winners = PartitionedTable(spark, join_path(folder, "winners_by_batch"), schema, [*KEY, "batch_id"], "batch_id")
+
+    def shortlist_path(batch_id: int) -> str:
+        # Batches take turns at two folders, so a replayed one still finds the list that it started from.
+        return join_path(folder, "shortlist", str(batch_id % 2))
 
-    def leaders(panel: DataFrame) -> DataFrame:
-        return top_table(entity_table(panel, FARM_OUTPUT, unique=True), FARM_OUTPUT, n)
+    def revised_panel() -> DataFrame:
+        return revise(silver, winners.read().groupBy(KEY).agg(F.max_by("pib", "batch_id").alias("pib")))
 
-    return _follow_summary(inbox, folder, silver, live_leaders(spark, folder), leaders)
+    def store_shortlist(batch_id: int) -> DataFrame:
+        path = shortlist_path(batch_id)
+        if batch_id == 0:
+            return parquet_overwrite(draw_shortlist(revised_panel(), spec, length), path)
+        earlier = parquet_scan(spark, shortlist_path(batch_id - 1))
+        amended = amend_shortlist(earlier, winners.read([batch_id]), withdraws(), spec, length)
+        stored = parquet_overwrite(amended, path)
+        if years := exhausted_periods(stored, spec, n):
+            redrawn = draw_shortlist(revised_panel().where(in_periods("ano", years)), spec, length)
+            return parquet_overwrite(amended.where(~in_periods("ano", years)).unionByName(redrawn), path)
+        return stored
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        winners.replace(changed.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        totals = entity_table(shortlisted(store_shortlist(batch_id), spec), spec, unique=True)
+        parquet_overwrite(top_table(totals, spec, n), join_path(folder, spec.top_table))
+
+    return inbox.start(winning_revisions(inbox.read(spark, REVISIONS_SCHEMA)), "update", store)
 
 
 def stream_top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the revision feed through `follow_leaders`, and return the stored top ten of every year."""
-    folder = _replay_feed(spark, data_dir, follow_leaders, "silver_panel")
-    return live_leaders(spark, folder).read()
+    return live_leaders(spark, _replay_feed(spark, data_dir, follow_leaders, "silver_panel"))
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
@@ -105,8 +125,13 @@ def _first_deliveries(stream: DataFrame) -> DataFrame:
     return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
 
+def live_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that `follow_activity` keeps in a folder."""
+    return parquet_scan(spark, join_path(folder, "activity"))
+
+
 def follow_activity(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
-    """Keep the table ``activity`` in a folder: revisions per publication day and kind, and how late they came.
+    """Keep `live_activity` in a folder: revisions per publication day and kind, and how late they came.
 
     Every revision counts once, valid or not, so the state remembers each one that was seen. What a batch adds is
     stored by itself, and the table is the sum of those parts.
@@ -138,7 +163,7 @@ def follow_activity(spark: SparkSession, inbox: Inbox, folder: str) -> Streaming
 
 def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the revision feed through `follow_activity`, and return the stored counts."""
-    return parquet_scan(spark, join_path(_replay_feed(spark, data_dir, follow_activity), "activity"))
+    return live_activity(spark, _replay_feed(spark, data_dir, follow_activity))
 
 
 def find_alerts(revisions: DataFrame, silver: DataFrame, share: float) -> DataFrame:

@@ -4,21 +4,20 @@ No row is too late, so a streaming aggregation would have to hold the whole pane
 table is the only state: each of its rows notes the last batch that it includes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.accounts import BRONZE_FARM_OUTPUT, FARM_OUTPUT, GROWTH_MEASURES, KEY, yearly_table
 from panelmill.operators.cleanse import filter_non_negative, typed_columns
-from panelmill.operators.joins import join_null_safe
 from panelmill.operators.totals import list_periods
-from panelmill.plans.gold import growth_table
+from panelmill.plans.gold import entity_table, growth_table
 from panelmill.sources.files import join_path
 from panelmill.sources.lake import load
-from panelmill.sources.partitioned import PartitionedTable
-from panelmill.sources.scratch import cached
+from panelmill.sources.partitioned import PartitionedTable, Periods
 from panelmill.streaming.inbox import Inbox, replay
 
 ACCOUNTS_SCHEMA = (
@@ -39,7 +38,13 @@ def live_growth(spark: SparkSession, folder: str) -> PartitionedTable:
     return yearly_table(spark, join_path(folder, FARM_OUTPUT.growth_table), GROWTH_MEASURES)
 
 
-def _add_batch(silver: PartitionedTable, raw: DataFrame, batch_id: int) -> None:
+def _replay_loads(spark: SparkSession, data_dir: str, follow: Callable[..., StreamingQuery]) -> str:
+    needed = load(spark, data_dir, "bronze_accounts").select(*BRONZE_FARM_OUTPUT.sources, "loaded_at")
+    return replay(needed, "loaded_at", follow)
+
+
+def _add_batch(silver: PartitionedTable, raw: DataFrame, batch_id: int) -> Periods:
+    """Add raw rows to those stored sums that don't include this batch yet, and return the years touched."""
     typed = raw.select(*typed_columns(BRONZE_FARM_OUTPUT), F.col("loaded_at").alias("last_loaded_at"))
     arrived = filter_non_negative(typed, "pib").withColumn("source_rows", F.lit(1))
 
@@ -56,7 +61,9 @@ def _add_batch(silver: PartitionedTable, raw: DataFrame, batch_id: int) -> None:
             F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
         )
 
-    silver.rewrite(list_periods(typed, "ano"), add_to)
+    years = list_periods(typed, "ano")
+    silver.rewrite(years, add_to)
+    return years
 
 
 def follow_silver(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
@@ -67,32 +74,32 @@ def follow_silver(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQu
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily loads of the accounts through `follow_silver`, and return the stored panel."""
-    folder = replay(load(spark, data_dir, "bronze_accounts"), "loaded_at", follow_silver)
-    return live_silver(spark, folder).read().drop("batch_id")
+    return live_silver(spark, _replay_loads(spark, data_dir, follow_silver)).read().drop("batch_id")
 
 
-def _repair_growth(growth: PartitionedTable, silver: DataFrame, batch_id: int) -> None:
-    """Sums never disappear, so a row with a predecessor keeps having one and nothing has to be deleted."""
-    changed = F.col("batch_id") == batch_id
-    series = join_null_safe(silver, silver.where(changed).select("municipio").distinct(), "municipio", "left_semi")
-    outdated = changed | F.lag(changed, 1, False).over(Window.partitionBy("municipio").orderBy("ano"))
-    totals = series.select(*KEY, F.col("pib").alias(FARM_OUTPUT.entity_total), outdated.alias("outdated"))
-    with cached(growth_table(totals, FARM_OUTPUT).where("outdated")) as repairs:
-        growth.merge(repairs)
+def _from_earliest(changed: Periods, stored: Periods) -> Periods:
+    """The stored years from the earliest changed one on; the null year comes before all others."""
+    if None in changed:
+        return stored
+    return [year for year in stored if year is not None and year >= min(changed)]
 
 
 def follow_growth(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
-    """Keep `live_silver` and `live_growth` current. A late row repairs its own year and the name's next one."""
+    """Keep `live_silver` and `live_growth` current.
+
+    A late row changes its own year and the name's next one, which after a gap may be any later year. Those years are
+    derived from silver anew. That takes one shuffle and one write, where merging single rows in takes two of each.
+    """
     silver, growth = live_silver(spark, folder), live_growth(spark, folder)
 
     def store(raw: DataFrame, batch_id: int) -> None:
-        _add_batch(silver, raw, batch_id)
-        _repair_growth(growth, silver.read(), batch_id)
+        if years := _add_batch(silver, raw, batch_id):
+            totals = entity_table(silver.read(), FARM_OUTPUT, unique=True)
+            growth.replace(growth_table(totals, FARM_OUTPUT), _from_earliest(years, silver.periods()))
 
     return inbox.start(inbox.read(spark, ACCOUNTS_SCHEMA), "append", store)
 
 
 def stream_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily loads of the accounts through `follow_growth`, and return the stored growth table."""
-    folder = replay(load(spark, data_dir, "bronze_accounts"), "loaded_at", follow_growth)
-    return live_growth(spark, folder).read()
+    return live_growth(spark, _replay_loads(spark, data_dir, follow_growth)).read()

@@ -1,5 +1,7 @@
 """What bordering municipalities have in common."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,17 @@ def _as_nodes(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(F.col("municipio_id").alias("node"), *columns)
 
 
+def _log_output(bronze: DataFrame, municipalities: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+    output = usable_sums(bronze, {"pib": "vab_agropecuaria"}, years).where(F.col("pib") > 0)
+    return materialize(_as_nodes(registered(output, municipalities), "ano", F.log("pib").alias("log_pib")))
+
+
 def measure_autocorrelation(bronze: DataFrame, municipalities: DataFrame, borders: DataFrame) -> DataFrame:
     """Moran's I of the logarithm of positive farm output per year; null without a pair or without any variation.
 
     A municipality's years travel together in one map, so the borders are joined once rather than once a year.
     """
-    output = registered(usable_sums(bronze, {"pib": "vab_agropecuaria"}).where(F.col("pib") > 0), municipalities)
-    logs = materialize(_as_nodes(output, "ano", F.log("pib").alias("log_pib")))
+    logs = _log_output(bronze, municipalities)
     years = logs.groupBy("ano").agg(
         F.count("*").alias("municipality_count"),
         F.avg("log_pib").alias("mean"),
@@ -56,6 +62,32 @@ def neighbour_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_autocorrelation(*[load(spark, data_dir, name) for name in INPUTS])
 
 
+def find_hot_spots(bronze: DataFrame, municipalities: DataFrame, borders: DataFrame, year: int) -> DataFrame:
+    """Each producer with producing neighbours: its ``score``, their mean score, and the ``pattern`` that these form.
+
+    A score is the logarithm of farm output in standard deviations from the mean. Hot and cold spots lie on the same
+    side of the mean as their surroundings, outliers on the other (Anselin, "Local Indicators of Spatial Association",
+    1995).
+    """
+    logs = _log_output(bronze, municipalities, [year])
+    mean, deviation = logs.agg(F.avg("log_pib"), F.stddev_pop("log_pib")).first()
+    scores = logs.select("node", F.try_divide(F.col("log_pib") - F.lit(mean), F.lit(deviation)).alias("score"))
+    ends = [("node", "score", "neighbour_score"), ("neighbour", "neighbour_score", "score")]
+    seen_from = [F.struct(*end).cast("struct<municipio_id: bigint, score: double, other: double>") for end in ends]
+    sides = links_among(_links(borders), scores).select(F.inline(F.array(*seen_from)))
+    surrounded = sides.groupBy("municipio_id", "score").agg(
+        F.count("*").alias("neighbours"), F.avg("other").alias("neighbour_score")
+    )
+    high, amid_high = F.col("score") > 0, F.col("neighbour_score") > 0
+    pattern = F.when(high & amid_high, "hot spot").when(high, "high outlier").when(amid_high, "low outlier")
+    return surrounded.withColumn("pattern", pattern.when(~high, "cold spot"))
+
+
+def farm_hot_spots(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+    """Where on the map high and low farm output cluster, and which municipalities stand out from their neighbours."""
+    return find_hot_spots(*[load(spark, data_dir, name) for name in INPUTS], year)
+
+
 def find_farm_belts(bronze: DataFrame, municipalities: DataFrame, borders: DataFrame, year: int) -> DataFrame:
     """Each municipality whose greatest sector is strictly farming, with the belt of such neighbours it belongs to.
 
@@ -64,7 +96,7 @@ def find_farm_belts(bronze: DataFrame, municipalities: DataFrame, borders: DataF
     farming, *others = SECTORS
     farm_led = registered(sector_sums(bronze, [year]).where(F.col(farming) > F.greatest(*others)), municipalities)
     nodes = materialize(_as_nodes(farm_led, farming))
-    members = connected_components(nodes, _links(borders))
+    members = materialize(connected_components(nodes, _links(borders)))
     belts = members.groupBy("component").agg(
         F.min("node").alias("belt_id"), F.count("*").alias("belt_size"), F.sum(farming).alias("belt_pib")
     )

@@ -86,7 +86,8 @@ def _hand_down(reported: DataFrame, handovers: DataFrame) -> DataFrame:
 
     An amount is on the borders of the year ``as_of``, which rises with each pass; even circular splits thus end.
     """
-    last_splits = handovers.groupBy("parent_id").agg(F.max("split_year")).toDF("municipio_id", "last_split")
+    parents = handovers.groupBy(F.col("parent_id").alias("municipio_id"))
+    last_splits = materialize(parents.agg(F.max("split_year").alias("last_split")))
     as_of = F.col("as_of")
     divided_later = F.coalesce(as_of < F.col("last_split"), F.lit(False))
     is_next = (as_of < F.col("split_year")) & F.coalesce(as_of >= F.col("previous_split"), F.lit(True))
@@ -118,12 +119,17 @@ def restate_on_current_borders(
     Null and unregistered ids stay together under a null id, so both columns add up to the same yearly totals.
     """
     reported = materialize(pool_unregistered(usable_sums(bronze, {"pib": "vab_agropecuaria"}), municipalities))
-    restated = _hand_down(reported, _handovers(_weigh_splits(splits, municipalities, population, reported)))
-    return (
-        restated.unionByName(reported.withColumnRenamed("pib", "reported_pib"), allowMissingColumns=True)
+    handovers = _handovers(_weigh_splits(splits, municipalities, population, reported))
+    heirs = handovers.select(F.col("heir").alias("municipio_id")).distinct()
+    affected, untouched = (reported.join(heirs, "municipio_id", how) for how in ("left_semi", "left_anti"))
+    restated = (
+        _hand_down(affected, handovers)
+        .unionByName(affected.withColumnRenamed("pib", "reported_pib"), allowMissingColumns=True)
         .groupBy("municipio_id", "ano")
         .agg(F.sum("reported_pib").alias("reported_pib"), F.sum("pib").alias("restated_pib"))
     )
+    as_reported = [F.col("pib").alias(name) for name in ("reported_pib", "restated_pib")]
+    return restated.unionByName(untouched.select("municipio_id", "ano", *as_reported))
 
 
 def current_border_backcast(spark: SparkSession, data_dir: str) -> DataFrame:

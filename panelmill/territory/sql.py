@@ -64,3 +64,14 @@ output AS (
 SELECT *, lag(pib) OVER (PARTITION BY area_id ORDER BY ano) AS pib_ano_anterior,
        (pib - pib_ano_anterior) / nullif(pib_ano_anterior, 0) * 100 AS crescimento_percentual
 FROM output"""
+
+HOT_SPOTS = f"""
+WITH logs AS (
+    SELECT municipio_id, ln(sum(agropecuaria)) AS x FROM ({USABLE_CELLS}) JOIN municipalities USING (municipio_id)
+    WHERE ano = 2021 AND agropecuaria > 0 GROUP BY municipio_id),
+scores AS MATERIALIZED (SELECT municipio_id, (x - avg(x) OVER ()) / nullif(stddev_pop(x) OVER (), 0) AS z FROM logs),
+links AS ({_links_of("borders", ("municipio_id", "neighbour_id"), "scores")})
+SELECT a AS municipio_id, own.z AS score, count(*) AS neighbours, avg(other.z) AS neighbour_score,
+       CASE WHEN score > 0 THEN if(neighbour_score > 0, 'hot spot', 'high outlier')
+            WHEN score <= 0 THEN if(neighbour_score > 0, 'low outlier', 'cold spot') END AS pattern
+FROM links JOIN scores own ON own.municipio_id = a JOIN scores other ON other.municipio_id = b GROUP BY a, own.z"""

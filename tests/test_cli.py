@@ -28,6 +28,15 @@ def test_the_layers_one_by_one(spark, warehouse, run):
     run("gold --format orc --top 1", "silver", "gold")
     run("publish --format orc", "gold", "warehouse")
     assert jdbc_scan(spark, warehouse, "top_municipios_por_ano", "ano").count() == 4
+    run("gold --format orc --top 2", "silver", "gold")
+    run("sync --format orc", "gold", "warehouse")
+    assert jdbc_scan(spark, warehouse, "top_municipios_por_ano", "ano").count() == 6
+
+
+def test_a_look_at_a_table(run, odd_dir, capsys):
+    run(f"inspect {input_path(odd_dir, 'federal_states')}")
+    printed = capsys.readouterr().out
+    assert "Baixa" in printed and "null_count" in printed
 
 
 def test_the_whole_refresh(spark, warehouse, run):

@@ -1,15 +1,21 @@
-"""Streams that die at the worst moment: after a batch was stored, but before Spark noted that."""
+"""Streams across restarts, replays and late rows."""
+
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelmill.sources.lake import load
+from panelmill.sources.partitioned import PartitionedTable
 from panelmill.streaming import corrections, loads, sql
 from panelmill.streaming.inbox import Inbox
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_rows, table
+from tests.odd_tables import SCHEMAS
 
 
 class DyingInbox(Inbox):
+    """Dies at the worst moment: after a batch was stored, but before Spark noted that."""
+
     def start(self, rows, output_mode, store):
         def store_and_die(batch, batch_id):
             store(batch, batch_id)
@@ -30,7 +36,7 @@ ACCOUNTS, REVISIONS = ["bronze_accounts"], ["panel_revisions", "silver_panel"]
         (REVISIONS, corrections.follow_totals, corrections.live_totals, sql.LIVE_TOTALS),
         (REVISIONS, corrections.follow_leaders, corrections.live_leaders, sql.LIVE_LEADERS),
         (REVISIONS, corrections.follow_alerts, corrections.raised_alerts, sql.REVISION_ALERTS),
-        (REVISIONS[:1], corrections.follow_activity, None, sql.REVISION_ACTIVITY),
+        (REVISIONS[:1], corrections.follow_activity, corrections.live_activity, sql.REVISION_ACTIVITY),
     ],
     ids=["silver", "growth", "totals", "leaders", "alerts", "activity"],
 )
@@ -44,5 +50,48 @@ def test_a_replayed_batch_changes_nothing(spark, odd_dir, tmp_path, inputs, foll
         follow(spark, DyingInbox(inbox, checkpoint, files_per_batch=1), folder, *tables).awaitTermination()
     follow(spark, Inbox(inbox, checkpoint, files_per_batch=1), folder, *tables).awaitTermination()
 
-    result = stored(spark, folder).read() if stored else spark.read.parquet(f"{folder}/activity")
-    assert_matches_sql(result.drop("batch_id"), statement, odd_dir)
+    result = stored(spark, folder)
+    rows = result.read() if isinstance(result, PartitionedTable) else result
+    assert_matches_sql(rows.drop("batch_id"), statement, odd_dir)
+
+
+def test_leaders_are_found_beyond_an_exhausted_shortlist(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "RUNNERS_UP", 1)
+    panel = {(name, year): float(value) for year in (2020, 2021, None) for value, name in enumerate("GFEDCBA")}
+    silver = table(spark, SCHEMAS["silver_panel"], [(*key, value) for key, value in panel.items()])
+    batches = [
+        {("D", 2020): 0.5},
+        {("A", 2020): None, ("B", 2020): None, ("C", 2020): None, ("A", 2021): 0.0, ("New", 2022): 1.0},
+        {("B", 2021): 3.0, ("G", 2020): 9.0, ("New", 2022): None},
+    ]
+    inbox, folder = Inbox(str(tmp_path / "inbox"), str(tmp_path / "checkpoint")), str(tmp_path / "tables")
+    for day, changes in enumerate(batches, start=1):
+        now = datetime(2024, 1, day)
+        revisions = [
+            (10 * day + number, *key, "delete" if value is None else "upsert", value, now, now, None)
+            for number, (key, value) in enumerate(changes.items())
+        ]
+        table(spark, SCHEMAS["panel_revisions"], revisions).write.parquet(inbox.path, mode="append")
+        corrections.follow_leaders(spark, inbox, folder, silver, n=2).awaitTermination()
+
+        panel = {key: value for key, value in (panel | changes).items() if value is not None}
+        expected = []
+        for year in {year for _, year in panel}:
+            best = sorted((-value, name) for (name, its_year), value in panel.items() if its_year == year)[:2]
+            expected += [(name, year, -value, rank) for rank, (value, name) in enumerate(best, start=1)]
+        assert_rows(corrections.live_leaders(spark, folder), expected)
+
+
+def test_a_late_row_repairs_growth_across_a_gap_and_leaves_earlier_years_alone(spark, tmp_path):
+    inbox, folder = Inbox(str(tmp_path / "inbox"), str(tmp_path / "checkpoint")), str(tmp_path / "tables")
+
+    def land(amounts):
+        cells = [(str(year), "a", str(amount)) for year, amount in amounts.items()]
+        rows = table(spark, "ano string, nome_do_municipio string, vab_agropecuaria string", cells)
+        rows.write.parquet(inbox.path, mode="append")
+        loads.follow_growth(spark, inbox, folder).awaitTermination()
+        return set(tmp_path.glob("tables/crescimento_pib/ano=2011/*.parquet"))
+
+    assert land({2010: 1, 2011: 2, 2015: 6}) == land({2012: 3})
+    expected = [("A", 2011, 2.0, 1.0, 100.0), ("A", 2012, 3.0, 2.0, 50.0), ("A", 2015, 6.0, 3.0, 100.0)]
+    assert_rows(loads.live_growth(spark, folder).read(), expected)

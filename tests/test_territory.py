@@ -2,12 +2,13 @@ import random
 from collections import defaultdict
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelmill.operators.graph import connected_components, nearest_source
 from panelmill.sql import USABLE_CELLS
 from panelmill.territory.splits import current_border_backcast, restate_on_current_borders
-from tests.helpers import assert_matches_sql, assert_rows, table
+from tests.helpers import assert_matches_sql, assert_rows, settings, table
 from tests.odd_tables import SCHEMAS
 
 
@@ -38,7 +39,15 @@ def node_table(spark, nodes):
     return table(spark, "node bigint", [(node,) for node in nodes])
 
 
-def test_components_follow_paths_of_any_length(spark, as_if_large):
+@pytest.fixture
+def block_size(request, spark, monkeypatch):
+    monkeypatch.setattr("panelmill.operators.graph.LINKS_PER_BLOCK", request.param)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        yield
+
+
+@pytest.mark.parametrize("block_size", [50], indirect=True)
+def test_components_follow_paths_of_any_length(spark, as_if_large, block_size):
     nodes, links, _ = graph(chain_length=600)
     found = defaultdict(set)
     for node, component in connected_components(
@@ -50,7 +59,8 @@ def test_components_follow_paths_of_any_length(spark, as_if_large):
         assert members == hops_from(component, set(nodes), links).keys()
 
 
-def test_every_node_gets_the_least_of_its_nearest_sources(spark, as_if_large):
+@pytest.mark.parametrize("block_size", [0, 400, 10_000], ids=["bands", "both", "block"], indirect=True)
+def test_every_node_gets_the_least_of_its_nearest_sources(spark, as_if_large, block_size):
     nodes, links, chain = graph(chain_length=30)
     sources = [chain[0], chain[8], 5, 4, 100, 150, 500]
     reach = {source: hops_from(source, set(nodes), links) for source in sources}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from panelmill import StepFailed
 from panelmill.accounts import FARM_OUTPUT, KEY
-from panelmill.plans.publish import publish_warehouse
+from panelmill.plans.publish import longest_published_names, publish_warehouse
 from panelmill.plans.refresh import Layers, run_pipeline
 from panelmill.sources import warehouse_sync
 from panelmill.sources.lake import table_overwrite
@@ -56,6 +56,22 @@ def test_a_failed_table_is_named_and_keeps_its_old_edition_like_the_later_ones(s
     assert [held(spark, warehouse, name).first().pib for name in ("one", "two", "three")] == [2.0, 1.0, 1.0]
 
 
+def test_connections_share_a_large_table_without_losing_or_repeating_rows(spark, warehouse, monkeypatch):
+    rows = [*ROWS, *[("B", year, 2.0) for year in range(2000, 2030)]]
+    jdbc_overwrite(table(spark, PANEL, rows), warehouse, "panel")
+    assert held(spark, warehouse, "panel").rdd.getNumPartitions() == 1
+    monkeypatch.setattr("panelmill.sources.warehouse.LEAST_ROWS_PER_CONNECTION", 10)
+    assert held(spark, warehouse, "panel").rdd.getNumPartitions() == 4
+    assert_rows(held(spark, warehouse, "panel"), rows)
+
+
+def test_the_longest_name_is_measured_in_code_points(spark, warehouse):
+    names = {"crescimento_pib": ["𝐀" * 4, "B" * 6], "pib_por_municipio": ["", "Ç "], "top_municipios_por_ano": [None]}
+    for name, texts in names.items():
+        jdbc_overwrite(table(spark, PANEL, [(text, 2020, 1.0) for text in texts]), warehouse, name)
+    assert longest_published_names(spark, warehouse, FARM_OUTPUT) == {"crescimento_pib": 6, "pib_por_municipio": 2}
+
+
 def test_connection_details_are_never_printed():
     # The credentials are made up for the test.
     assert "invented" not in repr(Warehouse("jdbc:example://db?password=invented", {"password": "invented"}))
@@ -105,6 +121,15 @@ def test_a_restart_does_only_what_is_left(spark, warehouse, layers, tmp_path):
     assert [record.outcome for record in history] == ["succeeded"] * 4 + ["failed"] + ["succeeded"] * 2
 
 
+def test_a_truncated_delivery_is_stopped_before_gold(spark, layers, tmp_path):
+    run_pipeline(spark, FARM_OUTPUT, layers, tolerance=0.1)
+    gold_files = set((tmp_path / "gold").rglob("*.parquet"))
+    (tmp_path / "bronze").write_text("\n".join(DIRTY_CSV.splitlines()[:2]), encoding="utf-8")
+    with pytest.raises(StepFailed, match="audit failed.*'lost'"):
+        run_pipeline(spark, FARM_OUTPUT, layers, tolerance=0.1)
+    assert set((tmp_path / "gold").rglob("*.parquet")) == gold_files
+
+
 def test_gold_does_not_start_after_silver_failed(spark, layers, tmp_path):
     (tmp_path / "bronze").write_text("Ano\n2010\n")
     with pytest.raises(StepFailed, match="silver failed: missing required columns"):
