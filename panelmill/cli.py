@@ -1,8 +1,10 @@
 """The command line: one subcommand for each job that a scheduler would start."""
 
 import argparse
+import json
 import logging
 import os
+import tomllib
 from collections.abc import Callable, Sequence
 from configparser import ConfigParser
 from pkgutil import resolve_name
@@ -11,15 +13,17 @@ from pyspark.sql import SparkSession
 
 from panelmill.accounts import FARM_OUTPUT, yearly_table
 from panelmill.operators.profile import preview_table, profile_table
-from panelmill.plans.deliveries import ingest_deliveries
+from panelmill.plans.deliveries import convert_semicolon_files, ingest_deliveries
 from panelmill.plans.gold import run_gold, store_statistics
 from panelmill.plans.publish import publish_warehouse, sync_warehouse
 from panelmill.plans.refresh import Layers, run_pipeline
 from panelmill.plans.silver import read_raw, reload_periods, run_silver
 from panelmill.revisions.merge import merge_revisions, revisable_copy
-from panelmill.sources.csv import csv_lines
+from panelmill.session import application_session
+from panelmill.sources.csv import csv_export, csv_lines
 from panelmill.sources.lake import parquet_overwrite, parquet_scan
 from panelmill.sources.warehouse import Warehouse
+from panelmill.spec import PanelSpec
 from panelmill.streaming.corrections import follow_activity, follow_alerts, follow_leaders, follow_totals
 from panelmill.streaming.inbox import Inbox
 from panelmill.streaming.loads import follow_growth, follow_silver
@@ -42,9 +46,24 @@ def read_warehouse(path: str) -> Warehouse:
     return Warehouse(url, options, connections)
 
 
+def read_panel(path: str) -> PanelSpec:
+    """Read the fields of a `PanelSpec` from a TOML file."""
+    with open(path, "rb") as file:
+        return PanelSpec(**tomllib.load(file))
+
+
+def job_parameter(assignment: str) -> tuple[str, object]:
+    """Split ``NAME=VALUE``. The value is read as JSON if it can be, such as a number or a list, and else as text."""
+    name, text = assignment.split("=", 1)
+    try:
+        return name, json.loads(text)
+    except json.JSONDecodeError:
+        return name, text
+
+
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the silver table from raw CSV files that share one header."""
-    run_silver(spark, args.bronze, args.silver, by_period=args.by_year, multiLine=args.multi_line)
+    run_silver(spark, args.bronze, args.silver, args.panel, args.by_year, multiLine=args.multi_line)
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,31 +80,42 @@ def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the silver table from CSV files whose headers differ, setting unusable files aside."""
-    ingest_deliveries(csv_lines(spark, args.bronze), FARM_OUTPUT, args.silver, args.quarantine)
+    lines = csv_lines(spark, args.bronze)
+    if args.semicolons:
+        lines = convert_semicolon_files(lines)
+    ingest_deliveries(lines, args.panel, args.silver, args.quarantine)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the four gold tables and their statistics from the silver table."""
-    tables = run_gold(spark, args.silver, args.gold, table_format=args.format, n=args.top)
+    tables = run_gold(spark, args.silver, args.gold, args.panel, args.format, args.top)
     store_statistics(tables, args.gold, args.format)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse copies of the gold tables."""
-    publish_warehouse(spark, args.gold, FARM_OUTPUT.gold_tables, read_warehouse(args.warehouse), args.format)
+    publish_warehouse(spark, args.gold, args.panel.gold_tables, read_warehouse(args.warehouse), args.format)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the existing warehouse copies of the gold tables, sending only the rows that differ."""
-    sync_warehouse(spark, args.gold, FARM_OUTPUT, read_warehouse(args.warehouse), args.format)
+    sync_warehouse(spark, args.gold, args.panel, read_warehouse(args.warehouse), args.format)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace silver, gold and the warehouse tables; with the id of a stopped run, resume it."""
-    csv_options = {"multiLine": args.multi_line}
-    layers = Layers(args.bronze, args.silver, args.gold, args.runs, csv_options, args.format, gold_statistics=True)
+    layers = Layers(
+        bronze=args.bronze,
+        silver=args.silver,
+        gold=args.gold,
+        runs=args.runs,
+        csv_options={"multiLine": args.multi_line},
+        gold_format=args.format,
+        gold_statistics=True,
+        silver_by_period=args.by_year,
+    )
     warehouse = read_warehouse(args.warehouse)
-    run_pipeline(spark, FARM_OUTPUT, layers, warehouse, args.top, args.run_id, tolerance=args.tolerance)
+    run_pipeline(spark, args.panel, layers, warehouse, args.top, args.run_id, tolerance=args.tolerance)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,10 +140,12 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job on a folder of input tables and store its result."""
-    parquet_overwrite(resolve_name(f"panelmill.{args.job}")(spark, args.tables), args.output)
+    store = csv_export if args.csv else parquet_overwrite
+    store(resolve_name(f"panelmill.{args.job}")(spark, args.tables, **dict(args.set)), args.output)
 
 
 ARGUMENTS = {
+    "--panel": {"type": read_panel, "default": FARM_OUTPUT, "help": "TOML file of the panel (default: farm output)"},
     "--bronze": {"required": True, "help": "file or folder of raw CSV"},
     "--silver": {"required": True, "help": "location of the silver table"},
     "--gold": {"required": True, "help": "folder of the gold tables"},
@@ -124,6 +156,7 @@ ARGUMENTS = {
     "--years": {"required": True, "type": int, "nargs": "+", "help": "the years to rebuild"},
     "--warehouse": {"required": True, "help": "INI file with the connection details"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted cells; files are then not split"},
+    "--semicolons": {"action": "store_true", "help": "also read files with semicolons and decimal commas"},
     "--format": {"default": "parquet", "help": "format of the stored tables (default: parquet)"},
     "--top": {"type": int, "default": 10, "help": "length of each year's list of leaders (default: 10)"},
     "--run-id": {"help": "name of the run, such as its date (default: a new one)"},
@@ -136,29 +169,32 @@ ARGUMENTS = {
     "--interval": {"help": "keep running with this time between batches, such as '10 minutes'"},
     "job": {"help": "package, module and function, such as reports.series.moving_average"},
     "--tables": {"required": True, "help": "folder of the input tables"},
+    "--set": {"type": job_parameter, "action": "append", "default": [], "help": "a job's parameter, such as year=2020"},
+    "--csv": {"action": "store_true", "help": "store CSV files instead of Parquet"},
     "--output": {"required": True, "help": "location of the result"},
 }
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
-    "silver": (_silver, "--bronze --silver --multi-line --by-year"),
+    "silver": (_silver, "--bronze --silver --panel --multi-line --by-year"),
     "reload": (_reload, "--bronze --silver --multi-line --years"),
     "revise": (_revise, "--silver --revisions --output --quarantine"),
-    "deliveries": (_deliveries, "--bronze --silver --quarantine"),
-    "gold": (_gold, "--silver --gold --format --top"),
-    "publish": (_publish, "--gold --warehouse --format"),
-    "sync": (_sync, "--gold --warehouse --format"),
+    "deliveries": (_deliveries, "--bronze --silver --quarantine --panel --semicolons"),
+    "gold": (_gold, "--silver --gold --panel --format --top"),
+    "publish": (_publish, "--gold --warehouse --panel --format"),
+    "sync": (_sync, "--gold --warehouse --panel --format"),
     "refresh": (
         _refresh,
-        "--bronze --silver --gold --runs --warehouse --multi-line --format --top --run-id --tolerance",
+        "--bronze --silver --gold --runs --warehouse --run-id --tolerance "
+        "--panel --multi-line --by-year --format --top",
     ),
     "follow": (_follow, "stream --inbox --checkpoint --output --base --interval"),
     "inspect": (_inspect, "table --format"),
-    "report": (_report, "job --tables --output"),
+    "report": (_report, "job --tables --output --set --csv"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one subcommand. The master and all Spark settings come from ``spark-submit`` or Spark's own defaults."""
+    """Run one subcommand: on the cluster that ``spark-submit`` names, or else on this machine."""
     parser = argparse.ArgumentParser(prog="panelmill", description="Jobs on the panel of municipal accounts.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, arguments) in COMMANDS.items():
@@ -170,4 +206,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelmill").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"panelmill {args.command}").getOrCreate(), args)
+    args.run(application_session(f"panelmill {args.command}"), args)

@@ -53,7 +53,11 @@ def cast_measure(cell: Column) -> Column:
     return F.when(_written_as(text, DOT_DECIMAL), text.try_cast("double"))
 
 
+def in_dot_notation(cell: Column) -> Column:
+    """Rewrite an amount with a decimal comma, such as ``1.234,56``, as ``1234.56``; other cells give null."""
+    return F.when(cell.contains(",") & _written_as(cell, COMMA_DECIMAL), F.translate(cell, ",.", "."))
+
+
 def cast_comma_measure(cell: Column) -> Column:
-    """Read an amount with a decimal comma, such as ``1.234,56``; cells without a comma give null."""
-    local = cell.contains(",") & _written_as(cell, COMMA_DECIMAL)
-    return F.when(local, F.translate(cell, ",.", ".").try_cast("double"))
+    """Read an amount with a decimal comma; cells without a comma give null."""
+    return in_dot_notation(cell).try_cast("double")

@@ -1,11 +1,10 @@
 """Headers, CSV fields and place names."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, then everything up to the next comma outside double quotes. An unclosed quote runs to the end.
-_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
-
 
 def header_name(raw: str) -> str:
     """The column name for a raw header: stripped, lower-cased, with underscores for spaces and no commas."""
@@ -22,10 +21,17 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def split_fields(line: Column) -> Column:
-    """Split a CSV line at commas outside double quotes. The fields keep their quotes; see `unquote`."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+def split_fields(line: Column, separator: Literal[",", ";"] = ",") -> Column:
+    """Split a CSV line at separators outside double quotes. The fields keep their quotes; see `unquote`."""
+    # A separator, then everything up to the next one outside double quotes. An unclosed quote runs to the end.
+    field = f'{separator}((?:[^{separator}"]++|"[^"]*+"?+)*+)'
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator, -1))
+
+
+def quote(text: Column) -> Column:
+    """Write text as a CSV field in double quotes; the reverse of `unquote`."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
 def unquote(field: Column) -> Column:

@@ -26,10 +26,14 @@ def number_rows(rows: DataFrame, by: Names, order: Order, accumulate: str | None
     With ``accumulate``, also add that column's ``running_total`` up to the row and its ``group_total``. That takes a
     second shuffle, for which the slices are cut into blocks small enough to spread evenly.
     """
-    group = as_list(by)
     block = F.shiftright("_place", BLOCK_BITS) if accumulate else F.spark_partition_id()
-    placed = rows.orderBy(*group, *order).withColumn("_place", F.monotonically_increasing_id())
-    sliced = materialize(placed.withColumn("_slice", block))
+    return number_slices(rows.orderBy(*as_list(by), *order), by, block, accumulate)
+
+
+def number_slices(rows: DataFrame, by: Names, slice_no: Column, accumulate: str | None = None) -> DataFrame:
+    """`number_rows` without the sort, for rows that already come in ordered slices, each whole within one task."""
+    group = as_list(by)
+    sliced = materialize(rows.withColumn("_place", F.monotonically_increasing_id()).withColumn("_slice", slice_no))
 
     whole = Window.partitionBy(*group)
     so_far = whole.orderBy("_slice")

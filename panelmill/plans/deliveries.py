@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.accounts import FARM_OUTPUT
-from panelmill.functions.cells import DOT_DECIMAL, INTEGER
+from panelmill.functions.cells import DOT_DECIMAL, INTEGER, in_dot_notation
 from panelmill.functions.numbers import sum_or_zero
-from panelmill.functions.text import header_name_of, split_fields, unquote
+from panelmill.functions.text import header_name_of, quote, split_fields, unquote
 from panelmill.operators.cleanse import build_silver
 from panelmill.operators.joins import join_summary
 from panelmill.sources.files import join_path
@@ -148,8 +148,31 @@ def ingest_deliveries(lines: DataFrame, spec: PanelSpec, silver_path: str, quara
     return parquet_overwrite(build_silver(raw, spec), silver_path)
 
 
+def _scratch_silver(lines: DataFrame) -> DataFrame:
+    folder = scratch_folder(lines.sparkSession, "deliveries")
+    return ingest_deliveries(lines, FARM_OUTPUT, join_path(folder, "silver"), join_path(folder, "quarantine"))
+
+
 def csv_deliveries_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored panel of farm output from all delivered files that have the needed columns."""
-    folder = scratch_folder(spark, "deliveries")
-    lines = load(spark, data_dir, "csv_lines")
-    return ingest_deliveries(lines, FARM_OUTPUT, join_path(folder, "silver"), join_path(folder, "quarantine"))
+    return _scratch_silver(load(spark, data_dir, "csv_lines"))
+
+
+def convert_semicolon_files(lines: DataFrame) -> DataFrame:
+    """Rewrite what spreadsheets export in the local notation, with semicolons and decimal commas, as plain CSV.
+
+    A file is taken for such an export if its header has more fields at semicolons than at commas. Other lines stay.
+    """
+    text, header = F.col("line_text"), F.min_by("line_text", "line_no")
+    is_local = F.size(split_fields(header, ";")) > F.size(split_fields(header))
+    local_files = lines.groupBy("file_id").agg(is_local.alias("is_local")).where("is_local")
+    cells = F.transform(split_fields(text, ";"), unquote)
+    plain = F.array_join(F.transform(cells, lambda cell: quote(F.coalesce(in_dot_notation(cell), cell))), ",")
+    marked = join_summary(lines, local_files, "file_id", spread="line_no", how="left")
+    converted = F.when(F.col("is_local") & text.rlike(r"\S"), plain).otherwise(text)
+    return marked.withColumn("line_text", converted).drop("is_local")
+
+
+def csv_semicolon_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel of the deliveries when files with semicolons are read rather than rejected."""
+    return _scratch_silver(convert_semicolon_files(load(spark, data_dir, "csv_lines")))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.accounts import usable_cells
+from panelmill.accounts import registered, usable_cells, usable_sums
 from panelmill.functions.cells import cast_comma_measure, cast_measure, cast_period
-from panelmill.functions.numbers import is_usable, sum_or_zero
-from panelmill.operators.joins import join_skewed
+from panelmill.functions.numbers import is_usable, sum_or_zero, years_between
+from panelmill.operators.joins import join_skewed, join_summary
 from panelmill.quality.names import SPELLING, resolve_names
 from panelmill.quality.rows import drop_resent
 from panelmill.sources.lake import load
@@ -74,3 +74,30 @@ def missing_reports(spark: SparkSession, data_dir: str, years: Sequence[int] = r
     """Whom to ask for a figure: the holes that make a year's total too low, which no raw row would show."""
     inputs = ("bronze_accounts", "municipalities", "territory_splits")
     return find_missing_reports(*[load(spark, data_dir, name) for name in inputs], years)
+
+
+def estimate_skipped_years(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """A farm figure for each registered municipality and year that lacks one but follows a year with one.
+
+    The earlier figure is carried forward by ``state_factor``, the pace of the state's municipalities that reported in
+    both years. Where none did, as after the panel's last year, there is no estimate.
+    """
+    output = registered(usable_sums(bronze, {"pib": "vab_agropecuaria"}), municipalities, "uf")
+    years, next_pib = Window.partitionBy("municipio_id").orderBy("ano"), F.col("next_pib")
+    follows = years_between(F.col("ano"), F.lead("ano").over(years)) == 1
+    paired = materialize(output.withColumn("next_pib", F.when(follows, F.lead("pib").over(years))))
+    pace = F.try_divide(F.sum(next_pib), F.sum("pib")).alias("state_factor")
+    states = paired.where(next_pib.isNotNull()).groupBy("uf", "ano").agg(pace)
+    return join_summary(paired.where(next_pib.isNull()), states, ["uf", "ano"], spread="municipio_id").select(
+        "municipio_id",
+        (F.col("ano") + 1).alias("ano"),
+        "uf",
+        F.col("pib").alias("previous_pib"),
+        "state_factor",
+        (F.col("pib") * F.col("state_factor")).alias("estimated_pib"),
+    )
+
+
+def estimated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-ins for skipped reports, with which a year's total can be completed until the true figures arrive."""
+    return estimate_skipped_years(load(spark, data_dir, "bronze_accounts"), load(spark, data_dir, "municipalities"))

@@ -18,7 +18,7 @@ ID_COLUMNS = {
 }
 
 
-def check_references(id_columns: Mapping[str, DataFrame], municipalities: DataFrame) -> DataFrame:
+def check_ids(id_columns: Mapping[str, DataFrame], municipalities: DataFrame) -> DataFrame:
     """For every column of the named tables, the rows with a null or unknown id, and how many different ids it uses.
 
     Rows are counted per id first, so the register is joined once, and to one row per column and id.
@@ -42,4 +42,4 @@ def check_references(id_columns: Mapping[str, DataFrame], municipalities: DataFr
 def id_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the ids in the input tables agree with the official register."""
     id_columns = {name: load(spark, data_dir, name).select(columns) for name, columns in ID_COLUMNS.items()}
-    return check_references(id_columns, load(spark, data_dir, "municipalities"))
+    return check_ids(id_columns, load(spark, data_dir, "municipalities"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.accounts import BRONZE_FARM_OUTPUT, registered
+from panelmill.accounts import BRONZE_FARM_OUTPUT, KEY, registered
 from panelmill.functions.cells import normalize_entity
 from panelmill.functions.numbers import is_usable
 from panelmill.functions.text import fold_name
 from panelmill.operators.cleanse import typed_columns
-from panelmill.operators.joins import join_skewed
+from panelmill.operators.joins import join_null_safe, join_skewed
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import materialize
 
@@ -32,6 +32,23 @@ def homonym_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_homonyms(load(spark, data_dir, "bronze_accounts"), load(spark, data_dir, "municipalities"))
 
 
+def merge_spellings(silver: DataFrame) -> DataFrame:
+    """Add up the names that differ only in accents and spacing, and count the ``spellings`` behind each sum.
+
+    They go under the spelling that has the most years, and of equally common ones under the first.
+    """
+    names = materialize(silver.groupBy("municipio").count().withColumn("folded", fold_name(F.col("municipio"))))
+    commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "municipio"))["municipio"]
+    renames = join_skewed(names, names.groupBy("folded").agg(commonest.alias("usual")), "folded", spread="municipio")
+    renamed = join_null_safe(silver, renames, "municipio").withColumn("municipio", F.col("usual"))
+    return renamed.groupBy(KEY).agg(F.sum("pib").alias("pib"), F.count("*").alias("spellings"))
+
+
+def merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver panel with the series made whole that a lost accent or a stray tab had torn apart."""
+    return merge_spellings(load(spark, data_dir, "silver_panel"))
+
+
 def _deletion_variants(names: DataFrame) -> DataFrame:
     """A row for each name as it is, with ``cut`` 0, and for each name without its character at ``cut``."""
     cut, name = F.col("cut"), F.col("folded")

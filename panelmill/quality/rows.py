@@ -15,6 +15,10 @@ from panelmill.sources.files import join_path
 from panelmill.sources.lake import load, parquet_overwrite
 from panelmill.sources.scratch import scratch_folder
 
+# The amounts that add up to GDP, and all six amounts of a row.
+PARTS = [*SECTORS.values(), "impostos"]
+AMOUNTS = [*PARTS, "pib_total"]
+
 
 def _verdict() -> Column:
     cell = F.col("vab_agropecuaria")
@@ -100,21 +104,23 @@ def decimal_comma_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_decimal_commas(load(spark, data_dir, "bronze_accounts"))
 
 
+def _where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on computed columns. A plain filter would be pushed below them, and parse every cell several times."""
+    return rows.select(F.inline(F.when(condition, F.array(F.struct(*rows.columns)))))
+
+
 def find_unbalanced_rows(bronze: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The rows whose reported GDP is off from their sectors plus taxes, compared at three decimals.
 
     Only rows with six finite amounts can be checked; negative ones count.
     """
-    parts = [*SECTORS.values(), "impostos"]
-    amounts = [*parts, "pib_total"]
-    typed = bronze.select("row_id", *[cast_measure(F.col(name)).alias(name) for name in amounts])
-    reported, total = F.col("pib_total"), reduce(add, map(F.col, parts))
+    typed = bronze.select("row_id", *[cast_measure(F.col(name)).alias(name) for name in AMOUNTS])
+    reported, total = F.col("pib_total"), reduce(add, map(F.col, PARTS))
     # Rounding is slow and moves a gap by 0.001 at most, so rows that are well within the tolerance are spared it.
-    suspect = is_finite(F.greatest(*map(F.abs, amounts))) & (F.abs(reported - total) > tolerance - 0.002)
+    suspect = is_finite(F.greatest(*map(F.abs, AMOUNTS))) & (F.abs(reported - total) > tolerance - 0.002)
     compared = typed.select("row_id", reported.alias("reported"), F.when(suspect, F.round(total, 3)).alias("computed"))
     gaps = compared.withColumn("gap", F.round(F.col("reported") - F.col("computed"), 3))
-    # A filter would be pushed below the projections, and there parse every cell several times more.
-    return gaps.select(F.inline(F.when(F.abs("gap") > tolerance, F.array(F.struct(*gaps.columns)))))
+    return _where_computed(gaps, F.abs("gap") > tolerance)
 
 
 def accounts_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +128,24 @@ def accounts_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unbalanced_rows(load(spark, data_dir, "bronze_accounts"))
 
 
+def deduce_lone_gaps(bronze: DataFrame) -> DataFrame:
+    """For rows with exactly five finite amounts, the sixth cell as written and the value that makes the row add up."""
+    typed = bronze.withColumns({f"{name}_read": cast_measure(F.col(name)) for name in AMOUNTS})
+    known = {name: F.when(is_finite(F.col(f"{name}_read")), F.col(f"{name}_read")) for name in AMOUNTS}
+    *parts, total = [F.coalesce(amount, F.lit(0.0)) for amount in known.values()]
+    balance = F.when(known["pib_total"].isNull(), reduce(add, parts)).otherwise(total - reduce(add, parts))
+    gaps = reduce(add, [amount.isNull().cast("int") for amount in known.values()])
+    cells = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell")) for name in AMOUNTS]
+    gap = F.coalesce(*[F.when(amount.isNull(), cell) for amount, cell in zip(known.values(), cells)])
+    deduced = typed.select("row_id", gap.alias("gap"), F.when(gaps == 1, F.round(balance, 3)).alias("deduced"))
+    return _where_computed(deduced.select("row_id", "gap.*", "deduced"), F.col("deduced").isNotNull())
+
+
+def deduced_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unreadable amounts that follow from the rest of their row, as GDP is sectors plus net taxes."""
+    return deduce_lone_gaps(load(spark, data_dir, "bronze_accounts"))
+
+
 def summarize_loads(bronze: DataFrame) -> DataFrame:
     """Per day of loading, the rows by verdict, those that lack part of their key, and the farm output they brought."""
     judged = bronze.select("loaded_at", *typed_columns(BRONZE_FARM_OUTPUT), _verdict().alias("verdict"))

@@ -143,3 +143,30 @@ SELECT table_name, column_name, count(*) AS row_count, count(*) - count(id) AS n
        count(id) FILTER (NOT known) AS unknown_rows, count(DISTINCT id) FILTER (NOT known) AS unknown_ids,
        count(DISTINCT id) FILTER (known) AS registered_ids
 FROM (SELECT *, id IN (SELECT municipio_id FROM municipalities) AS known FROM ids) GROUP BY ALL"""
+
+DEDUCED_AMOUNTS = f"""
+WITH cells AS (
+    SELECT row_id, column_name, cell, if(isfinite({amount_of("cell")}), {amount_of("cell")}, NULL) AS amount,
+           if(column_name = 'pib_total', -1, 1) AS side
+    FROM bronze_accounts UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({", ".join(_PARTS)}, pib_total)))
+SELECT row_id, column_name, cell, round(-side * sum(side * amount) OVER (PARTITION BY row_id), 3) AS deduced
+FROM cells QUALIFY amount IS NULL AND count(amount) OVER (PARTITION BY row_id) = 5"""
+
+PANEL_WITH_MERGED_SPELLINGS = f"""
+SELECT usual AS municipio, ano, sum(pib) AS pib, count(*) AS spellings
+FROM (SELECT *, first(municipio) OVER (PARTITION BY {_folded("municipio")} ORDER BY years DESC, municipio) AS usual
+      FROM (SELECT *, count(*) OVER (PARTITION BY municipio) AS years FROM silver_panel))
+GROUP BY usual, ano"""
+
+ESTIMATED_REPORTS = f"""
+WITH output AS MATERIALIZED (
+    SELECT municipio_id, uf, ano, sum(agropecuaria) AS pib
+    FROM ({USABLE_CELLS}) JOIN municipalities USING (municipio_id) WHERE agropecuaria IS NOT NULL GROUP BY ALL),
+pairs AS (
+    SELECT a.*, b.pib AS next_pib
+    FROM output a LEFT JOIN output b ON b.municipio_id = a.municipio_id AND b.ano = a.ano::BIGINT + 1),
+states AS (
+    SELECT uf, ano, sum(next_pib) / nullif(sum(pib), 0) AS state_factor
+    FROM pairs WHERE next_pib IS NOT NULL GROUP BY ALL)
+SELECT municipio_id, ano + 1 AS ano, uf, pib AS previous_pib, state_factor, pib * state_factor AS estimated_pib
+FROM pairs JOIN states USING (uf, ano) WHERE next_pib IS NULL"""

@@ -1,9 +1,10 @@
 import pytest
 
 from panelmill import CheckFailed
-from panelmill.cli import main, read_warehouse
+from panelmill.cli import job_parameter, main, read_warehouse
 from panelmill.reports.sql import MOVING_AVERAGE
 from panelmill.revisions.sql import MERGED_SILVER
+from panelmill.sources.csv import read_export
 from panelmill.sources.lake import input_path, load
 from panelmill.sources.warehouse import Warehouse, jdbc_scan
 from panelmill.streaming.sql import REVISION_ALERTS
@@ -44,6 +45,14 @@ def test_the_whole_refresh(spark, warehouse, run):
     assert_rows(jdbc_scan(spark, warehouse, "pib_por_municipio", "ano"), SILVER)
 
 
+def test_a_refresh_of_another_panel(spark, warehouse, run, tmp_path):
+    (tmp_path / "bronze" / "accounts.csv").write_text("Shop,Week,Net sales\na,1,2\nA,2,3\n")
+    (tmp_path / "panel").write_text('sources = { shop = "entity", week = "period", net_sales = "value" }')
+    run("refresh --by-year", "bronze", "silver", "gold", "runs", "warehouse", "panel")
+    assert (tmp_path / "silver" / "period=2").is_dir()
+    assert_rows(jdbc_scan(spark, warehouse, "entity_growth", "period"), [("A", 2, 3.0, 2.0, 50.0)])
+
+
 def test_deliveries_from_real_files(spark, run, tmp_path):
     reordered = "Valor adicionado bruto da Agropecuária,NOME DO MUNICÍPIO,ANO\r\n4,Nova,2020\r\n"
     (tmp_path / "bronze" / "reordered.csv").write_text(reordered, encoding="utf-8-sig")
@@ -84,6 +93,16 @@ def test_a_report(spark, run, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "output")), MOVING_AVERAGE, odd_dir)
 
 
+def test_a_report_with_a_parameter_as_csv(spark, run, odd_dir, tmp_path):
+    run(f"report revisions.versions.panel_as_of --tables {odd_dir} --set known_at=2030-01-01 --csv", "output")
+    stored = read_export(spark, str(tmp_path / "output"), "municipio string, ano int, pib double, revision_id bigint")
+    assert_matches_sql(stored, MERGED_SILVER, odd_dir)
+
+
+def test_parameters_keep_their_types():
+    assert dict(map(job_parameter, ["n=3", "years=[1,2]", "text=a=b"])) == {"n": 3, "years": [1, 2], "text": "a=b"}
+
+
 def test_a_password_can_come_from_the_environment(tmp_path, monkeypatch):
     # The credentials are made up for the test.
     monkeypatch.setenv("EXAMPLE_PASSWORD", "100% invented")

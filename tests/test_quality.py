@@ -1,4 +1,5 @@
 import bisect
+import csv
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from panelmill import CheckFailed
 from panelmill.accounts import BRONZE_FARM_OUTPUT, FARM_OUTPUT
 from panelmill.operators.cleanse import build_silver
-from panelmill.plans.deliveries import ingest_deliveries
+from panelmill.plans.deliveries import convert_semicolon_files, csv_semicolon_recovery, ingest_deliveries
 from panelmill.plans.gold import build_gold
 from panelmill.plans.marts import check_dimension
 from panelmill.quality.columns import approx_distinct_municipalities, find_frequent_values, frequent_raw_values
@@ -19,6 +20,7 @@ from panelmill.reports.distribution import approx_value_quantiles
 from panelmill.revisions.merge import merge_revisions, revisable_copy
 from panelmill.sources.lake import load
 from panelmill.sql import OBSERVATIONS, REVISED_PANEL, VALID_REVISIONS, name_of, year_of
+from tests import odd_tables
 from tests.helpers import assert_matches_sql, assert_rows, open_duckdb, table
 
 
@@ -108,6 +110,29 @@ def test_rejected_files_are_quarantined_with_their_reason(spark, odd_dir, tmp_pa
     assert reasons[6] == "missing columns: ano,valor_adicionado_bruto_da_agropecuária"
 
 
+def test_semicolon_files_keep_their_cells_and_other_files_their_lines(spark):
+    # The lines are made up for the test.
+    local = {
+        'a;"b;c";d,': ["a", "b;c", "d,"],
+        '1.234,5;"x ""y""";': ["1234.5", 'x "y"', ""],
+        "1.234; z ;1,2,3": ["1.234", " z ", "1,2,3"],
+        "": [],
+    }
+    plain = [(2, 1, "a,b;c,d"), (2, 2, '"1,5";2;3')]
+    lines = table(spark, odd_tables.SCHEMAS["csv_lines"], [*[(1, *line) for line in enumerate(local)], *plain])
+    converted = sorted(convert_semicolon_files(lines).collect())
+    assert list(csv.reader(line.line_text for line in converted[: len(local)])) == list(local.values())
+    assert converted[len(local) :] == plain
+
+
+def test_semicolon_files_add_to_the_same_panel(spark, tmp_path):
+    commas, semicolons = odd_tables.HEADERS[0], odd_tables.HEADERS[3]
+    files = [[commas, "2010,Una,1.5", '2010,Una,"9,5"'], [semicolons, "2010;una ;1.000,25", " ", ";A, B;2", "2010;Una"]]
+    lines = [(file_id, *line) for file_id, texts in enumerate(files) for line in enumerate(texts)]
+    recovered = csv_semicolon_recovery(spark, odd_tables.write(tmp_path, {"csv_lines": lines}))
+    assert_rows(recovered, [("UNA", 2010, 1001.75), ("A, B", None, 2.0)])
+
+
 def test_invalid_revisions_are_quarantined_and_a_second_merge_changes_nothing(spark, odd_dir, tmp_path):
     stored = revisable_copy(load(spark, odd_dir, "silver_panel"), str(tmp_path / "silver"))
     for _ in range(2):
