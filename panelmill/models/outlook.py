@@ -83,13 +83,15 @@ def _labelled(examples: DataFrame, label: Column) -> DataFrame:
 
 
 def _least_squares(examples: DataFrame, label: Column) -> Column:
-    """The ridge regression's estimate of a label, from one pass that averages the products of all terms."""
+    """The ridge regression's estimate of a label, from one pass that sums the products of all terms."""
     terms = [*FEATURES, "1d", "label"]
     upper = np.triu_indices(len(terms))
-    products = ", ".join(f"avg({terms[row]} * {terms[column]})" for row, column in zip(*upper))
+    products = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))
     moments = np.zeros((len(terms), len(terms)))
     moments[upper] = moments.T[upper] = examples.withColumn("label", label).selectExpr(f"array({products})").first()[0]
-    variances = np.diag(moments)[:-1] - moments[-2, :-1] ** 2
+    constant = terms.index("1d")
+    moments /= moments[constant, constant]
+    variances = (np.diag(moments) - moments[constant] ** 2)[:-1]
     (*coefficients, intercept), *_ = np.linalg.lstsq(moments[:-1, :-1] + RIDGE * np.diag(variances), moments[-1, :-1])
     return _linear_score(np.array(coefficients), intercept)
 

@@ -31,15 +31,22 @@ def _headers(lines: DataFrame) -> DataFrame:
     return fields.withColumn("names", F.transform("raw_names", header_name_of))
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_no") > F.col("header_no")) & F.col("line_text").rlike(r"\S")
+def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of some files that are below their ``header_no`` and not blank, with the columns of their file.
+
+    Lines compress so well that a modest table comes in fewer pieces than there are cores; only then is it spread.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores / 2:
+        lines = lines.repartition(cores, "file_id", "line_no")
+    is_data = (F.col("line_no") > F.col("header_no")) & F.col("line_text").rlike(r"\S")
+    return join_summary(lines, files, "file_id", spread="line_no").where(is_data)
 
 
 def _data_fields(lines: DataFrame) -> DataFrame:
     """The still quoted ``fields`` of each line that is below its file's header and not blank."""
     header_numbers = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
-    data = join_summary(lines, header_numbers, "file_id", spread="line_no").where(_is_data_line())
-    return data.select("file_id", split_fields(F.col("line_text")).alias("fields"))
+    return _data_lines(lines, header_numbers).select("file_id", split_fields(F.col("line_text")).alias("fields"))
 
 
 def _repeated(names: Column) -> Column:
@@ -142,9 +149,8 @@ def ingest_deliveries(lines: DataFrame, spec: PanelSpec, silver_path: str, quara
 
     places = F.array(*[(F.array_position("names", source) - 1).cast("int") for source in spec.sources])
     layouts = files.where("accepted").select("file_id", "header_no", places.alias("places"))
-    data = join_summary(lines, layouts, "file_id", spread="line_no").where(_is_data_line())
     cells = [unquote(F.get("fields", F.col("places")[at])).alias(source) for at, source in enumerate(spec.sources)]
-    raw = data.select("places", split_fields(F.col("line_text")).alias("fields")).select(cells)
+    raw = _data_lines(lines, layouts).select("places", split_fields(F.col("line_text")).alias("fields")).select(cells)
     return parquet_overwrite(build_silver(raw, spec), silver_path)
 
 

@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.accounts import SECTORS, registered, usable_cells, usable_sums
+from panelmill.accounts import SECTORS, registered, usable_sums
 from panelmill.functions.numbers import sum_or_zero
 from panelmill.operators.joins import join_summary
 from panelmill.sources.lake import load
@@ -29,14 +29,13 @@ def find_specialization(bronze: DataFrame) -> DataFrame:
 
     Ties go to the sector that comes first in `SECTORS`.
     """
-    cells = usable_cells(bronze.where(F.col("municipio_id").isNotNull()), SECTORS)
-    national_total = _add_up(map(sum_or_zero, SECTORS))
-    national_shares = F.array(*[F.try_divide(sum_or_zero(sector), national_total) for sector in SECTORS])
-    country = cells.groupBy("ano").agg(national_shares.alias("national_shares"))
+    sums = materialize(sector_sums(bronze))
+    national_shares = F.array(*[F.sum(sector) / F.sum("value_added") for sector in SECTORS])
+    country = sums.groupBy("ano").agg(national_shares.alias("national_shares"))
 
     greatest, value_added = F.greatest(*SECTORS), F.col("value_added")
     leader = (F.array_position(F.array(*SECTORS), greatest) - 1).cast("int")
-    return join_summary(sector_sums(bronze), country, "ano", spread="municipio_id").select(
+    return join_summary(sums, country, "ano", spread="municipio_id").select(
         "municipio_id",
         "ano",
         value_added,

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.accounts import FARM_OUTPUT, pool_unregistered, usable_sums
+from panelmill.accounts import FARM_OUTPUT, pool_unregistered, registered, usable_sums
 from panelmill.operators.graph import connected_components
 from panelmill.operators.growth import with_growth
 from panelmill.operators.joins import HotKeys, join_skewed
@@ -42,20 +42,31 @@ def _first_count_since_split(counts: str) -> Column:
     return F.array_min(F.filter(counts, lambda count: count["ano"] >= F.col("split_year")))["residents"]
 
 
+def _parties(ends: DataFrame, municipalities: DataFrame, population: DataFrame, reported: DataFrame) -> DataFrame:
+    """Each registered end of a split with its number of ``parents``, its ``counts`` and its ``first_year``."""
+    parties = registered(ends.groupBy("municipio_id").agg(F.count_if("is_child").alias("parents")), municipalities)
+    counts = settled_counts(population).select("municipio_id", F.struct("ano", "residents").alias("count"))
+    records = counts.unionByName(reported.select("municipio_id", "ano"), allowMissingColumns=True)
+    return materialize(
+        parties.join(records, "municipio_id", "left")
+        .groupBy("municipio_id", "parents")
+        .agg(F.collect_list("count").alias("counts"), F.min("ano").alias("first_year"))
+    )
+
+
 def _weigh_splits(
     splits: DataFrame, municipalities: DataFrame, population: DataFrame, reported: DataFrame
 ) -> DataFrame:
     """One row per registered parent and child with the ``weight`` of the ceded land against what the parent kept."""
-    counts = settled_counts(population).groupBy("municipio_id").agg(F.collect_list(F.struct("ano", "residents")))
-    first_years = reported.groupBy("municipio_id").agg(F.min("ano"))
-    counted = municipalities.select("municipio_id").join(counts, "municipio_id", "left")
-    parents = counted.toDF("parent_id", "parent_counts")
-    children = counted.join(first_years, "municipio_id", "left").toDF("child_id", "child_counts", "first_year")
-
     listed = splits.where(F.col("child_id") != F.col("parent_id")).groupBy("child_id", "parent_id")
-    links = listed.agg(F.min("split_year").alias("split_year"))
-    children = children.join(links.groupBy("child_id").agg(F.count("*").alias("parents")), "child_id")
-    hot = HotKeys.of(links.select(F.explode(F.array("child_id", "parent_id")).alias("id")), "id")
+    links = materialize(listed.agg(F.min("split_year").alias("split_year")))
+    ends = links.withColumn("municipio_id", F.explode(F.array("child_id", "parent_id")))
+    is_child = F.col("municipio_id") == F.col("child_id")
+    parties = _parties(ends.withColumn("is_child", is_child), municipalities, population, reported)
+    children = parties.withColumnsRenamed({"municipio_id": "child_id", "counts": "child_counts"})
+    parents = parties.select(F.col("municipio_id").alias("parent_id"), F.col("counts").alias("parent_counts"))
+
+    hot = HotKeys.of(ends, "municipio_id")
     with_child = hot.join(links, children, "child_id", spread="parent_id")
     described = hot.join(with_child, parents, "parent_id", spread="child_id")
     dated = described.withColumn("split_year", F.coalesce("split_year", "first_year")).dropna(subset="split_year")
