@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelmill.operators import graph_blocks
 from panelmill.operators.joins import HotKeys, join_skewed
-from panelmill.sources.scratch import materialize
+from panelmill.sources.scratch import interim_tables, materialize
 
 cloudpickle.register_pickle_by_value(graph_blocks)
 
@@ -49,27 +49,34 @@ def _contract(links: DataFrame) -> DataFrame:
     ordered = _neighbourhoods(links).where(F.col("node") != F.col("neighbour")).orderBy("node", "neighbour")
     roots = ordered.mapInArrow(partial(graph_blocks.find_roots, block_size=LINKS_PER_BLOCK), "node bigint, root bigint")
     leader = F.min("root").over(Window.partitionBy("node"))
-    return materialize(roots.withColumn("leader", leader).distinct())
+    return roots.withColumn("leader", leader).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``: the id of some node that it is connected with through the nodes.
+def linked_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with its ``component``: the id of some node it is connected with.
 
     In every pass, tasks merge what their own block of links connects. Roots that share a node are linked, and form
     the graph of the next pass. Even blocks of unrelated neighbourhoods leave only a fraction of the nodes, so the
     number of passes grows with the logarithm of a component's size (Lulli et al., "Cracker: Crumbling Large Graphs
     into Connected Components", 2015).
     """
-    merges, links = [], links_among(links, nodes.select("node"))
-    while not merges or not links.isEmpty():
-        roots, leads = _contract(links), F.col("root") == F.col("leader")
-        merges.append(roots.where(leads).select("node", "leader"))
-        links = roots.where(~leads).select("root", "leader").toDF("node", "neighbour")
-
-    components = merges.pop().toDF("node", "component")
-    for leaders in reversed(merges):
-        followed = join_skewed(leaders, components.toDF("leader", "component"), "leader", spread="node", how="left")
-        components = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+    with interim_tables(links.sparkSession) as store:
+        merges = []
+        while not merges or not links.isEmpty():
+            roots, leads = store(_contract(links)), F.col("root") == F.col("leader")
+            merges.append(roots.where(leads).select("node", "leader"))
+            links = roots.where(~leads).select("root", "leader").toDF("node", "neighbour")
+
+        components = merges.pop().toDF("node", "component")
+        for leaders in reversed(merges):
+            followed = join_skewed(leaders, components.toDF("leader", "component"), "leader", spread="node", how="left")
+            components = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(components)
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each ``node`` its ``component``: the id of some node that it is connected with through the nodes."""
+    components = linked_components(links_among(links, nodes.select("node")))
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 

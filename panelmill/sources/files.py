@@ -1,8 +1,8 @@
-"""Folders and small text files on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, and so means the same to every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -38,6 +44,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a new, unique name, and remove it at the end of the block."""
+    path = make_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is still free."""
     file_system, location = _locate(spark, path)
@@ -62,8 +80,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Set the contents of a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Set the contents of a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(contents)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the contents of a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())

@@ -1,13 +1,18 @@
 """Intermediate tables in the folder that the cluster shares, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.sources.files import join_path, make_temporary_folder
+from panelmill.sources.files import join_path, make_temporary_folder, working_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is local, so that tasks share its memory and its disk."""
@@ -30,11 +35,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return make_temporary_folder(spark, shared_folder(spark), f"panelmill-{label}")
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the stored copy.
 
     Besides cutting the lineage, this tells Spark the true size of the rows when it picks a join strategy.
     """
-    path = join_path(scratch_folder(rows.sparkSession, "table"), "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, join_path(scratch_folder(rows.sparkSession, "table"), "rows"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for the steps of a longer job: its copies are removed at the end of the block."""
+    numbers = count()
+    with working_folder(spark, shared_folder(spark), "panelmill-interim") as folder:
+        yield lambda rows: _store(rows, join_path(folder, str(next(numbers))))
