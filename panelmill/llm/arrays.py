@@ -1,6 +1,6 @@
 """NumPy steps that let a task handle all the rows of a chunk at once.
 
-Rows of different lengths lie end to end in one array, and row ``i`` is the part from ``bounds[i]`` to ``bounds[i + 1]``.
+Rows of different lengths lie end to end in one array, where row ``i`` runs from ``bounds[i]`` to ``bounds[i + 1]``.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,14 @@ def sliding_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of rows with these sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

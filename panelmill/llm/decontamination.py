@@ -16,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import merge_spans, owners, ranges
+from panelmill.llm.arrays import merge_spans, owners
 from panelmill.llm.tasks import Columns, OtherColumns, extend_chunks, map_chunks, spread
-from panelmill.llm.texts import LETTERS_AND_DIGITS, SPANS, Spans, Words, excerpts, lists
+from panelmill.llm.texts import LETTERS_AND_DIGITS, SPANS, Spans, Words, lists
 from panelmill.sources.scratch import materialize
 
 # The bytes of windows in one automaton. Every Python worker needs about 40 times as much memory to hold it.
@@ -28,11 +28,8 @@ FINDINGS = ("n_words", "n_hit", "item_ids", "word_spans", "char_spans", "contami
 
 def _windows(items: pa.RecordBatch, window_words: int) -> Columns:
     words = Words.of(items["text"], LETTERS_AND_DIGITS)
-    data, edges = words.normal_form()
-    widths = np.minimum(words.counts, window_words)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    first, rows = ranges(words.bounds[:-1], counts), owners(counts)
-    return {"window": excerpts(data, edges[first], edges[first + widths[rows]]), "item_id": items["item_id"].take(rows)}
+    item_ids = items["item_id"].take(owners(words.window_counts(window_words)))
+    return {"window": words.windows(window_words), "item_id": item_ids}
 
 
 class _Matcher:

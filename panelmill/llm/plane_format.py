@@ -127,7 +127,7 @@ class PlaneReader:
         layout = self.layout
         first, *_, last = offsets = self._offsets[number * layout.planes : (number + 1) * layout.planes + 1]
         frames = self._bytes(first, last - first)
-        planes = [self._decompressor.decompress(frames[start - first : end - first]) for start, end in pairwise(offsets)]
+        planes = [self._decompressor.decompress(frames[low - first : high - first]) for low, high in pairwise(offsets)]
         return layout.unshuffle(planes, min(layout.block_ids, self.n_ids - number * layout.block_ids))
 
     def read(self, start: int, end: int) -> np.ndarray:

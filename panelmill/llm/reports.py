@@ -2,15 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.llm.chat import rotate_perspectives
 from panelmill.llm.decontamination import find_contamination
+from panelmill.llm.near_duplicates import near_duplicate_groups
+from panelmill.llm.odd_sketch import Similarity
 from panelmill.llm.packing import pack_by_powers_of_two
 from panelmill.llm.sharding import assign_slots, shard_of
+from panelmill.llm.substring_dedup import remove_repeated_words
+from panelmill.llm.suffix_dedup import remove_repeated_bytes
 from panelmill.llm.token_files import read_token_files, write_token_files
 from panelmill.llm.tokens import Encoder
+from panelmill.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import scratch_folder
 
@@ -28,6 +33,15 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the quarter that is held out for measuring accuracy."""
+    return load(spark, data_dir, "labels").where(~_is_held_out())
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, where, and from which items."""
     found = find_contamination(_documents(spark, data_dir), load(spark, data_dir, "benchmark"))
@@ -61,3 +75,29 @@ def stored_token_stream(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     folder = scratch_folder(spark, "tokens")
     write_token_files(_documents(spark, data_dir), folder, named_encoder(STREAM_VOCABULARY, tokenizer_dir))
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, verdict and nearest examples, and whether its label was held out."""
+    docs = _documents(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "evidence")
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group among those that share 80% of their word pairs, and whether it names the group."""
+    groups = near_duplicate_groups(_documents(spark, data_dir), Similarity(shingle_words=2, percent=80))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to windows of 13 words that an earlier one has, with a digest of the rest."""
+    cut = remove_repeated_words(_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 200 bytes that occur twice, with a digest of the rest."""
+    digests = F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return remove_repeated_bytes(_documents(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", *digests)

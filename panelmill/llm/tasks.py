@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelmill.llm.arrays import portions
+from panelmill.llm.arrays import changes, portions
 from panelmill.sources.files import join_path, write_bytes
 from panelmill.sources.scratch import scratch_folder
 
@@ -60,6 +60,19 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batch
             yield batch[rows]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
+    """Move the cuts between batches that are sorted by a key, so that no group of equal keys is divided."""
+    held = []
+    for batch in filter(len, batches):
+        last_group = np.flatnonzero(changes(batch[key].to_numpy()))[-1]
+        if last_group or (held and held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 

@@ -47,6 +47,11 @@ def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return unflatten(views.flatten().to_numpy(), bounds_of(ends - starts))
 
 
+def numbered(strings: pa.Array) -> np.ndarray:
+    """A number from 0 for every string, the same only for equal ones."""
+    return strings.dictionary_encode().indices.to_numpy()
+
+
 def lists(rows: np.ndarray, values: pa.Array | np.ndarray, row_count: int) -> pa.Array:
     """A list of its values for each of so many rows. The values come in the order of their rows."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)), values)
@@ -82,9 +87,16 @@ class Words:
         kept[self.ends] = True
         return self.data[kept], bounds_of(self.ends - self.starts + 1)
 
-    def numbers(self) -> np.ndarray:
-        """A number for every word, the same only for equal words. It means nothing outside this chunk."""
-        return unflatten(*self.normal_form()).dictionary_encode().indices.to_numpy()
+    def window_counts(self, width: int) -> np.ndarray:
+        """How many `windows` each text has."""
+        return np.maximum(self.counts - width + 1, self.counts > 0)
+
+    def windows(self, width: int) -> pa.Array:
+        """Every ``width`` consecutive words of a text, in normal form. A text of fewer, but not none, is one window."""
+        data, edges = self.normal_form()
+        counts = self.window_counts(width)
+        first = ranges(self.bounds[:-1], counts)
+        return excerpts(data, edges[first], edges[first + np.repeat(np.minimum(self.counts, width), counts)])
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in all chunks."""
