@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from panelmill.llm import arrays
 from panelmill.llm.arrays import changes, find, mix, owners, portions, ranges, stretches
-from panelmill.llm.tasks import Batches, Columns, chunks, map_batches, map_chunks, releasing_shuffles, spread
+from panelmill.llm.tasks import Batches, Columns, map_batches, map_chunks, releasing_shuffles, spread
 from panelmill.llm.texts import excerpts, numbered
 from panelmill.sources.scratch import interim_tables, materialize
 

@@ -28,14 +28,16 @@ def test_each_of_three_parties_becomes_the_assistant(spark):
         "<|im_start|>assistant\nBye<|im_end|>\n"
     )
     assert [views["bo"].text[start:end] for start, end in views["bo"].loss_spans] == ["Hi<|im_end|>", "Bye<|im_end|>"]
-    assert {name: masked(row) for name, row in views.items()} == {"Ana Lua": ["Olá 𝐀"], "bo": ["Hi", "Bye"], "cy": ["Yes?"]}
+    trained = {name: masked(row) for name, row in views.items()}
+    assert trained == {"Ana Lua": ["Olá 𝐀"], "bo": ["Hi", "Bye"], "cy": ["Yes?"]}
 
 
 def test_awkward_turns(spark):
     long = prose("long", 60_000)
     rows = [(1, 2, "a", "tie y"), (1, 2, "a", "tie x"), (1, None, "a", long), (1, 3, "a", None), (1, 4, None, "who")]
     rows += [(None, 0, "b", "twice")] * 2 + [(2, 0, "system", "alone")]
-    views = {row.conv_id: row for row in rotate_perspectives(with_clashing_columns(table(spark, TURNS, rows))).collect()}
+    turns = with_clashing_columns(table(spark, TURNS, rows))
+    views = {row.conv_id: row for row in rotate_perspectives(turns).collect()}
     found = {conv_id: (row.assistant, masked(row)) for conv_id, row in views.items()}
     assert found == {1: ("a", [long, "tie x", "tie y", ""]), None: ("b", ["twice", "twice"]), 2: (None, [])}
     assert views[1].text.endswith("<|im_start|>user name=unknown\nwho<|im_end|>\n")

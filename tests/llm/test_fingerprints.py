@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from panelmill.llm import fingerprints
 from panelmill.llm.fingerprints import containment, containment_in, fingerprint_documents, merge_sketches, sketch
 from tests.helpers import physical_plan, table
-from tests.llm import brute_force
+from tests.llm.brute_force import shingles, split_words
 from tests.llm.corpora import assert_carried, awkward_rows, documents, prose, with_clashing_columns
 from tests.llm.results import assert_same
 
@@ -13,14 +13,15 @@ def test_at_scale_one_a_sketch_is_the_set_of_shingles(spark):
     sketched = fingerprint_documents(with_clashing_columns(documents(spark, awkward_rows())), scale=1)
     assert_carried(sketched)
     rows = sketched.collect()
-    sets = [(set(row.sketch), brute_force.shingles(brute_force.split_words((row.text or "").lower()), 5)) for row in rows]
+    sets = [(set(row.sketch), shingles(split_words((row.text or "").lower()), 5)) for row in rows]
     assert all(row.sketch == sorted(set(row.sketch)) for row in rows)
     assert all(len(ours & theirs) == len(one & other) for ours, one in sets for theirs, other in sets)
 
 
 def test_a_sketch_keeps_every_hash_below_the_threshold_and_no_other(spark):
     text = F.lit(prose("book", 8000))
-    full, scaled, thinned = spark.range(1).select(sketch(text, 1), sketch(text), fingerprints.thinned(sketch(text, 2), 8)).first()
+    sketches = sketch(text, 1), sketch(text), fingerprints.thinned(sketch(text, 2), 8)
+    full, scaled, thinned = spark.range(1).select(*sketches).first()
     assert scaled == thinned == [value for value in full if value < 2**60]
     assert len(scaled) == pytest.approx(1000, rel=0.1)
 
@@ -38,7 +39,7 @@ def test_a_chapter_is_found_in_a_book_that_hardly_resembles_it(spark):
 def test_documents_are_looked_for_in_a_merged_collection(spark):
     one, other = prose("one", 500), prose("other", 500)
     collection = merge_sketches(fingerprint_documents(documents(spark, [(1, one), (2, one), (3, other), (4, None)])))
-    assert collection.count() == spark.range(1).select(F.size(sketch(F.lit(one))) + F.size(sketch(F.lit(other)))).first()[0]
+    assert collection.count() == sum(map(len, spark.range(1).select(sketch(F.lit(one)), sketch(F.lit(other))).first()))
     sought = fingerprint_documents(documents(spark, [(1, one), (1, other), (2, prose("new", 500)), (None, "")]))
     assert_same(containment_in(sought, collection), [(1, 1.0), (2, 0.0), (None, None)])
 

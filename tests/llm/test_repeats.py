@@ -122,9 +122,9 @@ def test_a_string_one_byte_too_short_stays_and_none_crosses_documents(spark):
 def test_cutting_passages_leaves_whole_characters(spark):
     passage = prose("passage", 60)
     # The letters on either side of the passage differ only in their outer byte.
-    rows = [(1, f"left é{passage}ä right"), (2, f"up ©{passage}ö down"), (3, passage), (4, None), (5, ""), (6, "clean")]
-    wanted = [(1, "left  right"), (2, "up  down"), (4, None), (5, ""), (6, "clean")]
-    assert_same(cut_repeated_passages(documents(spark, rows)), wanted)
+    rows = [(1, f"left é{passage}ä right"), (2, f"up ©{passage}ö down"), (3, passage)]
+    clean = [(4, None), (5, ""), (6, "clean")]
+    assert_same(cut_repeated_passages(documents(spark, rows + clean)), [(1, "left  right"), (2, "up  down"), *clean])
 
 
 def test_report_on_words(spark, sample_dir, sample_rows):

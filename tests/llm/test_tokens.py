@@ -145,7 +145,8 @@ def test_awkward_rows_come_back_from_the_files_in_order(spark, as_if_large, toke
     (folder / "ids-0000000-00000-unfinished.planes").write_bytes(b"half a file")
 
     stored = read_token_files(spark, str(folder))
-    assert_same(stored.select("doc_id", "ids"), [(id_, as_bytes(whole_ids(path, text))) for id_, text in awkward_rows()])
+    wanted = [(doc_id, as_bytes(whole_ids(path, text))) for doc_id, text in awkward_rows()]
+    assert_same(stored.select("doc_id", "ids"), wanted)
     doc_ids, starts, counts = zip(*stored.drop("ids").orderBy("start").collect())
     assert starts == (0, *accumulate(counts[:-1]))
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: (doc_id is not None, doc_id))

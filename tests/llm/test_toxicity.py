@@ -64,7 +64,8 @@ def test_block_maxima_spare_most_blocks():
 
 def test_evidence_is_the_nearest_examples_by_cosine(spark, model):
     counts = {doc_id: Counter(text.split()) for doc_id, text in REMARKS}
-    idf = {word: 1 + math.log(301 / (1 + sum(word in own for own in counts.values()))) for word in PLAIN_WORDS + INSULTS}
+    frequencies = Counter(word for own in counts.values() for word in own)
+    idf = {word: 1 + math.log((1 + len(REMARKS)) / (1 + frequency)) for word, frequency in frequencies.items()}
 
     def vector(doc_id: int, words: list[str]) -> np.ndarray:
         used = {word: count for word, count in counts[doc_id].items() if word in words}
