@@ -4,7 +4,7 @@ Neither walk limits the length of a path. Each pass stores its result, so plans
 costs one pass at most. Nodes with very many links are split over several tasks.
 """
 
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from panelmill.operators import graph_blocks
 from panelmill.operators.joins import HotKeys, join_skewed
-from panelmill.sources.scratch import interim_tables, materialize
+from panelmill.sources.files import join_path
+from panelmill.sources.lake import parquet_overwrite
+from panelmill.sources.scratch import interim_tables, materialize, scratch_folder
 
 cloudpickle.register_pickle_by_value(graph_blocks)
 
 # About as many links as a task ever holds in memory.
 LINKS_PER_BLOCK = 200_000
-HOPS_PER_PASS = 5
 
 
 def links_among(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -34,10 +35,10 @@ def links_among(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return hot.join(hot.join(proper, nodes, "node", spread="neighbour"), far_end, "neighbour", spread="node")
 
 
-def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Every link once in each direction, and a link from each linked node to itself."""
-    ends = links.select(F.array("node", "neighbour").alias("ends"))
-    return ends.withColumn("node", F.explode("ends")).select("node", F.explode("ends").alias("neighbour")).distinct()
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Every link in each direction."""
+    back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    return links.select(F.inline(F.array(F.struct("node", "neighbour"), back)))
 
 
 def _contract(links: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _contract(links: DataFrame) -> DataFrame:
     Blocks are runs of the links in order of id, which keeps a neighbourhood together unless it is too large, and
     whole regions where near places have near ids. A node has one row per block at most, however many links it has.
     """
-    ordered = _neighbourhoods(links).where(F.col("node") != F.col("neighbour")).orderBy("node", "neighbour")
+    ordered = _both_ways(links).where(F.col("node") != F.col("neighbour")).distinct().orderBy("node", "neighbour")
     roots = ordered.mapInArrow(partial(graph_blocks.find_roots, block_size=LINKS_PER_BLOCK), "node bigint, root bigint")
     leader = F.min("root").over(Window.partitionBy("node"))
     return roots.withColumn("leader", leader).distinct()
@@ -80,43 +81,36 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _advance(reached: DataFrame, links: DataFrame, hot: HotKeys, depth: int) -> DataFrame:
-    """Add the nodes next to those at ``depth``. Nodes that were reached before hand their labels to themselves."""
-    stays = F.col("node") == F.col("neighbour")
-    offers = hot.join(links, reached, "node", spread="neighbour").where(stays | (F.col("hops") == depth))
-    hops = F.min(F.when(stays, F.col("hops")).otherwise(depth + 1))
-    source = F.coalesce(F.min(F.when(stays, F.col("source"))), F.min("source"))
-    return offers.groupBy("neighbour").agg(hops, source).toDF("node", "hops", "source")
-
-
-def _search_last_block(front: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    block = links.join(front.select("node", "source"), "node", "left").repartition(1)
-    return block.mapInArrow(partial(graph_blocks.search_outwards, depth=depth), "node bigint, hops int, source bigint")
+def _next_front(front: DataFrame, behind: DataFrame, links: DataFrame, hot: HotKeys, hops: int) -> DataFrame:
+    """The new nodes next to a front. Links go both ways, so any other neighbour is in the front or just behind it."""
+    offers = hot.join(links, front, "node", spread="neighbour").select("neighbour", F.lit(hops), "source")
+    met = front.union(behind).union(offers).groupBy("node")
+    return met.agg(F.min("hops").alias("hops"), F.min("source").alias("source")).where(F.col("hops") == hops)
 
 
 def nearest_source(nodes: DataFrame, links: DataFrame, sources: DataFrame) -> DataFrame:
     """Add to each ``node`` the fewest ``hops`` through the nodes to a source node, and the least such ``source``.
 
-    Both are null where no source can be reached. This is a breadth-first search from all sources at once. Each pass
-    settles a band that is several hops wide and drops the links behind it. Once those that are left fit one block,
-    a task finishes them, so a few remote nodes don't cost a pass for every band.
+    Both are null where no source can be reached. This is a breadth-first search from all sources at once, with a pass
+    per hop that follows only the links of the front. Once half the open nodes are settled, their links are dropped.
     """
-    links = _neighbourhoods(links_among(links, nodes.select("node")))
-    bands = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
-    for start in count(0, HOPS_PER_PASS):
-        reached, end = bands[-1].where(F.col("hops") == start), start + HOPS_PER_PASS
-        if reached.isEmpty():
-            break
-        links = materialize(links)
-        if links.count() <= LINKS_PER_BLOCK:
-            bands.append(_search_last_block(reached, links, start))
-            break
+    spark, folder = nodes.sparkSession, scratch_folder(nodes.sparkSession, "fronts")
+    front = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    behind, open_nodes, settled = front.limit(0), nodes.count(), 0
+
+    def reached() -> DataFrame:
+        return spark.read.schema(front.schema).parquet(folder, recursiveFileLookup=True)
+
+    with interim_tables(spark) as store:
+        links = store(_both_ways(links_among(links, nodes.select("node"))))
         hot = HotKeys.of(links, "node")
-        # The first step also runs back into settled nodes. They have lost their links, so the second one drops them.
-        for depth in range(start, end):
-            reached = _advance(reached, links, hot, depth)
-        reached = materialize(reached)
-        bands.append(reached.where(F.col("hops") > start))
-        marked = hot.join(links, reached, "node", spread="neighbour", how="left")
-        links = marked.where(F.col("hops").isNull() | (F.col("hops") == end)).select("node", "neighbour")
-    return nodes.join(reduce(DataFrame.unionByName, bands), "node", "left")
+        for hops in count():
+            front = parquet_overwrite(front, join_path(folder, str(hops)))
+            if not (size := front.count()):
+                break
+            if 2 * settled > open_nodes:
+                passed = reached().where(F.col("hops") < hops).select("node", "hops")
+                links = store(hot.join(links, passed, "node", "neighbour", "left").where("hops IS NULL").drop("hops"))
+                open_nodes, settled = open_nodes - settled, 0
+            front, behind, settled = _next_front(front, behind, links, hot, hops + 1), front, settled + size
+    return nodes.join(reached(), "node", "left")

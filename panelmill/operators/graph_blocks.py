@@ -3,7 +3,6 @@
 This module travels to the executors with the tasks, so it must not import the rest of the package.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,36 +26,20 @@ def _blocks(batches: Batches, size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(gathered)
 
 
+def least_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """For each of so many nodes, numbered from 0, the least one that links from ``one`` to ``other`` lead to."""
+    root = np.arange(count)
+    while not np.array_equal(root[one], root[other]):
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
+
+
 def find_roots(links: Batches, block_size: int) -> Batches:
     """For each block, its nodes with a ``root`` that is the same for all those which the block's links connect."""
     for block in _blocks(links, block_size):
         ends = np.concatenate([block["node"].to_numpy(), block["neighbour"].to_numpy()])
         _, first_seen, numbers = np.unique(ends.astype(np.uint64) * SCATTER, return_index=True, return_inverse=True)
-        nodes, (one, other) = ends[first_seen], numbers.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(root[one], root[other]):
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while not np.array_equal(root, above := root[root]):
-                root = above
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
-
-
-def search_outwards(links: Batches, depth: int) -> Batches:
-    """Continue a breadth-first search from the nodes that have a ``source``, which lie at ``depth``.
-
-    Only nodes with links of their own are entered; the others were settled before.
-    """
-    unvisited, front = defaultdict(list), {}
-    for batch in links:
-        for node, neighbour, source in zip(*batch.select(["node", "neighbour", "source"]).to_pydict().values()):
-            unvisited[node].append(neighbour)
-            if source is not None:
-                front[node] = source
-    while front:
-        offers = sorted(((source, unvisited.pop(node)) for node, source in front.items()), reverse=True)
-        # The least source comes last, and so has the last word.
-        front = {node: source for source, neighbours in offers for node in neighbours if node in unvisited}
-        depth += 1
-        if front:
-            hops = np.full(len(front), depth, np.int32)
-            yield pa.record_batch({"node": list(front), "hops": hops, "source": list(front.values())})
+        nodes = ends[first_seen]
+        yield pa.record_batch({"node": nodes, "root": nodes[least_connected(*numbers.reshape(2, -1), len(nodes))]})
