@@ -18,8 +18,9 @@ from panelmill.sources.scratch import materialize
 PAST = [f"past_{lag}" for lag in range(1, 7)]
 FEATURES = [*PAST, "near_median", "far_median"]
 MEMORY_YEARS = 10
-FEWEST_EXAMPLES = 30
-RIDGE = 1e-4
+# The penalty on squared coefficients, against the summed loss of the examples. A few examples hardly move the
+# coefficients from 0, and many outweigh it, so the same fit serves a panel of any size.
+RIDGE = 1.0
 
 # Log changes beyond this are mostly errors or splits. They are cut back to it, so that they don't steer the fit.
 USUAL_CHANGE = 0.6
@@ -86,13 +87,10 @@ def _least_squares(examples: DataFrame, label: Column) -> Column:
     """The ridge regression's estimate of a label, from one pass that sums the products of all terms."""
     terms = [*FEATURES, "1d", "label"]
     upper = np.triu_indices(len(terms))
-    products = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))
+    products = ", ".join(f"nvl(sum({terms[row]} * {terms[column]}), 0)" for row, column in zip(*upper))
     moments = np.zeros((len(terms), len(terms)))
     moments[upper] = moments.T[upper] = examples.withColumn("label", label).selectExpr(f"array({products})").first()[0]
-    constant = terms.index("1d")
-    moments /= moments[constant, constant]
-    variances = (np.diag(moments) - moments[constant] ** 2)[:-1]
-    (*coefficients, intercept), *_ = np.linalg.lstsq(moments[:-1, :-1] + RIDGE * np.diag(variances), moments[-1, :-1])
+    *coefficients, intercept = np.linalg.solve(moments[:-1, :-1] + RIDGE * np.eye(len(terms) - 1), moments[-1, :-1])
     return _linear_score(np.array(coefficients), intercept)
 
 
@@ -109,14 +107,13 @@ def _with_outcome(described: DataFrame, silver: DataFrame, base_year: int) -> Da
 def forecast_next_year(silver: DataFrame, base_year: int, coverage: float = 0.8) -> DataFrame:
     """A forecast for every name with positive output in the base year, with a range of the given ``coverage``.
 
-    The range comes from the model's own errors in past years. With too few examples to learn from, the forecast is
-    the name's recent level.
+    The range comes from the model's own errors in past years. The fewer examples there are to learn from, the nearer
+    the forecast stays to the name's recent level.
     """
     described = _describe_years(silver, base_year)
     examples = described.where(F.col("next_pib") > 0)
-    change, expected = F.log("next_pib") - F.log("pib"), F.col("level")
-    if examples.count() >= FEWEST_EXAMPLES:
-        expected += _least_squares(examples, _clip(change - expected, USUAL_CHANGE))
+    change, level = F.log("next_pib") - F.log("pib"), F.col("level")
+    expected = level + _least_squares(examples, _clip(change - level, USUAL_CHANGE))
 
     # Errors are counted on a fixed grid, which keeps their exact percentiles small to compute and repeatable.
     error = F.rint(_clip(change - expected, 5.0) * 1000) / 1000
@@ -145,14 +142,14 @@ def next_year_forecast(spark: SparkSession, data_dir: str, base_year: int = 2020
 def estimate_decline_risk(silver: DataFrame, base_year: int) -> DataFrame:
     """The probability that a name's output falls in the year after the base year, from a logistic regression.
 
-    With too few examples of either outcome, every name gets the overall rate of decline.
+    Unless both outcomes occur there is nothing to tell apart, and every name gets the smoothed rate of decline.
     """
     described = _describe_years(silver, base_year)
     examples, fell = described.dropna(subset="next_pib"), F.col("next_pib") < F.col("pib")
     count, declines = examples.agg(F.count("*"), F.count_if(fell)).first()
     risk = F.lit((declines + 1) / (count + 2))
-    if min(declines, count - declines) >= FEWEST_EXAMPLES:
-        model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(_labelled(examples, fell))
+    if 0 < declines < count:
+        model = LogisticRegression(regParam=RIDGE / count, tol=1e-4).fit(_labelled(examples, fell))
         risk = 1 / (1 + F.exp(-_linear_score(model.coefficients, model.intercept)))
     declined = (F.col("actual") < F.col("pib")).alias("declined")
     return _with_outcome(described, silver, base_year).select("municipio", risk.alias("risk"), declined)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.accounts import SECTORS, registered
+from panelmill.errors import log
 from panelmill.functions.numbers import is_finite
 from panelmill.operators.neighbours import AXES, nearest_neighbours
 from panelmill.reports.sectors import sector_sums
@@ -62,12 +63,14 @@ def _fill_clusters(profiles: DataFrame, centres: list[np.ndarray], k: int) -> li
         centres.append(np.array(shares))
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 5, seed: int = 1, max_passes: int = 50) -> DataFrame:
     """Add ``cluster_no`` by k-means. Cluster 0 is the one that depends most on farming, the last one least."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=max_passes, tol=1e-3).fit(vectors)
+    if model.summary.numIter == max_passes:
+        log.warning("k-means used all of its %d passes, and its centres may not have settled", max_passes)
     centres = sorted(_fill_clusters(profiles, model.clusterCenters(), k), key=tuple, reverse=True)
     return profiles.withColumn("cluster_no", _nearest_centre(centres)["cluster_no"])
 

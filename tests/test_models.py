@@ -90,6 +90,19 @@ def test_an_outlook_needs_no_history(spark):
     assert_rows(outlook.estimate_decline_risk(silver, 2020), [("A", 0.5, None)])
 
 
+@pytest.mark.parametrize("model", [outlook.forecast_next_year, outlook.estimate_decline_risk])
+def test_few_and_more_examples_go_through_the_same_fit(spark, model):
+    def outlooks(examples):
+        # Harvests that swing from year to year, so that a high one foretells a fall.
+        past = [("Past", 1980 + step, 130.0 if step % 2 else 100.0) for step in range(examples + 1)]
+        today = [("High", 2018, 100.0), ("High", 2020, 130.0), ("Low", 2018, 169.0), ("Low", 2020, 130.0)]
+        rows = model(table(spark, PANEL, past + today), 2020).drop("pib_2020", "pib_2021").orderBy("municipio")
+        return [row[1] for row in rows.collect()]
+
+    fewer, more = outlooks(29), outlooks(31)
+    assert fewer == pytest.approx(more, rel=0.02, abs=0.01) and fewer != more and fewer[0] != fewer[1]
+
+
 def assert_nearest(peers, rows):
     ids, shares = np.array([row[0] for row in rows]), np.array([row[1:] for row in rows])
     found = {id_: [] for id_ in ids.tolist()}
