@@ -1,6 +1,6 @@
 """The four gold tables: totals per entity, totals per period, each period's leaders and growth."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,19 +60,28 @@ def build_gold(silver: DataFrame, spec: PanelSpec, n: int = 10, unique: bool = F
 
 
 def store_gold(
-    silver: DataFrame, gold_dir: str, spec: PanelSpec, table_format: str = "parquet", n: int = 10, unique: bool = False
+    silver: DataFrame,
+    gold_dir: str,
+    spec: PanelSpec,
+    table_format: str = "parquet",
+    n: int = 10,
+    unique: bool = False,
+    guard: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
 ) -> Tables:
-    """Replace the four gold tables and return them as stored. The first failed write stops the job and is named.
+    """Replace the four gold tables and return them as stored.
 
-    The other three are derived from the stored entity table, so silver is read once.
+    The other three are derived from the stored entity table, so silver is read once. The rows of each pass through
+    ``guard`` with the table's name, which can add assertions to the write. The first failed write stops the job and is
+    named. Earlier tables are then new; that one and all later ones keep their previous edition.
     """
-    with reported(f"writing {spec.entity_table}"):
-        totals = table_overwrite(entity_table(silver, spec, unique), gold_dir, spec.entity_table, table_format)
-    stored = {spec.entity_table: totals}
-    for name, rows in _derived_tables(totals, spec, n).items():
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
         with reported(f"writing {name}"):
-            stored[name] = table_overwrite(rows, gold_dir, name, table_format)
-    return stored
+            return table_overwrite(guard(name, rows), gold_dir, name, table_format)
+
+    totals = store(spec.entity_table, entity_table(silver, spec, unique))
+    derived = {name: store(name, rows) for name, rows in _derived_tables(totals, spec, n).items()}
+    return {spec.entity_table: totals, **derived}
 
 
 def run_gold(

@@ -1,11 +1,15 @@
 """Whole tables in a data lake."""
 
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.sources.files import join_path
+from panelmill.sources import files
+
+PLAIN_FORMATS = ("parquet", "orc", "avro")
+EARLIER_EDITIONS = "_earlier_editions"
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -15,7 +19,7 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def input_path(data_dir: str, name: str) -> str:
     """The location of an input table: the file or folder ``<name>.parquet`` in ``data_dir``."""
-    return join_path(data_dir, f"{name}.parquet")
+    return files.join_path(data_dir, f"{name}.parquet")
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,32 +27,56 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_scan(spark, input_path(data_dir, name))
 
 
-def _overwrite(rows: DataFrame, path: str, table_format: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.save(path, table_format, mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static")
+def _read_back(rows: DataFrame, path: str, table_format: str) -> DataFrame:
     reader = rows.sparkSession.read
-    if table_format == "parquet":
-        reader = reader.schema(rows.schema)
-    stored = reader.load(path, format=table_format)
-    return stored.select(rows.columns) if partition_by else stored
+    return (reader.schema(rows.schema) if table_format == "parquet" else reader).load(path, format=table_format)
 
 
 def parquet_overwrite(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a Parquet table, with a folder per value of ``partition_by`` if given, and return what is stored."""
-    return _overwrite(rows, path, "parquet", partition_by)
+    rows.write.save(path, "parquet", mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static")
+    stored = _read_back(rows, path, "parquet")
+    return stored.select(rows.columns) if partition_by else stored
+
+
+def _change_edition(spark: SparkSession, new_edition: str, folder: str, name: str) -> None:
+    path, archive = files.join_path(folder, name), files.join_path(folder, EARLIER_EDITIONS, name)
+    if not files.exists(spark, path):
+        files.move(spark, new_edition, path)
+        return
+    files.make_folder(spark, archive)
+    retired = files.join_path(archive, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    files.move(spark, path, retired)
+    try:
+        files.move(spark, new_edition, path)
+    except BaseException:
+        files.move(spark, retired, path)
+        raise
 
 
 def table_overwrite(rows: DataFrame, folder: str, name: str, table_format: str = "parquet") -> DataFrame:
-    """Replace a named table of a folder and return what is then stored.
+    """Replace a named table of a folder and return what is then stored. If that fails, the table stays as it was.
 
-    Any format that stores its schema and is known to the session will do. Readers see the change at one
-    instant only with a transactional format such as ``delta``.
+    Any format that stores its schema and is known to the session will do. Plain files are written beside the table
+    and take its name only when they are complete. The edition that they replace is kept under `EARLIER_EDITIONS`,
+    named by the time of its replacement. Other formats, such as ``delta``, are left to their own transactions.
     """
-    return _overwrite(rows, join_path(folder, name), table_format)
+    spark, path = rows.sparkSession, files.join_path(folder, name)
+    if table_format in PLAIN_FORMATS:
+        with files.working_folder(spark, folder, "_new_edition") as staging:
+            rows.write.save(new_edition := files.join_path(staging, "rows"), table_format)
+            _change_edition(spark, new_edition, folder, name)
+    else:
+        rows.write.save(path, table_format, mode="overwrite")
+    return _read_back(rows, path, table_format)
 
 
 def table_scan(spark: SparkSession, folder: str, name: str, table_format: str = "parquet") -> DataFrame:
-    """Read the latest contents of a named table of a folder."""
-    return spark.read.load(join_path(folder, name), format=table_format)
+    """Read the latest contents of a named table of a folder, also if a writer died between two editions."""
+    path = files.join_path(folder, name)
+    if not files.exists(spark, path):
+        path = max(files.entries(spark, files.join_path(folder, EARLIER_EDITIONS, name)), default=path)
+    return spark.read.load(path, format=table_format)
 
 
 def seed_table(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str]) -> DataFrame:
