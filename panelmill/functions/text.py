@@ -21,6 +21,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def quoted(column: str) -> str:
+    """A column name as a standard SQL identifier, which keeps its exact case in a database."""
+    return '"' + column.replace('"', '""') + '"'
+
+
 def split_fields(line: Column, separator: Literal[",", ";"] = ",") -> Column:
     """Split a CSV line at separators outside double quotes. The fields keep their quotes; see `unquote`."""
     # A separator, then everything up to the next one outside double quotes. An unclosed quote runs to the end.

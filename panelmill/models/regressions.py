@@ -1,13 +1,19 @@
 """Least-squares fits to the logarithm of output."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.accounts import KEY, calendar_span, positive_observations
-from panelmill.operators.totals import list_periods
+from panelmill.operators.graph_blocks import least_connected
+from panelmill.operators.joins import join_summary
 from panelmill.sources.lake import load
 
+LONGEST_PAIRED_SERIES = 200
+# The share of the first squared error at which only rounding is left.
+SETTLED_ERROR = 1e-30
+
 
 def fit_trends(silver: DataFrame) -> DataFrame:
     """For each name with three or more positive years, its constant growth factor and the value that leads to next."""
@@ -53,33 +59,49 @@ def convergence_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_convergence(load(spark, data_dir, "silver_panel"))
 
 
-def _solve_year_effects(weights: np.ndarray, deviations: np.ndarray) -> np.ndarray:
-    """Solve the years' normal equations, with the first of each set of linked years fixed at 0."""
-    linked = weights > 0
-    while not np.array_equal(linked, wider := linked @ linked):
-        linked = wider
-    free = linked.argmax(axis=1) != np.arange(len(weights))
-    system = np.diag(weights.sum(axis=1)) - weights
-    effects = np.zeros(len(weights))
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], deviations[free])
+def _year_links(observed: DataFrame) -> DataFrame:
+    """The weighted links between years that are left of the problem once each name's mean is subtracted.
+
+    A name with n years links every two of them by 1/n. Linking each by 1 to a node of its own comes to the same, and
+    is done for long series, whose pairs would be too many. Names with the same years are counted first.
+    """
+    series = observed.groupBy("municipio").agg(F.sort_array(F.collect_list("ano")).alias("years"))
+    ends = series.groupBy("years").count().withColumn("one", F.explode("years"))
+    is_short = F.size("years") <= LONGEST_PAIRED_SERIES
+    beyond_all_years = F.shiftrightunsigned(F.xxhash64("years"), 2) + 2**32
+    others = F.when(is_short, F.col("years").cast("array<bigint>")).otherwise(F.array(beyond_all_years))
+    weight = F.sum(F.col("count") / F.when(is_short, F.size("years")).otherwise(1))
+    return ends.withColumn("other", F.explode(others)).where("one < other").groupBy("one", "other").agg(weight)
+
+
+def _solve_linked(one: np.ndarray, other: np.ndarray, weights: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+    """Solve the sparse normal equations by conjugate gradients, with the first of each linked set fixed at 0."""
+    count = len(deviations)
+    is_free = least_connected(one, other, count) != np.arange(count)
+    degrees = np.bincount(one, weights, count) + np.bincount(other, weights, count)
+    scales = np.divide(1, degrees, out=np.zeros(count), where=is_free)
+
+    effects, residuals, direction = np.zeros(count), deviations, scales * deviations
+    error = first_error = residuals @ direction
+    while error > SETTLED_ERROR * first_error:
+        flows = weights * (direction[one] - direction[other])
+        response = np.bincount(one, flows, count) - np.bincount(other, flows, count)
+        step = error / (direction @ response)
+        effects, residuals = effects + step * direction, residuals - step * response
+        error, error_before = residuals @ (scales * residuals), error
+        direction = scales * residuals + error / error_before * direction
     return effects
 
 
-def _year_effects(observed: DataFrame) -> dict[int, float]:
-    """Subtracting each name's mean removes the names from the problem and leaves one equation per year."""
-    years = list_periods(observed, "ano")
-    if not years:
-        return {}
-    name = Window.partitionBy("municipio")
-    centred = observed.select(
-        "ano",
-        F.collect_list("ano").over(name).alias("years"),
-        (F.col("log_pib") - F.avg("log_pib").over(name)).alias("deviation"),
-    )
-    weights = [F.sum(F.array_contains("years", year).cast("int") / F.size("years")) for year in years]
-    equations = sorted(centred.groupBy("ano").agg(F.array(*weights), F.sum("deviation")).take(len(years)))
-    _, matrix, deviations = zip(*equations)
-    return dict(zip(years, _solve_year_effects(np.array(matrix), np.array(deviations)).tolist()))
+def _year_effects(observed: DataFrame) -> DataFrame:
+    """The ``year_effect`` of each year. Spark reduces the panel to one sum for each year and each link between two."""
+    deviation = F.col("log_pib") - F.avg("log_pib").over(Window.partitionBy("municipio"))
+    by_year = observed.withColumn("deviation", deviation).groupBy("ano").sum("deviation").toArrow().sort_by("ano")
+    years, deviations = (column.to_numpy() for column in by_year.columns)
+    *ends, weights = (column.to_numpy() for column in _year_links(observed).toArrow().columns)
+    nodes = np.union1d(years, ends[1])
+    effects = _solve_linked(*np.searchsorted(nodes, ends), weights, np.pad(deviations, (0, len(nodes) - len(years))))
+    return observed.sparkSession.createDataFrame(pa.table({"ano": years, "year_effect": effects[: len(years)]}))
 
 
 def fit_fixed_effects(silver: DataFrame) -> DataFrame:
@@ -89,14 +111,9 @@ def fit_fixed_effects(silver: DataFrame) -> DataFrame:
     each set of years that no name links to the others.
     """
     observed = positive_observations(silver)
-    effects = _year_effects(observed)
-    by_year = F.map_from_arrays(
-        F.lit(list(effects)).cast("array<int>"), F.lit(list(effects.values())).cast("array<double>")
-    )
     net = F.col("log_pib") - F.col("year_effect")
-    fitted = observed.withColumn("year_effect", by_year[F.col("ano")]).withColumn(
-        "level", F.avg(net).over(Window.partitionBy("municipio"))
-    )
+    dated = join_summary(observed, _year_effects(observed), "ano", spread="municipio")
+    fitted = dated.withColumn("level", F.avg(net).over(Window.partitionBy("municipio")))
     return fitted.select(
         *KEY,
         F.exp("level").alias("municipality_level"),

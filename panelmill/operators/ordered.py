@@ -30,6 +30,11 @@ def number_rows(rows: DataFrame, by: Names, order: Order, accumulate: str | None
     return number_slices(rows.orderBy(*as_list(by), *order), by, block, accumulate)
 
 
+def number_periods(rows: DataFrame, period: str) -> DataFrame:
+    """The different periods of a table, each with its ``position`` from 1 and with their number as ``group_size``."""
+    return number_rows(rows.select(period).distinct(), [], [period])
+
+
 def number_slices(rows: DataFrame, by: Names, slice_no: Column, accumulate: str | None = None) -> DataFrame:
     """`number_rows` without the sort, for rows that already come in ordered slices, each whole within one task."""
     group = as_list(by)

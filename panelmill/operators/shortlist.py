@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from panelmill.operators.changes import apply_changes
 from panelmill.operators.joins import join_null_safe
 from panelmill.operators.ranking import RANK, top_n_per_period
-from panelmill.operators.totals import list_periods
 from panelmill.spec import PanelSpec
 
 
@@ -38,8 +37,8 @@ def amend_shortlist(
     return both.withColumn("floor", F.greatest("floor", "earlier_floor")).drop("earlier_floor")
 
 
-def exhausted_periods(shortlist: DataFrame, spec: PanelSpec, n: int) -> list:
+def exhausted_periods(shortlist: DataFrame, spec: PanelSpec, n: int) -> DataFrame:
     """The periods in which a row that isn't on the shortlist could be among the first ``n``."""
     certain = F.count_if(F.col(spec.value) > F.col("floor")).alias("certain")
     periods = shortlist.where(F.col("floor").isNotNull()).groupBy(spec.period).agg(certain)
-    return list_periods(periods.where(F.col("certain") < n), spec.period)
+    return periods.where(F.col("certain") < n).select(spec.period)

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from panelmill.functions.numbers import sum_or_zero
 from panelmill.spec import Names, as_list
 
-MOST_PERIODS = 10_000
-
 
 def _total(value: str, decimals: int | None) -> Column:
     if decimals is None:
@@ -43,14 +41,6 @@ def sort_by_period(rows: DataFrame, period: str, then_by: Names = ()) -> DataFra
     return rows.orderBy(F.asc_nulls_first(period), *as_list(then_by))
 
 
-def list_periods(rows: DataFrame, period: str) -> list:
-    """The different periods in order, null first, for use as a parameter of a later step."""
-    found = [row[0] for row in rows.select(period).distinct().take(MOST_PERIODS + 1)]
-    if len(found) > MOST_PERIODS:
-        raise ValueError(f"{period} has over {MOST_PERIODS} different values, too many for a period")
-    return sorted(found, key=lambda value: (value is not None, value))
-
-
 def in_periods(period: str, periods: Collection) -> Column:
     """Whether a row belongs to one of some periods, among which may be the null period."""
     listed = F.col(period).isin([value for value in periods if value is not None])

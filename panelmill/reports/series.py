@@ -14,7 +14,7 @@ from panelmill.accounts import (
 )
 from panelmill.functions.numbers import annual_percent_change, is_finite, percent_change, sum_or_zero, years_between
 from panelmill.operators.joins import join_summary
-from panelmill.operators.totals import list_periods
+from panelmill.operators.ordered import number_periods
 from panelmill.sources.lake import load
 
 
@@ -24,20 +24,20 @@ def fill_gaps(silver: DataFrame) -> DataFrame:
     Only years that occur somewhere in the panel are filled, so one stray year doesn't bring a century of rows.
     """
     observed = observations(silver)
-    panel_years = F.lit(list_periods(observed, "ano")).cast("array<int>")
-    spans = observed.select(
+    years = number_periods(observed, "ano").drop("group_size")
+    spans = join_summary(observed, years, "ano", spread="municipio").select(
         "municipio",
         F.col("ano").alias("start"),
         F.col("pib").alias("start_pib"),
         F.lead("ano").over(series()).alias("end"),
         F.lead("pib").over(series()).alias("end_pib"),
+        F.sequence("position", F.coalesce(F.lead("position").over(series()) - 1, "position")).alias("positions"),
     )
-    start, end, start_pib = F.col("start"), F.col("end"), F.col("start_pib")
-    length = years_between(start, end)
-    covered = F.when(length > 1, F.filter(panel_years, lambda year: (year >= start) & (year < end)))
+    start, start_pib = F.col("start"), F.col("start_pib")
+    length = years_between(start, F.col("end"))
     missing = F.col("ano") > start
     on_line = start_pib + (F.col("end_pib") - start_pib) * years_between(start, F.col("ano")) / length
-    return spans.withColumn("ano", F.explode(covered.otherwise(F.array(start)))).select(
+    return join_summary(spans.withColumn("position", F.explode("positions")), years, "position", "municipio").select(
         *KEY,
         F.when(missing, on_line).otherwise(start_pib).alias("pib"),
         missing.alias("interpolated"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from panelmill.accounts import KEY, positive_observations
 from panelmill.functions.numbers import percent_change
-from panelmill.operators.ordered import with_successor
-from panelmill.operators.totals import list_periods
+from panelmill.operators.joins import join_summary
+from panelmill.operators.ordered import number_periods, with_successor
 from panelmill.revisions.feed import precedence, revise, valid_revisions, winning_revisions, withdraws
 from panelmill.sources.files import join_path
 from panelmill.sources.lake import load, parquet_overwrite
@@ -52,7 +52,7 @@ def total_vintages(silver: DataFrame, feed: DataFrame) -> DataFrame:
     year and span are added up, and only those few sums are repeated over their months.
     """
     month = F.trunc(F.col("received_at").cast("date"), "month").alias("known_from")
-    vintages = F.lit(list_periods(valid_revisions(feed).select(month), "known_from")).cast("array<date>")
+    vintages = number_periods(valid_revisions(feed).select(month), "known_from").drop("group_size")
     arrivals = silver.select(*KEY, "pib").unionByName(winning_revisions(feed, month), allowMissingColumns=True)
 
     # One row per month at most, after silver's own figure, whose nulls put it first and let any revision beat it.
@@ -68,11 +68,12 @@ def total_vintages(silver: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy("ano", "known_from", "known_until")
         .agg(F.count("*").alias("row_count"), F.sum("pib").alias("pib"))
     )
-    started = F.col("known_from").isNull() | (F.col("known_from") <= F.col("vintage"))
-    lasting = F.col("known_until").isNull() | (F.col("vintage") < F.col("known_until"))
+    for end, position in (("known_from", "first"), ("known_until", "after_last")):
+        spans = join_summary(spans, vintages.toDF(end, position), end, spread="ano", how="left")
+    first, last = F.coalesce("first", F.lit(1)), F.coalesce(F.col("after_last") - 1, F.lit(vintages.count()))
+    monthly = spans.withColumn("position", F.explode(F.when(first <= last, F.sequence(first, last))))
     return (
-        spans.withColumn("vintage", F.explode(vintages))
-        .where(started & lasting)
+        join_summary(monthly, vintages.toDF("vintage", "position"), "position", spread="ano")
         .groupBy("vintage", "ano")
         .agg(F.sum("row_count").alias("row_count"), F.sum("pib").alias("pib_total_brasil"))
     )

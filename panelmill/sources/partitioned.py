@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from panelmill.errors import CheckFailed
 from panelmill.operators.changes import apply_changes
-from panelmill.operators.totals import in_periods, list_periods
+from panelmill.operators.totals import in_periods
 from panelmill.sources import files
 
 Periods = Collection[int | None]
@@ -23,7 +23,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class PartitionedTable:
     """A table that is unique on ``key`` and stored by ``period``, which is one of the key's columns.
 
-    Any Parquet reader can read it. It expects one writer at a time.
+    Any Parquet reader can read it. It expects one writer at a time. Changes are planned folder by folder, so a column
+    that could take very many values should be mapped to few before it becomes the period.
     """
 
     spark: SparkSession
@@ -38,11 +39,6 @@ class PartitionedTable:
         rows = self._scan(self.path)
         return rows if periods is None else rows.where(in_periods(self.period, periods))
 
-    def periods(self) -> Periods:
-        """The periods that have a folder, found without reading any rows."""
-        folders = [path.rpartition("/")[2].partition("=") for path in files.entries(self.spark, self.path)]
-        return [None if value == _NULL_PARTITION else int(value) for name, _, value in folders if name == self.period]
-
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table, unless an earlier call already did; one that was stopped halfway doesn't count."""
         marker = files.join_path(self.path, "_initialized")
@@ -72,13 +68,12 @@ class PartitionedTable:
         elif periods:
             self._write(change(self.read(periods)), self.path, "dynamic")
 
-    def merge(self, changes: DataFrame, removed: Column | None = None) -> Periods:
-        """Set the changed keys, delete those for which ``removed`` holds, and return the periods touched."""
-        periods = list_periods(changes, self.period)
+    def merge(self, changes: DataFrame, removed: Column | None = None) -> None:
+        """Set the changed keys, and delete those for which ``removed`` holds."""
+        periods = [period for (period,) in changes.select(self.period).distinct().collect()]
         # Every task writes a file per period, so few changes are gathered in few tasks.
         gathered = changes.hint("rebalance", *self.key)
         self.rewrite(periods, lambda stored: apply_changes(stored, gathered, self.key, removed))
-        return periods
 
     @property
     def _staged(self) -> str:

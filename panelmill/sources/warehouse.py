@@ -2,22 +2,25 @@
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelmill.errors import CheckFailed, log
+from panelmill.functions.text import quoted
+from panelmill.sources import postgres
 from panelmill.sources.scratch import runs_in_one_process
+from panelmill.spec import Names, as_list
 
 SCRATCH_WAREHOUSE_SETTING = "spark.panelmill.scratchWarehouse.url"
 LOAD_ATTEMPTS = 3
 ROWS_PER_REQUEST = 10_000
 LEAST_ROWS_PER_CONNECTION = 25_000
+SAMPLE_ROWS_PER_SHARE = 400
 
 
 @dataclass(frozen=True)
@@ -50,50 +53,68 @@ def execute(spark: SparkSession, warehouse: Warehouse, *statements: str) -> None
         connection.commit()
 
 
-def quoted(column: str) -> str:
-    """A column name as a standard SQL identifier, in the exact case in which Spark created it."""
-    return '"' + column.replace('"', '""') + '"'
-
-
 def jdbc_query(spark: SparkSession, warehouse: Warehouse, sql: str) -> DataFrame:
     """The answer to a query that the database works out itself. It comes over one connection, so it should be short."""
     return spark.read.jdbc(warehouse.url, f"({sql}) answer", properties=dict(warehouse.options))
 
 
-def _even_cuts(sizes: DataFrame, connections: int) -> list[int]:
-    """From each value's ``row_count``, the upper ends of ranges that hold similar and worthwhile shares of the rows."""
-    value, rows = sizes[0], sizes[1].cast("bigint")
-    shares = [part / connections for part in range(1, connections + 1)]
-    quantiles, total = sizes.agg(F.percentile(value, shares, rows), F.sum(rows)).first()
-    if not quantiles:
-        return [0]
-    step = math.ceil(connections * LEAST_ROWS_PER_CONNECTION / total)
-    return sorted({int(quantile) for quantile in quantiles[::-step]})
-
-
-def jdbc_scan(spark: SparkSession, warehouse: Warehouse, table: str, split_on: str) -> DataFrame:
-    """Read a table or named subquery over several connections, which share the rows by an integer column."""
-    column = quoted(split_on)
-    sizes = jdbc_query(spark, warehouse, f"SELECT {column}, COUNT(*) AS row_count FROM {table} GROUP BY {column}")
-    cuts = _even_cuts(sizes, warehouse.connections)
-    ranges = [f"{column} IS NULL OR {column} <= {cuts[0]} OR {column} > {cuts[-1]}"]
-    ranges += [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+def _row_count(spark: SparkSession, warehouse: Warehouse, table: str) -> int:
+    return jdbc_query(spark, warehouse, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
+
+
+def _even_cuts(spark: SparkSession, warehouse: Warehouse, table: str, columns: Sequence[str]) -> list[tuple]:
+    """Values of the columns that cut the ordered table into similar and worthwhile shares, judged by a sample."""
+    total = _row_count(spark, warehouse, table)
+    merged = math.ceil(warehouse.connections * LEAST_ROWS_PER_CONNECTION / max(total, 1))
+    shares = math.ceil(warehouse.connections / merged)
+    if shares == 1:
+        return []
+    drawn = f"SELECT {', '.join(columns)} FROM {table} WHERE RANDOM() < {SAMPLE_ROWS_PER_SHARE * shares / total:e}"
+    sample = [row for row in jdbc_query(spark, warehouse, drawn).collect() if math.isfinite(sum(filter(None, row)))]
+    sample.sort(key=lambda row: [-math.inf if value is None else value for value in row])
+    return list(dict.fromkeys(sample[len(sample) * share // shares] for share in range(1, shares) if sample))
+
+
+def _up_to(columns: Sequence[str], cut: tuple) -> str:
+    """A condition, never null, for the rows that don't come after the cut when ordered by the columns, nulls first."""
+    condition = "1 = 1"
+    for column, value in reversed(list(zip(columns, cut))):
+        if value is None:
+            condition = f"({column} IS NULL AND {condition})"
+        else:
+            condition = f"({column} IS NULL OR {column} < {value} OR ({column} = {value} AND {condition}))"
+    return condition
+
+
+def jdbc_scan(spark: SparkSession, warehouse: Warehouse, table: str, split_on: Names) -> DataFrame:
+    """Read a table or named subquery over several connections, which share the rows by ranges of numeric columns.
+
+    Each further column divides the rows that are equal in those before it, such as all rows of one large year.
+    """
+    columns = [quoted(name) for name in as_list(split_on)]
+    limits = ["(1 = 0)", *[_up_to(columns, cut) for cut in _even_cuts(spark, warehouse, table, columns)], "(1 = 1)"]
+    ranges = [f"NOT {lower} AND {upper}" for lower, upper in pairwise(limits)]
     properties = {"fetchsize": str(ROWS_PER_REQUEST), **warehouse.options}
     return spark.read.jdbc(warehouse.url, table, predicates=ranges, properties=properties)
 
 
-def jdbc_overwrite(rows: DataFrame, warehouse: Warehouse, table: str, **options: str) -> None:
+def jdbc_overwrite(
+    rows: DataFrame, warehouse: Warehouse, table: str, definition: Sequence[str] = (), **options: str
+) -> None:
     """Drop, create and fill a table. The rows should be stored ones, as they are also counted.
 
-    A task that is lost just after its commit runs again and repeats its rows, so the load is checked by its row
-    count and redone if that is off.
+    The statements of a ``definition`` drop and create the table in place of those that Spark would choose. A task that
+    is lost just after its commit runs again and repeats its rows, so the load is checked by its row count and redone
+    if that is off.
     """
-    expected = rows.count()
+    spark, expected = rows.sparkSession, rows.count()
     defaults = {"numPartitions": str(warehouse.connections), "batchsize": str(ROWS_PER_REQUEST)}
+    properties = {**defaults, **warehouse.options, **options}
     for _ in range(LOAD_ATTEMPTS):
-        rows.write.jdbc(warehouse.url, table, mode="overwrite", properties={**defaults, **warehouse.options, **options})
-        loaded = jdbc_query(rows.sparkSession, warehouse, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
-        if loaded == expected:
+        if definition:
+            execute(spark, warehouse, *definition)
+        rows.write.jdbc(warehouse.url, table, mode="append" if definition else "overwrite", properties=properties)
+        if (loaded := _row_count(spark, warehouse, table)) == expected:
             return
         log.warning("%s received %d rows instead of %d", table, loaded, expected)
     raise CheckFailed(f"{table} did not hold its {expected} rows after {LOAD_ATTEMPTS} loads")
@@ -101,11 +122,17 @@ def jdbc_overwrite(rows: DataFrame, warehouse: Warehouse, table: str, **options:
 
 def swap_in(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Replace a table by a fully loaded copy, so that a failed load leaves the previous edition in place."""
-    incoming = f"{table}_incoming"
-    jdbc_overwrite(rows, warehouse, incoming)
-    rows.limit(0).write.jdbc(warehouse.url, table, mode="ignore", properties=dict(warehouse.options))
-    rename = "RENAME TABLE {} TO {}" if warehouse.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
-    execute(rows.sparkSession, warehouse, f"DROP TABLE {table}", rename.format(incoming, table.rpartition(".")[2]))
+    incoming = postgres.incoming_table(table)
+    if warehouse.url.startswith(postgres.URL_PREFIX):
+        definition, swap = postgres.replacement(rows, table)
+        jdbc_overwrite(rows, warehouse, incoming, definition)
+    else:
+        jdbc_overwrite(rows, warehouse, incoming)
+        # Not every database can drop a table only if it exists.
+        rows.limit(0).write.jdbc(warehouse.url, table, mode="ignore", properties=dict(warehouse.options))
+        rename = "RENAME TABLE {} TO {}" if warehouse.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        swap = [f"DROP TABLE {table}", rename.format(incoming, table.rpartition(".")[2])]
+    execute(rows.sparkSession, warehouse, *swap)
 
 
 @contextmanager

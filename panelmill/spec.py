@@ -45,6 +45,10 @@ class PanelSpec:
         """The normalised raw header that a silver column is read from."""
         return next(source for source, name in self.sources.items() if name == column)
 
+    def total_in(self, table: str) -> str:
+        """The column of a gold table that holds its totals."""
+        return self.period_total if table == self.period_table else self.entity_total
+
     @property
     def key(self) -> list[str]:
         """The columns on which silver is unique."""

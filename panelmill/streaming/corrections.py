@@ -12,15 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.accounts import FARM_OUTPUT, KEY, observations
 from panelmill.functions.numbers import percent_change
-from panelmill.operators.joins import join_skewed
+from panelmill.operators.joins import join_null_safe, join_skewed, join_summary
 from panelmill.operators.shortlist import amend_shortlist, draw_shortlist, exhausted_periods, shortlisted
-from panelmill.operators.totals import in_periods
 from panelmill.plans.gold import entity_table, top_table
 from panelmill.revisions.feed import revise, sets_figure, winning_revisions, withdraws
-from panelmill.revisions.merge import revisable_copy
+from panelmill.sources.batched import BatchedTable, latest_wins
 from panelmill.sources.files import join_path
 from panelmill.sources.lake import load, parquet_overwrite, parquet_scan
 from panelmill.sources.partitioned import PartitionedTable
+from panelmill.sources.scratch import interim_tables, materialize
 from panelmill.streaming.inbox import Inbox, replay
 
 REVISIONS_SCHEMA = (
@@ -36,10 +36,15 @@ def _replay_feed(spark: SparkSession, data_dir: str, follow: Callable[..., Strea
     return replay(load(spark, data_dir, "panel_revisions").drop("nota"), "received_at", follow, *tables)
 
 
-def live_totals(spark: SparkSession, folder: str) -> PartitionedTable:
+def live_panel(spark: SparkSession, folder: str) -> BatchedTable:
+    """The revised copy of silver that `follow_totals` keeps in a folder; ``revision_id`` is null on unrevised rows."""
+    schema = "municipio string, ano int, pib double, revision_id bigint"
+    return BatchedTable(spark, join_path(folder, "revised_silver"), schema, latest_wins(KEY, removed=withdraws()))
+
+
+def live_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The national totals that `follow_totals` keeps in a folder."""
-    schema = "ano int, row_count bigint, revised_rows bigint, pib_total_brasil double"
-    return PartitionedTable(spark, join_path(folder, FARM_OUTPUT.period_table), schema, ["ano"], "ano")
+    return parquet_scan(spark, join_path(folder, FARM_OUTPUT.period_table))
 
 
 def _yearly_totals(panel: DataFrame) -> DataFrame:
@@ -51,21 +56,24 @@ def _yearly_totals(panel: DataFrame) -> DataFrame:
 
 
 def follow_totals(spark: SparkSession, inbox: Inbox, folder: str, silver: DataFrame) -> StreamingQuery:
-    """Merge each batch into a stored copy of ``silver``, and add up the years that it touched into `live_totals`."""
-    panel, totals = revisable_copy(silver, join_path(folder, "revised_silver")), live_totals(spark, folder)
-    totals.initialize(_yearly_totals(panel.read()))
+    """Merge each batch into `live_panel`, a copy of ``silver``, and keep its `live_totals`.
 
-    def store(winners: DataFrame) -> None:
-        if years := panel.merge(winners, removed=withdraws()):
-            totals.replace(_yearly_totals(panel.read(years)), years)
+    A batch writes only the keys whose winner it changed. The totals are added up anew, which takes a scan of the copy
+    but, unlike adding differences, gathers no rounding errors and recovers when an infinite figure is withdrawn.
+    """
+    panel = live_panel(spark, folder)
+    panel.initialize(silver.select(*KEY, "pib"))
 
-    return inbox.start_updates(winning_revisions(inbox.read(spark, REVISIONS_SCHEMA)), store)
+    def store(winners: DataFrame, batch_id: int) -> None:
+        panel.add(winners.select(*KEY, "pib", "revision_id"), batch_id)
+        parquet_overwrite(_yearly_totals(panel.read()), join_path(folder, FARM_OUTPUT.period_table))
+
+    return inbox.start(winning_revisions(inbox.read(spark, REVISIONS_SCHEMA)), "update", store)
 
 
 def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the revision feed through `follow_totals`, and return the stored totals."""
-    folder = _replay_feed(spark, data_dir, follow_totals, "silver_panel")
-    return live_totals(spark, folder).read()
+    return live_totals(spark, _replay_feed(spark, data_dir, follow_totals, "silver_panel"))
 
 
 def live_leaders(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,10 +105,12 @@ def follow_leaders(spark: SparkSession, inbox: Inbox, folder: str, silver: DataF
         earlier = parquet_scan(spark, shortlist_path(batch_id - 1))
         amended = amend_shortlist(earlier, winners.read([batch_id]), withdraws(), spec, length)
         stored = parquet_overwrite(amended, path)
-        if years := exhausted_periods(stored, spec, n):
-            redrawn = draw_shortlist(revised_panel().where(in_periods("ano", years)), spec, length)
-            return parquet_overwrite(amended.where(~in_periods("ano", years)).unionByName(redrawn), path)
-        return stored
+        years = exhausted_periods(stored, spec, n)
+        if years.isEmpty():
+            return stored
+        years = materialize(years)
+        redrawn = draw_shortlist(join_summary(revised_panel(), years, "ano", spread="municipio"), spec, length)
+        return parquet_overwrite(join_null_safe(amended, years, "ano", "left_anti").unionByName(redrawn), path)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         winners.replace(changed.withColumn("batch_id", F.lit(batch_id)), [batch_id])
@@ -167,10 +177,14 @@ def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_alerts(revisions: DataFrame, silver: DataFrame, share: float) -> DataFrame:
-    """Once each, the upserts that differ from silver's figure by more than a share of it."""
+    """Once each, the upserts that differ from silver's figure by more than a share of it.
+
+    Silver is first cut to the revised keys. For stored revisions that are few, Spark does that without shuffling it.
+    """
     upserts = revisions.where(sets_figure()).select("revision_id", *KEY, F.col("pib").alias("revised_pib")).distinct()
     stored, revised = F.col("stored_pib"), F.col("revised_pib")
-    figures = observations(silver).withColumnRenamed("pib", "stored_pib")
+    concerned = observations(silver).join(revisions.select(KEY).distinct(), KEY, "left_semi")
+    figures = concerned.withColumnRenamed("pib", "stored_pib")
     compared = join_skewed(upserts, figures, KEY, spread="revision_id")
     return compared.where(F.abs(revised - stored) > share * stored).select(
         "revision_id", *KEY, stored, revised, percent_change(revised, stored).alias("change_percent")
@@ -198,8 +212,9 @@ def follow_alerts(
 
     def store(revisions: DataFrame, batch_id: int) -> None:
         earlier = alerts.read().where(F.col("batch_id") < batch_id)
-        new = find_alerts(revisions, silver, share).join(earlier, "revision_id", "left_anti")
-        alerts.replace(new.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        with interim_tables(spark) as stored:
+            new = find_alerts(stored(revisions), silver, share).join(earlier, "revision_id", "left_anti")
+            alerts.replace(new.withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
     return inbox.start(inbox.read(spark, REVISIONS_SCHEMA).drop("nota"), "append", store)
 

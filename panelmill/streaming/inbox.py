@@ -66,19 +66,6 @@ class Inbox:
         with _state_defaults(rows.sparkSession):
             return writer.foreachBatch(store).trigger(**trigger).start()
 
-    def start_updates(self, aggregate: DataFrame, store: Callable[[DataFrame], object]) -> StreamingQuery:
-        """Start an aggregation, and hand the rows that each batch changed to ``store``.
-
-        They are written down first, so that ``store`` can read them several times without running the state again.
-        """
-        path = files.join_path(self.checkpoint, "changed_rows")
-
-        def store_written(changed: DataFrame, _: int) -> None:
-            changed.write.parquet(path, mode="overwrite")
-            store(aggregate.sparkSession.read.schema(changed.schema).parquet(path))
-
-        return self.start(aggregate, "update", store_written)
-
 
 def replay(
     rows: DataFrame, arrival: str, follow: Callable[..., StreamingQuery], *inputs: DataFrame, batches: int = 3

@@ -1,23 +1,21 @@
 """Silver and growth, kept current as daily loads of raw rows land.
 
 No row is too late, so a streaming aggregation would have to hold the whole panel as state forever. Instead the stored
-table is the only state: each of its rows notes the last batch that it includes.
+tables are the only state, and each batch adds a part to them.
 """
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.accounts import BRONZE_FARM_OUTPUT, FARM_OUTPUT, GROWTH_MEASURES, KEY, yearly_table
+from panelmill.accounts import BRONZE_FARM_OUTPUT, FARM_OUTPUT, GROWTH_MEASURES, KEY
 from panelmill.operators.cleanse import filter_non_negative, typed_columns
-from panelmill.operators.totals import list_periods
 from panelmill.plans.gold import entity_table, growth_table
+from panelmill.sources.batched import BatchedTable, latest_wins
 from panelmill.sources.files import join_path
 from panelmill.sources.lake import load
-from panelmill.sources.partitioned import PartitionedTable, Periods
 from panelmill.streaming.inbox import Inbox, replay
 
 ACCOUNTS_SCHEMA = (
@@ -27,75 +25,60 @@ ACCOUNTS_SCHEMA = (
 )
 
 
-def live_silver(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The silver table that the streams of this module keep in a folder."""
-    measures = "pib double, source_rows bigint, last_loaded_at timestamp_ntz, batch_id bigint"
-    return yearly_table(spark, join_path(folder, "silver"), measures)
+def _add_up(rows: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("pib", "source_rows")]
+    return rows.groupBy(KEY).agg(*totals, F.max("last_loaded_at").alias("last_loaded_at"))
 
 
-def live_growth(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The growth table that `follow_growth` keeps in a folder."""
-    return yearly_table(spark, join_path(folder, FARM_OUTPUT.growth_table), GROWTH_MEASURES)
+def _batch_sums(raw: DataFrame) -> DataFrame:
+    typed = raw.select(*typed_columns(BRONZE_FARM_OUTPUT), F.col("loaded_at").alias("last_loaded_at"))
+    return _add_up(filter_non_negative(typed, "pib").withColumn("source_rows", F.lit(1)))
 
 
-def _replay_loads(spark: SparkSession, data_dir: str, follow: Callable[..., StreamingQuery]) -> str:
-    needed = load(spark, data_dir, "bronze_accounts").select(*BRONZE_FARM_OUTPUT.sources, "loaded_at")
-    return replay(needed, "loaded_at", follow)
+def live_silver(spark: SparkSession, folder: str) -> BatchedTable:
+    """The silver table that the streams of this module keep in a folder."""
 
+    def fold(base: DataFrame, parts: DataFrame) -> DataFrame:
+        return _add_up(base.unionByName(parts.drop("batch_id")))
 
-def _add_batch(silver: PartitionedTable, raw: DataFrame, batch_id: int) -> Periods:
-    """Add raw rows to those stored sums that don't include this batch yet, and return the years touched."""
-    typed = raw.select(*typed_columns(BRONZE_FARM_OUTPUT), F.col("loaded_at").alias("last_loaded_at"))
-    arrived = filter_non_negative(typed, "pib").withColumn("source_rows", F.lit(1))
+    schema = "municipio string, ano int, pib double, source_rows bigint, last_loaded_at timestamp_ntz"
+    return BatchedTable(spark, join_path(folder, "silver"), schema, fold)
 
-    def total(name: str) -> Column:
-        as_stored = F.sum(F.when(F.col("batch_id").isNotNull(), F.col(name)))
-        return F.when(F.max("batch_id") == batch_id, as_stored).otherwise(F.sum(name)).alias(name)
 
-    def add_to(stored: DataFrame) -> DataFrame:
-        rows = stored.unionByName(arrived, allowMissingColumns=True)
-        return rows.groupBy(KEY).agg(
-            total("pib"),
-            total("source_rows"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-            F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
-        )
+def live_growth(spark: SparkSession, folder: str) -> BatchedTable:
+    """The growth table that `follow_growth` keeps in a folder."""
+    schema = f"municipio string, ano int, {GROWTH_MEASURES}"
+    return BatchedTable(spark, join_path(folder, FARM_OUTPUT.growth_table), schema, latest_wins(KEY))
 
-    years = list_periods(typed, "ano")
-    silver.rewrite(years, add_to)
-    return years
+
+def _replay_loads(spark: SparkSession, data_dir: str, follow: Callable[..., StreamingQuery]) -> str:
+    needed = load(spark, data_dir, "bronze_accounts").select(*BRONZE_FARM_OUTPUT.sources, "loaded_at")
+    return replay(needed, "loaded_at", follow)
 
 
 def follow_silver(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
-    """Keep `live_silver` equal to the panel of all raw rows that have landed; a batch rewrites only its own years."""
-    silver = live_silver(spark, folder)
-    return inbox.start(inbox.read(spark, ACCOUNTS_SCHEMA), "append", partial(_add_batch, silver))
+    """Keep `live_silver` equal to the panel of all raw rows that have landed; a batch writes only its own sums."""
+    silver, accounts = live_silver(spark, folder), inbox.read(spark, ACCOUNTS_SCHEMA)
+    return inbox.start(accounts, "append", lambda raw, batch_id: silver.add(_batch_sums(raw), batch_id))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily loads of the accounts through `follow_silver`, and return the stored panel."""
-    return live_silver(spark, _replay_loads(spark, data_dir, follow_silver)).read().drop("batch_id")
-
-
-def _from_earliest(changed: Periods, stored: Periods) -> Periods:
-    """The stored years from the earliest changed one on; the null year comes before all others."""
-    if None in changed:
-        return stored
-    return [year for year in stored if year is not None and year >= min(changed)]
+    return live_silver(spark, _replay_loads(spark, data_dir, follow_silver)).read()
 
 
 def follow_growth(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     """Keep `live_silver` and `live_growth` current.
 
-    A late row changes its own year and the name's next one, which after a gap may be any later year. Those years are
-    derived from silver anew. That takes one shuffle and one write, where merging single rows in takes two of each.
+    A late row changes its own year and the name's next one, but no other name. So only the series of a batch's names
+    are added up and written anew. Raw rows never take a year away, and therefore no row of growth either.
     """
     silver, growth = live_silver(spark, folder), live_growth(spark, folder)
 
     def store(raw: DataFrame, batch_id: int) -> None:
-        if years := _add_batch(silver, raw, batch_id):
-            totals = entity_table(silver.read(), FARM_OUTPUT, unique=True)
-            growth.replace(growth_table(totals, FARM_OUTPUT), _from_earliest(years, silver.periods()))
+        names = silver.add(_batch_sums(raw), batch_id).select("municipio")
+        totals = entity_table(silver.read(among=names), FARM_OUTPUT, unique=True)
+        growth.add(growth_table(totals, FARM_OUTPUT), batch_id)
 
     return inbox.start(inbox.read(spark, ACCOUNTS_SCHEMA), "append", store)
 

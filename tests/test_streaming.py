@@ -1,12 +1,15 @@
 """Streams across restarts, replays and late rows."""
 
+from contextlib import suppress
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
+from panelmill.sources import batched, files
 from panelmill.sources.lake import load
-from panelmill.sources.partitioned import PartitionedTable
 from panelmill.streaming import corrections, loads, sql
 from panelmill.streaming.inbox import Inbox
 from tests.helpers import assert_matches_sql, assert_rows, table
@@ -51,7 +54,7 @@ def test_a_replayed_batch_changes_nothing(spark, odd_dir, tmp_path, inputs, foll
     follow(spark, Inbox(inbox, checkpoint, files_per_batch=1), folder, *tables).awaitTermination()
 
     result = stored(spark, folder)
-    rows = result.read() if isinstance(result, PartitionedTable) else result
+    rows = result if isinstance(result, DataFrame) else result.read()
     assert_matches_sql(rows.drop("batch_id"), statement, odd_dir)
 
 
@@ -82,16 +85,43 @@ def test_leaders_are_found_beyond_an_exhausted_shortlist(spark, tmp_path, monkey
         assert_rows(corrections.live_leaders(spark, folder), expected)
 
 
-def test_a_late_row_repairs_growth_across_a_gap_and_leaves_earlier_years_alone(spark, tmp_path):
+def test_a_late_row_repairs_growth_across_a_gap_and_writes_only_its_own_series(spark, tmp_path):
     inbox, folder = Inbox(str(tmp_path / "inbox"), str(tmp_path / "checkpoint")), str(tmp_path / "tables")
 
-    def land(amounts):
-        cells = [(str(year), "a", str(amount)) for year, amount in amounts.items()]
+    def land(cells):
         rows = table(spark, "ano string, nome_do_municipio string, vab_agropecuaria string", cells)
         rows.write.parquet(inbox.path, mode="append")
         loads.follow_growth(spark, inbox, folder).awaitTermination()
-        return set(tmp_path.glob("tables/crescimento_pib/ano=2011/*.parquet"))
-
-    assert land({2010: 1, 2011: 2, 2015: 6}) == land({2012: 3})
-    expected = [("A", 2011, 2.0, 1.0, 100.0), ("A", 2012, 3.0, 2.0, 50.0), ("A", 2015, 6.0, 3.0, 100.0)]
-    assert_rows(loads.live_growth(spark, folder).read(), expected)
+        return set(tmp_path.glob("tables/**/*.parquet"))
+
+    others = [(str(year), f"other {number}", "1") for number in range(300) for year in range(2010, 2016)]
+    before = land([("2010", "a", "1"), ("2011", "a", "2"), ("2015", "a", "6"), *others])
+    after = land([("2012", "a", "3"), (None, "a", "4")])
+    # Two sums of silver and four rows of growth.
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 2 + 4
+
+    growth = loads.live_growth(spark, folder).read()
+    expected = [(2010, 1.0, 4.0, -75.0), (2011, 2.0, 1.0, 100.0), (2012, 3.0, 2.0, 50.0), (2015, 6.0, 3.0, 100.0)]
+    assert_rows(growth.where("municipio = 'A'").drop("municipio"), expected)
+    assert growth.count() == 300 * 5 + 4
+
+
+def test_parts_are_folded_into_new_bases_despite_replays_and_stops(spark, tmp_path, monkeypatch):
+    def die(*_):
+        raise ConnectionError
+
+    def add(batch_id):
+        sums = [("A", 2020, 2.0**batch_id, 1, None), (f"only {batch_id}", None, 1.0, 1, None)]
+        silver.add(table(spark, silver.schema, sums), batch_id)
+
+    monkeypatch.setattr(batched, "PARTS_PER_BASE", 2)
+    silver = loads.live_silver(spark, str(tmp_path))
+    for batch_id in range(7):
+        # Where a batch begins with a new base, its first attempt dies before that is marked as finished.
+        with monkeypatch.context() as patch, suppress(ConnectionError):
+            patch.setattr(files, "write_text", die)
+            add(batch_id)
+        add(batch_id)
+        singles = [(f"only {number}", None, 1.0, 1, None) for number in range(batch_id + 1)]
+        assert_rows(silver.read(), [("A", 2020, 2.0 ** (batch_id + 1) - 1, batch_id + 1, None), *singles])
+    assert len(list(tmp_path.glob("silver/parts/*"))) == 2

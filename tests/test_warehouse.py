@@ -2,10 +2,11 @@ import math
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from panelmill import StepFailed
+from panelmill import CheckFailed, StepFailed
 from panelmill.accounts import FARM_OUTPUT, KEY
-from panelmill.plans.publish import longest_published_names, publish_warehouse
+from panelmill.plans.publish import longest_published_names, plan_publication, publish_warehouse, warehouse_dry_run
 from panelmill.plans.refresh import Layers, run_pipeline
 from panelmill.sources import warehouse_sync
 from panelmill.sources.lake import table_overwrite
@@ -65,6 +66,43 @@ def test_connections_share_a_large_table_without_losing_or_repeating_rows(spark,
     assert_rows(held(spark, warehouse, "panel"), rows)
 
 
+def test_a_year_with_nine_tenths_of_the_rows_is_read_in_even_shares(spark, warehouse, monkeypatch):
+    rows = [("A", 2020 if number % 10 else number // 100 or None, number / 7 or None) for number in range(10_000)]
+    jdbc_overwrite(table(spark, PANEL, [*rows, ("A", 2020, None)]), warehouse, "panel")
+    monkeypatch.setattr("panelmill.sources.warehouse.LEAST_ROWS_PER_CONNECTION", 1000)
+    scanned = jdbc_scan(spark, warehouse, "panel", ["ano", "pib"])
+    shares = [row["count"] for row in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) < 1.3 * len(rows) / 8
+    assert_rows(scanned, [*rows, ("A", 2020, None)])
+
+
+def test_postgresql_gets_the_statements_that_the_dry_run_shows(spark, tmp_path, monkeypatch):
+    rows, sent = [("A\0", 2020, math.nan), (None, None, math.inf), ("B" * 70_000, 1, None)], []
+    table_overwrite(table(spark, PANEL, rows), str(tmp_path), "accounts.panel")
+    monkeypatch.setattr("panelmill.sources.warehouse.execute", lambda _, __, *statements: sent.append(statements))
+    monkeypatch.setattr("panelmill.sources.warehouse._row_count", lambda *_: len(rows))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, name, mode, properties: sent.append((mode, name)))
+
+    publish_warehouse(spark, str(tmp_path), ["accounts.panel"], Warehouse("jdbc:postgresql://example.invalid/db"))
+    assert sent == [
+        (
+            "DROP TABLE IF EXISTS accounts.panel_incoming",
+            'CREATE TABLE accounts.panel_incoming ("municipio" text, "ano" integer, "pib" double precision)',
+        ),
+        ("append", "accounts.panel_incoming"),
+        ("DROP TABLE IF EXISTS accounts.panel", "ALTER TABLE accounts.panel_incoming RENAME TO panel"),
+    ]
+    columns = ["municipio", "ano", "pib"], ["text", "integer", "double precision"]
+    planned = ("accounts.panel", 1, *columns, 3, 1, [*sent[0], *sent[2]])
+    assert plan_publication(spark, str(tmp_path), ["accounts.panel"]).collect() == [planned]
+
+
+def test_the_dry_run_lists_every_table_even_if_empty(spark, empty_dir):
+    planned = warehouse_dry_run(spark, empty_dir).select("publish_order", "gold_table", "row_count", "refused_rows")
+    names = ["crescimento_pib", "pib_por_municipio", "pib_total_por_ano", "top_municipios_por_ano"]
+    assert_rows(planned, [(*place, 0, 0) for place in enumerate(names, start=1)])
+
+
 def test_the_longest_name_is_measured_in_code_points(spark, warehouse):
     names = {"crescimento_pib": ["𝐀" * 4, "B" * 6], "pib_por_municipio": ["", "Ç "], "top_municipios_por_ano": [None]}
     for name, texts in names.items():
@@ -86,6 +124,17 @@ def test_a_sync_tells_similar_keys_apart_and_sends_nothing_twice(spark, warehous
     assert warehouse_sync.sync_table(table(spark, PANEL, wanted), warehouse, "panel", KEY, "ano").isEmpty()
 
 
+def test_a_sync_never_matches_a_key_by_its_beginning(spark, warehouse):
+    longest = "N" * warehouse_sync.LONGEST_KEY
+    too_long = [(f"{longest}.{ending}", 2020, 1.0) for ending in ("", "a")]
+    jdbc_overwrite(table(spark, PANEL, [("A", 2020, 1.0), *too_long]), warehouse, "panel")
+    wanted = [("A", 2020, 2.0), *too_long]
+    warehouse_sync.sync_table(table(spark, PANEL, wanted), warehouse, "panel", KEY, "ano")
+    with pytest.raises(CheckFailed, match="longer than 31999 characters"):
+        warehouse_sync.sync_table(table(spark, PANEL, too_long[:1]), warehouse, "panel", KEY, "ano")
+    assert_rows(held(spark, warehouse, "panel"), wanted)
+
+
 def test_a_stopped_sync_changes_nothing_and_can_be_rerun(spark, warehouse, monkeypatch):
     jdbc_overwrite(table(spark, PANEL, ROWS[:10]), warehouse, "panel")
     wanted = table(spark, PANEL, ROWS[5:])
@@ -130,6 +179,17 @@ def test_a_truncated_delivery_is_stopped_before_gold(spark, layers, tmp_path):
     assert set((tmp_path / "gold").rglob("*.parquet")) == gold_files
 
 
+def test_only_the_audited_years_can_hold_up_a_refresh(spark, layers, tmp_path):
+    (tmp_path / "bronze").write_text(DIRTY_CSV + "1900,Stray,5,MA\n", encoding="utf-8")
+    run_pipeline(spark, FARM_OUTPUT, layers)
+    (tmp_path / "bronze").write_text(DIRTY_CSV + "1900,Stray,5,MA\njunk,Undated,1e9,MA\n", encoding="utf-8")
+    run_pipeline(spark, FARM_OUTPUT, layers, tolerance=0.1)
+    (tmp_path / "bronze").write_text(DIRTY_CSV, encoding="utf-8")
+    with pytest.raises(StepFailed, match="audit failed.*1900"):
+        run_pipeline(spark, FARM_OUTPUT, layers, tolerance=0.1)
+    run_pipeline(spark, FARM_OUTPUT, layers, tolerance=0.1, audited_periods=range(2010, 2022))
+
+
 def test_gold_does_not_start_after_silver_failed(spark, layers, tmp_path):
     (tmp_path / "bronze").write_text("Ano\n2010\n")
     with pytest.raises(StepFailed, match="silver failed: missing required columns"):
