@@ -9,10 +9,12 @@ from panelmill.accounts import registered, usable_cells, usable_sums
 from panelmill.functions.cells import cast_comma_measure, cast_measure, cast_period
 from panelmill.functions.numbers import is_usable, sum_or_zero, years_between
 from panelmill.operators.joins import join_skewed, join_summary
+from panelmill.operators.ordered import number_periods
 from panelmill.quality.names import SPELLING, resolve_names
 from panelmill.quality.rows import drop_resent
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import materialize
+from panelmill.spec import Names
 
 
 def repair_accounts(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -54,9 +56,14 @@ def find_missing_reports(
 ) -> DataFrame:
     """Each registered municipality and year without a usable farm amount, and how many ``unusable_rows`` it sent.
 
-    A municipality that a split created owes no figures for the years before.
+    A municipality that a split created owes no figures for the years before. An undated split is taken to lie in the
+    child's first year with a usable amount, or in the last of the years if it has none.
     """
-    founded = splits.groupBy(F.col("child_id").alias("municipio_id")).agg(F.min("split_year").alias("founded"))
+    amounts = usable_cells(bronze, {"pib": "vab_agropecuaria"}).dropna()
+    first_years = amounts.groupBy("municipio_id").agg(F.min("ano").alias("first_year"))
+    origins = splits.select(F.col("child_id").alias("municipio_id"), "split_year").distinct()
+    founding = F.min(F.coalesce("split_year", "first_year", F.lit(max(years)))).alias("founded")
+    founded = origins.join(first_years, "municipio_id", "left").groupBy("municipio_id").agg(founding)
     due = (
         municipalities.join(founded, "municipio_id", "left")
         .withColumn("ano", F.explode(F.lit(list(years))))
@@ -77,25 +84,35 @@ def missing_reports(spark: SparkSession, data_dir: str, years: Sequence[int] = r
 
 
 def estimate_skipped_years(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """A farm figure for each registered municipality and year that lacks one but follows a year with one.
+    """A farm figure for each year of the panel that a registered municipality skipped after its first report.
 
-    The earlier figure is carried forward by ``state_factor``, the pace of the state's municipalities that reported in
-    both years. Where none did, as after the panel's last year, there is no estimate.
+    The last reported figure is carried from year to year by ``state_factor``, the pace of the state's municipalities
+    that reported in both that year and the one before. Where they give none, the factor is null and the figure stays.
+    A series that breaks off is continued as far as its state has such pairs of reports.
     """
     output = registered(usable_sums(bronze, {"pib": "vab_agropecuaria"}), municipalities, "uf")
-    years, next_pib = Window.partitionBy("municipio_id").orderBy("ano"), F.col("next_pib")
-    follows = years_between(F.col("ano"), F.lead("ano").over(years)) == 1
-    paired = materialize(output.withColumn("next_pib", F.when(follows, F.lead("pib").over(years))))
-    pace = F.try_divide(F.sum(next_pib), F.sum("pib")).alias("state_factor")
-    states = paired.where(next_pib.isNotNull()).groupBy("uf", "ano").agg(pace)
-    return join_summary(paired.where(next_pib.isNull()), states, ["uf", "ano"], spread="municipio_id").select(
-        "municipio_id",
-        (F.col("ano") + 1).alias("ano"),
-        "uf",
-        F.col("pib").alias("previous_pib"),
-        "state_factor",
-        (F.col("pib") * F.col("state_factor")).alias("estimated_pib"),
-    )
+    series = Window.partitionBy("municipio_id").orderBy("ano")
+    paired = materialize(output.withColumns({f"next_{name}": F.lead(name).over(series) for name in ("ano", "pib")}))
+    continuing = paired.where(years_between(F.col("ano"), F.col("next_ano")) == 1)
+    pace = F.try_divide(F.sum("next_pib"), F.sum("pib")).alias("state_factor")
+    paces = continuing.groupBy("uf", F.col("next_ano").alias("ano")).agg(pace)
+
+    def with_summary(rows: DataFrame, summary: DataFrame, on: Names) -> DataFrame:
+        return join_summary(rows, summary, on, spread="municipio_id", how="left")
+
+    years = number_periods(paired, "ano").drop("group_size")
+    gaps = with_summary(paired, paces.groupBy("uf").agg(F.max("ano").alias("last_paced")), "uf")
+    gaps = with_summary(gaps, years.toDF("ano", "reported"), "ano").withColumn("ano", F.nvl("next_ano", "last_paced"))
+    gaps = with_summary(gaps, years.toDF("ano", "until"), "ano").drop("ano")
+    first, last = F.col("reported") + 1, F.col("until") - F.col("next_ano").isNotNull().cast("int")
+    skipped = gaps.withColumn("position", F.explode(F.when(first <= last, F.sequence(first, last))))
+    paced = with_summary(with_summary(skipped, years, "position"), paces, ["uf", "ano"])
+
+    factor = F.coalesce("state_factor", F.lit(1.0))
+    so_far = Window.partitionBy("municipio_id", "reported").orderBy("ano").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.col("pib") * F.coalesce(F.product(factor).over(so_far), F.lit(1.0))
+    carried = paced.select("municipio_id", "ano", "uf", previous.alias("previous_pib"), "state_factor")
+    return carried.withColumn("estimated_pib", F.col("previous_pib") * factor)
 
 
 def estimated_reports(spark: SparkSession, data_dir: str) -> DataFrame:

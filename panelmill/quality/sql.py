@@ -125,11 +125,15 @@ LEFT JOIN municipalities m ON m.municipio_id = t.municipio_id
 WHERE ano IS NOT NULL AND {usable("cell")} IS NOT NULL GROUP BY ALL"""
 
 MISSING_REPORTS = f"""
+WITH first_years AS (
+    SELECT municipio_id AS child_id, min(ano) AS first_year FROM ({USABLE_CELLS}) WHERE agropecuaria >= 0 GROUP BY ALL),
+founded AS (
+    SELECT child_id AS municipio_id, min(coalesce(split_year, first_year, 2021)) AS founded
+    FROM territory_splits LEFT JOIN first_years USING (child_id) GROUP BY ALL)
 SELECT municipio_id, ano::INTEGER AS ano, uf, nome, count(c.ano) AS unusable_rows
-FROM (SELECT *, unnest(range(2010, 2022)) AS ano FROM municipalities) due
+FROM (SELECT *, unnest(range(2010, 2022)) AS ano FROM municipalities LEFT JOIN founded USING (municipio_id))
 LEFT JOIN ({USABLE_CELLS}) c USING (municipio_id, ano)
-WHERE ano >= coalesce((SELECT min(split_year) FROM territory_splits WHERE child_id = due.municipio_id), ano)
-GROUP BY ALL HAVING count(agropecuaria) = 0"""
+WHERE ano >= coalesce(founded, ano) GROUP BY ALL HAVING count(agropecuaria) = 0"""
 
 ID_USES = """
 WITH ids(table_name, column_name, id) AS (
@@ -162,11 +166,18 @@ ESTIMATED_REPORTS = f"""
 WITH output AS MATERIALIZED (
     SELECT municipio_id, uf, ano, sum(agropecuaria) AS pib
     FROM ({USABLE_CELLS}) JOIN municipalities USING (municipio_id) WHERE agropecuaria IS NOT NULL GROUP BY ALL),
-pairs AS (
-    SELECT a.*, b.pib AS next_pib
-    FROM output a LEFT JOIN output b ON b.municipio_id = a.municipio_id AND b.ano = a.ano::BIGINT + 1),
-states AS (
-    SELECT uf, ano, sum(next_pib) / nullif(sum(pib), 0) AS state_factor
-    FROM pairs WHERE next_pib IS NOT NULL GROUP BY ALL)
-SELECT municipio_id, ano + 1 AS ano, uf, pib AS previous_pib, state_factor, pib * state_factor AS estimated_pib
-FROM pairs JOIN states USING (uf, ano) WHERE next_pib IS NULL"""
+paces AS (
+    SELECT b.uf, b.ano, sum(b.pib) / nullif(sum(a.pib), 0) AS state_factor
+    FROM output a JOIN output b ON b.municipio_id = a.municipio_id AND b.ano = a.ano::BIGINT + 1 GROUP BY ALL),
+due AS (
+    SELECT municipio_id, uf, ano
+    FROM (SELECT municipio_id, uf, max(ano) AS last_year FROM output GROUP BY ALL) s, (SELECT DISTINCT ano FROM output)
+    WHERE ano <= greatest(last_year, (SELECT max(p.ano) FROM paces p WHERE p.uf = s.uf))),
+skipped AS (
+    SELECT d.*, o.ano AS reported, o.pib
+    FROM due d ASOF JOIN output o ON o.municipio_id = d.municipio_id AND o.ano <= d.ano WHERE o.ano < d.ano)
+SELECT municipio_id, ano, uf,
+       pib * coalesce(product(state_factor) OVER (PARTITION BY municipio_id, reported ORDER BY ano
+                                                  ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW), 1) AS previous_pib,
+       state_factor, previous_pib * coalesce(state_factor, 1) AS estimated_pib
+FROM skipped LEFT JOIN paces USING (uf, ano)"""
