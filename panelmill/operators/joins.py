@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from panelmill.spec import Names, as_list
 
@@ -70,13 +71,26 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: Names, spread: Names, ho
     return HotKeys.of(rows, on).join(rows, lookup, on, spread, how)
 
 
+def _bounded_head(rows: DataFrame) -> DataFrame:
+    """The first rows, up to and including the one with which they outgrow a broadcast in number or in bytes."""
+    head = rows.limit(BROADCAST_ROWS + 1)
+    if all(isinstance(field.dataType, NumericType | BooleanType | DatetimeType) for field in rows.schema):
+        return head.withColumn("_bytes", F.lit(0))
+    size = F.octet_length(F.to_json(F.struct("*")))
+    as_they_come = Window.partitionBy("_task").orderBy("_task").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.sum("_own_bytes").over(as_they_come)
+    measured = head.withColumns({"_own_bytes": size, "_task": F.spark_partition_id()}).withColumn("_bytes", so_far)
+    return measured.where(F.col("_bytes") - F.col("_own_bytes") <= BROADCAST_BYTES).drop("_task", "_own_bytes")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Names, spread: Names, how: str = "inner") -> DataFrame:
     """Give every row the figures of its group, such as its year's total.
 
     The summary is computed at once. If it proves small it is broadcast and the rows aren't shuffled at all;
     otherwise it goes through `join_skewed`.
     """
-    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+    head = _bounded_head(summary).toArrow()
+    if head.num_rows > BROADCAST_ROWS or head["_bytes"].to_numpy().max(initial=head.nbytes) > BROADCAST_BYTES:
         return join_skewed(rows, summary, on, spread, how)
-    return join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), on, how)
+    whole = rows.sparkSession.createDataFrame(head.drop_columns("_bytes"), summary.schema)
+    return join_null_safe(rows, F.broadcast(whole), on, how)

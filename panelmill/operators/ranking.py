@@ -30,7 +30,7 @@ def top_n_per_period(panel: DataFrame, entity: Names, period: Names, value: str,
     Spark cuts each task's rows down to ``n`` per period before it shuffles them, but only up to a limit that the
     session sets. Longer lists are cut from the complete ranking instead.
     """
-    if n >= int(panel.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if n > int(panel.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return filter_rank(rank_in_period(panel, entity, period, value), n)
     ranking = Window.partitionBy(*as_list(period)).orderBy(*_best_first(entity, value))
     return filter_rank(panel.withColumn(RANK, F.row_number().over(ranking)), n)

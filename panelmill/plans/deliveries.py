@@ -22,11 +22,19 @@ from panelmill.spec import PanelSpec
 WIDENING_TYPES = ["int", "bigint", "double", "string"]
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _header_numbers(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``header`` and ``header_no``. An aggregation of the text itself would make Spark sort all lines."""
+    numbered = lines.select("file_id", F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
+    return join_summary(numbered, _header_numbers(lines), ["file_id", "header_no"], spread="header_no")
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
     """Per file, the number of its first line and that line's fields, as written and as column names."""
-    first = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-    )
+    first = _first_lines(lines)
     fields = first.withColumn("raw_names", F.transform(split_fields(F.col("header")), unquote)).drop("header")
     return fields.withColumn("names", F.transform("raw_names", header_name_of))
 
@@ -45,8 +53,8 @@ def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _data_fields(lines: DataFrame) -> DataFrame:
     """The still quoted ``fields`` of each line that is below its file's header and not blank."""
-    header_numbers = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
-    return _data_lines(lines, header_numbers).select("file_id", split_fields(F.col("line_text")).alias("fields"))
+    fields = split_fields(F.col("line_text")).alias("fields")
+    return _data_lines(lines, _header_numbers(lines)).select("file_id", fields)
 
 
 def _repeated(names: Column) -> Column:
@@ -56,12 +64,12 @@ def _repeated(names: Column) -> Column:
 def _verdicts(lines: DataFrame, spec: PanelSpec) -> DataFrame:
     """The headers with the required names that they lack, the names that they repeat, and whether they will do."""
     faults = {"missing": F.array_except(F.lit(list(spec.sources)), "names"), "colliding": _repeated(F.col("names"))}
-    return _headers(lines).withColumns(faults).withColumn("accepted", F.size("missing") + F.size("colliding") == 0)
+    return file_headers(lines).withColumns(faults).withColumn("accepted", F.size("missing") + F.size("colliding") == 0)
 
 
 def map_headers(lines: DataFrame) -> DataFrame:
     """One row per header field, with its column name and whether another field of the file gets the same."""
-    headers = _headers(lines).withColumn("colliding", _repeated(F.col("names")))
+    headers = file_headers(lines).withColumn("colliding", _repeated(F.col("names")))
     fields = headers.select("file_id", "colliding", F.posexplode(F.arrays_zip("raw_names", "names")))
     return fields.select(
         "file_id",
@@ -92,7 +100,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     columns = cells.groupBy("file_id", "pos").agg(
         F.max(_narrowest_type(F.col("cell"))).alias("widest"), F.count("*").alias("filled_count")
     )
-    declared = _headers(lines).select("file_id", F.posexplode("raw_names"))
+    declared = file_headers(lines).select("file_id", F.posexplode("raw_names"))
     return declared.join(columns, ["file_id", "pos"], "left").select(
         "file_id",
         (F.col("pos") + 1).alias("field_no"),
@@ -169,9 +177,9 @@ def convert_semicolon_files(lines: DataFrame) -> DataFrame:
 
     A file is taken for such an export if its header has more fields at semicolons than at commas. Other lines stay.
     """
-    text, header = F.col("line_text"), F.min_by("line_text", "line_no")
+    text, header = F.col("line_text"), F.col("header")
     is_local = F.size(split_fields(header, ";")) > F.size(split_fields(header))
-    local_files = lines.groupBy("file_id").agg(is_local.alias("is_local")).where("is_local")
+    local_files = _first_lines(lines).select("file_id", is_local.alias("is_local")).where("is_local")
     cells = F.transform(split_fields(text, ";"), unquote)
     plain = F.array_join(F.transform(cells, lambda cell: quote(F.coalesce(in_dot_notation(cell), cell))), ",")
     marked = join_summary(lines, local_files, "file_id", spread="line_no", how="left")

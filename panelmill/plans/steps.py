@@ -18,14 +18,14 @@ from panelmill.operators.cleanse import (
 )
 from panelmill.operators.growth import filter_has_previous, period_growth, previous_value, with_growth
 from panelmill.operators.profile import preview_table, profile_table
-from panelmill.operators.ranking import filter_rank, rank_in_period
+from panelmill.operators.ranking import rank_in_period, top_n_per_period
 from panelmill.operators.totals import consolidate_panel, entity_period_totals, sort_by_period
 from panelmill.plans.gold import (
     build_gold,
     entity_table,
+    municipality_growth,
     municipality_totals,
     period_table,
-    scratch_gold,
     stack_gold,
     store_gold,
     top_table,
@@ -139,7 +139,8 @@ def totals_as_orc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth table as the publishing job finds it in the gold folder."""
-    gold_dir, _ = scratch_gold(spark, data_dir)
+    gold_dir = scratch_folder(spark, "gold")
+    table_overwrite(municipality_growth(spark, data_dir), gold_dir, FARM_OUTPUT.growth_table)
     return table_scan(spark, gold_dir, FARM_OUTPUT.growth_table)
 
 
@@ -147,7 +148,7 @@ def totals_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipality totals after a trip through a table of the scratch warehouse."""
     with scratch_warehouse(spark) as warehouse:
         jdbc_overwrite(municipality_totals(spark, data_dir), warehouse, FARM_OUTPUT.entity_table)
-        return materialize(jdbc_scan(spark, warehouse, FARM_OUTPUT.entity_table, split_on="ano"))
+        return materialize(jdbc_scan(spark, warehouse, FARM_OUTPUT.entity_table, ["ano", FARM_OUTPUT.entity_total]))
 
 
 def gdp_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +185,8 @@ def gdp_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_league_table(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """The first ``n`` places of each year's complete ranking by GDP."""
-    return filter_rank(gdp_ranking(spark, data_dir), n)
+    """The first ``n`` places of each year's ranking by GDP. The filter on the rank spares sorting the others."""
+    return top_n_per_period(gdp_panel(spark, data_dir), BRONZE_GDP.entity, "ano", "pib", n)
 
 
 def gdp_leaders(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

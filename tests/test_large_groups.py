@@ -95,3 +95,11 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, panel):
 def test_a_small_summary_is_joined_without_a_shuffle(spark, panel):
     joined = joins.join_summary(panel, table(spark, "year int, label string", [(2020, "hot")]), "year", spread="name")
     assert "hashpartitioning" not in physical_plan(joined)
+
+
+def test_a_summary_of_few_but_long_rows_is_neither_fetched_nor_broadcast(spark, panel, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    summary = table(spark, "year int, label string", [(year, "x" * 2000) for year in (1900, 2020, 2021)])
+    joined = joins.join_summary(panel, summary, "year", spread="name")
+    assert joins._bounded_head(summary).count() == 1
+    assert "hashpartitioning" in physical_plan(joined) and joined.count() == panel.dropna().count()

@@ -2,18 +2,21 @@
 
 import math
 from dataclasses import replace
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelmill import HeaderError, PanelSpec, StepFailed
 from panelmill.accounts import FARM_OUTPUT, usable_cells
 from panelmill.operators.cleanse import build_silver, rename_columns
 from panelmill.operators.profile import preview_table, profile_table
 from panelmill.operators.totals import consolidate_panel
-from panelmill.plans import gold, steps
+from panelmill.plans import deliveries, gold, steps
 from panelmill.plans.silver import run_silver
+from panelmill.sources import files
 from panelmill.sources.csv import csv_scan
-from panelmill.sources.lake import load, table_scan
+from panelmill.sources.lake import load, table_overwrite, table_scan
 from tests.dirty_file import DIRTY_CSV, SILVER
 from tests.helpers import assert_rows, physical_plan, table
 
@@ -62,6 +65,19 @@ def test_a_bad_header_fails_before_silver_is_touched(spark, raw_file, tmp_path,
     assert_rows(stored, SILVER)
 
 
+@pytest.mark.parametrize(
+    ("written", "instead", "complaint"),
+    [("Ano", "Safra", "missing .*'ano'"), (",UF", ",UF,ANO", "collide.*'ano'"), ("Ano", "Lote,Ano", "placed or spelt")],
+)
+def test_a_bad_header_in_a_later_file_is_named(spark, tmp_path, written, instead, complaint):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.csv").write_text(DIRTY_CSV * 2, encoding="utf-8")
+    (tmp_path / "raw" / "b [2].csv").write_text(DIRTY_CSV.replace(written, instead), encoding="utf-8")
+    with pytest.raises(HeaderError, match=rf"{complaint}.*/b \[2\].csv"):
+        run_silver(spark, str(tmp_path / "raw"), str(tmp_path / "silver"))
+    assert not (tmp_path / "silver").exists()
+
+
 def test_gold_tables(silver):
     tables = gold.build_gold(silver, FARM_OUTPUT, n=2)
     assert_rows(tables["pib_por_municipio"], SILVER)
@@ -108,6 +124,41 @@ def test_a_failed_gold_write_is_named_and_stops_the_job(silver, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["file", "pib_por_municipio"]
 
 
+def test_a_write_that_fails_halfway_keeps_the_old_edition_and_a_rerun_gives_the_new(spark, silver, tmp_path):
+    def small_only(name, rows):
+        return rows.where(F.assert_true(F.col("pib_municipio") < 1).isNull()) if name == FARM_OUTPUT.top_table else rows
+
+    def assert_editions(*panels):
+        for name, panel in zip(gold.build_gold(silver, FARM_OUTPUT), panels, strict=True):
+            assert_rows(spark.read.parquet(str(tmp_path / name)), gold.build_gold(panel, FARM_OUTPUT)[name].collect())
+
+    doubled = silver.union(silver)
+    gold.store_gold(silver, str(tmp_path), FARM_OUTPUT)
+    with pytest.raises(StepFailed, match="writing top_municipios_por_ano"):
+        gold.store_gold(doubled, str(tmp_path), FARM_OUTPUT, guard=small_only)
+    assert_editions(doubled, doubled, silver, silver)
+    gold.store_gold(doubled, str(tmp_path), FARM_OUTPUT)
+    assert_editions(doubled, doubled, doubled, doubled)
+
+
+@pytest.mark.parametrize("failing_moves", [{1}, {2}, {2, 3}], ids=["retiring", "publishing", "undoing too"])
+def test_a_table_stays_readable_wherever_its_change_of_edition_fails(spark, tmp_path, monkeypatch, failing_moves):
+    move, moves = files.move, count(1)
+
+    def unreliable(*arguments):
+        if next(moves) in failing_moves:
+            raise ConnectionError
+        move(*arguments)
+
+    for size in (1, 2):
+        table_overwrite(spark.range(size), str(tmp_path), "numbers")
+    monkeypatch.setattr(files, "move", unreliable)
+    with pytest.raises(ConnectionError):
+        table_overwrite(spark.range(3), str(tmp_path), "numbers")
+    assert table_scan(spark, str(tmp_path), "numbers").count() == 2
+    assert table_overwrite(spark.range(3), str(tmp_path), "numbers").count() == 3
+
+
 def test_any_panel_can_be_described(spark):
     sources = {"no._of_shop": "shop", "chain": "chain", "week": "period", "sales": "value"}
     spec = PanelSpec(sources, entity=("chain", "shop"))
@@ -171,3 +222,12 @@ def test_leaders_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(gold.top_municipalities_by_year(spark, sample_dir))
     _, before_shuffle = plan.split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_a_league_table_is_cut_without_ranking_everyone(spark, sample_dir):
+    assert "WindowGroupLimit" in physical_plan(steps.gdp_league_table(spark, sample_dir))
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, sample_dir):
+    plan = physical_plan(deliveries.csv_header_normalization(spark, sample_dir))
+    assert "line_text" in plan and "Sort" not in plan
