@@ -15,7 +15,8 @@ from panelmill.accounts import FARM_OUTPUT, yearly_table
 from panelmill.operators.profile import preview_table, profile_table
 from panelmill.plans.deliveries import convert_semicolon_files, ingest_deliveries
 from panelmill.plans.gold import run_gold, store_statistics
-from panelmill.plans.publish import publish_warehouse, sync_warehouse
+from panelmill.plans.landing import land_deliveries
+from panelmill.plans.publish import plan_publication, publish_warehouse, sync_warehouse
 from panelmill.plans.refresh import Layers, run_pipeline
 from panelmill.plans.silver import read_raw, reload_periods, run_silver
 from panelmill.revisions.merge import merge_revisions, revisable_copy
@@ -86,6 +87,11 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_deliveries(lines, args.panel, args.silver, args.quarantine)
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new CSV files, whatever their headers, to one bronze table that keeps every cell as text."""
+    land_deliveries(csv_lines(spark, args.bronze), args.output)
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the four gold tables and their statistics from the silver table."""
     tables = run_gold(spark, args.silver, args.gold, args.panel, args.format, args.top)
@@ -97,6 +103,14 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_warehouse(spark, args.gold, args.panel.gold_tables, read_warehouse(args.warehouse), args.format)
 
 
+def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the statements that publishing to PostgreSQL would send, and how many rows it would refuse."""
+    plans = plan_publication(spark, args.gold, args.panel.gold_tables, args.format)
+    for plan in plans.orderBy("publish_order").collect():
+        print(f"-- {plan.gold_table}: {plan.row_count} rows, {plan.refused_rows} refused")
+        print(*plan.statements, sep=";\n", end=";\n")
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the existing warehouse copies of the gold tables, sending only the rows that differ."""
     sync_warehouse(spark, args.gold, args.panel, read_warehouse(args.warehouse), args.format)
@@ -114,8 +128,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         gold_statistics=True,
         silver_by_period=args.by_year,
     )
-    warehouse = read_warehouse(args.warehouse)
-    run_pipeline(spark, args.panel, layers, warehouse, args.top, args.run_id, tolerance=args.tolerance)
+    audit = {"tolerance": args.tolerance, "audited_periods": args.audit_years}
+    run_pipeline(spark, args.panel, layers, read_warehouse(args.warehouse), args.top, args.run_id, **audit)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,6 +175,7 @@ ARGUMENTS = {
     "--top": {"type": int, "default": 10, "help": "length of each year's list of leaders (default: 10)"},
     "--run-id": {"help": "name of the run, such as its date (default: a new one)"},
     "--tolerance": {"type": float, "help": "stop before gold if a year's total moves by more than this share"},
+    "--audit-years": {"type": int, "nargs": "+", "help": "the years that the tolerance applies to (default: all)"},
     "table": {"help": "location of a table"},
     "stream": {"choices": [*STREAMS, *STREAMS_ON_SILVER]},
     "--inbox": {"required": True, "help": "folder in which files arrive"},
@@ -179,12 +194,14 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], st
     "reload": (_reload, "--bronze --silver --multi-line --years"),
     "revise": (_revise, "--silver --revisions --output --quarantine"),
     "deliveries": (_deliveries, "--bronze --silver --quarantine --panel --semicolons"),
+    "land": (_land, "--bronze --output"),
     "gold": (_gold, "--silver --gold --panel --format --top"),
     "publish": (_publish, "--gold --warehouse --panel --format"),
+    "dry-run": (_dry_run, "--gold --panel --format"),
     "sync": (_sync, "--gold --warehouse --panel --format"),
     "refresh": (
         _refresh,
-        "--bronze --silver --gold --runs --warehouse --run-id --tolerance "
+        "--bronze --silver --gold --runs --warehouse --run-id --tolerance --audit-years "
         "--panel --multi-line --by-year --format --top",
     ),
     "follow": (_follow, "stream --inbox --checkpoint --output --base --interval"),

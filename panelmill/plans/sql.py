@@ -64,6 +64,10 @@ MUNICIPALITY_GROWTH = growth_of(STORED_SILVER)
 GOLD_FROM_SILVER = gold_of(STORED_SILVER)
 GOLD_FROM_ACCOUNTS = gold_of(FARM_PANEL)
 
+GOLD_AFTER_A_FAILED_THIRD_WRITE = f"""
+FROM ({GOLD_FROM_ACCOUNTS}) WHERE gold_table IN ('pib_por_municipio', 'pib_total_por_ano')
+UNION ALL FROM ({GOLD_FROM_SILVER}) WHERE gold_table IN ('top_municipios_por_ano', 'crescimento_pib')"""
+
 GOLD_STATISTICS = f"""
 SELECT 'pib_por_municipio' AS gold_table, * FROM ({_profile_of(MUNICIPALITY_TOTALS, "municipio, ano, pib_municipio")})
 UNION ALL SELECT 'pib_total_por_ano', * FROM ({_profile_of(NATIONAL_TOTALS, "ano, pib_total_brasil")})
@@ -134,14 +138,17 @@ SELECT *, (pib - pib_ano_anterior) / nullif(pib_ano_anterior, 0) * 100 AS cresci
 FROM ({SILVER_WITH_PREVIOUS})"""
 
 _DELIVERIES = r"""
-lines AS (
+all_lines AS (
     SELECT file_id, line_no, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
+           regexp_matches(line_text, '\S') AS is_filled,
            regexp_extract_all(',' || line_text, ',((?:[^,"]|"[^"]*"?)*)', 1) AS parts
-    FROM csv_lines QUALIFY is_header OR regexp_matches(line_text, '\S')),
-fields AS (
-    SELECT file_id, line_no, is_header, field_no::INTEGER AS field_no,
+    FROM csv_lines),
+lines AS (FROM all_lines WHERE is_header OR is_filled),
+all_fields AS (
+    SELECT file_id, line_no, is_header, is_filled, field_no::INTEGER AS field_no,
            CASE WHEN part LIKE '"%"' THEN replace(part[2:-2], '""', '"') ELSE part END AS field
-    FROM (SELECT *, unnest(parts) AS part, generate_subscripts(parts, 1) AS field_no FROM lines)),
+    FROM (SELECT *, unnest(parts) AS part, generate_subscripts(parts, 1) AS field_no FROM all_lines)),
+fields AS (FROM all_fields WHERE is_header OR is_filled),
 headers AS (
     SELECT file_id, field_no, field AS raw_name,
            replace(replace(lower(regexp_replace(field, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' ', '_'), ',', '')
@@ -160,6 +167,11 @@ files AS (
 
 DELIVERY_HEADERS = f"WITH {_DELIVERIES} FROM headers"
 
+LANDED_CELLS = f"""
+WITH {_DELIVERIES}
+SELECT file_id, line_no, field_no, column_name, field AS cell_text
+FROM all_fields LEFT JOIN headers USING (file_id, field_no) WHERE NOT is_header AND field <> ''"""
+
 DELIVERY_COLUMN_TYPES = rf"""
 WITH {_DELIVERIES},
 cells AS (

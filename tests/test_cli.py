@@ -2,6 +2,7 @@ import pytest
 
 from panelmill import CheckFailed
 from panelmill.cli import job_parameter, main, read_warehouse
+from panelmill.plans.landing import landed_cells
 from panelmill.reports.sql import MOVING_AVERAGE
 from panelmill.revisions.sql import MERGED_SILVER
 from panelmill.sources.csv import read_export
@@ -34,6 +35,34 @@ def test_the_layers_one_by_one(spark, warehouse, run):
     assert jdbc_scan(spark, warehouse, "top_municipios_por_ano", "ano").count() == 6
 
 
+def test_a_dry_run_needs_no_warehouse(run, capsys):
+    run("silver", "bronze", "silver")
+    run("gold", "silver", "gold")
+    run("dry-run", "gold")
+    printed = capsys.readouterr().out
+    assert f"-- pib_por_municipio: {len(SILVER)} rows, 0 refused" in printed and printed.count("CREATE TABLE") == 4
+
+
+def test_landing_adds_each_file_once_and_leaves_earlier_loads_alone(spark, run, tmp_path, monkeypatch):
+    def die(*_):
+        raise ConnectionError
+
+    (tmp_path / "bronze" / "accounts.csv").write_text('Ano,Nome\n2010," a,""b"\n,"",extra\n')
+    run("land", "bronze", "output")
+    first_load = set(tmp_path.glob("output/**/*.parquet"))
+    (tmp_path / "bronze" / "later.csv").write_text("Nova,ANO\n x\n x\n")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("panelmill.sources.files.move", die)
+        run("land", "bronze", "output")
+    for _ in range(2):
+        run("land", "bronze", "output")
+
+    cells = [(2, 1, "ano", "2010"), (2, 2, "nome", ' a,"b'), (3, 3, None, "extra")]
+    later = [(2, 1, "nova", " x"), (3, 1, "nova", " x")]
+    assert_rows(landed_cells(spark, str(tmp_path / "output")).drop("file_id"), cells + later)
+    assert first_load < set(tmp_path.glob("output/**/*.parquet"))
+
+
 def test_a_look_at_a_table(run, odd_dir, capsys):
     run(f"inspect {input_path(odd_dir, 'federal_states')}")
     printed = capsys.readouterr().out
