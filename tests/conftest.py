@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelmill.operators import joins
 from panelmill.sources.warehouse import scratch_warehouse
 from tests import odd_tables
-from tests.helpers import settings, start_session
+from tests.helpers import assert_scalable, settings, start_session
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The input tables of about a thousand municipalities."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,6 +51,20 @@ def warehouse(spark):
         yield database
 
 
+@pytest.fixture(scope="module")
+def guarded_writes():
+    """Hold every plan that is written to `assert_scalable`. A job's result may be just a scan of what it wrote."""
+    begin = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert_scalable(rows)
+        begin(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: many tasks, hot keys, and next to nothing broadcast."""

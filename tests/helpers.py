@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -74,6 +75,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan pairs no two tables in full, calls no Python per row, and hands no whole table to one Python task."""
+    plan = physical_plan(rows)
+    python_in_one_task = r"MapIn.*\n(?:(?!.*Exchange).*\n)*.*Exchange SinglePartition"
+    assert not re.search(f"CartesianProduct|NestedLoopJoin|EvalPython|{python_in_one_task}", plan), plan
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
