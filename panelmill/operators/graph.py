@@ -41,14 +41,16 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "neighbour"), back)))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, link_count: int) -> DataFrame:
     """Each linked node with the ``root`` that it has in each block, and the least of these as its ``leader``.
 
     Blocks are runs of the links in order of id, which keeps a neighbourhood together unless it is too large, and
     whole regions where near places have near ids. A node has one row per block at most, however many links it has.
+    Fuller blocks merge more in a pass, so there are no more tasks than the links can fill.
     """
     ordered = _both_ways(links).where(F.col("node") != F.col("neighbour")).distinct().orderBy("node", "neighbour")
-    roots = ordered.mapInArrow(partial(graph_blocks.find_roots, block_size=LINKS_PER_BLOCK), "node bigint, root bigint")
+    blocks = ordered.coalesce(2 * link_count // LINKS_PER_BLOCK + 1)
+    roots = blocks.mapInArrow(partial(graph_blocks.find_roots, block_size=LINKS_PER_BLOCK), "node bigint, root bigint")
     leader = F.min("root").over(Window.partitionBy("node"))
     return roots.withColumn("leader", leader).distinct()
 
@@ -59,12 +61,12 @@ def linked_components(links: DataFrame) -> DataFrame:
     In every pass, tasks merge what their own block of links connects. Roots that share a node are linked, and form
     the graph of the next pass. Even blocks of unrelated neighbourhoods leave only a fraction of the nodes, so the
     number of passes grows with the logarithm of a component's size (Lulli et al., "Cracker: Crumbling Large Graphs
-    into Connected Components", 2015).
+    into Connected Components", 2015). The links should be stored ones, as they are also counted.
     """
     with interim_tables(links.sparkSession) as store:
         merges = []
-        while not merges or not links.isEmpty():
-            roots, leads = store(_contract(links)), F.col("root") == F.col("leader")
+        while (link_count := links.count()) or not merges:
+            roots, leads = store(_contract(links, link_count)), F.col("root") == F.col("leader")
             merges.append(roots.where(leads).select("node", "leader"))
             links = roots.where(~leads).select("root", "leader").toDF("node", "neighbour")
 
@@ -77,7 +79,7 @@ def linked_components(links: DataFrame) -> DataFrame:
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``: the id of some node that it is connected with through the nodes."""
-    components = linked_components(links_among(links, nodes.select("node")))
+    components = linked_components(materialize(links_among(links, nodes.select("node"))))
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
