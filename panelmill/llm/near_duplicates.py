@@ -1,13 +1,15 @@
 """Groups of near-duplicate documents: MinHash bands propose, odd sketches verify, full shingle sets confirm.
 
 Copies of a text are one *node*, and nodes that share a band key form a *bucket*. No table ever lists a bucket's pairs.
-First each node is compared with one leader, which joins a group of any size at a cost in proportion to it. Only buckets
-that still hold several components afterwards are compared exhaustively, and then only across components. All comparing
-happens in *tiles* of bounded size, from which only the links that join two components come out.
+First each node is compared with a few leaders, which joins a group of any size at a linear cost. Only buckets
+that still hold several components afterwards are compared exhaustively, and then only across components; large ones are
+first thinned out by `panelmill.llm.crowds`. All comparing happens in *tiles* of bounded size, from which only the links
+that join two components come out.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.llm.arrays import changes, portions, ranges
+from panelmill.llm.crowds import MEMBER, thin_out
 from panelmill.llm.odd_sketch import Similarity, differing_bits, estimated_similarity
 from panelmill.llm.tasks import (
     Batches,
@@ -35,8 +38,10 @@ from panelmill.sources.scratch import Store, interim_tables, materialize
 # A tile compares two blocks of nodes. A node weighs its shingles plus a constant, which bounds a block's text and rows.
 BLOCK_WEIGHT = 250_000
 NODE_WEIGHT = 500
-# Leaders are tried again while buckets have so many blocks outside their main component, and that keeps shrinking.
-CROWDED_BLOCKS = 8
+LEADERS_PER_NODE = 4
+# A bucket is crowded if more than a block of it lies outside its main component. New leaders are tried for as long as
+# they shrink the crowds to this share.
+WORTHWHILE_SHRINKAGE = 0.75
 PAIRS_PER_STEP = 2**15
 ROWS_PER_STEP = 2**11
 
@@ -115,36 +120,42 @@ def _confirm(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
 
 
 def _in_tiles(seats: DataFrame, nodes: DataFrame) -> DataFrame:
-    return seats.join(nodes, "node").repartition("tile").sortWithinPartitions("tile")
+    # Spark would judge the seats by their size before they were multiplied, and might broadcast them.
+    return seats.join(nodes.hint("merge"), "node").repartition("tile").sortWithinPartitions("tile")
+
+
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + NODE_WEIGHT).alias("weight")
 
 
 def _open_buckets(members: DataFrame, attempt: int, store: Store) -> DataFrame:
     """The members of buckets that have several components, with what their bucket looks like.
 
-    That is its ``main`` component, a ``leader`` drawn from it, and the blocks that it and the rest take up.
+    That is its ``main`` component, a ``leader`` drawn from it, and the blocks that it and the rest take up. A bucket
+    that fits one block as a whole needs none for its main component.
     """
     lot = F.min(F.struct(F.xxhash64("node", F.lit(attempt)).alias("lot"), "node")).alias("drawn")
-    sizes = F.count("*").alias("nodes"), F.sum("weight").alias("weight")
-    parts = members.groupBy("bucket", "component").agg(*sizes, lot)
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), _weight(), lot)
     largest = F.min(F.struct(-F.col("nodes"), "drawn", "component", "weight")).alias("largest")
     buckets = parts.groupBy("bucket").agg(largest, F.sum("weight").alias("weight"))
-    described = buckets.select(
+    whole, main = F.col("weight") / BLOCK_WEIGHT, F.col("largest.weight") / BLOCK_WEIGHT
+    described = buckets.where(main < whole).select(
         "bucket",
         F.col("largest.component").alias("main"),
         F.col("largest.drawn.node").alias("leader"),
-        F.ceil(F.col("largest.weight") / BLOCK_WEIGHT).alias("main_blocks"),
-        F.ceil((F.col("weight") - F.col("largest.weight")) / BLOCK_WEIGHT).alias("rest_blocks"),
+        F.when(whole > 1, F.ceil(main)).otherwise(0).alias("main_blocks"),
+        F.ceil(whole - main).alias("rest_blocks"),
     )
-    return store(members.join(store(described.where(F.col("rest_blocks") > 0)), "bucket"))
+    return store(members.join(store(described), "bucket"))
 
 
 def _leader_seats(members: DataFrame, store: Store) -> DataFrame:
-    """Tiles in which each node outside a main component faces the leader with which it shares most buckets."""
-    outside = members.where(F.col("component") != F.col("main"))
-    shared = outside.groupBy("node", "component", "weight", "leader", "main").count()
-    best = F.max(F.struct("count", "leader", "main")).alias("best")
-    followers = store(shared.groupBy("node", "component", "weight").agg(best).select("*", "best.*").drop("best"))
-    leaders = store(followers.groupBy("leader", "main").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks")))
+    """Tiles in which each node outside a main component faces the leaders with which it shares most buckets."""
+    follower = ["node", "component", "n_shingles"]
+    shared = members.where(F.col("component") != F.col("main")).groupBy(*follower, "leader", "main").count()
+    choice = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "leader"))
+    followers = shared.withColumn("choice", choice).where(F.col("choice") <= LEADERS_PER_NODE)
+    leaders = store(followers.groupBy("leader", "main").agg(F.ceil(_weight() / BLOCK_WEIGHT).alias("blocks")))
 
     def seats(rows: DataFrame, block: Column, node: str, component: str, leads: bool) -> DataFrame:
         tile = F.xxhash64("leader", "block").alias("tile"), F.lit(0).alias("band")
@@ -160,8 +171,8 @@ def _leader_seats(members: DataFrame, store: Store) -> DataFrame:
 
 def _exhaustive_seats(members: DataFrame) -> DataFrame:
     """A tile for every two blocks of a bucket, and for each block with itself, but none within the main component."""
-    in_main, lot = F.col("component") == F.col("main"), F.xxhash64("node")
-    rest_blocks, main_blocks = F.col("rest_blocks"), F.col("main_blocks")
+    rest_blocks, main_blocks, lot = F.col("rest_blocks"), F.col("main_blocks"), F.xxhash64("node")
+    in_main = (F.col("component") == F.col("main")) & (main_blocks > 0)
     block = F.when(in_main, rest_blocks + F.pmod(lot, main_blocks)).otherwise(F.pmod(lot, rest_blocks))
     facing = F.sequence(F.lit(0), F.when(in_main, rest_blocks).otherwise(rest_blocks + main_blocks) - 1)
     return members.withColumns({"block": block, "facing": F.explode(facing)}).select(
@@ -175,36 +186,42 @@ def _exhaustive_seats(members: DataFrame) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = rows.drop("component").join(components, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _band_buckets(nodes: DataFrame, store: Store) -> DataFrame:
+    """The members of all buckets with several nodes, each still a component of its own, and a ``leader`` for each."""
+    banded = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    leader = F.min_by("node", F.xxhash64("node")).alias("leader")
+    shared = store(banded.groupBy("bucket").agg(F.count("*").alias("nodes"), leader).where(F.col("nodes") > 1))
+    return store(banded.join(shared, "bucket")).withColumns({"component": F.col("node"), "main": F.col("leader")})
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The ``component`` of each ``node`` that is like any other."""
-    weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
-    banded = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
-    shared = store(banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    members = store(banded.join(shared, "bucket", "semi").withColumn("component", F.col("node")))
-    suspects = store(nodes.join(members.select("node").distinct(), "node", "semi"))
+    members = _band_buckets(nodes, store)
+    suspects = nodes.join(members.select("node").distinct(), "node", "semi")
     suspects = store(texts.join(suspects, "row_key").select("node", "bands", "odd", "text"))
 
     def confirmed(seats: DataFrame) -> DataFrame:
         confirm = partial(_confirm, similarity=similarity)
         return store(map_batches(_in_tiles(seats, suspects), confirm, "node bigint, neighbour bigint"))
 
-    links, crowd = None, None
-    members = _open_buckets(members, 0, store)
+    links, crowd, is_crowded = [], math.inf, F.col("rest_blocks") > 1
     for attempt in count(1):
-        found = confirmed(_leader_seats(members, store))
-        links = found if links is None else links.union(found)
-        relabelled = _labelled(members.select(banded.columns), linked_components(links))
-        members, crowd_before = _open_buckets(store(relabelled), attempt, store), crowd
-        crowd = members.where((F.col("rest_blocks") >= CROWDED_BLOCKS) & (F.col("component") != F.col("main"))).count()
-        if not crowd or (crowd_before and crowd > 0.75 * crowd_before):
+        links.append(confirmed(_leader_seats(members, store)))
+        components = linked_components(reduce(DataFrame.union, links))
+        members = _open_buckets(_labelled(members.select(MEMBER), components), attempt, store)
+        if attempt == 1 and (thinned := thin_out(members, is_crowded, suspects, similarity, store)):
+            members = _open_buckets(thinned, attempt, store)
+        crowd, crowd_before = members.where(is_crowded & (F.col("component") != F.col("main"))).count(), crowd
+        if not 0 < crowd < WORTHWHILE_SHRINKAGE * crowd_before:
             break
 
     unscreened = _in_tiles(_exhaustive_seats(members), suspects.drop("text"))
-    screened = store(map_batches(unscreened, partial(_screen, similarity=similarity), _SEAT))
-    return linked_components(links.union(confirmed(screened)))
+    screened = map_batches(unscreened, partial(_screen, similarity=similarity), _SEAT)
+    return linked_components(reduce(DataFrame.union, links, confirmed(screened)))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -213,10 +230,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row_key", F.unhex(F.md5(identity)))
 
 
-def _once_each(keyed: DataFrame) -> DataFrame:
-    """One row for each ``row_key``. Spark drops repeats within a task before it shuffles."""
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("doc_id"))
-    return keyed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+def _once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of the key. Spark drops repeats within a task before it shuffles."""
+    copy = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,11 +241,11 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with interim_tables(spark) as store, releasing_shuffles(spark):
         sketches = map_batches(spread(texts), partial(_sketch, similarity=similarity), _SKETCHES)
         sketches = store(sketches.withColumn("row", F.monotonically_increasing_id()))
-        originals = store(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("node")))
-        nodes = store(sketches.withColumnRenamed("row", "node").join(originals, "node", "semi"))
-        components = _components(nodes, _once_each(texts), similarity, store)
+        nodes = store(_once_each(sketches.where(F.col("n_shingles") > 0), "digest").withColumnRenamed("row", "node"))
+        components = _components(nodes, _once_each(texts, "row_key"), similarity, store)
 
-        copies = sketches.drop("bands", "odd").join(store(_labelled(originals, components)), "digest", "left")
+        originals = _labelled(nodes.select("digest", "node"), components)
+        copies = sketches.drop("bands", "odd").join(originals, "digest", "left")
         rows = store(copies.withColumn("component", F.coalesce("component", "row")))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "row")).alias("first")
         heads = rows.groupBy("component").agg(first)
@@ -254,4 +271,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The one kept row of each of the `near_duplicate_groups`, unchanged. Rows alike in id and text count as one."""
     others = OtherColumns(docs, "doc_id", "text")
     kept = _verdicts(others.rows, similarity).where("kept")
-    return others.restore(_once_each(_keyed(others.rows)).join(kept, "row_key", "semi"))
+    return others.restore(_once_each(_keyed(others.rows), "row_key").join(kept, "row_key", "semi"))
