@@ -2,7 +2,6 @@
 
 import argparse
 import json
-import logging
 import os
 import tomllib
 from collections.abc import Callable, Sequence
@@ -12,6 +11,7 @@ from pkgutil import resolve_name
 from pyspark.sql import SparkSession
 
 from panelmill.accounts import FARM_OUTPUT, yearly_table
+from panelmill.errors import show_progress
 from panelmill.operators.profile import preview_table, profile_table
 from panelmill.plans.deliveries import convert_semicolon_files, ingest_deliveries
 from panelmill.plans.gold import run_gold, store_statistics
@@ -221,6 +221,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("panelmill").setLevel(logging.INFO)
+    show_progress()
     args.run(application_session(f"panelmill {args.command}"), args)

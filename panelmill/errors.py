@@ -7,6 +7,12 @@ from contextlib import contextmanager
 log = logging.getLogger("panelmill")
 
 
+def show_progress() -> None:
+    """Print the outcome of every step, for applications that have no logging of their own."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+
+
 class HeaderError(ValueError):
     """An input lacks a required column or names one twice."""
 

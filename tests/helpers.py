@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from panelmill.session import local_session
 
+# Spark gives a stage up after its fourth failure in a row.
+LOSSES = 3
+
 
 def start_session(shared_folder: Path) -> SparkSession:
     """A local session, which gets the given shared folder unless it already has one."""
@@ -82,6 +86,27 @@ def assert_scalable(rows: DataFrame) -> None:
     assert not re.search(f"CartesianProduct|NestedLoopJoin|EvalPython|{python_in_one_task}", plan), plan
 
 
+def despite_lost_shuffles(spark: SparkSession, check: Callable[[], None]) -> None:
+    """Run a check, and drop all shuffle files a few times while it reads some."""
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    status = spark.sparkContext.statusTracker()
+
+    def is_reading_a_shuffle() -> bool:
+        running = map(status.getJobInfo, status.getActiveJobsIds())
+        return any(info and len(info.stageIds) > 1 for info in running)
+
+    losses = 0
+    with ThreadPoolExecutor(1) as pool:
+        checking = pool.submit(check)
+        while losses < LOSSES and wait([checking], timeout=0.005).not_done:
+            if is_reading_a_shuffle():
+                shuffles.removeOutputsOnExecutor(spark.sparkContext.getConf().get("spark.executor.id"))
+                losses += 1
+                wait([checking], timeout=0.3)
+        checking.result()
+    assert losses > 0
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
