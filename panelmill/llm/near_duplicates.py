@@ -33,6 +33,7 @@ from panelmill.llm.tasks import (
 )
 from panelmill.llm.texts import LOWER_CASE, Words, flatten, unflatten
 from panelmill.operators.graph import linked_components
+from panelmill.operators.joins import HotKeys
 from panelmill.sources.scratch import Store, interim_tables, materialize
 
 # A tile compares two blocks of nodes. A node weighs its shingles plus a constant, which bounds a block's text and rows.
@@ -119,13 +120,13 @@ def _confirm(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
         yield {"node": list(parents), "neighbour": list(parents.values())}
 
 
-def _in_tiles(seats: DataFrame, nodes: DataFrame) -> DataFrame:
+def _in_tiles(seats: DataFrame, nodes: DataFrame, hot: HotKeys = HotKeys(None)) -> DataFrame:
     # Spark would judge the seats by their size before they were multiplied, and might broadcast them.
-    return seats.join(nodes.hint("merge"), "node").repartition("tile").sortWithinPartitions("tile")
+    return hot.join(seats, nodes, "node", spread="tile", hint="merge").repartition("tile").sortWithinPartitions("tile")
 
 
 def _weight() -> Column:
-    return F.sum(F.col("n_shingles") + NODE_WEIGHT).alias("weight")
+    return F.sum(F.least(F.col("n_shingles") + NODE_WEIGHT, F.lit(BLOCK_WEIGHT))).alias("weight")
 
 
 def _open_buckets(members: DataFrame, attempt: int, store: Store) -> DataFrame:
@@ -204,13 +205,13 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, stor
     suspects = nodes.join(members.select("node").distinct(), "node", "semi")
     suspects = store(texts.join(suspects, "row_key").select("node", "bands", "odd", "text"))
 
-    def confirmed(seats: DataFrame) -> DataFrame:
-        confirm = partial(_confirm, similarity=similarity)
-        return store(map_batches(_in_tiles(seats, suspects), confirm, "node bigint, neighbour bigint"))
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        return store(map_batches(tiles, partial(_confirm, similarity=similarity), "node bigint, neighbour bigint"))
 
     links, crowd, is_crowded = [], math.inf, F.col("rest_blocks") > 1
     for attempt in count(1):
-        links.append(confirmed(_leader_seats(members, store)))
+        seats = _leader_seats(members, store)
+        links.append(confirmed(_in_tiles(seats, suspects, HotKeys.of(seats.where("is_left"), "node"))))
         components = linked_components(reduce(DataFrame.union, links))
         members = _open_buckets(_labelled(members.select(MEMBER), components), attempt, store)
         if attempt == 1 and (thinned := thin_out(members, is_crowded, suspects, similarity, store)):
@@ -221,7 +222,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, stor
 
     unscreened = _in_tiles(_exhaustive_seats(members), suspects.drop("text"))
     screened = map_batches(unscreened, partial(_screen, similarity=similarity), _SEAT)
-    return linked_components(reduce(DataFrame.union, links, confirmed(screened)))
+    return linked_components(reduce(DataFrame.union, links, confirmed(_in_tiles(screened, suspects))))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
