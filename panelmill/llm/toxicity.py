@@ -24,10 +24,6 @@ from panelmill.llm.texts import LETTERS_AND_DIGITS, Words, lists
 from panelmill.sources.scratch import interim_tables
 
 THRESHOLD = 0.3
-# With the number of examples, these bound the size of a model, which is broadcast.
-VOCABULARY_WORDS = 2**18
-TELLING_WORDS = 2**12
-WORDS_PER_EXAMPLE = 128
 # A word is telling if toxic examples have it so many times as often as others, and the G-test gives p < 0.001.
 LEAST_LIFT = 4
 LEAST_SIGNIFICANCE = 10.83
@@ -37,6 +33,20 @@ RIDGE = 0.01
 _EVIDENCE = "array<struct<doc_id: bigint, toxic: boolean, similarity: double>>"
 
 
+@dataclass(frozen=True)
+class ModelBounds:
+    """The most that a model holds, which is what makes it safe to broadcast: under 100 MB with these defaults.
+
+    The ``examples`` are drawn at random, the ``vocabulary`` is their commonest words, and of the telling words the most
+    significant are kept, overall and for each example.
+    """
+
+    examples: int = 30_000
+    vocabulary: int = 2**18
+    telling_words: int = 2**12
+    words_per_example: int = 128
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The hashes of the known words, and their inverse document frequencies."""
@@ -146,12 +156,12 @@ def _word_uses(examples: pa.RecordBatch) -> Columns:
     return {"word": hashes, "clean": clean, "toxic": toxic}
 
 
-def _example_words(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _example_words(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest words that several examples have, with their counts of clean and of toxic examples."""
     uses = map_chunks(examples, _word_uses, "word bigint, clean bigint, toxic bigint")
     counts = uses.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     total = F.col("clean") + F.col("toxic")
-    words = counts.where(total > 1).orderBy(total.desc(), F.desc("toxic"), "word").limit(VOCABULARY_WORDS).toArrow()
+    words = counts.where(total > 1).orderBy(total.desc(), F.desc("toxic"), "word").limit(limit).toArrow()
     return words["word"].to_numpy(), np.column_stack([words["clean"].to_numpy(), words["toxic"].to_numpy()])
 
 
@@ -175,36 +185,39 @@ def _weigh(words: np.ndarray, docs: DataFrame) -> Vocabulary:
     return Vocabulary(words, 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])))
 
 
-def _example_entries(examples: pa.RecordBatch, vocabulary: Broadcast, candidates: np.ndarray) -> Columns:
+def _example_entries(examples: pa.RecordBatch, vocabulary: Broadcast, candidates: np.ndarray, limit: int) -> Columns:
     vectors = vocabulary.value.vectors(examples["text"])
     priorities = pd.Index(candidates).get_indexer(vectors.terms)
     vectors, priorities = vectors.where(priorities >= 0), priorities[priorities >= 0]
     first, sizes = stretches(changes(vectors.rows))
-    vectors = vectors.where(np.lexsort((priorities, vectors.rows))[ranges(first, sizes.clip(max=WORDS_PER_EXAMPLE))])
+    vectors = vectors.where(np.lexsort((priorities, vectors.rows))[ranges(first, sizes.clip(max=limit))])
     return {"doc_id": examples["doc_id"].take(vectors.rows), "term": vectors.terms, "weight": vectors.weights}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, neighbours: int = 15) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, bounds: ModelBounds = ModelBounds(), neighbours: int = 15
+) -> ToxicityModel:
     """Index labelled examples, and calibrate the votes of so many ``neighbours`` by cross-validation.
 
-    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. At most ``max_examples`` labelled documents are drawn at random;
-    document frequencies come from all documents, labelled or not.
+    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. At most ``bounds.examples`` labelled documents are used, but
+    the document frequencies come from all documents, labelled or not.
 
     Labels that are null or belong to no document are ignored. An id counts once, with the greatest of its texts, and
     equal texts count once; either is toxic if any of its labels says so. Without toxic examples every score is low.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     with interim_tables(spark) as store:
-        examples = spread(store(_draw_examples(docs, labels, max_examples)))
+        examples = spread(store(_draw_examples(docs, labels, bounds.examples)))
         labelled = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
         doc_ids, toxic = labelled["doc_id"].to_numpy(), labelled["toxic"].to_numpy()
-        words, with_word = _example_words(examples)
+        words, with_word = _example_words(examples, bounds.vocabulary)
         vocabulary = _weigh(words, docs)
 
         # Wider than the telling words, so that each fold can make its own choice.
         significance = _significance(with_word, np.bincount(toxic, minlength=2))
-        candidates = np.argsort(-significance, kind="stable")[: min(TELLING_WORDS, np.count_nonzero(significance))]
-        listed = partial(_example_entries, vocabulary=spark.sparkContext.broadcast(vocabulary), candidates=candidates)
+        candidates = np.argsort(-significance, kind="stable")[: np.count_nonzero(significance)][: bounds.telling_words]
+        shared = spark.sparkContext.broadcast(vocabulary)
+        listed = partial(_example_entries, vocabulary=shared, candidates=candidates, limit=bounds.words_per_example)
         entries = map_chunks(examples, listed, "doc_id bigint, term bigint, weight double").toArrow()
 
     entries = entries.sort_by([("doc_id", "ascending"), ("term", "ascending")])

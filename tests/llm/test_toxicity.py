@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 
 from panelmill.llm import reports
 from panelmill.llm.block_max import BlockMaxIndex, Vectors
-from panelmill.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from panelmill.llm.toxicity import THRESHOLD, ModelBounds, drop_toxic, fit_toxicity, score_toxicity
 from panelmill.sources.lake import load
 from tests.helpers import table
 from tests.llm.corpora import assert_carried, awkward_rows, documents, with_clashing_columns
@@ -92,7 +92,7 @@ def test_the_sample_is_bounded_and_awkward_labels_are_settled(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     fitted = fit_toxicity(docs, with_clashing_columns(labels))
     assert dict(zip(fitted.doc_ids, fitted.toxic)) == {1: False, 9: True, 10: False}
-    assert len(fit_toxicity(docs, labels, max_examples=2).doc_ids) == 2
+    assert len(fit_toxicity(docs, labels, ModelBounds(examples=2)).doc_ids) == 2
 
 
 def test_empty_tables(spark):
