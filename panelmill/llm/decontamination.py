@@ -2,11 +2,12 @@
 
 Both sides are normalised alike: A to Z become lower case, and every ASCII character other than a letter or digit
 separates words. The automaton holds every window of the benchmark, so one scan of a text finds all of them, and the
-corpus is never shuffled.
+corpus needs no shuffle.
 """
 
 import math
-from functools import cached_property, partial
+from collections.abc import Iterable
+from functools import cached_property, partial, reduce
 from itertools import chain
 
 import ahocorasick
@@ -70,6 +71,16 @@ def _in_characters(spans: Spans, words: Words) -> Spans:
     return spans._replace(starts=starts - origins, ends=ends - origins)
 
 
+def _with_items(known: pa.Array, rows: np.ndarray, numbers: np.ndarray, matcher: _Matcher) -> pa.Array:
+    """For each row, the sorted ids of its known items and of those that have any window found in it."""
+    rows, numbers = np.unique([rows, numbers], axis=1)
+    item_lists = pa.concat_arrays([matcher.item_ids.take(numbers).cast(known.type), known])
+    holders = np.repeat(np.append(rows, np.arange(len(known))), item_lists.value_lengths().fill_null(0).to_numpy())
+    items = pa.table({"row": holders, "item": item_lists.flatten()}).group_by(["row", "item"], use_threads=False)
+    items = items.aggregate([]).sort_by([("row", "ascending"), ("item", "ascending")])
+    return lists(items["row"].to_numpy(), items["item"].combine_chunks(), len(known))
+
+
 def _add_findings(docs: pa.RecordBatch, matcher: Broadcast) -> Columns:
     """Scan a chunk, and unite what turns up with the findings that it already has."""
     words = Words.of(docs["text"], LETTERS_AND_DIGITS)
@@ -81,19 +92,23 @@ def _add_findings(docs: pa.RecordBatch, matcher: Broadcast) -> Columns:
 
     known = Spans.merging(docs["word_spans"])
     spans = Spans(*merge_spans(*np.hstack([[rows, starts, ends], known[:3]])), len(docs))
-    item_lists = pa.concat_arrays([matcher.value.item_ids.take(numbers).cast(docs["item_ids"].type), docs["item_ids"]])
-    holders = np.repeat(np.append(rows, np.arange(len(docs))), item_lists.value_lengths().to_numpy())
-    items = pa.table({"row": holders, "item": item_lists.flatten()}).group_by(["row", "item"], use_threads=False)
-    items = items.aggregate([]).sort_by([("row", "ascending"), ("item", "ascending")])
     return {
         "n_words": words.counts,
         "n_hit": spans.lengths(),
-        "item_ids": lists(items["row"].to_numpy(), items["item"].combine_chunks(), len(docs)),
+        "item_ids": _with_items(docs["item_ids"], rows, numbers, matcher.value),
         "word_spans": spans.column(),
         "char_spans": _in_characters(spans, words).column(),
     }
 
 
+def _findings_by_text(scans: Iterable[DataFrame]) -> DataFrame:
+    """Run scans one after the other, and gather what they find under the ``digest`` of the text."""
+    found = ["word_spans", "item_ids"]
+    hits = [materialize(scan.where("n_hit > 0").select(F.md5("text").alias("digest"), *found)) for scan in scans]
+    united = [F.flatten(F.collect_set(name)).alias(name) for name in found]
+    return materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(*united))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, automaton_bytes: int = AUTOMATON_BYTES
 ) -> DataFrame:
@@ -105,7 +120,7 @@ def find_contamination(
     ``char_spans`` in code points of the original text. Spans count from 0 and exclude their end.
 
     The windows are measured before they are broadcast. Beyond ``automaton_bytes`` they are divided among several
-    automata, at the price of a pass over the corpus for each and with the same result.
+    automata, with the same result, at the price of a scan for each and one join.
 
     A null or empty text has no words, on either side, and an empty benchmark finds nothing. An item without an id
     hits words but isn't listed. Repeated items count once. Each document row is judged alone and whole.
@@ -117,15 +132,19 @@ def find_contamination(
     size = windows.agg(F.sum(F.length("window") + F.size("item_ids"))).first()[0] or 1
     passes = math.ceil(size / automaton_bytes)
 
-    others = OtherColumns(docs, "text")
-    nothing = {"word_spans": F.array().cast(SPANS), "item_ids": F.array().cast(f"array<{id_type}>")}
-    found = spread(others.rows).withColumns(nothing)
-    added = f"n_words bigint, n_hit bigint, item_ids array<{id_type}>, word_spans {SPANS}, char_spans {SPANS}"
-    for number in range(passes):
+    def scan(rows: DataFrame, number: int) -> DataFrame:
         share = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == number)
         matcher = spark.sparkContext.broadcast(_Matcher(share.toArrow()))
-        found = extend_chunks(materialize(found) if number else found, partial(_add_findings, matcher=matcher), added)
-    return others.restore(found.withColumn("contaminated", F.col("n_hit") > 0), *FINDINGS)
+        added = f"n_words bigint, n_hit bigint, item_ids array<{id_type}>, word_spans {SPANS}, char_spans {SPANS}"
+        return extend_chunks(rows, partial(_add_findings, matcher=matcher), added)
+
+    others = OtherColumns(docs, "text")
+    nothing = {"word_spans": F.lit(None).cast(SPANS), "item_ids": F.lit(None).cast(f"array<{id_type}>")}
+    rows = spread(others.rows).withColumns(nothing)
+    if passes > 1:
+        known = _findings_by_text(scan(rows.select("text", *nothing), number) for number in range(1, passes))
+        rows = rows.drop(*nothing).join(known, F.md5("text") == F.col("digest"), "left")
+    return others.restore(scan(rows, 0).withColumn("contaminated", F.col("n_hit") > 0), *FINDINGS)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
