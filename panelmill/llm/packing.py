@@ -50,13 +50,21 @@ def _cut_pieces(batches: Batches, encoder: Broadcast, longest: int) -> Iterator[
         }
 
 
-def _task_offsets(pieces: DataFrame) -> DataFrame:
-    """For each length and task, the sequences in longer buckets and those that earlier tasks put into this one."""
-    counts = materialize(pieces.groupBy("length", "task").count())
-    in_longer = F.sum("size").over(Window.orderBy(F.desc("length"))) - F.col("size")
-    buckets = counts.groupBy("length").agg(F.sum("count").alias("size")).select("length", in_longer.alias("in_longer"))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    return counts.select("length", "task", earlier.alias("earlier")).join(buckets, "length")
+def _numbered(pieces: DataFrame, longest: int) -> DataFrame:
+    """Add each piece's ``place`` in its bucket, and its ``sequence_id``, which also counts all longer pieces."""
+    length, powers = F.col("length"), [2**exponent for exponent in range(longest.bit_length())]
+    counts = materialize(pieces.groupBy(length, "task").count())
+    bucket_sizes = counts.groupBy(length).sum("count").take(len(powers))
+    in_longer = [sum(size for longer, size in bucket_sizes if longer > power) for power in powers]
+
+    earlier = F.sum("count").over(Window.partitionBy(length).orderBy("task")) - F.col("count")
+    by_power = F.array([F.max(F.when(length == power, F.col("earlier"))) for power in powers]).alias("from_earlier")
+    tasks = counts.withColumn("earlier", earlier).groupBy("task").agg(by_power)
+
+    exponent = F.bit_count(length - 1)
+    place = F.col("from_earlier")[exponent] + F.col("place_in_task")
+    numbers = {"place": place, "sequence_id": F.lit(in_longer)[exponent] + place}
+    return join_summary(pieces, tasks, "task", spread="place_in_task").withColumns(numbers)
 
 
 def pack_by_powers_of_two(
@@ -68,8 +76,9 @@ def pack_by_powers_of_two(
     ``ids`` as little-endian unsigned 32-bit integers. ``sequence_id`` counts from 0 without gaps, bucket by bucket from
     the longest. Within a bucket, each ``batch`` holds ``batch_tokens`` tokens, but for the last.
 
-    The tokens are never shuffled, so a bucket's sequences are numbered in the order in which the input is read. The
-    numbers are stored and don't change if an executor is lost.
+    A bucket's sequences are numbered in the order in which the input is read. That takes a summary with one row per
+    task, and no shuffle of the tokens while this is small enough to broadcast. The order is stored, so the numbers
+    don't change if an executor is lost.
 
     A null or empty text gives one sequence, the closing id. Rows with a repeated or null ``doc_id`` are packed like any
     other. No text is too long. Other columns are ignored, and no documents give no sequences.
@@ -79,14 +88,8 @@ def pack_by_powers_of_two(
     cut = partial(_cut_pieces, encoder=docs.sparkSession.sparkContext.broadcast(encoder), longest=longest)
     pieces = map_batches(spread(docs.select("doc_id", "text")), cut, _PIECES)
     pieces = materialize(pieces.withColumn("task", F.spark_partition_id()))
-
-    place = F.col("earlier") + F.col("place_in_task")
-    numbers = (
-        (F.col("in_longer") + place).alias("sequence_id"),
-        F.floor(place * F.col("length") / batch_tokens).alias("batch"),
-    )
-    placed = join_summary(pieces, _task_offsets(pieces), ["length", "task"], spread="place_in_task")
-    return placed.select(*numbers, "doc_id", "start", "length", "doc_tokens", "ids")
+    batch = F.floor(F.col("place") * F.col("length") / batch_tokens).alias("batch")
+    return _numbered(pieces, longest).select("sequence_id", batch, "doc_id", "start", "length", "doc_tokens", "ids")
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -77,6 +77,7 @@ class Encoder:
     """Encodes documents without special tokens, truncation or padding, and closes each with ``end_id``.
 
     Only the process that makes it reads the file. Broadcast it, so that each Python worker keeps one for a whole job.
+    Bytes that aren't valid UTF-8 are read as replacement characters.
     """
 
     def __init__(self, vocabulary_file: str, end_id: int):
@@ -102,7 +103,7 @@ class Encoder:
     def _encode_anew(self, pieces: pa.Array) -> pa.Table:
         parts = [_MEMO_SCHEMA.empty_table()]
         for rows in portions(pc.binary_length(pieces).to_numpy(), CALL_BYTES):
-            strings = pieces[rows].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            strings = [piece.decode(errors="replace") for piece in np.asarray(pieces[rows])]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.table([pieces[rows], [encoding.ids for encoding in encodings]], schema=_MEMO_SCHEMA))
         return pa.concat_tables(parts).combine_chunks()

@@ -66,6 +66,12 @@ def test_a_full_memory_starts_afresh(tokenizer_dir, monkeypatch):
         assert_encodes_like_the_library(encoder, path, [prose(seed, 200)])
 
 
+def test_broken_bytes_are_read_as_replacement_characters(tokenizer_dir):
+    # The text is corrupted on purpose.
+    ids, _ = encoder_of(tokenizer_dir / STREAM_VOCABULARY).encode(pa.array([b"caf\xc3 au lait"]))
+    assert ids.tolist() == whole_ids(tokenizer_dir / STREAM_VOCABULARY, "caf\ufffd au lait")
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tokenizer_dir, tmp_path):
     definition = json.loads((tokenizer_dir / STREAM_VOCABULARY).read_text("utf-8"))
     definition["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
