@@ -102,12 +102,15 @@ def _remove_characters(docs: pa.RecordBatch) -> Columns:
     return {"remaining": remaining.take(pa.array(np.arange(len(docs)), mask=spans.lengths() == 0))}
 
 
-def cut_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, min_bytes: int = 200, length: str = "n_chars") -> DataFrame:
     """The documents with every character cut from their ``text`` of which `remove_repeated_bytes` takes a byte.
 
     A document that loses all its text goes. One that loses nothing stays as it is, even if its text is null or empty.
+    The others have their characters counted anew, if the table has the column ``length``.
     """
-    others = OtherColumns(docs, "doc_id", "text")
+    others = OtherColumns(docs, "doc_id", "text", length)
     cut = extend_chunks(_marked(others.rows, min_bytes), _remove_characters, "remaining string")
     left = cut.where(~F.col("remaining").eqNullSafe(""))
+    if length in docs.columns:
+        left = left.withColumn(length, F.coalesce(F.length("remaining").cast(docs.schema[length].dataType), length))
     return others.restore(left.withColumn("text", F.coalesce("remaining", "text")))
