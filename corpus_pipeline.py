@@ -5,16 +5,20 @@ but the last return the columns that they were given. Rows with nulls or empty t
 drop them, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from panelmill.errors import log, reported, show_progress
 from panelmill.llm.decontamination import drop_contaminated
 from panelmill.llm.near_duplicates import drop_near_duplicates
-from panelmill.llm.packing import pack_by_powers_of_two
+from panelmill.llm.packing import pack_by_powers_of_two, write_buckets
 from panelmill.llm.reports import PACKING_VOCABULARY, named_encoder, training_labels
 from panelmill.llm.suffix_dedup import cut_repeated_passages
 from panelmill.llm.tasks import releasing_shuffles
 from panelmill.llm.toxicity import drop_toxic, fit_toxicity
+from panelmill.session import application_session
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import interim_tables, materialize
 
@@ -31,10 +35,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all passages of 200 bytes or more that occur twice, drop what is emptied, and recount ``n_chars``."""
-    cut = cut_repeated_passages(docs)
-    if "n_chars" not in docs.columns:
-        return cut
-    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return cut_repeated_passages(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` table of a folder through all stages, and return the training sequences."""
     docs = load(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
     with interim_tables(spark) as store, releasing_shuffles(spark):
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            with reported(name):
+                keep = materialize if stage is pack else store
+                docs = keep(stage(spark, docs, sf_dir))
+            log.info("%s gave %d rows", name, docs.count())
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store its sequences with a folder for each length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="new location for the sequences")
+    args = parser.parse_args(argv)
+    show_progress()
+    write_buckets(run(application_session("corpus pipeline"), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
