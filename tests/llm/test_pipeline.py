@@ -51,9 +51,10 @@ def test_each_stage_takes_what_it_should_and_nothing_else(spark, corpus_dir):
         assert_carried(docs)
 
 
-def test_a_run_packs_exactly_the_clean_text(spark, corpus_dir, tokenizer_dir):
+def test_a_run_packs_exactly_the_clean_text(spark, corpus_dir, tokenizer_dir, tmp_path):
+    corpus_pipeline.main(["--tables", corpus_dir, "--output", str(tmp_path / "sequences")])
     tokenizer, packed = Tokenizer.from_file(str(tokenizer_dir / PACKING_VOCABULARY)), {}
-    for row in corpus_pipeline.run(spark, corpus_dir).orderBy("start").collect():
+    for row in spark.read.parquet(str(tmp_path / "sequences")).orderBy("start").collect():
         packed.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, ID_TYPE))
     assert packed == {doc_id: [*tokenizer.encode(text or "").ids, END_ID] for doc_id, text in CUT + CLEAN}
 
