@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents: MinHash bands propose, odd sketches verify, full shingle sets confirm.
 
 Copies of a text are one *node*, and nodes that share a band key form a *bucket*. No table ever lists a bucket's pairs.
-First each node is compared with a few leaders, which joins a group of any size at a linear cost. Only buckets
-that still hold several components afterwards are compared exhaustively, and then only across components; large ones are
-first thinned out by `panelmill.llm.crowds`. All comparing happens in *tiles* of bounded size, from which only the links
-that join two components come out.
+First each node is compared with a few leaders, which joins a group of any size at a linear cost. Only buckets that
+still hold several components afterwards are compared exhaustively, and then only across components; large ones are
+first thinned out by `panelmill.llm.crowds`.
+
+All comparing happens in *tiles* of bounded size. A *seat* puts a node on the left of a tile, on its right or on both,
+and a task compares the two sides. Only the links that join two components come out.
 """
 
 import math
@@ -214,7 +216,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, stor
         links.append(confirmed(_in_tiles(seats, suspects, HotKeys.of(seats.where("is_left"), "node"))))
         components = linked_components(reduce(DataFrame.union, links))
         members = _open_buckets(_labelled(members.select(MEMBER), components), attempt, store)
-        if attempt == 1 and (thinned := thin_out(members, is_crowded, suspects, similarity, store)):
+        if attempt == 1 and (thinned := thin_out(members, is_crowded, suspects, similarity, store)) is not None:
             members = _open_buckets(thinned, attempt, store)
         crowd, crowd_before = members.where(is_crowded & (F.col("component") != F.col("main"))).count(), crowd
         if not 0 < crowd < WORTHWHILE_SHRINKAGE * crowd_before:
