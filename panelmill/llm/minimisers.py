@@ -15,38 +15,23 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm import arrays
+from panelmill.llm import arrays, parcels
 from panelmill.llm.arrays import changes, find, mix, owners, portions, ranges, stretches
-from panelmill.llm.tasks import Batches, Columns, map_batches, map_chunks, releasing_shuffles, spread
+from panelmill.llm.tasks import Batches, Columns, chunks, map_batches, map_chunks, releasing_shuffles, spread
 from panelmill.llm.texts import excerpts, numbered
 from panelmill.sources.scratch import interim_tables, materialize
 
-# ``start`` and ``length`` count units of the document. ``recurs`` says that the minimiser is in the run more than once,
-# without which a run cannot repeat itself. A run that is known to be a repeat as a whole travels without its text.
-RUN = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
-        "start": pa.int32(),
-        "length": pa.int32(),
-        "family": pa.int64(),
-        "recurs": pa.bool_(),
-        "text": pa.binary(),
-    }
-)
-
+# The runs that a task gathers before it packs them, and those in a bucket.
+GATHERED_BYTES = 24 * 2**20
 BUCKET_BYTES = 24 * 2**20
 # The runs that are compared at a time, and the windows whose minimisers are worked out at a time.
 PORTION_BYTES = 4 * 2**20
@@ -57,8 +42,7 @@ SAMPLE_RATE = 128
 HEAVY_RUNS = 32
 MOST_HEAVY_FAMILIES = 1_000_000
 
-_NO_RUNS = pa.RecordBatch.from_pylist([], RUN)
-_PARCELS = "bucket int, parcel binary"
+_NO_RUNS = pa.RecordBatch.from_pylist([], parcels.RUN)
 
 
 class Units(NamedTuple):
@@ -160,7 +144,7 @@ def _cut(texts: pa.RecordBatch, windows: Windows, gram: int) -> pa.RecordBatch:
         "recurs": np.searchsorted(leading, starts + counts - 1) > np.searchsorted(leading, starts),
         "text": excerpts(units.data, *(spans if units.edges is None else units.edges[spans])),
     }
-    return pa.record_batch(columns).cast(RUN)
+    return pa.record_batch(columns).cast(parcels.RUN)
 
 
 def _family_totals(runs: pa.RecordBatch, amounts: np.ndarray | None = None) -> np.ndarray:
@@ -219,19 +203,15 @@ def _heavy_families(docs: DataFrame, windows: Windows) -> Broadcast:
     return heavy
 
 
-def _pack(docs: pa.RecordBatch, windows: Windows, heavy: list[np.ndarray], bucket_count: int) -> Columns:
-    """One compressed parcel of a chunk's runs for each bucket."""
-    runs = pa.concat_batches(_cut_documents(docs, windows, heavy))
-    families = runs["family"].to_numpy()
-    addresses = np.where(runs["text"].is_valid(), families, runs["text_hash"].to_numpy() ^ (families << 32))
-    buckets = (addresses >> 32) % bucket_count
-    # Inside a bucket, the half of the hash that didn't choose it tells families apart well enough.
-    runs = runs.set_column(RUN.get_field_index("family"), "family", pa.array(families & 0xFFFFFFFF))
-    order = np.argsort(buckets, kind="stable")
-    runs, (first, sizes) = runs.take(order), stretches(changes(buckets[order]))
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(runs.slice(start, size).serialize()) for start, size in zip(first, sizes)]
-    return {"bucket": buckets[order[first]], "parcel": pa.array(parcels, pa.binary())}
+def _send(batches: Batches, windows: Windows, heavy: list[np.ndarray], bucket_count: int) -> Iterator[Columns]:
+    gathered = []
+    for docs in chunks(batches):
+        gathered += _cut_documents(docs, windows, heavy)
+        if sum(runs.nbytes for runs in gathered) >= GATHERED_BYTES:
+            runs, gathered = pa.concat_batches(gathered), []
+            yield parcels.pack(runs, bucket_count)
+    if gathered:
+        yield parcels.pack(pa.concat_batches(gathered), bucket_count)
 
 
 def _compare(runs: pa.RecordBatch, windows: Windows) -> Iterator[Columns]:
@@ -246,29 +226,34 @@ def _compare(runs: pa.RecordBatch, windows: Windows) -> Iterator[Columns]:
     yield from windows.repeats(_contested(pa.concat_batches([*comparable, runs]))[0])
 
 
-def _settle_bucket(parcels: Iterable[bytes], windows: Windows) -> Iterator[Columns]:
-    decompressor = zstandard.ZstdDecompressor()
-    held, room = [_NO_RUNS], 2 * BUCKET_BYTES
-    for parcel in chain(parcels, [None]):
-        if parcel is not None:
-            contents = decompressor.decompress(parcel)
-            held.append(pa.ipc.read_record_batch(contents, RUN))
-            room -= len(contents)
-        if parcel is None or room < 0:
-            runs, held = pa.concat_batches(held), []
-            yield _whole_marks(runs.filter(runs["text"].is_null()))
-            runs = runs.filter(runs["text"].is_valid())
-            runs, repeated = _fold(runs, windows)
-            yield _whole_marks(repeated)
-            held, room = [runs], max(BUCKET_BYTES, runs.nbytes)
-    for families in family_portions(_contested(held.pop())[0], PORTION_BYTES):
+def _settle_bucket(bucket: Iterable[tuple[bytes, bytes]], windows: Windows) -> Iterator[Columns]:
+    runs = _NO_RUNS
+    for arrived in parcels.unpack(bucket, 2 * BUCKET_BYTES):
+        yield _whole_marks(arrived.filter(arrived["text"].is_null()))
+        runs, repeated = _fold(pa.concat_batches([runs, arrived.filter(arrived["text"].is_valid())]), windows)
+        yield _whole_marks(repeated)
+    runs, _ = _contested(runs)
+    for families in family_portions(runs, PORTION_BYTES):
         yield from _compare(families, windows)
 
 
 def _settle_buckets(batches: Batches, windows: Windows) -> Iterator[Columns]:
-    rows = chain.from_iterable(zip(batch["bucket"].to_pylist(), batch["parcel"]) for batch in batches)
-    for _, bucket in groupby(rows, itemgetter(0)):
-        yield from _settle_bucket((parcel.as_py() for _, parcel in bucket), windows)
+    for bucket in parcels.by_bucket(batches):
+        yield from _settle_bucket(bucket, windows)
+
+
+def _layout(texts: DataFrame, windows: Windows) -> tuple[int, int]:
+    """The number of tasks, which follows the session, and that of buckets, which follows the text.
+
+    Each task works through equally many buckets, one after the other.
+    """
+    spark = texts.sparkSession
+    # A run has about half as many windows as a window has grams, and overlaps the next by all but one unit of a window.
+    overlap = 1 + 2 * (windows.size - 1) / (windows.size - windows.gram + 2)
+    run_bytes = overlap * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    buckets = max(math.ceil(run_bytes / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks, tasks * math.ceil(buckets / tasks)
 
 
 def with_repeated_spans(docs: DataFrame, windows: Windows, eligible: DataFrame | None = None) -> DataFrame:
@@ -280,13 +265,10 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, eligible: DataFrame |
     identity = F.col("doc_id").cast("bigint"), text_hash.alias("text_hash"), F.lit(0).alias("start")
     texts = (docs if eligible is None else eligible).select(*identity, "text")
 
-    # A run has about half as many windows as a window has grams, and overlaps the next by all but one unit of a window.
-    overlap = 1 + 2 * (windows.size - 1) / (windows.size - windows.gram + 2)
-    run_bytes = overlap * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(run_bytes / (2 * BUCKET_BYTES)))
+    tasks, bucket_count = _layout(texts, windows)
     heavy = _heavy_families(texts, windows)
-    parcels = map_chunks(spread(texts), lambda chunk: _pack(chunk, windows, heavy.value, 2 * tasks), _PARCELS)
-    buckets = parcels.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
+    sent = map_batches(spread(texts), lambda rows: _send(rows, windows, heavy.value, bucket_count), parcels.PARCEL)
+    buckets = sent.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
 
     settle = partial(_settle_buckets, windows=windows)
     marked = map_batches(buckets, settle, "doc_id bigint, text_hash bigint, start int, end int")

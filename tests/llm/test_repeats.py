@@ -50,9 +50,9 @@ def spans_from_one_bucket(texts: list[str], windows: minimisers.Windows) -> list
     """Send texts through a single bucket, two to a parcel, without Spark."""
     ids = list(range(len(texts)))
     docs = pa.record_batch({"doc_id": ids, "text_hash": ids, "start": [0] * len(ids), "text": texts})
-    packed = [minimisers._pack(docs[first : first + 2], windows, [], 1)["parcel"].to_pylist() for first in ids[::2]]
+    sent = [columns for first in ids[::2] for columns in minimisers._send([docs[first : first + 2]], windows, [], 1)]
     covered = [set() for _ in texts]
-    for marks in minimisers._settle_bucket(sum(packed, []), windows):
+    for marks in minimisers._settle_buckets(map(pa.record_batch, sent), windows):
         for doc_id, start, end in zip(marks["doc_id"].to_pylist(), marks["start"], marks["end"]):
             covered[doc_id].update(range(start, end))
     return [brute_force.spans_of(places) for places in covered]
