@@ -226,6 +226,22 @@ def _compare(runs: pa.RecordBatch, windows: Windows) -> Iterator[Columns]:
     yield from windows.repeats(_contested(pa.concat_batches([*comparable, runs]))[0])
 
 
+def _compare_distinct(runs: pa.RecordBatch, windows: Windows) -> Iterator[Columns]:
+    """`_compare` each text once, and hand its marks to all its copies.
+
+    Copies that outlast folding are in documents that cannot repeat each other, so they all fare alike.
+    """
+    texts = numbered(runs["text"])
+    order = np.argsort(texts, kind="stable")
+    first, copies = stretches(changes(texts[order]))
+    distinct = dict(zip(runs.column_names, runs.take(order[first]).columns))
+    numbers = {"text_hash": np.arange(len(first)), "start": np.zeros(len(first), np.int32)}
+    for found in _compare(pa.record_batch(distinct | numbers), windows):
+        marked = found["text_hash"].to_numpy()
+        starts, ends = (np.repeat(found[edge], copies[marked]) for edge in ("start", "end"))
+        yield marks(runs, order[ranges(first[marked], copies[marked])], starts, ends)
+
+
 def _settle_bucket(bucket: Iterable[tuple[bytes, bytes]], windows: Windows) -> Iterator[Columns]:
     runs = _NO_RUNS
     for arrived in parcels.unpack(bucket, 2 * BUCKET_BYTES):
@@ -234,7 +250,7 @@ def _settle_bucket(bucket: Iterable[tuple[bytes, bytes]], windows: Windows) -> I
         yield _whole_marks(repeated)
     runs, _ = _contested(runs)
     for families in family_portions(runs, PORTION_BYTES):
-        yield from _compare(families, windows)
+        yield from _compare_distinct(families, windows)
 
 
 def _settle_buckets(batches: Batches, windows: Windows) -> Iterator[Columns]:

@@ -12,6 +12,8 @@ from panelmill.llm.arrays import bounds_of, merge_spans, mix, owners, ranges
 
 SPACE = ord(" ")
 SPANS = "array<struct<start: bigint, end: bigint>>"
+# Arrow needs some hundred bytes for each view that it is copying.
+VIEWS_PER_COPY = 2**12
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -44,7 +46,8 @@ def unflatten(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes from each start to its end. They may overlap."""
     views = pa.LargeListViewArray.from_arrays(starts, ends - starts, pa.array(data))
-    return unflatten(views.flatten().to_numpy(), bounds_of(ends - starts))
+    parts = [views.slice(first, VIEWS_PER_COPY).flatten() for first in range(0, len(views), VIEWS_PER_COPY)]
+    return unflatten(np.concatenate([data[:0], *parts]), bounds_of(ends - starts))
 
 
 def numbered(strings: pa.Array) -> np.ndarray:

@@ -76,6 +76,18 @@ def test_a_bucket_folds_copies_while_they_arrive(monkeypatch):
         assert spans_from_one_bucket(texts, windows) == [row[3] for row in expected(list(enumerate(texts)))]
 
 
+def test_a_periodic_text_is_compared_by_its_few_distinct_runs():
+    compared = []
+
+    class Watched(WordWindows):
+        def repeats(self, runs):
+            compared.append(len(runs))
+            return super().repeats(runs)
+
+    assert spans_from_one_bucket(["la " * 50_000, "la " * 21], Watched(13, 4, 4096)) == [[], [(0, 21)]]
+    assert sum(compared) < 5
+
+
 @OPERATORS
 def test_awkward_rows(spark, operator, expected):
     assert_same(operator(documents(spark, awkward_rows())).drop("text"), expected(awkward_rows()))
