@@ -1,8 +1,8 @@
 """From raw documents to training sequences: five stages, each stored before the next one reads it.
 
 A stage takes the session, the documents that are left, and the folder with the ``labels`` and ``benchmark`` tables. All
-but the last return the columns that they were given. Rows with nulls or empty texts pass unless a stage has a reason to
-drop them, and an empty table stays empty.
+but the last return the columns that they were given, whatever their names. Every stage reads long texts whole, and
+gives no rows for none.
 """
 
 import argparse
@@ -24,27 +24,43 @@ from panelmill.sources.scratch import interim_tables, materialize
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic."""
+    """Drop the documents that their nearest labelled examples vote toxic.
+
+    Each row is scored by its text alone, so repeated rows fare alike. Null and empty texts stay unless the labels make
+    texts without any telling word likely to be toxic. Without labels, everything stays.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the least id of each group of documents that share 80% of their five-word shingles.
+
+    Of tied or repeated rows one stays, and a null id comes last. Null and empty texts are like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 200 bytes or more that occur twice, drop what is emptied, and recount ``n_chars``."""
+    """Cut out all passages of 200 bytes or more that occur twice, drop what is emptied, and recount ``n_chars``.
+
+    Ids don't matter, so repeated rows repeat each other. Texts that were null or empty to begin with stay.
+    """
     return cut_repeated_passages(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Each row is looked at alone. Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and cut them into sequences whose lengths are powers of two, up to 4,096."""
+    """Encode the documents and cut them into sequences whose lengths are powers of two, up to 4,096.
+
+    Every row is packed, whatever its id. A null or empty text gives the closing token alone.
+    """
     return pack_by_powers_of_two(docs, named_encoder(PACKING_VOCABULARY))
 
 
