@@ -30,9 +30,10 @@ from panelmill.llm.tasks import Batches, Columns, chunks, map_batches, map_chunk
 from panelmill.llm.texts import excerpts, numbered
 from panelmill.sources.scratch import interim_tables, materialize
 
-# The runs that a task gathers before it packs them, and those in a bucket.
-GATHERED_BYTES = 24 * 2**20
-BUCKET_BYTES = 24 * 2**20
+# The text that is cut at a time, the runs that a task gathers before it packs them, and those in a bucket.
+CUT_BYTES = 2**20
+GATHERED_BYTES = 16 * 2**20
+BUCKET_BYTES = 16 * 2**20
 # The runs that are compared at a time, and the windows whose minimisers are worked out at a time.
 PORTION_BYTES = 4 * 2**20
 SLAB_WINDOWS = 2**14
@@ -205,13 +206,18 @@ def _heavy_families(docs: DataFrame, windows: Windows) -> Broadcast:
 
 def _send(batches: Batches, windows: Windows, heavy: list[np.ndarray], bucket_count: int) -> Iterator[Columns]:
     gathered = []
-    for docs in chunks(batches):
+
+    def take_all() -> pa.RecordBatch:
+        runs = pa.concat_batches(gathered)
+        gathered.clear()
+        return runs
+
+    for docs in chunks(batches, CUT_BYTES):
         gathered += _cut_documents(docs, windows, heavy)
         if sum(runs.nbytes for runs in gathered) >= GATHERED_BYTES:
-            runs, gathered = pa.concat_batches(gathered), []
-            yield parcels.pack(runs, bucket_count)
+            yield parcels.pack(take_all(), bucket_count)
     if gathered:
-        yield parcels.pack(pa.concat_batches(gathered), bucket_count)
+        yield parcels.pack(take_all(), bucket_count)
 
 
 def _compare(runs: pa.RecordBatch, windows: Windows) -> Iterator[Columns]:
