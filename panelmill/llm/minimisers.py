@@ -191,20 +191,20 @@ def _largest_families(docs: DataFrame, windows: Windows, heavy: Broadcast) -> np
     return np.sort(largest.toArrow()["family"].to_numpy())
 
 
-def _heavy_families(docs: DataFrame, windows: Windows) -> Broadcast:
+def _heavy_families(sample: DataFrame, windows: Windows) -> Broadcast:
     """For each gram length in turn, the sorted families that a sample shows to have very many different runs."""
-    spark = docs.sparkSession
-    heavy = spark.sparkContext.broadcast([])
-    with interim_tables(spark) as store:
-        sample = store(docs.where(F.pmod("text_hash", F.lit(SAMPLE_RATE)) == 0))
-        for _ in windows.longer_grams:
-            if not len(found := _largest_families(sample, windows, heavy)):
-                break
-            heavy = spark.sparkContext.broadcast([*heavy.value, found])
+    context = sample.sparkSession.sparkContext
+    heavy = context.broadcast([])
+    for _ in windows.longer_grams:
+        if not len(found := _largest_families(sample, windows, heavy)):
+            break
+        heavy = context.broadcast([*heavy.value, found])
     return heavy
 
 
-def _send(batches: Batches, windows: Windows, heavy: list[np.ndarray], bucket_count: int) -> Iterator[Columns]:
+def _send(
+    batches: Batches, windows: Windows, heavy: list[np.ndarray], bucket_count: int, dictionary: bytes
+) -> Iterator[Columns]:
     gathered = []
 
     def take_all() -> pa.RecordBatch:
@@ -215,9 +215,9 @@ def _send(batches: Batches, windows: Windows, heavy: list[np.ndarray], bucket_co
     for docs in chunks(batches, CUT_BYTES):
         gathered += _cut_documents(docs, windows, heavy)
         if sum(runs.nbytes for runs in gathered) >= GATHERED_BYTES:
-            yield parcels.pack(take_all(), bucket_count)
+            yield parcels.pack(take_all(), bucket_count, dictionary)
     if gathered:
-        yield parcels.pack(take_all(), bucket_count)
+        yield parcels.pack(take_all(), bucket_count, dictionary)
 
 
 def _compare(runs: pa.RecordBatch, windows: Windows) -> Iterator[Columns]:
@@ -248,9 +248,9 @@ def _compare_distinct(runs: pa.RecordBatch, windows: Windows) -> Iterator[Column
         yield marks(runs, order[ranges(first[marked], copies[marked])], starts, ends)
 
 
-def _settle_bucket(bucket: Iterable[tuple[bytes, bytes]], windows: Windows) -> Iterator[Columns]:
+def _settle_bucket(bucket: Iterable[tuple[bytes, bytes]], windows: Windows, dictionary: bytes) -> Iterator[Columns]:
     runs = _NO_RUNS
-    for arrived in parcels.unpack(bucket, 2 * BUCKET_BYTES):
+    for arrived in parcels.unpack(bucket, 2 * BUCKET_BYTES, dictionary):
         yield _whole_marks(arrived.filter(arrived["text"].is_null()))
         runs, repeated = _fold(pa.concat_batches([runs, arrived.filter(arrived["text"].is_valid())]), windows)
         yield _whole_marks(repeated)
@@ -259,9 +259,9 @@ def _settle_bucket(bucket: Iterable[tuple[bytes, bytes]], windows: Windows) -> I
         yield from _compare_distinct(families, windows)
 
 
-def _settle_buckets(batches: Batches, windows: Windows) -> Iterator[Columns]:
+def _settle_buckets(batches: Batches, windows: Windows, dictionary: bytes) -> Iterator[Columns]:
     for bucket in parcels.by_bucket(batches):
-        yield from _settle_bucket(bucket, windows)
+        yield from _settle_bucket(bucket, windows, dictionary)
 
 
 def _layout(texts: DataFrame, windows: Windows) -> tuple[int, int]:
@@ -288,11 +288,15 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, eligible: DataFrame |
     texts = (docs if eligible is None else eligible).select(*identity, "text")
 
     tasks, bucket_count = _layout(texts, windows)
-    heavy = _heavy_families(texts, windows)
-    sent = map_batches(spread(texts), lambda rows: _send(rows, windows, heavy.value, bucket_count), parcels.PARCEL)
+    with interim_tables(spark) as store:
+        sample = store(texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_RATE)) == 0))
+        heavy, dictionary = _heavy_families(sample, windows), parcels.learn_dictionary(sample)
+
+    send = partial(_send, windows=windows, bucket_count=bucket_count, dictionary=dictionary)
+    sent = map_batches(spread(texts), lambda rows: send(rows, heavy=heavy.value), parcels.PARCEL)
     buckets = sent.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
 
-    settle = partial(_settle_buckets, windows=windows)
+    settle = partial(_settle_buckets, windows=windows, dictionary=dictionary)
     marked = map_batches(buckets, settle, "doc_id bigint, text_hash bigint, start int, end int")
     by_document = marked.groupBy(F.col("doc_id").alias("marked_id"), "text_hash")
     with releasing_shuffles(spark):

@@ -1,8 +1,8 @@
 """The compact form in which runs of windows cross the shuffle; see `panelmill.llm.minimisers`.
 
 A parcel holds the runs that a task has gathered for one bucket, as two zstandard frames: their fixed-size headers, byte
-plane by byte plane, and their texts. The more buckets a corpus needs, the fewer runs share a parcel, so it has no other
-overhead.
+plane by byte plane, and their texts. The more buckets a corpus needs, the fewer runs share a parcel. So it has no other
+overhead, and its texts are compressed against a dictionary that all tasks share, which works even for a single run.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelmill.llm.arrays import bounds_of, changes
 from panelmill.llm.tasks import Batches, Columns
@@ -33,6 +35,12 @@ RUN = pa.schema(
 )
 PARCEL = "bucket int, headers binary, texts binary"
 
+# The size of the dictionary, and the most that it is learnt from.
+DICTIONARY_BYTES = 2**17
+EXCERPT_BYTES = 2**10
+MOST_EXCERPTS = 2**12
+NO_DICTIONARY = b""
+
 # Inside a bucket, the half of its hash that didn't choose the bucket tells a family from the others well enough.
 _HEADER = np.dtype(
     [
@@ -48,11 +56,26 @@ _HEADER = np.dtype(
 )
 
 
-def _frames(parts: Iterable[bytes]) -> pa.Array:
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, parts), pa.binary())
+def learn_dictionary(sample: DataFrame) -> bytes:
+    """A compression dictionary from an excerpt of each ``text``, or none if there is too little to learn from.
+
+    Parcels unpack to the same runs with any dictionary. A fitting one only makes them smaller.
+    """
+    text = F.col("text").cast("binary")
+    middle = F.substring(text, F.greatest(F.shiftright(F.length(text) - EXCERPT_BYTES, 1), F.lit(1)), EXCERPT_BYTES)
+    excerpts = [bytes(excerpt) for (excerpt,) in sample.where(F.length(text) > 0).select(middle).take(MOST_EXCERPTS)]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, excerpts, k=200, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return NO_DICTIONARY
+
+
+def _frames(parts: Iterable[bytes], dictionary: bytes = NO_DICTIONARY) -> pa.Array:
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+    return pa.array(map(compressor.compress, parts), pa.binary())
 
 
-def pack(runs: pa.RecordBatch, bucket_count: int) -> Columns:
+def pack(runs: pa.RecordBatch, bucket_count: int, dictionary: bytes) -> Columns:
     """A parcel for each bucket that gets any of the runs. Those without text need no company, and are scattered."""
     families = runs["family"].to_numpy()
     addresses = np.where(runs["text"].is_valid(), families, runs["text_hash"].to_numpy() ^ (families << 32))
@@ -67,7 +90,7 @@ def pack(runs: pa.RecordBatch, bucket_count: int) -> Columns:
     return {
         "bucket": buckets[cuts[:-1]],
         "headers": _frames(headers[start:end].T.tobytes() for start, end in pairwise(cuts.tolist())),
-        "texts": _frames(data[start:end] for start, end in pairwise(text_bounds[cuts].tolist())),
+        "texts": _frames((data[start:end] for start, end in pairwise(text_bounds[cuts].tolist())), dictionary),
     }
 
 
@@ -79,13 +102,14 @@ def _as_runs(header_bytes: bytearray, data: bytearray) -> pa.RecordBatch:
     return pa.record_batch(columns | {"text": pc.if_else(headers["text_bytes"] > 0, texts, None)}).cast(RUN)
 
 
-def unpack(parcels: Iterable[tuple[bytes, bytes]], limit: int) -> Batches:
+def unpack(parcels: Iterable[tuple[bytes, bytes]], limit: int, dictionary: bytes) -> Batches:
     """The runs of parcels, given as their two frames, in batches of about so many bytes."""
-    decompress = zstandard.ZstdDecompressor().decompress
+    open_headers = zstandard.ZstdDecompressor().decompress
+    open_texts = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     header_bytes, data = bytearray(), bytearray()
     for headers, texts in parcels:
-        header_bytes += np.frombuffer(decompress(headers), np.uint8).reshape(_HEADER.itemsize, -1).T.tobytes()
-        data += decompress(texts)
+        header_bytes += np.frombuffer(open_headers(headers), np.uint8).reshape(_HEADER.itemsize, -1).T.tobytes()
+        data += open_texts(texts)
         if len(header_bytes) + len(data) >= limit:
             yield _as_runs(header_bytes, data)
             header_bytes, data = bytearray(), bytearray()

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelmill.llm import minimisers, reports
+from panelmill.llm import minimisers, parcels, reports
 from panelmill.llm.arrays import bounds_of
 from panelmill.llm.substring_dedup import WordWindows, remove_repeated_words
 from panelmill.llm.suffix_array import suffix_arrays
@@ -50,9 +50,10 @@ def spans_from_one_bucket(texts: list[str], windows: minimisers.Windows) -> list
     """Send texts through a single bucket, two to a parcel, without Spark."""
     ids = list(range(len(texts)))
     docs = pa.record_batch({"doc_id": ids, "text_hash": ids, "start": [0] * len(ids), "text": texts})
-    sent = [columns for first in ids[::2] for columns in minimisers._send([docs[first : first + 2]], windows, [], 1)]
+    pairs = [docs[first : first + 2] for first in ids[::2]]
+    sent = [columns for pair in pairs for columns in minimisers._send([pair], windows, [], 1, parcels.NO_DICTIONARY)]
     covered = [set() for _ in texts]
-    for marks in minimisers._settle_buckets(map(pa.record_batch, sent), windows):
+    for marks in minimisers._settle_buckets(map(pa.record_batch, sent), windows, parcels.NO_DICTIONARY):
         for doc_id, start, end in zip(marks["doc_id"].to_pylist(), marks["start"], marks["end"]):
             covered[doc_id].update(range(start, end))
     return [brute_force.spans_of(places) for places in covered]
@@ -88,6 +89,24 @@ def test_a_periodic_text_is_compared_by_its_few_distinct_runs():
     assert sum(compared) < 5
 
 
+def test_a_dictionary_shrinks_parcels_of_single_runs_and_changes_none(spark):
+    dictionary = parcels.learn_dictionary(documents(spark, [(seed, prose(seed, 200)) for seed in range(300)]))
+    unseen = pa.record_batch({"doc_id": [1], "text_hash": [0], "start": [0], "text": [prose("unseen", 3000)]})
+    runs = minimisers._cut(unseen, WordWindows(13, 4, 4096), 4)
+    sizes, unpacked = [], []
+    for known in (dictionary, parcels.NO_DICTIONARY):
+        sent = parcels.pack(runs, 2**20, known)
+        sizes.append(sent["texts"].nbytes)
+        unpacked += parcels.unpack(zip(sent["headers"].to_pylist(), sent["texts"].to_pylist()), 2**30, known)
+    assert unpacked[0] == unpacked[1] and sorted(unpacked[0]["text"].to_pylist()) == sorted(runs["text"].to_pylist())
+    assert sizes[0] < 0.85 * sizes[1]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "short")]])
+def test_too_little_text_gives_no_dictionary(spark, rows):
+    assert parcels.learn_dictionary(documents(spark, rows)) == parcels.NO_DICTIONARY
+
+
 @OPERATORS
 def test_awkward_rows(spark, operator, expected):
     assert_same(operator(documents(spark, awkward_rows())).drop("text"), expected(awkward_rows()))
@@ -100,8 +119,7 @@ def test_heavy_families_are_cut_anew_without_changing_the_result(spark, monkeypa
     assert_same(operator(documents(spark, crowded_rows())).drop("text"), expected(crowded_rows()))
 
 
-def test_cutting_anew_breaks_up_the_family_at_the_edge_of_a_common_passage(spark, monkeypatch):
-    monkeypatch.setattr(minimisers, "SAMPLE_RATE", 1)
+def test_cutting_anew_breaks_up_the_family_at_the_edge_of_a_common_passage(spark):
     docs = documents(spark, crowded_rows()).withColumns({"text_hash": F.xxhash64("text"), "start": F.lit(0)})
     windows, (chunk,) = ByteWindows(200, 33, 4096), docs.toArrow().combine_chunks().to_batches()
 
