@@ -7,11 +7,13 @@ gives no rows for none.
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.errors import log, reported, show_progress
 from panelmill.llm.decontamination import drop_contaminated
+from panelmill.llm.kept_stages import KeptStages
 from panelmill.llm.near_duplicates import drop_near_duplicates
 from panelmill.llm.packing import pack_by_powers_of_two, write_buckets
 from panelmill.llm.reports import PACKING_VOCABULARY, named_encoder, training_labels
@@ -85,14 +87,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's table in ``work_dir``, and skip the stages that are finished there already."""
+    docs = load(spark, sf_dir, "documents")
+    kept = KeptStages(spark, work_dir, [docs, load(spark, sf_dir, "labels"), load(spark, sf_dir, "benchmark")])
+    with releasing_shuffles(spark):
+        for name, stage in STAGES:
+            with reported(name):
+                docs = kept.advance(name, partial(stage, spark, docs, sf_dir))
+            log.info("%s gave %d rows", name, docs.count())
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline and store its sequences with a folder for each length."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--tables", required=True, help="folder with the documents, labels and benchmark tables")
     parser.add_argument("--output", required=True, help="new location for the sequences")
+    parser.add_argument("--work", help="folder that keeps each stage's table, so that a stopped run can be resumed")
     args = parser.parse_args(argv)
     show_progress()
-    write_buckets(run(application_session("corpus pipeline"), args.tables), args.output)
+    spark = application_session("corpus pipeline")
+    write_buckets(resume(spark, args.tables, args.work) if args.work else run(spark, args.tables), args.output)
 
 
 if __name__ == "__main__":
