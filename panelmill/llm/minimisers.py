@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.llm import arrays, parcels
@@ -278,12 +278,18 @@ def _layout(texts: DataFrame, windows: Windows) -> tuple[int, int]:
     return tasks, tasks * math.ceil(buckets / tasks)
 
 
+def _text_hash(docs: DataFrame) -> Column:
+    """What tells rows with one id apart. Every run carries it, so it is a constant if the ids alone do that."""
+    repeated_ids = docs.groupBy(F.col("doc_id").cast("bigint")).count().where(F.col("count") > 1)
+    return F.lit(0).cast("bigint") if repeated_ids.isEmpty() else F.xxhash64("text")
+
+
 def with_repeated_spans(docs: DataFrame, windows: Windows, eligible: DataFrame | None = None) -> DataFrame:
     """Add ``spans``: the units of each document that lie in repeated windows, as overlapping spans in no order.
 
     Only the ``eligible`` documents, by default all, are compared. The others get null, as do those without a repeat.
     """
-    spark, text_hash = docs.sparkSession, F.xxhash64("text")
+    spark, text_hash = docs.sparkSession, _text_hash(docs)
     identity = F.col("doc_id").cast("bigint"), text_hash.alias("text_hash"), F.lit(0).alias("start")
     texts = (docs if eligible is None else eligible).select(*identity, "text")
 

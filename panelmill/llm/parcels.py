@@ -16,12 +16,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import bounds_of, changes
+from panelmill.llm.arrays import bounds_of, changes, mix
 from panelmill.llm.tasks import Batches, Columns
 from panelmill.llm.texts import flatten, unflatten
 
-# ``start`` and ``length`` count units of the document. ``recurs`` says that the minimiser is in the run more than once,
-# without which a run cannot repeat itself. A run that is known to be a repeat as a whole travels without its text.
+# ``text_hash`` tells apart the documents with one id, and ``start`` and ``length`` count units of the document.
+# ``recurs`` says that the minimiser is in the run more than once, without which a run cannot repeat itself. A run that
+# is known to be a repeat as a whole travels without its text.
 RUN = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -78,7 +79,8 @@ def _frames(parts: Iterable[bytes], dictionary: bytes = NO_DICTIONARY) -> pa.Arr
 def pack(runs: pa.RecordBatch, bucket_count: int, dictionary: bytes) -> Columns:
     """A parcel for each bucket that gets any of the runs. Those without text need no company, and are scattered."""
     families = runs["family"].to_numpy()
-    addresses = np.where(runs["text"].is_valid(), families, runs["text_hash"].to_numpy() ^ (families << 32))
+    origins = runs["doc_id"].fill_null(0).to_numpy() ^ runs["text_hash"].to_numpy()
+    addresses = np.where(runs["text"].is_valid(), families, mix(origins ^ families).view(np.int64))
     buckets = (addresses >> 32) % bucket_count
     order = np.argsort(buckets, kind="stable")
     runs, buckets = runs.take(order), buckets[order]

@@ -112,6 +112,21 @@ def test_awkward_rows(spark, operator, expected):
     assert_same(operator(documents(spark, awkward_rows())).drop("text"), expected(awkward_rows()))
 
 
+@OPERATORS
+@pytest.mark.parametrize("ids", [(1, 2, 0, None), (1, 2, 2, 3), (1, None, None, 2)])
+def test_spans_find_their_own_row_whether_or_not_ids_repeat(spark, operator, expected, ids):
+    passage = prose("passage", 60)
+    rows = list(zip(ids, [passage, f"{prose(1, 9)} {passage}", prose(2, 90), f"{passage} {prose(3, 20)}"]))
+    assert_same(operator(documents(spark, rows)).drop("text"), expected(rows))
+
+
+def test_the_settled_copies_of_one_text_are_scattered_over_all_buckets():
+    zeros, windows = [0] * 2000, WordWindows(13, 4, 4096)
+    copies = pa.record_batch({"doc_id": range(2000), "text_hash": zeros, "start": zeros, "text": [prose(1, 13)] * 2000})
+    (sent,) = minimisers._send([copies], windows, [], 16, parcels.NO_DICTIONARY)
+    assert sent["bucket"].tolist() == list(range(16))
+
+
 @OPERATORS
 def test_heavy_families_are_cut_anew_without_changing_the_result(spark, monkeypatch, operator, expected):
     monkeypatch.setattr(minimisers, "SAMPLE_RATE", 1)
