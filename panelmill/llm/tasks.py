@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from weakref import WeakSet
 
@@ -77,11 +78,19 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
 
+def _then_release(batches: Batches) -> Batches:
+    """Give freed memory back once a task is done. Its worker lives on, and would otherwise stay at its peak size."""
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], result: str) -> DataFrame:
     """Let ``work`` turn each partition into the columns that ``result`` declares."""
     _supply_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(result))
-    return rows.mapInArrow(lambda batches: (_as_batch(columns, schema) for columns in work(batches)), result)
+    as_batch = partial(_as_batch, schema=schema)
+    return rows.mapInArrow(lambda batches: _then_release(map(as_batch, work(batches))), result)
 
 
 def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], result: str) -> DataFrame:
@@ -101,7 +110,8 @@ def extend_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ad
             columns = chunk.select(kept).columns + _as_batch(work(chunk), schema).columns
             yield pa.record_batch(columns, names=kept + schema.names)
 
-    return rows.mapInArrow(extend, StructType([rows.schema[name] for name in kept] + fields.fields))
+    result = StructType([rows.schema[name] for name in kept] + fields.fields)
+    return rows.mapInArrow(lambda batches: _then_release(extend(batches)), result)
 
 
 class OtherColumns:
