@@ -6,14 +6,16 @@ Pham, "Efficient Estimation for High Similarities using Odd Sketches", 2014).
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from panelmill.llm.arrays import bounds_of, changes, mix, owners, portions, ranges, sliding_hashes
-from panelmill.llm.texts import LOWER_CASE, Words, numbered
+from panelmill.llm.texts import LOWER_CASE, Words, numbered, unflatten
 
 SAMPLES = 512
 SKETCH_BITS = 1024
@@ -37,6 +39,16 @@ def estimated_similarity(bits: np.ndarray) -> np.ndarray:
     return np.maximum(1 + SKETCH_BITS / (4 * SAMPLES) * np.log(unflipped), 0)
 
 
+def _sliding_keys(numbers: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A key for every ``width`` consecutive words, the same only for equal ones. Each number stands for ``covered``."""
+    bits = int(numbers.max(initial=1)).bit_length()
+    further = min(width, 63 // bits * covered) - covered
+    keys = numbers[further:].astype(np.int64)
+    for offset in range(0, further, covered):
+        keys = keys << bits | numbers[offset : offset + len(keys)]
+    return keys if covered + further == width else _sliding_keys(pd.factorize(keys)[0], width, covered + further)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Texts are alike if their sets of word shingles have a Jaccard similarity of at least so many percent.
@@ -71,17 +83,22 @@ class Similarity:
         flip_variance = max(SKETCH_BITS * (1 / survival - 1) / 4 - flips, 0)
         return share - MARGIN * math.sqrt(share * (1 - share) / SAMPLES + flip_variance / (2 * SAMPLES) ** 2)
 
-    def shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct 64-bit shingle hashes of all texts, end to end, and how many each text has."""
+    def _distinct(self, words: Words, values: np.ndarray, slide: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct shingles, as ``slide`` makes them of its words' values, sorted, and their number."""
         counts = words.window_counts(self.shingle_words)
         padding = (self.shingle_words - words.counts).clip(0)
-        padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], padding), 0)
-        hashes = sliding_hashes(padded, self.shingle_words)[ranges(bounds_of(words.counts + padding)[:-1], counts)]
+        padded = np.insert(values, np.repeat(words.bounds[1:], padding), 0)
+        shingles = slide(padded, self.shingle_words)[ranges(bounds_of(words.counts + padding)[:-1], counts)]
         for start, end in pairwise(bounds_of(counts).tolist()):
-            hashes[start:end].sort()
+            shingles[start:end].sort()
         rows = owners(counts)
-        is_new = changes(rows, hashes)
-        return mix(hashes[is_new]), np.bincount(rows[is_new], minlength=len(counts))
+        is_new = changes(rows, shingles)
+        return shingles[is_new], np.bincount(rows[is_new], minlength=len(counts))
+
+    def shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct 64-bit shingle hashes of all texts, end to end, and how many each text has."""
+        hashes, sizes = self._distinct(words, words.hashes(), sliding_hashes)
+        return mix(hashes), sizes
 
     def sketch(self, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row of band keys and a row of odd-sketch bytes for each set of hashes."""
@@ -103,10 +120,8 @@ class Similarity:
     def full_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, sorted, as numbers that are equal only for equal shingles of these texts."""
         words = Words.of(texts, LOWER_CASE)
-        rows = owners(words.window_counts(self.shingle_words))
-        members = np.sort(rows << 32 | numbered(words.windows(self.shingle_words)))
-        members = members[changes(members)]
-        return np.split(members.astype(np.uint32), np.searchsorted(members, np.arange(1, len(texts)) << 32))
+        keys, sizes = self._distinct(words, numbered(unflatten(*words.normal_form())) + 1, _sliding_keys)
+        return np.split(keys, bounds_of(sizes)[1:-1])
 
     def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether two of the `full_sets` are alike."""

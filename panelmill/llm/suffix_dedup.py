@@ -3,7 +3,8 @@
 The suffix array of a whole corpus fits no machine, and most of it would only order suffixes that have little in common.
 `panelmill.llm.minimisers` divides the corpus into small families such that equal strings always meet, and settles runs
 that are copies as a whole. Each family then gets its own suffix array, in which equal strings are neighbours (Lee et
-al., "Deduplicating Training Data Makes Language Models Better", 2022).
+al., "Deduplicating Training Data Makes Language Models Better", 2022). Sorting is the costly part, so it is spared the
+runs in which no window even shares its hash with another.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import bounds_of, changes, merge_spans, owners
+from panelmill.llm.arrays import MIX_1, bounds_of, changes, merge_spans, owners, ranges, sliding_hashes
 from panelmill.llm.minimisers import Units, Windows, family_portions, marks, with_repeated_spans
 from panelmill.llm.suffix_array import suffix_arrays
 from panelmill.llm.tasks import Columns, OtherColumns, extend_chunks
@@ -24,6 +25,7 @@ from panelmill.llm.texts import SPANS, Spans, flatten, unflatten
 SORT_BYTES = 2**19
 FAMILY_BYTES = 2**12
 PAIRS_PER_COMPARISON = 2**14
+HASHED_BYTES = 2**16
 
 
 class ByteWindows(Windows):
@@ -38,7 +40,8 @@ class ByteWindows(Windows):
         return first, np.flatnonzero(copies[texts] > 1)
 
     def repeats(self, runs: pa.RecordBatch) -> Iterator[Columns]:
-        for families in family_portions(runs, SORT_BYTES):
+        suspects = [self._suspects(families) for families in family_portions(runs, HASHED_BYTES)]
+        for families in family_portions(pa.concat_batches([runs[:0], *suspects]), SORT_BYTES):
             data, bounds = flatten(families["text"])
             suffixes = suffix_arrays(data, bounds[np.append(changes(families["family"].to_numpy()), True)])
             run_of = owners(np.diff(bounds))
@@ -46,6 +49,16 @@ class ByteWindows(Windows):
             starts = repeated - bounds[run_of[repeated]]
             yield marks(families, *merge_spans(run_of[repeated], starts, starts + self.size))
 
+    def _suspects(self, runs: pa.RecordBatch) -> pa.RecordBatch:
+        """The runs, in their order, that have a window whose hash occurs twice."""
+        data, bounds = flatten(runs["text"])
+        counts, bits = np.diff(bounds) - self.size + 1, len(runs).bit_length()
+        hashes = sliding_hashes(data.astype(np.uint64), self.size)[ranges(bounds[:-1], counts)] * MIX_1
+        keys = np.sort(hashes.view(np.int64) >> bits << bits | owners(counts))
+        is_first = changes(keys >> bits)
+        is_alone = is_first & np.append(is_first[1:], True)
+        return runs.filter(np.bincount(keys[~is_alone] & 2**bits - 1, minlength=len(runs)) > 0)
+
     def _like_a_neighbour(self, data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """Those of the sorted suffixes that begin with the same window as the one before or after, in text order."""
         windows, is_repeat = sliding_window_view(data, self.size), np.zeros(len(data), bool)

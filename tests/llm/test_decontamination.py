@@ -1,7 +1,10 @@
+import pyarrow as pa
 import pytest
 
 from panelmill.llm import reports
 from panelmill.llm.decontamination import drop_contaminated, find_contamination
+from panelmill.llm.sieve import Sieve, sieve_entries
+from panelmill.llm.texts import LETTERS_AND_DIGITS, Words
 from panelmill.sources.lake import load
 from tests.helpers import physical_plan, table
 from tests.llm import brute_force
@@ -66,6 +69,41 @@ def test_the_corpus_is_not_shuffled(spark):
     assert "Exchange" not in physical_plan(find_contamination(docs, benchmark(spark)))
 
 
+def test_many_automata_read_the_corpus_only_twice(spark):
+    rows = [*QUOTING, (24, prose("passage", 70)), *[(doc_id, prose(doc_id, 50)) for doc_id in range(100, 150)]]
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = table(spark, "doc_id bigint, text string", rows).coalesce(1)
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark(spark), automaton_bytes=2000)
+    assert_same(found.drop("text", "word_spans", "contaminated"), brute_force.contamination(rows, ITEMS))
+    assert read.value == 2 * len(rows)
+
+
+def test_the_sieve_passes_quotations_and_holds_back_the_rest(spark):
+    items = Words.of(pa.array([prose("passage", 70), "green lantern"]), LETTERS_AND_DIGITS)
+    sieve = Sieve.of(spark.createDataFrame(pa.table(sieve_entries(items, 10))))
+    text = f"{prose('before', 500)} {prose('passage', 12)} {prose('after', 500)} Green lantern"
+    assert sieve.passing(Words.of(pa.array([text]), LETTERS_AND_DIGITS)).tolist() == [*range(500, 512), 1012, 1013]
+
+
+def test_a_full_sieve_changes_no_finding(spark, monkeypatch):
+    monkeypatch.setattr("panelmill.llm.sieve.MOST_CELLS", 2)
+    rows = awkward_rows() + QUOTING
+    found = find_contamination(documents(spark, rows), benchmark(spark))
+    assert_same(found.drop("text", "word_spans", "contaminated"), brute_force.contamination(rows, ITEMS))
+
+
+def test_separate_quotations_do_not_join_into_a_third(spark):
+    items = [(1, "north pier"), (2, "green lantern"), (3, "pier green")]
+    found = find_contamination(documents(spark, [(1, "north pier and green lantern")]), benchmark(spark, items))
+    assert_same(found.select("n_hit", "item_ids"), [(4, [1, 2])])
+
+
 def test_report(spark, sample_dir, sample_rows):
     found = brute_force.contamination(sample_rows, load(spark, sample_dir, "benchmark").collect())
     wanted = [

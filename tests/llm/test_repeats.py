@@ -67,6 +67,22 @@ def test_any_window_gram_and_family_size_gives_the_same_spans(texts, size, data)
         assert spans_from_one_bucket(texts, kind(*shape)) == [row[3] for row in expected(list(enumerate(texts)), size)]
 
 
+def test_texts_that_share_only_a_short_line_are_not_sorted(monkeypatch):
+    sorted_bytes = []
+
+    def recording(data, bounds):
+        sorted_bytes.append(len(data))
+        return suffix_arrays(data, bounds)
+
+    monkeypatch.setattr("panelmill.llm.suffix_dedup.suffix_arrays", recording)
+    windows = ByteWindows(200, 33, 4096)
+    texts = [f"{prose(seed, 40)} {prose('line', 15)} {prose(-seed, 40)}" for seed in range(1, 9)]
+    assert not any(spans_from_one_bucket(texts, windows)) and not sorted_bytes
+    texts.append(texts[0][50:300])
+    wanted = [row[3] for row in brute_force.repeated_bytes(list(enumerate(texts)))]
+    assert spans_from_one_bucket(texts, windows) == wanted and sorted_bytes
+
+
 def test_a_bucket_folds_copies_while_they_arrive(monkeypatch):
     monkeypatch.setattr(minimisers, "BUCKET_BYTES", 2000)
     texts = [text for _, text in crowded_rows()[:60]]
