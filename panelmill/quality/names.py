Narrow the search for typing errors in name_resolution

Symptom: name_resolution shuffled 89 MB, written and read, for 73 MB of input.
Evidence: 9,003 names had no exact match, yet the search for them shuffled every official name once per letter (1.6 million rows, 40 MB) and all names again for an anti-join (7 MB).
Fix: Start the search from what the exact join leaves over, and expand only those thirds of official names whose other two thirds occur in such a spelling. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 371 s, shuffle 1.09 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 239 -> 109 MB; at 6 GB of input CPU 1011 -> 821 s, shuffle 6.62 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.47 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 273 -> 252 MB; with hot keys, at 1 GB of input CPU 383 -> 282 s, shuffle 1.04 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 107 MB.

@@ -57,15 +57,36 @@ def _deletion_variants(names: DataFrame) -> DataFrame:
     return cuts.withColumn("variant", F.xxhash64("state", shortened))
 
 
+def _promising_variants(official: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The `_deletion_variants` of the official names, without most of those that none of the spellings can share.
+
+    An edit falls into one third of a name and leaves the text before and after it alone. A third thus needs
+    variants only if some spelling of a fitting length begins and ends like the rest. The semi-join that asks for
+    this makes no pairs, however many names are alike. Halves would rule out too few, as many names share a word.
+    """
+    name, length, third, cut = F.col("folded"), F.col("length"), F.col("third"), F.col("cut")
+    start, end = (length * third / 3).cast("int"), (length * (third + 1) / 3).cast("int")
+    rest = F.xxhash64("state", length, F.left(name, start), F.right(name, length - end))
+    each_third = F.explode(F.lit([0, 1, 2]))
+    each_fitting_length = F.explode(F.sequence(F.length(name) - 1, F.length(name) + 1))
+
+    sought = spellings.withColumn("length", each_fitting_length).withColumn("third", each_third)
+    thirds = official.withColumn("length", F.length(name)).withColumn("third", each_third)
+    suspects = thirds.join(sought.select(rest.alias("sought")).hint("merge"), rest == F.col("sought"), "left_semi")
+    return _deletion_variants(suspects).where((cut == 0) | cut.between(start + 1, end))
+
+
 def _one_edit_matches(spellings: DataFrame, official: DataFrame) -> DataFrame:
     """Match the spellings that aren't official themselves to the official names one edit away.
 
     Two such names become equal when a character is deleted from the longer one, or from both at the same place.
     Joining on these variants finds every match, and few names share a variant: one per place and letter at most.
     """
-    offered = _deletion_variants(official).select("state", "variant", F.col("folded").alias("official"), "id", "ids")
     # A runaway cell that is longer than any official name can match none, and would have very many variants.
     matchable = spellings.where(F.length("folded") <= official.agg(F.max(F.length("folded")) + 1).scalar())
+    offered = _promising_variants(official, matchable).select(
+        "state", "variant", F.col("folded").alias("official"), "id", "ids"
+    )
     # Spark would size the variants like the names that they come from, and broadcast far more than it means to.
     candidates = _deletion_variants(matchable).join(offered.hint("merge"), ["variant", "state"])
     near = candidates.where(F.levenshtein("folded", "official", 1) == 1).select("state", "folded", "id", "ids")
@@ -87,11 +108,12 @@ def resolve_names(bronze: DataFrame, municipalities: DataFrame) -> DataFrame:
             F.min("municipio_id").alias("id"), F.count("*").alias("ids")
         )
     )
-    unofficial = spellings.select(key).distinct().join(official, key, "left_anti")
-    matches = official.withColumn("edits", F.lit(0)).unionByName(
-        _one_edit_matches(unofficial, official).withColumn("edits", F.lit(1))
-    )
-    return join_skewed(spellings, matches, key, spread=SPELLING, how="left").select(
+    looked_up = materialize(join_skewed(spellings, official, key, spread=SPELLING, how="left"))
+    is_matched = F.col("ids").isNotNull()
+    exact = looked_up.where(is_matched).withColumn("edits", F.lit(0))
+    unofficial = looked_up.where(~is_matched).select(*SPELLING, *key)
+    matches = _one_edit_matches(unofficial.select(key).distinct(), official).withColumn("edits", F.lit(1))
+    return exact.unionByName(join_skewed(unofficial, matches, key, spread=SPELLING, how="left")).select(
         *SPELLING, F.col("id").alias("matched_id"), "edits", F.coalesce("ids", F.lit(0)).alias("best_matches")
     )
 

@@ -79,6 +79,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute a result, and tell how many rows each shuffle of its plan wrote."""
+
+    def written(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from written(node.plan())
+        for at in range(node.children().size()):
+            yield from written(node.children().apply(at))
+
+    rows.collect()
+    return list(written(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """The plan pairs no two tables in full, calls no Python per row, and hands no whole table to one Python task."""
     plan = physical_plan(rows)

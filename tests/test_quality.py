@@ -1,6 +1,8 @@
 import bisect
 import csv
+import random
 from collections import Counter, defaultdict
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from panelmill.revisions.merge import merge_revisions, revisable_copy
 from panelmill.sources.lake import load
 from panelmill.sql import OBSERVATIONS, REVISED_PANEL, VALID_REVISIONS, name_of, year_of
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_rows, open_duckdb, table
+from tests.helpers import assert_matches_sql, assert_rows, open_duckdb, shuffled_rows, table
 
 
 def fetch(data_dir, statement):
@@ -85,6 +87,48 @@ def test_an_edit_is_one_code_point_in_any_script(spark):
     assert_rows(resolved, [("aa ", name, *match) for name, match in expected.items()])
 
 
+def resolve(spark, spellings, register):
+    return resolve_names(
+        table(spark, "uf string, nome_do_municipio string", spellings),
+        table(spark, "municipio_id bigint, nome string, uf string", register),
+    )
+
+
+def test_an_edit_is_found_at_every_place_in_names_of_every_length(spark, as_if_large):
+    # The names and their typing errors are made up for the test. Each error has a state to itself.
+    pairs = [
+        (name, name[:at] + typed + name[at + lost :])
+        for name in [ascii_uppercase[:length] for length in range(14)]
+        for typed, lost in [("Z", 0), ("Z", 1), ("", 1)]
+        for at in range(len(name) + 1 - lost)
+    ]
+    spellings = [(f"S{number}", misspelt) for number, (_, misspelt) in enumerate(pairs)]
+    register = [(number, name, f"S{number}") for number, (name, _) in enumerate(pairs)]
+    assert_rows(resolve(spark, spellings, register), [(*pair, number, 1, 1) for number, pair in enumerate(spellings)])
+
+
+def test_null_blank_and_repeated_names_are_resolved_once(spark):
+    # The names and their typing errors are made up for the test.
+    register = [(1, "Una", "AA"), (1, "Una", "AA"), (2, "Oooooo", "AA"), (4, "Ipê", None)]
+    register += [(None, "Itu", "AA"), (5, "X", "AA")]
+    expected = {"UNA": (1, 0, 2), "Uma": (1, 1, 2), "uma ": (1, 1, 2), "Ooooo": (2, 1, 1), "Ooooooo": (2, 1, 1)}
+    expected |= {"Itu": (None, 0, 1), "Ito": (None, 1, 1), "Ipê": (None, None, 0), "": (5, 1, 1), " ": (5, 1, 1)}
+    spellings = [("AA", name) for name in [*expected, None]] * 2 + [(None, "Una")]
+    assert_rows(resolve(spark, spellings, register), [("AA", name, *match) for name, match in expected.items()])
+    assert_rows(resolve(spark, spellings, []), [("AA", name, None, None, 0) for name in expected])
+    assert_rows(resolve(spark, [], register), [])
+
+
+def test_names_that_nobody_misspelt_are_not_shuffled_once_per_letter(spark, as_if_large):
+    # The names and the typing error are made up for the test.
+    pick = random.Random(7)
+    names = ["".join(pick.choices(ascii_uppercase, k=30)) for _ in range(300)]
+    spellings = [("AA", name) for name in [*names, names[0][1:]]]
+    resolved = resolve(spark, spellings, [(number, name, "AA") for number, name in enumerate(names)])
+    assert sum(shuffled_rows(resolved)) < 4 * len(names)
+    assert_rows(resolved.where("edits = 1"), [("AA", names[0][1:], 0, 1, 1)])
+
+
 def test_quarantined_rows_keep_their_raw_cells(spark, odd_dir, tmp_path):
     bronze = load(spark, odd_dir, "bronze_accounts")
     validate_rows(bronze, str(tmp_path / "kept"), str(tmp_path / "quarantine"))
