Shuffle each series once in growth_by_state_and_name

Symptom: growth_by_state_and_name shuffled 64 MB, written and read, for 71 MB of input.
Evidence: Nearly the same rows moved twice, 1.16 million (33 MB) to be summed per year and 1.11 million (31 MB) to be put in order per series.
Fix: Take sums and growth along one shuffle and sort by series, name first. Series with many lines a year are found by a scan of the key columns and still summed beforehand, so no task gets a hot key's raw rows. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 277 -> 302 s, shuffle 0.66 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.54 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 976 -> 814 s, shuffle 3.95 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 3.25 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 263 -> 254 s, shuffle 0.55 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelmill.errors import HeaderError
 from panelmill.functions.cells import cast_measure, cast_period, empty_to_null, normalize_entity
 from panelmill.functions.text import column_named, header_name
-from panelmill.operators.totals import consolidate_panel
+from panelmill.operators.totals import consolidate_by_entity, consolidate_panel, split_crowded
 from panelmill.spec import PanelSpec
 
 
@@ -48,11 +48,22 @@ def filter_non_negative(rows: DataFrame, value: str) -> DataFrame:
     return rows.where(F.col(value) >= 0)
 
 
-def build_silver(raw: DataFrame, spec: PanelSpec) -> DataFrame:
+def build_silver(raw: DataFrame, spec: PanelSpec, by_entity: bool = False) -> DataFrame:
     """Clean raw rows and add up those that share a key, in one shuffle.
 
     Negative amounts are dropped before summing rather than netted. Null entities and periods form groups.
+
+    With ``by_entity``, a window or join by entity that follows can share that shuffle. This takes up to two more
+    scans, so it suits columnar tables rather than CSV. It is ignored for exact decimals, which are summed in one step.
     """
-    typed = normalize_headers(raw, required=spec.sources).select(typed_columns(spec))
-    kept = filter_non_negative(typed, spec.value)
-    return consolidate_panel(kept, spec.entity, spec.period, spec.value, spec.decimals)
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return filter_non_negative(rows.select(typed_columns(spec)), spec.value)
+
+    cells = normalize_headers(raw, required=spec.sources)
+    if by_entity and spec.entity and spec.decimals is None:
+        entity_cells = [spec.source_of(name) for name in spec.entity]
+        crowded, others = split_crowded(cells, entity_cells, spec.source_of(spec.period))
+        summed = consolidate_panel(kept(crowded), spec.entity, spec.period, spec.value)
+        return consolidate_by_entity(kept(others).unionByName(summed), spec.entity, spec.period, spec.value)
+    return consolidate_panel(kept(cells), spec.entity, spec.period, spec.value, spec.decimals)

@@ -1,13 +1,16 @@
-"""Sums per entity and period. Spark adds up each task's rows before the shuffle, so hot keys cost nothing extra."""
+"""Sums per entity and period. Each task adds up its rows of a hot key before the shuffle, so none gets them all."""
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.numbers import sum_or_zero
+from panelmill.functions.text import column_named
 from panelmill.spec import Names, as_list
 
+ENTITY_BUCKETS = 2048
+
 
 def _total(value: str, decimals: int | None) -> Column:
     if decimals is None:
@@ -31,6 +34,36 @@ def consolidate_panel(
     return entity_period_totals(rows, entity, period, value, value, decimals)
 
 
+def split_crowded(rows: DataFrame, entity: Names, period: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are worth adding up ahead of `consolidate_by_entity`, and all the others.
+
+    Such sums are shuffled twice, which pays where there are over two rows per entity and period. One scan of the key
+    columns estimates that at once, for `ENTITY_BUCKETS` groups of entities however many there are. Every row is in
+    exactly one of the parts, so the estimate affects only the cost. Each part scans the rows again.
+    """
+    entity_hash = F.xxhash64(*map(column_named, as_list(entity)))
+    bucket = F.pmod(entity_hash, F.lit(ENTITY_BUCKETS))
+    keys = F.approx_count_distinct(F.xxhash64(entity_hash, column_named(period)), rsd=0.2)
+    buckets = rows.groupBy(bucket.alias("bucket")).agg((F.count("*") > 2 * keys).alias("is_crowded"))
+    is_crowded = bucket.isin([row.bucket for row in buckets.where("is_crowded").collect()])
+    return rows.where(is_crowded), rows.where(~is_crowded)
+
+
+def consolidate_by_entity(rows: DataFrame, entity: Names, period: str, values: Names) -> DataFrame:
+    """Like `consolidate_panel`, but a window or join by entity that follows needs no shuffle or sort of its own.
+
+    The rows are shuffled as they come, so those of hot keys must have been added up already; see `split_crowded`.
+    They are summed along the sort, because an aggregation would keep its hash tables in memory beside it.
+    """
+    same_key = Window.partitionBy(*as_list(entity), period).orderBy(period)
+    all_of_them = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = [F.sum(name).over(all_of_them).alias(name) for name in as_list(values)]
+    numbered = rows.repartition(*as_list(entity)).select(
+        *as_list(entity), period, *sums, F.row_number().over(same_key).alias("_copy")
+    )
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def period_totals(rows: DataFrame, period: str, value: str, name: str, decimals: int | None = None) -> DataFrame:
     """Sum ``value`` over all entities into the column ``name``, in order of period."""
     return sort_by_period(entity_period_totals(rows, (), period, value, name, decimals), period)

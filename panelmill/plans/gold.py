@@ -1,6 +1,7 @@
 """The four gold tables: totals per entity, totals per period, each period's leaders and growth."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,5 +157,7 @@ def municipality_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_by_state_and_name(spark: SparkSession, data_dir: str, spec: PanelSpec = BRONZE_GDP) -> DataFrame:
     """Growth straight from the accounts for any key and measure; by default of total GDP per state and name."""
-    silver = build_silver(load(spark, data_dir, "bronze_accounts"), spec)
-    return growth_table(entity_table(silver, spec, unique=True), spec)
+    # A sort is fastest if its first column settles most comparisons, as a name does and a state doesn't.
+    finest_first = replace(spec, entity=spec.entity[::-1])
+    silver = build_silver(load(spark, data_dir, "bronze_accounts"), finest_first, by_entity=True)
+    return growth_table(entity_table(silver, spec, unique=True), finest_first)
