Sum microregions first in regional_rollup

Symptom: regional_rollup shuffled 48 MB, written and read, for 73 MB of input.
Evidence: Its largest shuffle (17 MB) came from copying 1.06 million yearly sums for each of four levels, with the region's name and the level in every key.
Fix: Total by state, microregion and year alone, look the region up afterwards, and build the three wider levels from those totals. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 222 -> 240 s, shuffle 0.53 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 206 -> 239 MB; at 6 GB of input CPU 627 -> 620 s, shuffle 3.28 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 2.22 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 789 -> 721 MB; with hot keys, at 1 GB of input CPU 205 -> 244 s, shuffle 0.43 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -12,27 +12,38 @@ from panelmill.sources.scratch import materialize
 AREA_LEVELS = ["microregion", "state", "region", "country"]
 
 
+def _microregion_totals(bronze: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
+    """Farm output and registered ids per year and microregion. The region is added last, so it isn't shuffled."""
+    register = municipalities.select("municipio_id", "uf", "microregion_id")
+    output = usable_sums(bronze, {"pib": "vab_agropecuaria"}).join(register, "municipio_id", "left")
+    totals = output.groupBy("uf", "microregion_id", "ano").agg(
+        F.sum("pib").alias("pib"), F.count("uf").alias("municipality_count")
+    )
+    regions = states.dropna(subset="uf").groupBy("uf", "regiao").agg(F.count("*").alias("listings"))
+    placed = join_summary(totals, regions, "uf", spread="microregion_id", how="left")
+    # A state that is listed twice counts twice, as a municipality does, but its microregions keep one row a year.
+    listings = F.coalesce("listings", F.lit(1))
+    return placed.withColumns({name: F.col(name) * listings for name in ("pib", "municipality_count")}).drop("listings")
+
+
 def roll_up(bronze: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
     """Farm output per year at each of the `AREA_LEVELS`.
 
     Output of unknown places is kept in groups with null keys, so every level adds up to the country.
     """
-    register = municipalities.select("municipio_id", "uf", "microregion_id")
-    places = join_summary(register, states.select("uf", "regiao"), "uf", spread="municipio_id", how="left")
-    output = usable_sums(bronze, {"pib": "vab_agropecuaria"}).join(places, "municipio_id", "left")
+    microregions = materialize(_microregion_totals(bronze, municipalities, states))
 
     areas = ["regiao", "uf", "microregion_id"]
-    levels = output.withColumn("is_registered", F.col("uf").isNotNull()).groupingSets(
-        [["ano", *areas[:depth]] for depth in range(len(AREA_LEVELS))], "ano", *areas
-    )
-    rolled = materialize(
+    levels = microregions.groupingSets([["ano", *areas[:depth]] for depth in range(len(areas))], "ano", *areas)
+    wider = materialize(
         levels.agg(
             F.get(F.lit(AREA_LEVELS), F.bit_count(F.grouping_id())).alias("area_level"),
             F.sum("pib").alias("pib"),
-            F.count_if("is_registered").alias("municipality_count"),
+            F.sum("municipality_count").alias("municipality_count"),
         )
     )
-    country = rolled.where(F.col("area_level") == "country").select("ano", F.col("pib").alias("country_pib"))
+    rolled = microregions.withColumn("area_level", F.lit("microregion")).unionByName(wider)
+    country = wider.where(F.col("area_level") == "country").select("ano", F.col("pib").alias("country_pib"))
     share = F.try_divide("pib", "country_pib").alias("share_of_country")
     compared = join_summary(rolled, country, "ano", spread=areas)
     return compared.select("area_level", "ano", *areas, "pib", "municipality_count", share)
