Let the sums and the join of regional_rollup share a shuffle

Symptom: regional_rollup still shuffled 45 MB, written and read, for 73 MB of input.
Evidence: Nearly the same rows moved twice, 1.14 million (16 MB) to be summed per id and year and 1.06 million (15 MB) to meet the register by id.
Fix: Unless Spark broadcasts the register anyway, take the sums along the join's own shuffle and sort by id. Ids with many lines a year, the null id included, are still summed beforehand. Only the order of additions changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 222 -> 240 s, shuffle 0.53 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 206 -> 239 MB; at 6 GB of input CPU 627 -> 620 s, shuffle 3.28 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 2.22 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 789 -> 721 MB; with hot keys, at 1 GB of input CPU 205 -> 244 s, shuffle 0.43 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.cells import cast_measure, cast_period, is_period_among
 from panelmill.functions.numbers import is_finite, is_usable, years_between
+from panelmill.operators.totals import consolidate_by_entity, split_crowded
 from panelmill.sources.partitioned import PartitionedTable
 from panelmill.spec import PanelSpec
 
@@ -92,13 +93,21 @@ def usable_cells(bronze: DataFrame, amounts: Mapping[str, str], years: Collectio
     return typed.withColumns({name: F.when(is_usable(F.col(name)), F.col(name)) for name in amounts})
 
 
-def usable_sums(bronze: DataFrame, amounts: Mapping[str, str], years: Collection[int] | None = None) -> DataFrame:
+def usable_sums(
+    bronze: DataFrame, amounts: Mapping[str, str], years: Collection[int] | None = None, by_id: bool = False
+) -> DataFrame:
     """Sum `usable_cells` per id and year, leaving out those without any.
 
     Jobs sum before they join: a municipality that sends a line per establishment is then one row a year.
+    With ``by_id``, a join by id that follows shares the shuffle of the sums, for up to two more scans.
     """
-    cells = usable_cells(bronze, amounts, years)
-    sums = cells.groupBy("municipio_id", "ano").agg(*[F.sum(name).alias(name) for name in amounts])
+    if by_id:
+        crowded, others = split_crowded(bronze, "municipio_id", "ano")
+        cells = usable_cells(others, amounts, years).unionByName(usable_sums(crowded, amounts, years))
+        sums = consolidate_by_entity(cells, "municipio_id", "ano", list(amounts))
+    else:
+        cells = usable_cells(bronze, amounts, years)
+        sums = cells.groupBy("municipio_id", "ano").agg(*[F.sum(name).alias(name) for name in amounts])
     return sums.dropna(how="all", subset=list(amounts))
 
 

@@ -25,6 +25,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Names, how: str = "inn
     return joined.drop(*theirs.values())
 
 
+def gets_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its estimate of their size, would broadcast these rows in a join without being asked to."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that have too many rows for one task, with the number of lanes each is split into.

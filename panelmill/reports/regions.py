@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.accounts import registered, usable_sums
-from panelmill.operators.joins import join_summary
+from panelmill.operators.joins import gets_broadcast, join_summary
 from panelmill.operators.ranking import RANK, top_n_per_period
 from panelmill.sources.lake import load
 from panelmill.sources.scratch import materialize
@@ -15,7 +15,9 @@ AREA_LEVELS = ["microregion", "state", "region", "country"]
 def _microregion_totals(bronze: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
     """Farm output and registered ids per year and microregion. The region is added last, so it isn't shuffled."""
     register = municipalities.select("municipio_id", "uf", "microregion_id")
-    output = usable_sums(bronze, {"pib": "vab_agropecuaria"}).join(register, "municipio_id", "left")
+    # The join to a small register has no shuffle that the sums could share.
+    sums = usable_sums(bronze, {"pib": "vab_agropecuaria"}, by_id=not gets_broadcast(register))
+    output = sums.join(register, "municipio_id", "left")
     totals = output.groupBy("uf", "microregion_id", "ano").agg(
         F.sum("pib").alias("pib"), F.count("uf").alias("municipality_count")
     )
